@@ -1,0 +1,64 @@
+"""Time spans that let a read skip the days and row groups it does not need."""
+
+import math
+from datetime import datetime
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roadflow.functions.clock import DAY, MINUTE, step_index, utc
+
+
+class Span(NamedTuple):
+    """Epoch seconds from ``start`` up to but excluding ``end``."""
+
+    start: int
+    end: int
+
+    @classmethod
+    def between(cls, start: str | datetime, end: str | datetime) -> "Span":
+        return cls(math.ceil(utc(start).timestamp()), math.ceil(utc(end).timestamp()))
+
+    @classmethod
+    def of_day(cls, day: str) -> "Span":
+        """The span of a UTC date. A faulty clock can name any year, so this accepts any year."""
+        start = int(np.datetime64(day, "s").astype("int64"))
+        return cls(start, start + DAY)
+
+    def overlaps(self, other: "Span") -> bool:
+        return self.start < other.end and other.start < self.end
+
+
+def within(time: str, spans: list[Span]) -> Column:
+    """Whether a timestamp column lies in any span, as a filter that reaches the Parquet scan."""
+    inside = [
+        (F.col(time) >= F.timestamp_seconds(F.lit(span.start)))
+        & (F.col(time) < F.timestamp_seconds(F.lit(span.end)))
+        for span in spans
+    ]
+    return reduce(or_, inside, F.lit(False))
+
+
+def covering_spans(
+    rows: DataFrame, time: str, before: int = 0, after: int = 0, max_spans: int = 16
+) -> list[Span]:
+    """A few spans that cover the minutes of ``rows``, widened by ``before`` and ``after`` minutes.
+
+    One range per UTC day is fetched, so that a clock that is years off does not pull in the years
+    between. All but the widest gaps between those ranges are closed to keep the filter short.
+    """
+    minute = step_index(time)
+    days = rows.where(F.col(time).isNotNull()).groupBy(step_index(time, DAY))
+    bounds = days.agg(F.min(minute).alias("first"), F.max(minute).alias("last")).collect()
+    if not bounds:
+        return []
+    starts = sorted((day.first - before) * MINUTE for day in bounds)
+    ends = sorted((day.last + after + 1) * MINUTE for day in bounds)
+    gaps = [Span(end, start) for end, start in zip(ends, starts[1:]) if end < start]
+    widest = sorted(gaps, key=lambda gap: gap.start - gap.end)[: max_spans - 1]
+    edges = sorted([starts[0], *(edge for gap in widest for edge in gap), ends[-1]])
+    return [Span(start, end) for start, end in zip(edges[::2], edges[1::2])]
