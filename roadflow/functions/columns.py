@@ -1,7 +1,5 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +11,13 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row and hand it to ``body``.
+def let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once per row and calls it ``name`` within ``body``.
 
-    Spark shares no subexpressions inside array lambdas, so a costly value used there would
-    otherwise be computed again for every element.
+    Spark shares no subexpressions inside array lambdas or conditional branches, so a costly value
+    used there would otherwise be computed again at every use.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -12,7 +12,12 @@ SPEED_WIDTH = 3
 _STANDARD_FORM = r'\A\{"monitor_id":"[0-9]+","speed":"[0-9]+"\}\z'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _NUMBER_FIELD = rf'("(?:monitor_id|speed)"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEALED = "values array<struct<monitor_id: string, speed: string>>, _corrupt string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
 
 
 def encode_payload(monitor_id: ColumnOrName, speed: ColumnOrName) -> Column:
@@ -59,6 +64,10 @@ def _parse_object(payload: Column) -> Column:
     """
     seal = F.md5(payload)
     quoted = F.regexp_replace(payload, _NUMBER_FIELD, '$1"$2"')
-    sealed = F.concat(F.lit("["), quoted, F.lit(',{"speed":"'), seal, F.lit('"}]'))
-    values = F.from_json(sealed, "array<struct<monitor_id:string,speed:string>>", _STRICT_JSON)
-    return F.when(F.get(values, 1)["speed"] == seal, F.get(values, 0))
+    sealed = F.concat(F.lit('{"values":['), quoted, F.lit(',{"speed":"'), seal, F.lit('"}]}'))
+
+    def unsealed(parsed: Column) -> Column:
+        is_whole = parsed["_corrupt"].isNull() & (F.get(parsed["values"], 1)["speed"] == seal)
+        return F.when(is_whole, F.get(parsed["values"], 0))
+
+    return F.transform(F.array(F.from_json(sealed, _SEALED, _STRICT_JSON)), unsealed)[0]

@@ -3,42 +3,31 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadflow.functions.columns import ColumnOrName, column, let
+from roadflow.functions.columns import let
 from roadflow.functions.speed import N_LEVELS
 
 
-def model_width(weights: ColumnOrName = "weights") -> Column:
+def model_width(weights: str = "weights") -> Column:
     """How many features a model takes; null unless it has one whole row for every level."""
-    weights = column(weights)
-    width = F.array_size(F.get(weights, 0))
-    whole = F.forall(
-        weights, lambda row: (F.array_size(row) == width) & (F.array_compact(row) == row)
-    )
-    return F.when((F.array_size(weights) == N_LEVELS) & whole, width)
+    width = f"array_size(get({weights}, 0))"
+    is_whole = f"array_size(row) = {width} AND array_size(array_compact(row)) = {width}"
+    all_whole = f"array_size({weights}) = {N_LEVELS} AND forall({weights}, row -> {is_whole})"
+    return F.expr(f"CASE WHEN {all_whole} THEN {width} END")
 
 
-def margins(weights: ColumnOrName = "weights", features: ColumnOrName = "features") -> Column:
+def margins(weights: str = "weights", features: str = "features") -> Column:
     """The dot product of the features with each level's weights, summed in feature order."""
+    products = f"zip_with(row, {features}, (weight, value) -> weight * value)"
+    return F.expr(f"transform({weights}, row -> aggregate({products}, 0D, (sum, x) -> sum + x))")
 
-    def dot(row: Column) -> Column:
-        products = F.zip_with(row, features, lambda weight, value: weight * value)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    return F.transform(weights, dot)
-
-
-def best_level(level_margins: ColumnOrName) -> Column:
+def best_level(level_margins: str = "margins") -> Column:
     """The level with the largest margin, the lowest on ties."""
-    place = let(column(level_margins), lambda each: F.array_position(each, F.array_max(each)))
-    return (place - 1).cast("int")
+    return F.expr(f"int(array_position({level_margins}, array_max({level_margins})) - 1)")
 
 
-def log_loss(level_margins: ColumnOrName, label: ColumnOrName = "label") -> Column:
+def log_loss(level_margins: str = "margins", label: str = "label") -> Column:
     """Minus the log of the label's softmax probability. It is finite for any finite margins."""
-    level_margins = column(level_margins)
-
-    def from_top(top: Column) -> Column:
-        total = F.aggregate(level_margins, F.lit(0.0), lambda acc, each: acc + F.exp(each - top))
-        return (top - F.get(level_margins, column(label))) + F.log(total)
-
-    return let(F.array_max(level_margins), from_top)
+    odds = f"aggregate({level_margins}, 0D, (sum, margin) -> sum + exp(margin - top))"
+    loss = f"top - get({level_margins}, {label}) + ln({odds})"
+    return F.expr(let("top", f"array_max({level_margins})", loss))

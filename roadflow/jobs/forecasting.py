@@ -13,7 +13,7 @@ from roadflow.operators.models import fitting_models
 from roadflow.session import materialize
 from roadflow.sources import layouts
 from roadflow.sources.model_store import ModelStore
-from roadflow.sources.spans import covering_spans
+from roadflow.operators.spans import covering_spans
 from roadflow.sources.store import Store
 from roadflow.sources.tables import read_cells, read_stats
 

@@ -10,7 +10,7 @@ from roadflow.operators.cells import add_to_stored, bucket_speed_stats, fold_old
 from roadflow.operators.readings import usable_readings
 from roadflow.session import materialize
 from roadflow.sources import layouts
-from roadflow.sources.spans import covering_spans
+from roadflow.operators.spans import covering_spans
 from roadflow.sources.store import Receipt, Store
 
 

@@ -6,18 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import utc
-from roadflow.learning.per_target import train_models
+from roadflow.learning.per_target import fit_and_score, train_models
 from roadflow.operators.features import Lags, history_examples, training_examples, training_period
 from roadflow.operators.models import (
     VERSION_FORMAT,
-    accuracy_by_model,
     evaluate_models,
     gate_models,
     split_examples,
     with_current_version,
-    with_prediction,
 )
-from roadflow.session import materialize
+from roadflow.session import materialize, side_by_side
 from roadflow.sources import layouts
 from roadflow.sources.model_store import ModelStore
 from roadflow.sources.store import Store
@@ -42,9 +40,8 @@ def run_training(
     spark = neighbours.sparkSession
     cells = read_stats(spark, cells_path, *training_period(as_of, lookback, lags))
     outcome = fit_and_test(cells, neighbours, as_of, lookback, lags, min_accuracy)
-    write_metrics(outcome, report_path)
-    store = ModelStore(spark, models_path)
-    store.publish(outcome.where("accepted"))
+    store, accepted = ModelStore(spark, models_path), outcome.where("accepted")
+    side_by_side(spark, lambda: write_metrics(outcome, report_path), lambda: store.publish(accepted))
     return with_current_version(outcome, store.registry.read())
 
 
@@ -61,20 +58,14 @@ def fit_and_test(
     The version is ``as_of``. ``weights`` is null without training examples, and ``accuracy`` if
     either side of the split is empty. ``min_accuracy`` may refer to a column of ``neighbours``.
     """
-    examples = training_examples(cells, neighbours, as_of, lookback, lags)
-    examples = materialize(split_examples(examples))
-    trains = F.col("split_name") == "train"
-    counts = examples.groupBy("target_id").agg(
-        F.count_if(trains).alias("n_train"), F.count_if(~trains).alias("n_test")
+    examples = split_examples(training_examples(cells, neighbours, as_of, lookback, lags))
+    tested = (
+        fit_and_score(examples.withColumn("trains", F.expr("split_name = 'train'")), ["target_id"])
+        .withColumn("accuracy", F.try_divide("n_correct", "n_test"))
+        .withColumn("model_version", F.lit(utc(as_of).strftime(VERSION_FORMAT)))
+        .join(neighbours, "target_id")
     )
-    fitted = train_models(examples.where(trains)).select("target_id", "weights")
-    version = F.lit(utc(as_of).strftime(VERSION_FORMAT))
-    models = materialize(counts.join(fitted, "target_id", "left").withColumn("model_version", version))
-
-    # A target has at most `lookback` examples, so none of them can be a hot key in this join.
-    metrics = accuracy_by_model(with_prediction(examples.where(~trains).join(models, "target_id")))
-    candidates = models.join(neighbours, "target_id")
-    return materialize(gate_models(candidates, metrics.drop("n_test"), min_accuracy))
+    return materialize(gate_models(tested, min_accuracy))
 
 
 def write_metrics(metrics: DataFrame, report_path: str) -> DataFrame:
@@ -89,7 +80,8 @@ def run_promotion(examples: DataFrame, models_path: str, min_accuracy: float = 0
     store = ModelStore(examples.sparkSession, models_path)
     candidates = store.saved.read().join(store.registry.read(), "model_path", "left_anti")
     metrics = evaluate_models(candidates, examples)
-    verdicts = materialize(gate_models(candidates.drop("weights"), metrics, min_accuracy))
+    tested = candidates.drop("weights").join(metrics, ["target_id", "model_version"], "left")
+    verdicts = materialize(gate_models(tested.fillna(0, ["n_test"]), min_accuracy))
     store.register_models(verdicts.where("accepted"))
     return with_current_version(verdicts, store.registry.read())
 

@@ -22,6 +22,8 @@ from roadflow.tasks import matrix, positions_by_value
 # Adding the same to every level's margin changes nothing, so the plain Hessian is singular.
 _DAMPING = 1e-8
 
+_EXAMPLES_PER_PRODUCT = 1_024
+
 
 @dataclass
 class Fit:
@@ -46,7 +48,7 @@ class Fit:
             self.trial = self.weights + (self.trial - self.weights) / 4
             self.settled = np.allclose(self.trial, self.weights, rtol=tolerance, atol=0)
             return
-        gradient, hessian = gradient + self.penalty * trial, hessian.reshape(size, size)
+        gradient, hessian = gradient + self.penalty * trial, _unpack(hessian, self.n_features)
         ridge = self.penalty + _DAMPING * (np.diag(hessian) + _DAMPING)
         step = np.linalg.solve(hessian + np.diag(ridge), gradient)
         self.weights, self.loss = self.trial, loss
@@ -73,16 +75,29 @@ def fit_together(
                 fits[at].settled = True
 
 
+def total_losses(
+    examples: DataFrame, tests: list[tuple[frozenset[int], np.ndarray]]
+) -> list[tuple[int, float]]:
+    """For each pair of parts and weights, the number of examples there and their summed loss."""
+    trials = dict(enumerate(tests))
+    sums = _sum_over_examples(examples, trials)
+    return [(int(sums[at][0]), float(sums[at][1])) if at in sums else (0, 0.0) for at in trials]
+
+
 def _sum_over_examples(examples: DataFrame, trials: dict) -> dict[int, np.ndarray]:
+    """One pass: per trial, the number of examples and their loss, gradient and packed Hessian."""
+
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
-            for positions in positions_by_value(batch["part"].to_numpy()):
+            for positions in positions_by_value(batch["part"].to_numpy(), _EXAMPLES_PER_PRODUCT):
                 rows = batch.take(positions)
-                part, features = rows["part"][0].as_py(), matrix(rows["features"])
+                part, labels = rows["part"][0].as_py(), rows["label"].to_numpy()
+                inputs = np.ascontiguousarray(matrix(rows["features"]).T)
+                input_pairs = _pair_products(inputs)
                 for at, (parts, weights) in trials.items():
                     if part in parts:
-                        more = _derivatives(weights, features, rows["label"].to_numpy())
+                        more = _derivatives(weights, inputs, input_pairs, labels)
                         sums[at] = sums.get(at, 0.0) + more
         for at, values in sums.items():
             yield pa.record_batch({"fit": [at], "sums": [values]})
@@ -92,14 +107,33 @@ def _sum_over_examples(examples: DataFrame, trials: dict) -> dict[int, np.ndarra
     return {at: total.toArray() for at, total in totals.collect()}
 
 
-def _derivatives(weights: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The number of examples and their summed loss, gradient and Hessian, end to end."""
-    n_examples, width = features.shape
+def _derivatives(
+    weights: np.ndarray, inputs: np.ndarray, input_pairs: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
     is_label = (labels == np.arange(N_LEVELS)[:, None]).astype(float)
-    loss, slope = cross_entropy(weights @ features.T, is_label)
-    weighted = (slope + is_label)[:, None, :] * np.ascontiguousarray(features.T)
-    stacked = weighted.reshape(weights.size, n_examples)
-    hessian = -(stacked @ stacked.T).reshape(N_LEVELS, width, N_LEVELS, width)
-    levels = np.arange(N_LEVELS)
-    hessian[levels, :, levels, :] += weighted @ features
-    return np.concatenate([[n_examples, loss], (slope @ features).ravel(), hessian.ravel()])
+    loss, slope = cross_entropy(weights @ inputs, is_label)
+    chances = slope + is_label
+    curvature = -_pair_products(chances)
+    curvature[np.diag(_pair_numbers(N_LEVELS))] += chances
+    gradient, hessian = slope @ inputs.T, curvature @ input_pairs.T
+    return np.concatenate([[len(labels), loss], gradient.ravel(), hessian.ravel()])
+
+
+def _pair_products(rows: np.ndarray) -> np.ndarray:
+    """The Hessian is symmetric in levels and in features, so each pair is needed only once."""
+    first, second = np.triu_indices(len(rows))
+    return rows[first] * rows[second]
+
+
+def _pair_numbers(size: int) -> np.ndarray:
+    """Where :func:`_pair_products` puts the product of any two of ``size`` rows."""
+    first, second = np.triu_indices(size)
+    numbers = np.empty((size, size), int)
+    numbers[first, second] = numbers[second, first] = np.arange(len(first))
+    return numbers
+
+
+def _unpack(packed: np.ndarray, width: int) -> np.ndarray:
+    by_pairs = packed.reshape(N_LEVELS * (N_LEVELS + 1) // 2, width * (width + 1) // 2)
+    full = by_pairs[_pair_numbers(N_LEVELS)[:, None, :, None], _pair_numbers(width)[:, None, :]]
+    return full.reshape(N_LEVELS * width, N_LEVELS * width)

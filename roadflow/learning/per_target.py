@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow.functions.clock import HOUR, floor_time, shift
-from roadflow.functions.scoring import best_level, margins
 from roadflow.functions.speed import N_LEVELS
-from roadflow.learning.newton import Fit, fit_together
-from roadflow.learning.softmax import MAX_ITERATIONS, fit_stack
+from roadflow.learning.bulk_scoring import best_levels
+from roadflow.learning.newton import Fit, fit_together, total_losses
+from roadflow.learning.softmax import MAX_ITERATIONS, TIE_BREAKER, fit_stack
 from roadflow.session import materialize, task_count
-from roadflow.tasks import matrix, positions_by_value
+from roadflow.tasks import positions_by_value
 
 # A group with more examples than this is fitted across the cluster instead of in one task.
 MAX_EXAMPLES_PER_TASK = 100_000
@@ -50,75 +50,81 @@ def train_models(
         for wave in _waves(large.toLocalIterator(prefetchPartitions=True))
     ]
     small = rows.join(large, group, "left_anti") if large_models else rows
-    gathered = (
-        small.repartition(task_count(examples.sparkSession), *group)
-        .groupBy(group)
-        .agg(F.count("*").alias("n_train"), _gather().alias("train"))
-    )
-    small_models = _with_fit(gathered, max_iterations).drop("train")
-    return reduce(DataFrame.unionByName, large_models, small_models)
+    small_models = fit_and_score(small.withColumn("trains", F.lit(True)), group, max_iterations)
+    return reduce(DataFrame.unionByName, large_models, small_models.drop("n_test", "n_correct"))
 
 
-def walk_forward(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """Fit every target on each hour of its examples, and test that model on the following hour.
+def fit_and_score(
+    examples: DataFrame, keys: list[str], max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Fit each group on the examples marked ``trains``, and test it on the others.
 
-    A target has one example per minute, so a group never holds more than two hours' 120.
+    A group is held by one task, so its size must be known to be bounded. It gives a row with
+    ``n_train``, ``n_test``, ``weights``, ``log_loss`` and ``n_correct``; the last three are null
+    if it has nothing to train on. Examples are sorted, so partitioning does not affect a model.
     """
-    hour = floor_time("bucket_ts", HOUR)
-    roles = F.stack(F.lit(2), hour, F.lit(False), shift(hour, HOUR), F.lit(True))
+
+    @F.arrow_udf(f"{_FITTED}, n_correct bigint")
+    def fit(train: pa.Array, test: pa.Array) -> pa.Array:
+        return _fit_groups(train, test, max_iterations)
+
     gathered = (
-        examples.select("target_id", "features", "label", roles.alias("hour_start", "trains"))
-        .repartition(task_count(examples.sparkSession), "target_id", "hour_start")
-        .groupBy("target_id", "hour_start")
+        examples.select(*keys, "trains", F.struct("label", "features").alias("example"))
+        .repartition(task_count(examples.sparkSession), *keys)
+        .groupBy(keys)
         .agg(
-            F.count_if("trains").alias("n_train"),
-            F.count_if(~F.col("trains")).alias("n_test"),
-            _gather(F.col("trains")).alias("train"),
-            _gather(~F.col("trains")).alias("test"),
+            F.expr("count_if(trains) AS n_train"),
+            F.expr("count_if(NOT trains) AS n_test"),
+            F.expr("sort_array(collect_list(example) FILTER (WHERE trains)) AS train"),
+            F.expr("collect_list(example) FILTER (WHERE NOT trains) AS test"),
         )
-        .where("n_train > 0 AND n_test > 0")
     )
-    hits = F.filter("test", lambda one: best_level(margins("weights", one.features)) == one.label)
-    tested = _with_fit(gathered, max_iterations).withColumn("n_correct", F.size(hits).cast("long"))
-    return tested.drop("train", "test", "log_loss")
-
-
-def _gather(condition: Column | None = None) -> Column:
-    """A group's examples in a fixed order, so that its model does not depend on partitioning."""
-    example = F.struct("label", "features")
-    return F.sort_array(F.collect_list(example if condition is None else F.when(condition, example)))
+    return gathered.withColumn("fit", fit("train", "test")).select(*keys, "n_train", "n_test", "fit.*")
 
 
-def _with_fit(gathered: DataFrame, max_iterations: int) -> DataFrame:
-    """Add ``weights`` and ``log_loss`` to rows that hold a group's examples in ``train``."""
-
-    @F.arrow_udf(_FITTED)
-    def fit(groups: pa.Array) -> pa.Array:
-        return _fit_groups(groups, max_iterations)
+def walk_forward(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """Fit every target on each hour of its examples, and test that model on the following hour.
 
-    return gathered.withColumn("fit", fit("train")).select(*gathered.columns, "fit.*")
+    A target has one example per minute, so a group never holds more than two hours' 120.
+    """
+    hour = floor_time("bucket_ts", HOUR)
+    roles = F.stack(F.lit(2), hour, F.lit(False), shift(hour, HOUR), F.lit(True))
+    both_roles = examples.select("*", roles.alias("hour_start", "trains"))
+    fits = fit_and_score(both_roles, ["target_id", "hour_start"], max_iterations)
+    return fits.where("n_train > 0 AND n_test > 0").drop("log_loss")
 
 
-def _fit_groups(groups: pa.ListArray, max_iterations: int) -> pa.StructArray:
+def _fit_groups(train: pa.ListArray, test: pa.ListArray, max_iterations: int) -> pa.StructArray:
     """Fit a batch of groups in stacks of like shape. A group's padding depends on it alone."""
-    sizes = groups.value_lengths().to_numpy()
-    first_examples = groups.flatten().take(np.cumsum(sizes) - sizes)
+    sizes = train.value_lengths().to_numpy()
+    fitted = np.flatnonzero(sizes)
+    first_examples = train.flatten().take((np.cumsum(sizes) - sizes)[fitted])
     widths = first_examples.field("features").value_lengths().to_numpy().astype(np.int64)
-    depths = 2 ** np.ceil(np.log2(np.maximum(sizes, 16))).astype(np.int64)
-    weights, losses = [None] * len(groups), np.empty(len(groups))
+    depths = 2 ** np.ceil(np.log2(np.maximum(sizes[fitted], 32))).astype(np.int64)
+
+    weights, losses, n_correct = [None] * len(train), np.zeros(len(train)), np.zeros(len(train), int)
     for alike in positions_by_value(widths << 32 | depths):
         depth, width = depths[alike[0]], widths[alike[0]]
         per_stack = max(1, _EXAMPLES_PER_STACK // depth)
-        for stack in np.split(alike, range(per_stack, len(alike), per_stack)):
-            examples, filled = groups.take(stack).flatten(), np.arange(depth) < sizes[stack, None]
-            features, labels = np.zeros((*filled.shape, width)), np.full(filled.shape, -1)
-            features[filled] = matrix(examples.field("features"))
-            labels[filled] = examples.field("label").to_numpy()
-            fitted, losses[stack] = fit_stack(features, labels, max_iterations)
-            for at, model in zip(stack, fitted):
+        for stack in np.split(fitted[alike], range(per_stack, len(alike), per_stack)):
+            models, losses[stack] = fit_stack(*_padded(train.take(stack), width, depth), max_iterations)
+            features, labels = _padded(test.take(stack), width)
+            n_correct[stack] = (best_levels(models, features) == labels).sum(axis=1)
+            for at, model in zip(stack, models):
                 weights[at] = list(model)
-    nested = pa.array(weights, pa.list_(pa.list_(pa.float64())))
-    return pa.StructArray.from_arrays([nested, pa.array(losses)], ["weights", "log_loss"])
+    columns = [pa.array(weights, pa.list_(pa.list_(pa.float64()))), losses, n_correct]
+    names = ["weights", "log_loss", "n_correct"]
+    return pa.StructArray.from_arrays(columns, names, mask=pa.array(sizes == 0))
+
+
+def _padded(groups: pa.ListArray, width: int, depth: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of examples as equally deep features and labels; the padding has the label -1."""
+    sizes, examples = groups.value_lengths().to_numpy(), groups.flatten()
+    filled = np.arange(max(depth, sizes.max())) < sizes[:, None]
+    features, labels = np.zeros((*filled.shape, width)), np.full(filled.shape, -1)
+    features[filled] = examples.field("features").flatten().to_numpy().reshape(len(examples), width)
+    labels[filled] = examples.field("label").to_numpy()
+    return features, labels
 
 
 def _waves(groups: Iterable[Row]) -> Iterator[list[Row]]:
@@ -141,6 +147,12 @@ def _fit_large_groups(
     parts = spark.createDataFrame(numbered, f"{group_schema.toDDL()}, part int").drop("n_train")
     chosen = rows.join(F.broadcast(parts), parts.columns[:-1]).select("part", "features", "label")
     fits = [Fit(frozenset([part]), group.n_features) for part, group in enumerate(groups)]
-    fit_together(materialize(chosen.repartition(task_count(spark))), fits, max_iterations)
-    models = [(*group, fit.weights.tolist(), float(fit.loss)) for group, fit in zip(groups, fits)]
+    chosen = materialize(chosen.repartition(task_count(spark)))
+    fit_together(chosen, fits, max_iterations)
+    weights = [fit.weights * TIE_BREAKER for fit in fits]
+    losses = total_losses(chosen, [(fit.parts, each) for fit, each in zip(fits, weights)])
+    models = [
+        (*group, each.tolist(), loss / n_examples)
+        for group, each, (n_examples, loss) in zip(groups, weights, losses)
+    ]
     return materialize(spark.createDataFrame(models, f"{group_schema.toDDL()}, {_FITTED}"))

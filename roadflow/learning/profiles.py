@@ -1,5 +1,7 @@
 """Groups of monitors whose speed follows a similar course over the day."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.clock import hour_of_day
 from roadflow.functions.speed import mean_speed
 from roadflow.operators.cells import cell_totals, drop_empty_cells
-from roadflow.session import materialize
+from roadflow.session import materialize, side_by_side
 
 HOURS = range(24)
 
@@ -46,10 +48,11 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 3
     if n_wanted > 1:
         points = profiles.withColumn("features", array_to_vector("profile"))
         kmeans = KMeans(k=n_wanted, predictionCol="cluster", maxIter=100, tol=1e-6)
-        runs = [kmeans.setSeed(seed).fit(points) for seed in range(n_starts)]
+        starts = [partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(n_starts)]
+        runs = side_by_side(profiles.sparkSession, *starts)
         best = min(runs, key=lambda run: run.summary.trainingCost)
         members = best.transform(points).drop("features")
-        for extra in range(n_wanted - members.select("cluster").distinct().count()):
+        for extra in range(n_wanted - sum(size > 0 for size in best.summary.clusterSizes)):
             members = materialize(_split_off_farthest(members, new_cluster=n_wanted + extra))
     return _with_distance(members).select("monitor_id", "cluster_id", "distance")
 

@@ -1,17 +1,21 @@
 """The probability that a target will be congested some minutes ahead."""
 
-from datetime import datetime
+import math
+from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import utc
-from roadflow.functions.speed import CLEAR_SPEED, MISSING, is_congested
+from roadflow.functions.speed import CLEAR_LEVEL, LEVEL_WIDTH, MISSING, is_congested
 from roadflow.operators.features import POINT, Lags, history_examples
 from roadflow.session import materialize
 
+# From this level up, more speed says nothing more about a coming jam.
+_FREE_LEVEL = 2 * CLEAR_LEVEL
+
 
 def congestion_risk(
     cells: DataFrame, neighbours: DataFrame, learn_until: str | datetime, minutes_ahead: int = 5
@@ -19,40 +23,52 @@ def congestion_risk(
     """Learn from the minutes before ``learn_until``, and give every later minute its ``risk``.
 
     Jams are too rare at a single target to learn from, so one logistic regression serves the whole
-    network. Its inputs summarise the neighbours, which makes them alike for lists of any length.
+    network. It sees the levels of the target and of its slowest neighbour in each feature minute.
+    Those have a fixed number of combinations, so all cases are counted in one pass, and the solver
+    iterates over the counts.
     """
-    lags = Lags(horizon=minutes_ahead)
-    cases = materialize(
-        history_examples(cells, neighbours, lags).select(
-            *POINT, is_congested("avg_speed").alias("congested"), _inputs(lags).alias("inputs")
-        )
-    )
-    cases = cases.withColumn("features", array_to_vector("inputs"))
-    is_past = F.col("bucket_ts") < F.lit(utc(learn_until))
-    past = cases.where(is_past).withColumn("label", F.col("congested").cast("double"))
-    later = cases.where(~is_past)
-
-    n_cases, n_congested = past.agg(F.count("*"), F.count_if("congested")).first()
-    if n_congested in (0, n_cases):
-        smoothed_share = (n_congested + 1) / (n_cases + 2)
-        return later.select(*POINT, "congested", F.lit(smoothed_share).alias("risk"))
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(past)
-    risk = vector_to_array("probability")[1].alias("risk")
-    return model.transform(later).select(*POINT, "congested", risk)
-
-
-def _inputs(lags: Lags) -> Column:
-    """For each feature minute, how slow the target and its slowest neighbour were."""
-    width = (F.array_size("features") / lags.count).cast("int")
-    inputs = []
+    lags, cutoff = Lags(horizon=minutes_ahead), utc(learn_until)
+    levels = _levels(lags)
+    inputs = [each for name in levels for each in _inputs(name)]
+
+    def cases(some_cells: DataFrame) -> DataFrame:
+        congested = is_congested("avg_speed").alias("congested")
+        named = [F.expr(f"{level} AS {name}") for name, level in levels.items()]
+        return history_examples(some_cells, neighbours, lags).select(*POINT, congested, *named)
+
+    time = F.col("bucket_ts")
+    counts = cases(cells.where(time < F.lit(cutoff))).groupBy("congested", *levels).count()
+    risk = 1 / (1 + F.exp(-_fit_log_odds(materialize(counts), inputs)))
+    later = cases(cells.where(time >= F.lit(cutoff - timedelta(seconds=lags.reach_seconds))))
+    return later.where(time >= F.lit(cutoff)).select(*POINT, "congested", risk.alias("risk"))
+
+
+def _fit_log_odds(counts: DataFrame, inputs: list[str]) -> Column:
+    """The fitted model as an expression. With only one outcome it is the smoothed base rate."""
+    by_outcome = dict(counts.groupBy("congested").sum("count").collect())
+    if len(by_outcome) < 2:
+        return F.lit(math.log((by_outcome.get(True, 0) + 1) / (by_outcome.get(False, 0) + 1)))
+    features = array_to_vector(F.expr(f"array({', '.join(inputs)})")).alias("features")
+    weighted = counts.select(features, F.expr("double(congested) AS label"), "count")
+    model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(weighted)
+    terms = [f"{weight}D * {value}" for weight, value in zip(model.coefficients, inputs)]
+    return F.expr(" + ".join([f"{model.intercept}D", *terms]))
+
+
+def _levels(lags: Lags) -> dict[str, str]:
+    """SQL for the levels that the model sees, by name. An absent cell has the level -1."""
+    speeds = {}
     for lag in range(lags.count):
-        own = F.nullif(F.col("own_features")[lag], F.lit(MISSING))
-        slowest = F.array_min(F.array_remove(F.slice("features", width * lag + 1, width), MISSING))
-        inputs += [own.isNull().cast("double"), *_slowness(own), *_slowness(slowest)]
-    return F.array(*inputs)
+        listed = f"array_remove(slice(features, width * {lag} + 1, width), {MISSING}D)"
+        speeds[f"own_{lag}"] = f"own_features[{lag}]"
+        speeds[f"slowest_{lag}"] = f"coalesce(array_min({listed}), {MISSING}D)"
+    return {name: f"least(floor({s} / {LEVEL_WIDTH}), {_FREE_LEVEL})" for name, s in speeds.items()}
 
 
-def _slowness(speed: Column) -> list[Column]:
-    """A step at the congestion threshold and a ramp towards it; both are 0 for an absent cell."""
-    ramp = F.greatest(1 - speed / (2 * CLEAR_SPEED), F.lit(0.0))
-    return [F.zeroifnull(is_congested(speed).cast("double")), ramp]
+def _inputs(level: str) -> list[str]:
+    """Whether the cell is absent, whether it is congested, and how far it is below free flow."""
+    return [
+        f"double({level} < 0)",
+        f"double({level} >= 0 AND {level} < {CLEAR_LEVEL})",
+        f"if({level} < 0, 0D, 1 - {level} / {_FREE_LEVEL})",
+    ]

@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import hour_of_day
-from roadflow.functions.columns import let, with_costly_column
-from roadflow.functions.scoring import log_loss, margins
+from roadflow.functions.columns import let
 from roadflow.functions.speed import MISSING, N_LEVELS, TOP_LEVEL
-from roadflow.learning.newton import Fit, fit_together
+from roadflow.learning.newton import Fit, fit_together, total_losses
 from roadflow.session import materialize, spread
 
 # Five neighbours over three minutes: the usual shape of a feature vector.
-USUAL_NEIGHBOURS = 5
 USUAL_FEATURES = 15
 
 # Speeds above this come from faulty monitors and must not dominate the scaling of the inputs.
@@ -67,30 +67,26 @@ def cross_validate_penalties(
 
     folds = frozenset(range(n_folds))
     fits = [
-        [Fit(folds - {held_out}, USUAL_FEATURES + 1, penalty) for held_out in sorted(folds)]
+        Fit(folds - {held_out}, USUAL_FEATURES + 1, penalty)
         for penalty in penalties
+        for held_out in folds
     ]
-    fit_together(rows, [fit for candidate in fits for fit in candidate], tolerance=1e-14)
-
-    models = examples.sparkSession.createDataFrame(
-        [
-            (candidate, held_out, fit.weights.tolist())
-            for candidate, by_fold in enumerate(fits)
-            for held_out, fit in enumerate(by_fold)
-        ],
-        "candidate int, part int, weights array<array<double>>",
-    )
-    scored = with_costly_column(rows.join(F.broadcast(models), "part"), "margins", margins())
-    results = scored.groupBy("candidate").agg(F.count("*"), F.avg(log_loss("margins"))).collect()
-    scores = {candidate: (n_scored, loss) for candidate, n_scored, loss in results}
-    best = min(scores, key=lambda at: (scores[at][1], -penalties[at]), default=None)
-    return examples.sparkSession.createDataFrame(
-        [
-            (at + 1, float(penalty), *scores.get(at, (0, None)), at == best)
-            for at, penalty in enumerate(penalties)
-        ],
-        "candidate int, penalty double, n_scored bigint, log_loss double, is_best boolean",
-    )
+    fit_together(rows, fits, tolerance=1e-15)
+    tests = [(folds - fit.parts, fit.weights) for fit in fits]
+    totals = np.reshape(total_losses(rows, tests), (len(penalties), n_folds, 2)).sum(axis=1)
+
+    n_scored = int(totals[0, 0])
+    losses = [total / n_scored if n_scored else None for total in totals[:, 1]]
+    places = range(len(penalties))
+    best = min(places, key=lambda at: (losses[at], -penalties[at])) if n_scored else None
+    summary = {
+        "candidate": pa.array([at + 1 for at in places], pa.int32()),
+        "penalty": pa.array(penalties, pa.float64()),
+        "n_scored": [n_scored] * len(penalties),
+        "log_loss": pa.array(losses, pa.float64()),
+        "is_best": [at == best for at in places],
+    }
+    return examples.sparkSession.createDataFrame(pa.table(summary))
 
 
 def _inputs() -> Column:
@@ -98,14 +94,10 @@ def _inputs() -> Column:
 
     A linear model would read the filler as a standstill, whereas it mostly means an empty road.
     """
-    speeds = F.transform("features", lambda speed: F.least(speed, F.lit(MAX_PLAUSIBLE_SPEED)))
-    present = F.array_remove(speeds, MISSING)
-    total = F.aggregate(present, F.lit(0.0), lambda acc, speed: acc + speed)
-    n_present = F.array_size(F.array_remove("features", MISSING))
-
-    def filled(mean: Column) -> Column:
-        return F.transform(speeds, lambda speed: F.when(speed == MISSING, mean).otherwise(speed))
-
-    gaps = F.array(1 - n_present / USUAL_FEATURES, (n_present == 0).cast("double"))
-    inputs = F.concat(let(total / F.greatest(n_present, F.lit(1)), filled), gaps)
-    return array_to_vector(inputs).alias("inputs")
+    speeds = f"transform(features, speed -> least(speed, {MAX_PLAUSIBLE_SPEED}D))"
+    n_present = f"array_size(array_remove(features, {MISSING}D))"
+    total = f"aggregate(array_remove({speeds}, {MISSING}D), 0D, (sum, speed) -> sum + speed)"
+    filled = f"transform({speeds}, speed -> if(speed = {MISSING}, mean, speed))"
+    gaps = f"array(1 - {n_present} / {USUAL_FEATURES}, double({n_present} = 0))"
+    inputs = f"concat({let('mean', f'{total} / greatest({n_present}, 1)', filled)}, {gaps})"
+    return array_to_vector(F.expr(inputs)).alias("inputs")

@@ -14,6 +14,13 @@ _MAX_STEP_CUTS = 20
 _SUFFICIENT_DECREASE = 1e-4
 _VARIANCE_FLOOR = 1e-2
 
+# No feature is scaled by less, or one that is all filler in training would get huge weights.
+_TYPICAL_SPEED = 100.0
+
+# Levels that the examples do not tell apart get weights that differ only by floating-point noise.
+# Shrinking each level a little more than the one below gives such ties to the lowest everywhere.
+TIE_BREAKER = 1 - 1e-7 * np.arange(N_LEVELS)[:, None]
+
 
 def cross_entropy(margins: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The loss and its derivative by the margins, for arrays of shape (..., levels, examples).
@@ -39,13 +46,13 @@ def fit_stack(
     n_examples = is_label.sum(axis=(1, 2), keepdims=True)
     shares = is_label / n_examples
     basis = _decorrelating_basis(features, n_examples)
-    weights = _minimise(basis @ features.mT, shares, max_iterations) @ basis
+    weights = _minimise(basis @ features.mT, shares, max_iterations) @ basis * TIE_BREAKER
     return weights, cross_entropy(weights @ features.mT, shares)[0]
 
 
 def _decorrelating_basis(features: np.ndarray, n_examples: np.ndarray) -> np.ndarray:
     """Speeds along a road move together, which would make the search crawl; this undoes that."""
-    largest = np.maximum(np.abs(features).max(axis=1, keepdims=True), 1e-6)
+    largest = np.maximum(np.abs(features).max(axis=1, keepdims=True), _TYPICAL_SPEED)
     scaled = features / largest
     variances, axes = np.linalg.eigh(scaled.mT @ scaled / n_examples)
     return axes.mT / np.sqrt(variances[:, :, None] + _VARIANCE_FLOOR) / largest

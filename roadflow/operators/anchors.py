@@ -16,6 +16,7 @@ from roadflow.functions.speed import MISSING
 from roadflow.operators.cells import CELL_KEY, coarsen_cells, with_mean_speed, with_speed_level
 from roadflow.operators.features import POINT, Lags, training_period
 from roadflow.operators.skew import salted_join
+from roadflow.operators.spans import Span, within
 
 Spacing = Literal["fixed", "scaled"]
 
@@ -104,8 +105,7 @@ def anchored_examples(
     float32: bool = False,
 ) -> DataFrame:
     """Labelled examples for the anchors before ``as_of``, optionally in single precision."""
-    start, end = training_period(as_of, lookback, lags)
-    cells = cells.where((F.col("bucket_ts") >= F.lit(start)) & (F.col("bucket_ts") < F.lit(end)))
+    cells = cells.where(within("bucket_ts", [Span.between(*training_period(as_of, lookback, lags))]))
     if lags.step_seconds != MINUTE:
         cells = coarsen_cells(cells, lags.step_seconds)
     targets = neighbours.select("target_id", "neighbours")

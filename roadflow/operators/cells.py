@@ -11,8 +11,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, floor_time
+from roadflow.functions.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, floor_time, shift
 from roadflow.functions.speed import congestion_status, is_congested, mean_speed, speed_level
+from roadflow.operators.skew import never_broadcast
 
 CELL_KEY = ["monitor_id", "bucket_ts"]
 GRAINS = {"quarter_hour": QUARTER_HOUR, "hour": HOUR, "day": DAY}
@@ -55,17 +56,16 @@ def sliding_speed_stats(
     watermark_seconds: int | None = None,
 ) -> DataFrame:
     """Totals per monitor over windows that start at every multiple of ``slide_seconds``."""
-    if watermark_seconds is not None:
-        readings = readings.withWatermark("ts", f"{watermark_seconds} seconds")
-    return (
-        readings.groupBy("monitor_id", _sliding_window(length_seconds, slide_seconds))
-        .agg(*reading_totals())
-        .select(
+    minutes = _windows_by_minute(readings, length_seconds, slide_seconds, watermark_seconds)
+    first_end = f"pmod({length_seconds} - unix_seconds(bucket_ts), {slide_seconds})"
+    end = shift("bucket_ts", F.expr(f"{first_end} + slot * {slide_seconds}"))
+    windows = minutes.select("*", F.posexplode("windows").alias("slot", "totals"))
+    return drop_empty_cells(
+        windows.withColumn("window_end", end).select(
             "monitor_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "speed_sum",
-            "car_count",
+            shift("window_end", -length_seconds).alias("window_start"),
+            "window_end",
+            "totals.*",
         )
     )
 
@@ -86,24 +86,12 @@ def last_window_cells(
 ) -> DataFrame:
     """:func:`sliding_speed_stats` and :func:`last_window_per_minute` as a single aggregate.
 
-    A stream cannot chain two aggregates and still emit updates. Here a minute keeps one sum and
-    count for each window that ends in it, and the last one with vehicles becomes the cell.
+    A stream needs this form, because it cannot chain two aggregates and still emit updates.
     """
-    end = F.col("window.end")
-    slots = range(math.ceil(MINUTE / slide_seconds))
-    placed = readings.withColumn("window", _sliding_window(length_seconds, slide_seconds)).select(
-        "monitor_id",
-        "speed",
-        floor_time(end).alias("bucket_ts"),
-        F.floor(F.pmod(F.unix_seconds(end), F.lit(MINUTE)) / slide_seconds).alias("slot"),
-    )
-    if watermark_seconds is not None:
-        placed = placed.withWatermark("bucket_ts", f"{watermark_seconds + MINUTE} seconds")
-    speeds = [F.when(F.col("slot") == slot, F.col("speed")) for slot in reversed(slots)]
-    return placed.groupBy(CELL_KEY).agg(
-        F.coalesce(*[F.sum(speed) for speed in speeds]).alias("speed_sum"),
-        F.coalesce(*[F.nullifzero(F.count(speed)) for speed in speeds]).alias("car_count"),
-    )
+    minutes = _windows_by_minute(readings, length_seconds, slide_seconds, watermark_seconds)
+    slots = reversed(range(math.ceil(MINUTE / slide_seconds)))
+    choices = " ".join(f"WHEN windows[{at}].car_count > 0 THEN windows[{at}]" for at in slots)
+    return minutes.withColumn("last", F.expr(f"CASE {choices} END")).select(*CELL_KEY, "last.*")
 
 
 def drop_empty_cells(cells: DataFrame) -> DataFrame:
@@ -138,7 +126,7 @@ def add_to_stored(
     """The cells that ``increments`` touch, with what ``stored`` holds for them added in."""
     before = stored.select(*CELL_KEY, *[F.col(name).alias(f"stored_{name}") for name in measures])
     totals = [(F.col(name) + F.zeroifnull(f"stored_{name}")).alias(name) for name in measures]
-    return increments.join(before, CELL_KEY, "left").select(*CELL_KEY, *totals)
+    return increments.join(never_broadcast(before), CELL_KEY, "left").select(*CELL_KEY, *totals)
 
 
 def compare_cells(cells: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -146,7 +134,8 @@ def compare_cells(cells: DataFrame, earlier: DataFrame) -> DataFrame:
     before = earlier.withColumnsRenamed({"speed_sum": "old_sum", "car_count": "old_count"})
     same = (F.col("speed_sum") == F.col("old_sum")) & (F.col("car_count") == F.col("old_count"))
     outcome = F.when(same, "unchanged").when(~same, "replaced").otherwise("inserted")
-    return cells.join(before, CELL_KEY, "left").select(*cells.columns, outcome.alias("outcome"))
+    compared = cells.join(never_broadcast(before), CELL_KEY, "left")
+    return compared.select(*cells.columns, outcome.alias("outcome"))
 
 
 def fold_old_cells(cells: DataFrame, cutoff: datetime) -> DataFrame:
@@ -182,5 +171,26 @@ def roll_up(cells: DataFrame) -> DataFrame:
     return with_speed_level(periods).select(*key, *totals, "avg_speed", "speed_level", *counts)
 
 
-def _sliding_window(length_seconds: int, slide_seconds: int) -> Column:
-    return F.window("ts", f"{length_seconds} seconds", f"{slide_seconds} seconds")
+def _windows_by_minute(
+    readings: DataFrame, length_seconds: int, slide_seconds: int, watermark_seconds: int | None
+) -> DataFrame:
+    """Per monitor and minute, the totals of the ``windows`` that end in it, earliest first.
+
+    A row per minute instead of one per window shrinks the shuffle, and a stream's state, by as
+    many times as a minute has windows.
+    """
+    window = F.window("ts", f"{length_seconds} seconds", f"{slide_seconds} seconds")
+    placed = readings.withColumn("window", window).select(
+        "monitor_id",
+        "speed",
+        floor_time("window.end").alias("bucket_ts"),
+        F.expr(f"pmod(unix_seconds(window.end), {MINUTE}) DIV {slide_seconds} AS slot"),
+    )
+    if watermark_seconds is not None:
+        delay = f"{watermark_seconds + length_seconds + MINUTE} seconds"
+        placed = placed.withWatermark("bucket_ts", delay)
+    totals = ", ".join(
+        f"struct(sum(if(slot = {at}, speed, 0)) AS speed_sum, count_if(slot = {at}) AS car_count)"
+        for at in range(math.ceil(MINUTE / slide_seconds))
+    )
+    return placed.groupBy(CELL_KEY).agg(F.expr(f"array({totals}) AS windows"))

@@ -1,18 +1,19 @@
 """Congestion over time at single monitors."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import HOUR, MINUTE, floor_time, hour_of_day, shift
 from roadflow.functions.speed import is_congested, mean_speed
 from roadflow.operators.cells import (
     CELL_KEY,
+    cell_totals,
     drop_empty_cells,
     summed,
     with_mean_speed,
     with_speed_level,
 )
-from roadflow.operators.series import Previous, merge_runs, with_adjacent, with_recent
+from roadflow.operators.series import merge_runs, with_adjacent, with_presence, with_recent
 from roadflow.operators.topology import PAIR, join_listed, listed_pairs
 from roadflow.session import materialize
 
@@ -22,32 +23,26 @@ def congested_cells(cells: DataFrame) -> DataFrame:
     return drop_empty_cells(cells).where(is_congested(mean_speed()))
 
 
-def episodes(cells: DataFrame) -> DataFrame:
-    """Every unbroken spell of congested minutes, and whether it was seen to clear.
-
-    A clear cell right after a spell joins its run as a marker that adds nothing and ends it.
-    """
-    jammed = is_congested(mean_speed())
-    amounts = {"n_minutes": 1, "speed_sum": F.col("speed_sum"), "car_count": F.col("car_count")}
-    marked = drop_empty_cells(cells).select(
-        *CELL_KEY,
-        (~jammed).alias("cleared"),
-        *[F.when(jammed, amount).otherwise(0).alias(name) for name, amount in amounts.items()],
-    )
+def clear_cells(cells: DataFrame) -> DataFrame:
+    """The non-empty cells that are not congested."""
+    return drop_empty_cells(cells).where(~is_congested(mean_speed()))
 
-    def continues(previous: Previous) -> Column:
-        return ~previous("cleared") & (shift(previous("last_ts"), MINUTE) == F.col("first_ts"))
 
-    totals = [*summed(*amounts), F.bool_or("cleared").alias("cleared")]
-    return merge_runs(marked, continues, totals, keep=F.col("n_minutes") > 0).select(
+def episodes(cells: DataFrame) -> DataFrame:
+    """Every unbroken spell of congested minutes, and whether it was seen to clear."""
+    spells = merge_runs(
+        congested_cells(cells),
+        continues=lambda previous: shift(previous("last_ts"), MINUTE) == F.col("first_ts"),
+        totals=cell_totals(),
+    ).select(
         "monitor_id",
         F.col("first_ts").alias("start_ts"),
-        shift("first_ts", F.col("n_minutes") * MINUTE).alias("end_ts"),
-        "n_minutes",
+        shift("last_ts", MINUTE).alias("end_ts"),
+        F.col("n_cells").alias("n_minutes"),
         "car_count",
         mean_speed().alias("avg_speed"),
-        "cleared",
     )
+    return with_presence(spells, "cleared", clear_cells(cells), F.col("end_ts"))
 
 
 def worst_bottlenecks(cells: DataFrame, top: int = 10) -> DataFrame:
@@ -135,9 +130,9 @@ def with_status_change(cells: DataFrame) -> DataFrame:
 
 def onsets(cells: DataFrame) -> DataFrame:
     """The congested cells that directly follow a clear minute."""
-    marked = drop_empty_cells(cells).select(*CELL_KEY, is_congested(mean_speed()).alias("jammed"))
-    compared = with_recent(marked, 1, was_jammed=F.max("jammed"))
-    return compared.where("jammed AND NOT was_jammed").select(CELL_KEY)
+    jammed, minute_before = congested_cells(cells).select(CELL_KEY), shift("bucket_ts", -MINUTE)
+    compared = with_presence(jammed, "was_clear", clear_cells(cells), minute_before)
+    return compared.where("was_clear").select(CELL_KEY)
 
 
 def lead_times(cells: DataFrame, neighbours: DataFrame, max_lead: int = 10) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.speed import MISSING
-from roadflow.operators.features import BLOCK_STEPS, Lags, speed_strips
+from roadflow.operators.features import Lags, speed_strips
+from roadflow.operators.series import BLOCK_STEPS
+from roadflow.operators.skew import never_broadcast
 from roadflow.operators.topology import PAIR, join_listed, listed_pairs, reachable_monitors
 from roadflow.session import materialize
 
@@ -20,7 +22,7 @@ def lagged_correlations(cells: DataFrame, pairs: DataFrame, max_lag: int) -> Dat
     observed = F.posexplode(F.slice("own", max_lag + 1, BLOCK_STEPS)).alias("offset", "later")
     speeds = (
         join_listed(pairs, strips)
-        .join(own, ["target_id", "block"])
+        .join(never_broadcast(own), ["target_id", "block"])
         .withColumn("lag_minutes", F.explode(F.sequence(F.lit(1), F.lit(max_lag))))
         .select("*", observed)
         .withColumn("earlier", F.get("strip", F.col("offset") + max_lag - F.col("lag_minutes")))

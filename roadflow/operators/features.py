@@ -13,26 +13,24 @@ group is larger than a block or a list, and training and serving share the same
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import (
-    MINUTE,
-    bucket_of,
-    floor_time,
-    parse_utc,
-    shift,
-    step_index,
-    step_start,
-)
+from roadflow.functions.clock import MINUTE, bucket_of, floor_time, parse_utc, shift, step_index
 from roadflow.functions.columns import let, with_costly_column
 from roadflow.functions.speed import MISSING, speed_level
 from roadflow.operators.cells import CELL_KEY, coarsen_cells, with_mean_speed
-from roadflow.operators.skew import salted_join
+from roadflow.operators.series import BLOCK_STEPS, bucket_masks
+from roadflow.operators.skew import never_broadcast, salted_join
+from roadflow.operators.spans import Span, covering_spans, within
 from roadflow.operators.topology import join_listed, list_entries, listed_pairs
+from roadflow.session import materialize
 
-BLOCK_STEPS = 60
 POINT = ["target_id", "bucket_ts"]
+BLOCK = ["target_id", "block"]
+
+# Where a target's own strip is filed among those of its list.
+_OWN = -1
 
 
 @dataclass(frozen=True)
@@ -64,58 +62,48 @@ def speed_strips(cells: DataFrame, lags: Lags = Lags()) -> DataFrame:
     """
     if lags.step_seconds != MINUTE:
         cells = coarsen_cells(cells, lags.step_seconds)
-    step = F.col("step")
-    blocks = F.sequence(F.floor(step / BLOCK_STEPS), F.floor((step + lags.reach) / BLOCK_STEPS))
-    place = (step + lags.reach - F.col("block") * BLOCK_STEPS).cast("int")
-
-    def dense(speeds: Column) -> Column:
-        return F.transform(_places(lags), lambda at: F.coalesce(speeds[at], F.lit(MISSING)))
-
-    sparse = F.map_from_entries(F.collect_list(F.struct(place, "avg_speed")))
+    blocks = f"sequence(floor(step / {BLOCK_STEPS}), floor((step + {lags.reach}) / {BLOCK_STEPS}))"
+    place = f"int(step + {lags.reach} - block * {BLOCK_STEPS})"
+    sparse = f"map_from_entries(collect_list(struct({place}, avg_speed)))"
+    dense = f"transform({_places(lags)}, place -> coalesce(speeds[place], {MISSING}D))"
     return (
         with_mean_speed(cells)
         .withColumn("step", step_index("bucket_ts", lags.step_seconds))
-        .withColumn("block", F.explode(blocks))
+        .withColumn("block", F.expr(f"explode({blocks})"))
         .groupBy("monitor_id", "block")
-        .agg(let(sparse, dense).alias("strip"))
+        .agg(F.expr(let("speeds", sparse, dense)).alias("strip"))
     )
 
 
 def history_panels(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags()) -> DataFrame:
     """A target's ``own`` strip and its neighbours' ``panel`` for each block in which it reports."""
-    sources = F.posexplode(F.array_prepend("neighbours", F.col("target_id")))
-    entries = neighbours.select(
-        "target_id", F.array_size("neighbours").alias("width"), sources.alias("at", "monitor_id")
-    ).withColumn("list_position", F.col("at") - 1)
+    entries = neighbours.selectExpr(
+        "target_id",
+        "array_size(neighbours) AS width",
+        "posexplode(array_prepend(neighbours, target_id)) AS (place, monitor_id)",
+    ).withColumn("list_position", F.col("place") + _OWN)
     return (
-        join_listed(entries, speed_strips(cells, lags))
-        .groupBy("target_id", "block", "width")
-        .agg(_strips_by_position())
-        .withColumn("own", F.col("strips")[-1])
-        .where(F.col("own").isNotNull())
-        .select("target_id", "block", "width", "own", _panel(lags))
+        _gather_strips(entries, speed_strips(cells, lags), "width")
+        .selectExpr(*BLOCK, "width", f"strips[{_OWN}] AS own", _panel(lags))
+        .where("own IS NOT NULL")
     )
 
 
 def unfold_examples(panels: DataFrame, lags: Lags = Lags()) -> DataFrame:
     """One example for each bucket of :func:`history_panels` in which the target has a cell.
 
-    Besides ``features`` and ``label`` it has the target's ``avg_speed`` in that bucket and
-    ``own_features``, its speeds in the feature buckets. Columns joined to the panels are kept.
+    Besides ``features`` and ``label`` it has its ``offset`` in the block, the target's
+    ``avg_speed`` and ``own_features``, the target's speeds in the feature buckets. Columns that
+    were joined to the panels are kept.
     """
-    observed = F.posexplode(F.slice("own", lags.reach + 1, BLOCK_STEPS))
+    observed = f"posexplode(slice(own, {lags.reach + 1}, {BLOCK_STEPS})) AS (offset, avg_speed)"
     return (
-        panels.select("*", observed.alias("offset", "avg_speed"))
-        .where(F.col("avg_speed") != MISSING)
-        .withColumns(_vector_at_offset(lags))
-        .withColumns(
-            {
-                "anchor_ts": shift("bucket_ts", -lags.reach_seconds),
-                "label": speed_level("avg_speed"),
-                "own_features": F.slice("own", F.col("offset") + 1, lags.count),
-            }
-        )
-        .drop("block", "width", "own", "panel", "offset")
+        panels.selectExpr("*", observed)
+        .where(f"avg_speed <> {MISSING}")
+        .selectExpr("*", *_vector(lags), f"slice(own, offset + 1, {lags.count}) AS own_features")
+        .withColumn("anchor_ts", shift("bucket_ts", -lags.reach_seconds))
+        .withColumn("label", speed_level("avg_speed"))
+        .drop("block", "own", "panel")
     )
 
 
@@ -141,7 +129,7 @@ def training_examples(
 ) -> DataFrame:
     """The examples whose features and label all lie in the :func:`training_period`."""
     start, end = training_period(as_of, lookback, lags)
-    recent = cells.where((F.col("bucket_ts") >= F.lit(start)) & (F.col("bucket_ts") < F.lit(end)))
+    recent = cells.where(within("bucket_ts", [Span.between(start, end)]))
     return (
         history_examples(recent, neighbours, lags)
         .where(F.col("anchor_ts") >= F.lit(start))
@@ -149,41 +137,41 @@ def training_examples(
     )
 
 
-def wanted_panels(
-    cells: DataFrame, neighbours: DataFrame, points: DataFrame, lags: Lags = Lags()
-) -> DataFrame:
-    """The panels that hold the vectors for ``points`` (``target_id``, ``bucket_ts``).
+def blocks_of(points: DataFrame, lags: Lags = Lags()) -> DataFrame:
+    """``points`` (``target_id``, ``bucket_ts``) as a bit ``mask`` per target and block.
 
-    The points of a block are folded into the bit mask ``wanted`` before the shuffle, so it does
-    not matter how often a point is asked for. Points of unknown targets are left out.
+    They are folded before the shuffle, so it does not matter how often a point is asked for.
     """
-    step = step_index("bucket_ts", lags.step_seconds)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(step, BLOCK_STEPS).cast("int"))
-    entries = (
-        points.groupBy("target_id", F.floor(step / BLOCK_STEPS).alias("block"))
-        .agg(F.bit_or(bit).alias("wanted"))
-        .join(neighbours.select("target_id", "neighbours"), "target_id")
-        .withColumn("width", F.array_size("neighbours"))
-        .select("*", F.posexplode_outer("neighbours").alias("list_position", "monitor_id"))
-    )
-    strips = speed_strips(cells, lags)
+    return bucket_masks(points, "target_id", lags.step_seconds)
+
+
+def blocks_fed_by(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags()) -> DataFrame:
+    """Like :func:`blocks_of`, for the points whose features read any of ``cells``."""
+    ahead = cells.selectExpr("*", f"explode(sequence({lags.horizon}, {lags.reach})) AS steps")
+    fed = ahead.withColumn("bucket_ts", shift("bucket_ts", F.col("steps") * lags.step_seconds))
+    masks = bucket_masks(fed, "monitor_id", lags.step_seconds)
+    listed = join_listed(listed_pairs(neighbours), masks)
+    return listed.groupBy(BLOCK).agg(F.bit_or("mask").alias("mask"))
+
+
+def wanted_panels(
+    cells: DataFrame, neighbours: DataFrame, blocks: DataFrame, lags: Lags = Lags()
+) -> DataFrame:
+    """The panels for the ``blocks`` of known targets, with the other columns of ``neighbours``."""
+    strips = _gather_strips(list_entries(neighbours), speed_strips(cells, lags))
     return (
-        salted_join(entries, strips, ["monitor_id", "block"], ["target_id"], "left")
-        .groupBy("target_id", "block", "width", "wanted")
-        .agg(_strips_by_position())
-        .select("target_id", "block", "width", "wanted", _panel(lags))
+        blocks.join(strips, BLOCK, "left")
+        .join(neighbours.withColumn("width", F.array_size("neighbours")), "target_id")
+        .selectExpr("* EXCEPT (neighbours, strips)", _panel(lags))
     )
 
 
 def unfold_wanted(panels: DataFrame, lags: Lags = Lags()) -> DataFrame:
-    """One row with ``features`` per point of :func:`wanted_panels`; joined columns are kept."""
-    offsets = F.filter(
-        F.sequence(F.lit(0), F.lit(BLOCK_STEPS - 1)), lambda at: F.getbit("wanted", at) == 1
-    )
+    """One row with ``features`` for each point in the masks of :func:`wanted_panels`."""
     return (
-        panels.withColumn("offset", F.explode(offsets))
-        .withColumns(_vector_at_offset(lags))
-        .drop("block", "width", "wanted", "panel", "offset")
+        panels.selectExpr("*", f"explode(sequence(0, {BLOCK_STEPS - 1})) AS offset")
+        .where("getbit(mask, offset) = 1")
+        .selectExpr("* EXCEPT (block, mask, width, panel, offset)", *_vector(lags))
     )
 
 
@@ -191,7 +179,7 @@ def features_at(
     cells: DataFrame, neighbours: DataFrame, points: DataFrame, lags: Lags = Lags()
 ) -> DataFrame:
     """The ``features`` for a forecast of each distinct target and bucket in ``points``."""
-    return unfold_wanted(wanted_panels(cells, neighbours, points, lags), lags)
+    return unfold_wanted(wanted_panels(cells, neighbours, blocks_of(points, lags), lags), lags)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -221,54 +209,41 @@ def serving_features(
     return answered.select(*requests.columns, "features", "n_missing")
 
 
-def points_fed_by(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags()) -> DataFrame:
-    """The targets and buckets whose features read any of ``cells``, with repeats."""
-    ahead = F.explode(F.sequence(F.lit(lags.horizon), F.lit(lags.reach))).alias("ahead")
-    fed = step_index("bucket_ts", lags.step_seconds) + F.col("ahead")
-    return (
-        join_listed(listed_pairs(neighbours), cells.select(CELL_KEY))
-        .select(*POINT, ahead)
-        .select("target_id", step_start(fed, lags.step_seconds).alias("bucket_ts"))
-    )
-
-
 def changed_examples(cells: DataFrame, corrections: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The examples that are ``inserted`` or ``changed`` when ``corrections`` replace cells.
 
-    Old and new examples are compared panel against panel, so single examples are never shuffled.
+    Only the cells near the corrections in time are read, and old and new examples are compared
+    panel against panel, so single examples are never shuffled.
     """
-    lags = Lags()
-    corrected = cells.join(corrections, CELL_KEY, "left_anti").unionByName(corrections)
-    before = history_panels(cells, neighbours, lags).select(
-        "target_id", "block", F.col("own").alias("old_own"), F.col("panel").alias("old_panel")
+    lags, corrections = Lags(), materialize(corrections)
+    near = covering_spans(corrections, "bucket_ts", before=lags.reach, after=lags.reach)
+    cells = cells.where(within("bucket_ts", near))
+    kept = cells.join(never_broadcast(corrections), CELL_KEY, "left_anti")
+    before = history_panels(cells, neighbours, lags)
+    panels = (
+        history_panels(kept.unionByName(corrections), neighbours, lags)
+        .join(before.selectExpr(*BLOCK, "own AS old_own", "panel AS old_panel"), BLOCK, "left")
+        .where("NOT (own <=> old_own AND panel <=> old_panel)")
     )
-    same_panel = F.expr("own <=> old_own AND panel <=> old_panel")
-    panels = history_panels(corrected, neighbours, lags).join(before, ["target_id", "block"], "left")
-
-    offset = F.pmod(step_index("bucket_ts"), BLOCK_STEPS).cast("int")
-    size = F.array_size("features")
-    old_features = F.slice("old_panel", offset * (size / lags.count).cast("int") + 1, size)
-    old_speed = F.nullif(F.get("old_own", offset + lags.reach), F.lit(MISSING))
+    old_speed = F.expr(f"nullif(old_own[offset + {lags.reach}], {MISSING})")
+    old_features = F.expr(_slice_of("old_panel", lags))
     differs = (speed_level(old_speed) != F.col("label")) | (old_features != F.col("features"))
     outcome = F.when(old_speed.isNull(), "inserted").when(differs, "changed")
     return (
-        unfold_examples(panels.where(~same_panel), lags)
+        unfold_examples(panels, lags)
         .select(*POINT, "features", "label", outcome.alias("outcome"))
-        .where(F.col("outcome").isNotNull())
+        .where("outcome IS NOT NULL")
     )
 
 
 def coverage_by_entry(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags()) -> DataFrame:
     """How often each place of a target's list is ``MISSING`` in the target's examples."""
-    width = (F.array_size("features") / lags.count).cast("int")
-    position = F.posexplode(F.slice("features", 1, width)).alias("list_position", "oldest")
-    n_missing = sum(
-        (F.get("features", width * lag + F.col("list_position")) == MISSING).cast("int")
-        for lag in range(lags.count)
-    )
+    position = F.expr("posexplode(slice(features, 1, width)) AS (list_position, oldest)")
+    lookups = [f"features[width * {lag} + list_position]" for lag in range(lags.count)]
+    n_missing = F.expr(" + ".join(f"int({value} = {MISSING})" for value in lookups))
     counts = (
         history_examples(cells, neighbours, lags)
-        .select("target_id", "features", position)
+        .select("target_id", "features", "width", position)
         .groupBy("target_id", "list_position")
         .agg(
             F.count("*").alias("n_examples"),
@@ -284,31 +259,31 @@ def coverage_by_entry(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags
     )
 
 
-def _places(lags: Lags) -> Column:
-    return F.sequence(F.lit(0), F.lit(lags.reach + BLOCK_STEPS - 1))
+def _gather_strips(entries: DataFrame, strips: DataFrame, *also_by: str) -> DataFrame:
+    """Per target and block, a map ``strips`` from list position to that monitor's strip."""
+    by_position = F.expr("map_from_entries(collect_list(struct(list_position, strip))) AS strips")
+    return join_listed(entries, strips).groupBy(*BLOCK, *also_by).agg(by_position)
 
 
-def _strips_by_position() -> Column:
-    entry = F.when(F.col("strip").isNotNull(), F.struct("list_position", "strip"))
-    return F.map_from_entries(F.collect_list(entry)).alias("strips")
+def _places(lags: Lags) -> str:
+    return f"sequence(0, {lags.reach + BLOCK_STEPS - 1})"
 
 
-def _panel(lags: Lags) -> Column:
+def _panel(lags: Lags) -> str:
     """Interleave ``strips`` bucket by bucket. A position without a strip is all ``MISSING``."""
+    in_list_order = "transform(array_repeat(0, width), (unused, position) -> strips[position])"
+    bucket = f"transform(listed, strip -> coalesce(strip[place], {MISSING}D))"
+    interleaved = f"flatten(transform({_places(lags)}, place -> {bucket}))"
+    return f"{let('listed', in_list_order, interleaved)} AS panel"
 
-    def interleaved(strips: Column) -> Column:
-        def bucket(at: Column) -> Column:
-            return F.transform(strips, lambda strip: F.coalesce(strip[at], F.lit(MISSING)))
-
-        return F.flatten(F.transform(_places(lags), bucket))
 
-    in_list_order = F.transform(F.array_repeat(F.lit(0), "width"), lambda _, at: F.col("strips")[at])
-    return let(in_list_order, interleaved).alias("panel")
+def _slice_of(panel: str, lags: Lags) -> str:
+    return f"slice({panel}, offset * width + 1, width * {lags.count})"
 
 
-def _vector_at_offset(lags: Lags) -> dict[str, Column]:
-    offset, width = F.col("offset"), F.col("width")
-    return {
-        "bucket_ts": step_start(F.col("block") * BLOCK_STEPS + offset, lags.step_seconds),
-        "features": F.slice("panel", offset * width + 1, width * lags.count),
-    }
+def _vector(lags: Lags) -> list[str]:
+    """The time and the features of the bucket at ``offset`` in a block."""
+    return [
+        f"timestamp_seconds((block * {BLOCK_STEPS} + offset) * {lags.step_seconds}) AS bucket_ts",
+        f"{_slice_of('panel', lags)} AS features",
+    ]

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.clock import utc_day
 from roadflow.functions.speed import CLEAR_LEVEL, MISSING, N_LEVELS, same_status, speed_level
+from roadflow.learning.bulk_scoring import panel_levels
 from roadflow.operators.cells import summed, with_speed_level
 from roadflow.operators.features import (
     POINT,
     Lags,
+    blocks_of,
     features_at,
     history_panels,
     unfold_examples,
@@ -22,22 +24,22 @@ from roadflow.operators.models import (
     versions_in_force,
     with_prediction,
 )
-from roadflow.operators.skew import salted_join
+from roadflow.operators.series import BLOCK_STEPS
+from roadflow.operators.skew import never_broadcast, salted_join
 from roadflow.session import materialize
 
 FORECAST_KEY = ["target_id", "as_of"]
 ANSWER = ["model_version", "prediction", "status"]
 
 
-def forecast_points(
-    cells: DataFrame, models: DataFrame, points: DataFrame, lags: Lags = Lags()
+def forecast_blocks(
+    cells: DataFrame, models: DataFrame, blocks: DataFrame, lags: Lags = Lags()
 ) -> DataFrame:
-    """One forecast per distinct target and bucket of ``points`` that has a fitting model.
+    """One forecast for each point in the masks of ``blocks`` whose target has a fitting model.
 
     A model is joined to a block of points at a time, so its weights are not shuffled per point.
     """
-    panels = wanted_panels(cells, models, points, lags)
-    panels = panels.join(models.select("target_id", "model_version", "weights"), "target_id")
+    panels = wanted_panels(cells, models, blocks, lags)
     return with_prediction(unfold_wanted(panels, lags)).select(*POINT, *ANSWER)
 
 
@@ -46,7 +48,7 @@ def forecast_times(
 ) -> DataFrame:
     """One row per distinct (``target_id``, ``as_of``); the answer is null without a model."""
     asked = with_bucket(times.select(FORECAST_KEY).distinct(), lags)
-    answers = forecast_points(cells, models, asked, lags)
+    answers = forecast_blocks(cells, models, blocks_of(asked, lags), lags)
     return asked.join(answers, POINT, "left").select(*FORECAST_KEY, *ANSWER)
 
 
@@ -90,7 +92,8 @@ def backtest(cells: DataFrame, models: DataFrame) -> DataFrame:
     last_speed = F.nullif(F.element_at("own_features", -1), F.lit(MISSING))
     label = F.col("label")
     return (
-        with_prediction(unfold_examples(panels))
+        unfold_examples(panels.withColumn("levels", panel_levels(BLOCK_STEPS)))
+        .withColumn("prediction", F.expr("levels[offset]"))
         .groupBy("target_id", utc_day("bucket_ts").alias("cell_day"))
         .agg(
             F.count("*").alias("n_minutes"),
@@ -108,7 +111,8 @@ def with_observed_level(forecasts: DataFrame, cells: DataFrame, how: str = "left
         "bucket_ts",
         F.col("speed_level").alias("observed_level"),
     )
-    return forecasts.join(observed, POINT, how)
+    asked_for = observed.join(forecasts, POINT, "left_semi")
+    return forecasts.join(never_broadcast(asked_for), POINT, how)
 
 
 def daily_accuracy(forecasts: DataFrame, cells: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from roadflow.tasks import chunks
 
 EDGES_PER_CHUNK = 1_000_000
 
+_UNREACHED = np.iinfo(np.int64).max
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of a two-column edge table a ``component``, named by one of its nodes.
@@ -58,6 +61,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(_follow, reversed(moves)) if moves else edges.toDF("node", "component")
 
 
+def nearest_sources(sources: DataFrame, links: DataFrame) -> DataFrame:
+    """For each monitor that reaches one of ``sources``, the ``hops`` and the ``nearest_id``.
+
+    Ties go to the smallest id. Links are partitioned by range, and each task carries the distances
+    known so far as far as its own links go. The number of steps thus follows how often a shortest
+    path changes partitions, not how long it is.
+    """
+    links, _ = materialize_counted(links)
+    best, n_improved = materialize_counted(
+        sources.selectExpr("monitor_id", "struct(0 AS hops, monitor_id AS nearest_id) AS route")
+    )
+    while n_improved:
+        known = best.select("monitor_id", "route")
+        offers = (
+            links.join(known, "monitor_id", "left")
+            .select("monitor_id", "linked_id", "route.*")
+            .repartitionByRange("monitor_id", "linked_id")
+            .mapInArrow(_local_routes, "monitor_id string, hops int, nearest_id string")
+            .selectExpr("monitor_id", "struct(hops, nearest_id) AS offer")
+        )
+        routes = known.unionByName(offers, allowMissingColumns=True).groupBy("monitor_id")
+        best, n_improved = materialize_counted(
+            routes.agg(F.expr("min(coalesce(route, offer)) AS route"), F.min("route").alias("old")),
+            counted=F.expr("NOT route <=> old"),
+        )
+    return best.select("monitor_id", "route.*")
+
+
 def spread_values(seeds: DataFrame, links: DataFrame, combine: Column) -> DataFrame:
     """Spread the ``value`` of seed monitors over the network, breadth first.
 
@@ -80,11 +111,8 @@ def spread_values(seeds: DataFrame, links: DataFrame, combine: Column) -> DataFr
         return linked.withColumn("monitor_id", F.col("linked_id")).select(seeds.columns)
 
     folder = new_workspace(spark, "frontiers")
-    frontier, n_reached = materialize_counted(seeds, f"{folder}/hops=0")
-    previous = frontier.limit(0)
+    frontier, previous = seeds, seeds.limit(0)
     for hops in count(1):
-        if not n_reached:
-            return spark.read.schema(f"{seeds.schema.toDDL()}, hops int").parquet(folder)
         known = frontier.unionByName(previous).select(*key, F.lit(True).alias("known"))
         reached = (
             offers(frontier)
@@ -96,6 +124,8 @@ def spread_values(seeds: DataFrame, links: DataFrame, combine: Column) -> DataFr
         )
         previous = frontier
         frontier, n_reached = materialize_counted(reached, f"{folder}/hops={hops}")
+        if not n_reached:
+            return spark.read.schema(f"{seeds.schema.toDDL()}, hops int").parquet(folder)
 
 
 def _follow(later: DataFrame, move: DataFrame) -> DataFrame:
@@ -117,6 +147,29 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(roots)})
 
 
+def _local_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best route to each monitor over a chunk of links, as hops * n + rank of the source."""
+    for links in chunks(batches, EDGES_PER_CHUNK):
+        ends = pa.concat_arrays([links["monitor_id"], links["linked_id"]]).dictionary_encode()
+        here, there = np.split(ends.indices.to_numpy(), 2)
+        starts = links["hops"].is_valid().to_numpy(zero_copy_only=False)
+        hops, nearest = links["hops"].drop_null().to_numpy(), links["nearest_id"].drop_null()
+        sources = nearest.unique().sort()
+        n = np.int64(len(sources) + 1)
+
+        cost = np.full(len(ends.dictionary), _UNREACHED)
+        cost[here[starts]] = hops * n + pc.index_in(nearest, sources).to_numpy()
+        while starts.any():
+            before = cost.copy()
+            np.minimum.at(cost, there[starts], before[here[starts]] + n)
+            starts = (cost < before)[here]
+
+        reached = np.flatnonzero(cost < _UNREACHED)
+        hops, ranks = np.divmod(cost[reached], n)
+        columns = [ends.dictionary.take(reached), hops.astype(np.int32), sources.take(ranks)]
+        yield pa.record_batch(columns, names=["monitor_id", "hops", "nearest_id"])
+
+
 def _lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that each one is connected to."""
     root = np.arange(n_nodes)

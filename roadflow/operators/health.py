@@ -53,12 +53,18 @@ def fill_gaps(cells: DataFrame, max_age: int = 3) -> DataFrame:
 
 
 def outages(cells: DataFrame, min_minutes: int = 15) -> DataFrame:
-    """The silences of at least ``min_minutes``. One that lasts to the store's end ``is_open``."""
-    reported = drop_empty_cells(cells).select(CELL_KEY)
+    """The silences of at least ``min_minutes``. One that lasts to the store's end ``is_open``.
+
+    No such silence fits inside a period of that length, so only the first and the last cell of
+    each period are shuffled.
+    """
+    reported = drop_empty_cells(cells)
     store_end = reported.select(shift(F.max("bucket_ts"), MINUTE)).scalar()
-    silences = with_adjacent(reported, 1, next_ts="bucket_ts").select(
+    periods = reported.groupBy("monitor_id", step_index("bucket_ts", min_minutes * MINUTE).alias("n"))
+    heard = periods.agg(F.min("bucket_ts").alias("bucket_ts"), F.max("bucket_ts").alias("last_ts"))
+    silences = with_adjacent(heard, 1, next_ts="bucket_ts").select(
         "monitor_id",
-        shift("bucket_ts", MINUTE).alias("start_ts"),
+        shift("last_ts", MINUTE).alias("start_ts"),
         F.coalesce("next_ts", store_end).alias("end_ts"),
         F.isnull("next_ts").alias("is_open"),
     )
@@ -71,14 +77,11 @@ def outages(cells: DataFrame, min_minutes: int = 15) -> DataFrame:
 
 def stuck_runs(cells: DataFrame, min_cells: int = 10) -> DataFrame:
     """The runs of at least ``min_cells`` successive cells with one and the same mean speed."""
-    speeds = drop_empty_cells(cells).select(
-        *CELL_KEY, F.lit(1).alias("n_cells"), "car_count", mean_speed().alias("stuck_speed")
-    )
     return merge_runs(
-        speeds,
+        drop_empty_cells(cells).select(*CELL_KEY, "car_count", mean_speed().alias("stuck_speed")),
         continues=lambda previous: previous("stuck_speed") == F.col("stuck_speed"),
-        totals=[*summed("n_cells", "car_count"), F.max("stuck_speed").alias("stuck_speed")],
-        keep=F.col("n_cells") >= min_cells,
+        totals=[*summed("car_count"), F.max("stuck_speed").alias("stuck_speed")],
+        min_cells=min_cells,
     )
 
 

@@ -98,7 +98,7 @@ def predict_levels(examples: DataFrame, models: DataFrame, how: str = "left") ->
 
     An example without such a model gets nulls, or is dropped with ``how="inner"``.
     """
-    whole = models.withColumn("n_features", model_width())
+    whole = with_costly_column(models, "n_features", model_width())
     sized = examples.withColumn("n_features", F.array_size("features"))
     identity = [name for name in examples.columns if name != "features"]
     paired = salted_join(sized, whole, ["target_id", "n_features"], identity, how)
@@ -126,15 +126,9 @@ def evaluate_models(models: DataFrame, examples: DataFrame) -> DataFrame:
     return accuracy_by_model(predict_levels(examples, candidates, "inner"))
 
 
-def gate_models(
-    models: DataFrame, metrics: DataFrame, min_accuracy: float | Column = 0.0
-) -> DataFrame:
-    """Add the metrics and ``accepted``: tested, with accuracy strictly above ``min_accuracy``."""
-    return (
-        models.join(metrics.drop("log_loss"), ["target_id", "model_version"], "left")
-        .fillna(0, ["n_test", "n_correct"])
-        .withColumn("accepted", F.coalesce(F.col("accuracy") > min_accuracy, F.lit(False)))
-    )
+def gate_models(tested: DataFrame, min_accuracy: float | Column = 0.0) -> DataFrame:
+    """Add ``accepted``: whether a model has an ``accuracy`` strictly above ``min_accuracy``."""
+    return tested.withColumn("accepted", F.coalesce(F.col("accuracy") > min_accuracy, F.lit(False)))
 
 
 def with_current_version(rows: DataFrame, registry: DataFrame) -> DataFrame:

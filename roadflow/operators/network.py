@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.clock import DAY, MINUTE, bucket_of, shift, step_index
 from roadflow.operators.cells import CELL_KEY, summed, with_mean_speed
 from roadflow.operators.congestion import congested_cells
-from roadflow.operators.graph import connected_components, spread_values
+from roadflow.operators.graph import connected_components, nearest_sources, spread_values
 from roadflow.operators.skew import salted_join
 from roadflow.operators.topology import join_listed, listed_pairs, network_links, network_monitors
 from roadflow.session import materialize
@@ -34,10 +34,8 @@ def road_networks(neighbours: DataFrame) -> DataFrame:
 def nearest_jams(cells: DataFrame, neighbours: DataFrame, at: str | datetime) -> DataFrame:
     """For every monitor, the fewest links to one that is congested in the minute of ``at``."""
     jammed = congested_cells(cells.where(F.col("bucket_ts") == F.lit(bucket_of(at))))
-    seeds = jammed.select("monitor_id", F.col("monitor_id").alias("value"))
-    reached = spread_values(seeds, network_links(neighbours), F.min("value"))
-    monitors = network_monitors(neighbours).join(reached, "monitor_id", "left")
-    return monitors.select("monitor_id", "hops", F.col("value").alias("nearest_id"))
+    reached = nearest_sources(jammed.select("monitor_id"), network_links(neighbours))
+    return network_monitors(neighbours).drop("is_target").join(reached, "monitor_id", "left")
 
 
 def impute_speeds(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def impute_speeds(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
     seeds = with_mean_speed(cells).select(*CELL_KEY, F.col("avg_speed").alias("value"))
     # Floating-point error could lift an average of equal speeds just outside their range.
     average = F.greatest(F.min("value"), F.least(F.max("value"), F.avg("value")))
-    estimates = spread_values(seeds, network_links(neighbours), average).where("hops > 0")
+    estimates = spread_values(seeds, network_links(neighbours), average)
     return estimates.withColumnsRenamed({"value": "avg_speed", "hops": "fill_round"})
 
 

@@ -10,7 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, MINUTES_PER_DAY, step_index
+from roadflow.functions.clock import DAY, MINUTE, MINUTES_PER_DAY, step_index
+
+# A block of buckets is an hour of minutes, and has a bit for each of them in a 64-bit mask.
+BLOCK_STEPS = 60
 
 Previous = Callable[[str], Column]
 
@@ -60,43 +63,65 @@ def merge_runs(
     cells: DataFrame,
     continues: Callable[[Previous], Column],
     totals: list[Column],
-    keep: Column,
+    min_cells: int = 1,
 ) -> DataFrame:
-    """Merge each monitor's successive cells into runs from ``first_ts`` to ``last_ts``.
+    """Merge each monitor's successive cells into runs: ``first_ts``, ``last_ts`` and ``n_cells``.
 
     ``continues`` says whether a row extends the run of the row before it, whose columns it gets
     through its argument. ``totals`` are aggregates named after their input column. Both are applied
     to cells and again to the runs at the edges of days, so both must hold for either kind of row.
-    Only runs that satisfy ``keep`` are returned.
     """
+    in_day = Window.partitionBy("monitor_id", "day").orderBy("first_ts")
+    joins_previous = F.coalesce(continues(lambda name: F.lag(name).over(in_day)), F.lit(False))
+
+    def merged(rows: DataFrame, *more: Column) -> DataFrame:
+        so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        extent = ["min(first_ts) AS first_ts", "max(last_ts) AS last_ts", "sum(n_cells) AS n_cells"]
+        numbered = rows.withColumn("run", F.count_if(~F.col("joins")).over(so_far))
+        runs = numbered.groupBy("monitor_id", "day", "run")
+        return runs.agg(*map(F.expr, extent), *totals, *more).drop("run")
+
+    singles = cells.selectExpr("*", "bucket_ts AS first_ts", "bucket_ts AS last_ts", "1 AS n_cells")
+    singles = singles.withColumn("day", step_index("bucket_ts", DAY)).withColumns(
+        {
+            "joins": joins_previous,
+            "opens_day": F.lag("first_ts").over(in_day).isNull(),
+            "closes_day": F.lead("first_ts").over(in_day).isNull(),
+        }
+    )
+    if min_cells > 1:
+        singles = singles.withColumn("is_joined", F.lead("joins").over(in_day))
+        singles = singles.where("joins OR is_joined OR opens_day OR closes_day")
+    daily = merged(singles, *[F.bool_or(name).alias(name) for name in ("opens_day", "closes_day")])
+
+    # The edge runs of all days now share a partition, and only one that opens a day can go on.
+    seams = (
+        daily.where(f"opens_day OR closes_day OR n_cells >= {min_cells}")
+        .withColumn("day", F.expr("if(opens_day OR closes_day, NULL, day)"))
+        .withColumn("joins", F.col("opens_day") & joins_previous)
+    )
+    return merged(seams).where(F.col("n_cells") >= min_cells).drop("day")
+
+
+def with_presence(rows: DataFrame, name: str, cells: DataFrame, minute: Column) -> DataFrame:
+    """Add whether ``cells`` has a cell of each row's monitor at the time ``minute``.
+
+    The cells are folded into a bit mask per monitor and hour before they are shuffled.
+    """
+    masks = bucket_masks(cells, "monitor_id").withColumnRenamed("mask", "present")
+    placed = rows.withColumn("step", step_index(minute))
+    return (
+        placed.withColumn("block", F.expr(f"floor(step / {BLOCK_STEPS})"))
+        .join(masks, ["monitor_id", "block"], "left")
+        .withColumn(name, F.expr(f"getbit(present, int(pmod(step, {BLOCK_STEPS}))) <=> 1"))
+        .select(*rows.columns, name)
+    )
 
-    def merged(rows: DataFrame, scope: str) -> DataFrame:
-        order = Window.partitionBy("monitor_id", scope).orderBy("first_ts")
-        joins_previous = continues(lambda name: F.lag(name).over(order))
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            rows.withColumn("starts_run", F.when(joins_previous, 0).otherwise(1))
-            .withColumn("is_last", F.lead("first_ts").over(order).isNull())
-            .withColumn("run", F.sum("starts_run").over(so_far))
-            .groupBy("monitor_id", scope, "run")
-            .agg(
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                ((F.col("run") == 1) | F.bool_or("is_last")).alias("at_edge"),
-                *totals,
-            )
-        )
-
-    time = F.col("bucket_ts")
-    singles = cells.withColumns({"first_ts": time, "last_ts": time, "day": step_index(time, DAY)})
-    daily = merged(singles, "day")
-    finished = daily.where(~F.col("at_edge"))
-    mended = merged(_with_seam(daily.where("at_edge")), "seam")
-    runs = finished.drop("day").unionByName(mended.drop("seam"))
-    return runs.where(keep).drop("run", "at_edge")
-
-
-def _with_seam(edge_runs: DataFrame) -> DataFrame:
-    """Number the stretches of edge runs that follow each other with no other run in between."""
-    so_far = Window.partitionBy("monitor_id").orderBy("first_ts")
-    return edge_runs.withColumn("seam", F.count_if(F.col("run") > 1).over(so_far))
+
+def bucket_masks(rows: DataFrame, owner: str, step_seconds: int = MINUTE) -> DataFrame:
+    """Per ``owner`` and ``block`` of buckets, a ``mask`` with a bit for each ``bucket_ts``."""
+    return (
+        rows.withColumn("step", step_index("bucket_ts", step_seconds))
+        .groupBy(owner, F.expr(f"floor(step / {BLOCK_STEPS}) AS block"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(step, {BLOCK_STEPS})))) AS mask"))
+    )

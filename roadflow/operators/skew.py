@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.session import task_count
+
 # The table of hot keys is broadcast, so it is limited to the heaviest keys. A key beyond them
 # holds less than 1/MAX_HOT_KEYS of the rows and is simply joined in one piece.
 MAX_HOT_KEYS = 10_000
 
 # How many rows of one key a task takes: many where each row finds one partner, and few where
 # each row fans out to a monitor's whole series.
-ROWS_PER_LOOKUP_TASK = 50_000
-ROWS_PER_FAN_OUT_TASK = 500
+ROWS_PER_LOOKUP_TASK = 10_000
+ROWS_PER_FAN_OUT_TASK = 200
 
 
 def hot_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
     """The keys with more than ``rows_per_task`` rows, and ``n_salts``, the pieces each needs."""
+    enough_for_all_tasks = 4 * task_count(rows.sparkSession)
     return (
         rows.groupBy(keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("n_salts"))
-        .where(F.col("n_salts") > 1)
+        .agg(F.expr(f"least(ceil(count(*) / {rows_per_task}), {enough_for_all_tasks}) AS n_salts"))
+        .where("n_salts > 1")
         .orderBy(F.desc("n_salts"), *keys)
         .limit(MAX_HOT_KEYS)
     )
@@ -44,8 +47,18 @@ def salted_join(
     ``sized_like`` names a cheaper table with the same keys to count instead.
     """
     hot = hot_keys(rows if sized_like is None else sized_like, keys, rows_per_task)
-    dealt = deal_out(rows, hot, keys, spread_by)
-    return dealt.join(repeat_per_salt(partners, hot, keys), [*keys, "salt"], how).drop("salt")
+    n_tasks, salted_keys = task_count(rows.sparkSession), [*keys, "salt"]
+    dealt = deal_out(rows, hot, keys, spread_by).repartition(n_tasks, *salted_keys)
+    repeated = repeat_per_salt(partners, hot, keys).repartition(n_tasks, *salted_keys)
+    return dealt.join(never_broadcast(repeated), salted_keys, how).drop("salt")
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the network for a sort-merge join.
+
+    Cells compress to a byte or two each, so by file size Spark would broadcast millions of them.
+    """
+    return rows.hint("merge")
 
 
 def deal_out(rows: DataFrame, hot: DataFrame, keys: list[str], spread_by: list[str]) -> DataFrame:
@@ -56,6 +69,5 @@ def deal_out(rows: DataFrame, hot: DataFrame, keys: list[str], spread_by: list[s
 
 def repeat_per_salt(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
     """Repeat every row with each ``salt`` of its key."""
-    salts = F.sequence(F.lit(0), F.coalesce("n_salts", F.lit(1)) - 1)
-    marked = rows.join(F.broadcast(hot), keys, "left")
-    return marked.withColumn("salt", F.explode(salts)).drop("n_salts")
+    salts = F.expr("explode(sequence(0L, coalesce(n_salts, 1) - 1))")
+    return rows.join(F.broadcast(hot), keys, "left").withColumn("salt", salts).drop("n_salts")

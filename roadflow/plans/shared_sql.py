@@ -76,7 +76,9 @@ fitting_models AS (
     WHERE m.neighbours IS NOT DISTINCT FROM t.neighbours AND n_features = 3 * len(t.neighbours)
 )"""
 
-MARGINS = "list_transform(weights, lambda w: coalesce(list_dot_product(w, features), 0))"
+MARGINS = """list_transform(
+    weights, lambda w: coalesce(list_sum(list_transform(w, lambda x, i: x * features[i])), 0)
+)"""
 
 PREDICTION = f"(list_position({MARGINS}, list_max({MARGINS})) - 1)::INTEGER"
 

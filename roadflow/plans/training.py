@@ -13,7 +13,6 @@ from roadflow.learning.risk import congestion_risk
 from roadflow.operators import models
 from roadflow.operators.features import history_examples
 from roadflow.plans.workspace import Workspace
-from roadflow.session import spread
 from roadflow.sources.tables import read_table, read_tables, table_path
 
 _NETWORK = ("minute_cells", "target_neighbours")
@@ -69,7 +68,7 @@ def fit_shared_model(
 ) -> DataFrame:
     """Fit and save one model for all five-neighbour targets, and score the later examples."""
     space = Workspace(spark, data_dir, "shared-model")
-    examples = spread(shared.usual_examples(space.table("labelled_examples")))
+    examples = shared.usual_examples(space.table("labelled_examples"))
     is_past = F.col("anchor_ts") < F.lit(utc(train_until))
     if examples.where(is_past).isEmpty():
         scored = examples.limit(0).withColumn("prediction", F.lit(None).cast("int"))

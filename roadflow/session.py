@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,7 +17,12 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python line of every column expression slows each micro-batch down.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
@@ -45,8 +53,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counted(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
-    """Write ``rows`` as a table in the shared folder, counting them on the way.
+def materialize_counted(
+    rows: DataFrame, path: str | None = None, counted: Column | bool = True
+) -> tuple[DataFrame, int]:
+    """Write ``rows`` as a table in the shared folder, and count those that are ``counted``.
 
     Loops use this between steps: the count says when to stop, and the files give the optimizer
     true sizes, so that it picks cheaper joins as the work shrinks.
@@ -54,7 +64,7 @@ def materialize_counted(rows: DataFrame, path: str | None = None) -> tuple[DataF
     spark = rows.sparkSession
     path = path or new_workspace(spark, "step")
     written = Observation()
-    rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path)
+    rows.observe(written, F.count_if(F.lit(counted)).alias("n_rows")).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), written.get["n_rows"]
 
 
@@ -68,3 +78,10 @@ def spread(scan: DataFrame) -> DataFrame:
     """Give a scan of a few small files a partition per core. A large one is left as it is."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(n_cores) if scan.rdd.getNumPartitions() * 2 <= n_cores else scan
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [each.result() for each in running]

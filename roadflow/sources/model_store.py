@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.models import current_models
+from roadflow.session import side_by_side
 from roadflow.sources import layouts
 from roadflow.sources.store import Store
 
@@ -23,8 +24,8 @@ class ModelStore:
 
     def import_tables(self, saved: DataFrame, registry: DataFrame) -> None:
         """Start from models and registry entries that were kept elsewhere."""
-        self.saved.replace(saved)
-        self.registry.replace(registry)
+        spark = self.saved.spark
+        side_by_side(spark, lambda: self.saved.replace(saved), lambda: self.registry.replace(registry))
 
     def save_models(self, models: DataFrame) -> DataFrame:
         """Save models under their target and version, and return them with their path."""

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from roadflow.functions.clock import utc_day
 from roadflow.sources.files import Folder
-from roadflow.sources.spans import Span, covering_spans, within
+from roadflow.operators.spans import Span, covering_spans, within
 
 # This many layers of one tier are folded into one of the next, which keeps the number of layers
 # of a day logarithmic in the number of upserts. A day that was written whole is never folded.
@@ -68,7 +68,8 @@ class Store:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
-        self.columns = StructType.fromDDL(layout.schema).names
+        self._fields = StructType.fromDDL(layout.schema).fields
+        self.columns = [each.name for each in self._fields]
         self._folder = Folder(spark, path)
         self._manifest = self._load_manifest()
 
@@ -94,7 +95,7 @@ class Store:
         """The current rows of all days, or of the given ones. Other days are never opened."""
         stored = self._manifest.days
         chosen = stored if days is None else {day: stored[day] for day in days if day in stored}
-        return self._merge(chosen).where(~F.col("withdrawn")).select(self.columns)
+        return self._merge(chosen).where("NOT withdrawn").drop("withdrawn", "layer")
 
     def read_spans(self, spans: list[Span]) -> DataFrame:
         """The rows whose time lies in any of the spans."""
@@ -108,12 +109,10 @@ class Store:
 
     def replace(self, rows: DataFrame, days: list[str] | None = None) -> None:
         """Make ``rows`` the content of the whole store, or of the given days only."""
-        layer, written = self._write(self._flagged(rows, withdrawn=False))
+        layer, written = self._write(self._typed(rows))
         if days is not None and not set(written) <= set(days):
             raise ValueError(f"rows lie outside the days to replace: {set(written) - set(days)}")
-        dropped = set(self.days if days is None else days)
-        kept = {day: layers for day, layers in self._manifest.days.items() if day not in dropped}
-        self._commit(kept | {day: [[layer, WHOLE_DAY_TIER]] for day in written})
+        self._swap(layer, written, self.days if days is None else days)
 
     def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> DataFrame:
         """Insert ``rows``, which hold each key once, in place of stored rows with their keys.
@@ -124,21 +123,20 @@ class Store:
         """
         if receipt and self.has(receipt):
             return self.read([])
-        withdrawn = F.col("withdrawn") if "withdrawn" in rows.columns else False
-        layer, written = self._write(self._flagged(rows, withdrawn))
+        layer, written = self._write(self._typed(rows))
         if written or receipt or not self._manifest.version:
             stored = self._manifest.days
             grown = {day: [*stored.get(day, []), [layer, 0]] for day in written}
             self._commit(stored | grown, receipt)
             self._fold_full_tiers()
         fresh = self._scan([(day, layer) for day in written])
-        return fresh.where(~F.col("withdrawn")).select(self.columns)
+        return fresh.where("NOT withdrawn").drop("withdrawn", "layer")
 
     def consolidate(self) -> None:
         """Rewrite the days that have several layers, after which reading them is a plain scan."""
         layered = [day for day, layers in self._manifest.days.items() if len(layers) > 1]
         if layered:
-            self.replace(self.read(layered).hint("rebalance"), layered)
+            self._swap(*self._write(self._typed(self.read(layered)), to_last=True), layered)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, folded or interrupted writes, which new readers never open."""
@@ -169,7 +167,7 @@ class Store:
             for day, layers in self._manifest.days.items()
             if len(layers) >= LAYERS_PER_FOLD and layers[-LAYERS_PER_FOLD][1] == layers[-1][1]
         }:
-            layer, _ = self._write(self._merge(full).drop("layer").hint("rebalance"))
+            layer, _ = self._write(self._merge(full).drop("layer"), to_last=True)
             stored = self._manifest.days
             folded = {
                 day: [*stored[day][:-LAYERS_PER_FOLD], [layer, newest[0][1] + 1]]
@@ -180,28 +178,37 @@ class Store:
     def _scan(self, parts: list[tuple[str, str]]) -> DataFrame:
         schema = f"{self.layout.schema}, withdrawn boolean, layer string"
         if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
         reader = self.spark.read.format(self.layout.format).schema(f"{schema}, day string")
         reader = reader.option("basePath", f"{self._folder.path}/data")
         return reader.load([self._path(day, layer) for day, layer in parts]).drop("day")
 
-    def _flagged(self, rows: DataFrame, withdrawn) -> DataFrame:
-        fields = StructType.fromDDL(self.layout.schema).fields
-        typed = [F.col(each.name).cast(each.dataType) for each in fields]
-        return rows.select(*typed, F.lit(withdrawn).alias("withdrawn"))
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        typed = [
+            f"CAST(`{each.name}` AS {each.dataType.simpleString()}) AS `{each.name}`"
+            for each in self._fields
+        ]
+        flag = "withdrawn" if "withdrawn" in rows.columns else "false AS withdrawn"
+        return rows.selectExpr(*typed, flag)
 
-    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
-        """Write a layer that no manifest names yet. Time order lets span reads skip row groups."""
+    def _write(self, rows: DataFrame, to_last: bool = False) -> tuple[str, list[str]]:
+        """Write a layer that no manifest names yet, and return its name and days.
+
+        One that is ``to_last`` gets files of even size in time order, which span reads skip through.
+        """
         layer = f"{self._manifest.version + 1:012d}-{uuid.uuid4().hex[:12]}"
         time = self.layout.time
-        if time:
-            rows = rows.withColumn("day", utc_day(time)).sortWithinPartitions("day", time)
-        else:
-            rows = rows.withColumn("day", F.lit(_UNDATED))
+        rows = rows.withColumn("day", utc_day(time) if time else F.lit(_UNDATED))
+        if to_last:
+            rows = rows.hint("rebalance").sortWithinPartitions("day", time or self.columns[0])
         writer = rows.write.format(self.layout.format).partitionBy("day")
         writer.save(f"{self._folder.path}/data/layer={layer}")
         return layer, self._days_of(layer)
 
+    def _swap(self, layer: str, new_days: list[str], old_days: list[str]) -> None:
+        kept = {day: layers for day, layers in self._manifest.days.items() if day not in old_days}
+        self._commit(kept | {day: [[layer, WHOLE_DAY_TIER]] for day in new_days})
+
     def _commit(self, days: dict[str, list], receipt: Receipt | None = None) -> None:
         received = {receipt.source: receipt.sequence} if receipt else {}
         manifest = _Manifest(self._manifest.version + 1, days, self._manifest.receipts | received)

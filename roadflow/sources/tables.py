@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.sources import layouts
-from roadflow.sources.spans import Span, within
+from roadflow.operators.spans import Span, within
 from roadflow.sources.store import Store
 
 

@@ -7,21 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.clock import floor_time, from_epoch
+from roadflow.functions.clock import MINUTE, floor_time, format_utc, from_epoch
 from roadflow.functions.speed import mean_speed, speed_level
 from roadflow.jobs.training import fit_and_test
 from roadflow.operators.cells import bucket_speed_stats, drop_empty_cells, reading_totals
-from roadflow.operators.features import Lags, points_fed_by, training_period
-from roadflow.operators.forecasts import (
-    forecast_point_in_time,
-    forecast_points,
-    with_observed_level,
-)
+from roadflow.operators.features import Lags, blocks_fed_by, training_period
+from roadflow.operators.forecasts import forecast_blocks, with_observed_level
 from roadflow.operators.models import fitting_models
 from roadflow.operators.readings import usable_readings
+from roadflow.session import materialize
 from roadflow.sources import layouts
 from roadflow.sources.model_store import ModelStore
-from roadflow.sources.spans import Span
+from roadflow.operators.spans import Span
 from roadflow.sources.store import Receipt, Store
 from roadflow.streaming.runner import Runner, cached
 
@@ -63,10 +60,9 @@ def run_live_forecasts(
 
     def forecast(batch: DataFrame, _: Receipt) -> None:
         changed = cells.upsert(batch)
-        nearby = cells.read_near(changed, "bucket_ts", _FEATURE_REACH, _FEATURE_REACH)
         current = ModelStore(spark, models_path).load_models()
         with cached(fitting_models(current, neighbours)) as models:
-            forecasts.upsert(forecast_points(nearby, models, points_fed_by(changed, models)))
+            forecasts.upsert(_forecasts_fed_by(changed, cells, models))
 
     updates = bucket_speed_stats(usable_readings(readings), watermark_seconds=watermark_seconds)
     return [runner.for_each_batch("forecasts", updates, forecast)]
@@ -109,41 +105,35 @@ def run_self_training_forecasts(
 ) -> list[StreamingQuery]:
     """Forecast from the stream, and refit and swap in models as ``policy`` says, without stopping.
 
-    Each minute is forecast by the model that was current in it. A late reading therefore never
-    lets a model revise a minute it was trained on, and live accuracy stays an honest test.
+    A model forecasts only the minutes from its own version on. A late reading therefore never lets
+    it revise a minute that it was trained on, and live accuracy stays an honest test.
     """
     spark = readings.sparkSession
     cells = Store(spark, f"{runner.checkpoint}/minute_cells", layouts.CELLS)
     reviews = Store(spark, f"{runner.checkpoint}/reviews", layouts.ACCURACY_REPORT)
     forecasts = Store(spark, forecasts_path, layouts.LIVE_FORECASTS)
 
-    def forecast(changed: DataFrame, models: ModelStore) -> None:
-        nearby = cells.read_near(changed, "bucket_ts", _FEATURE_REACH, _FEATURE_REACH)
-        times = points_fed_by(changed, neighbours).withColumnRenamed("bucket_ts", "as_of")
-        registry, saved = models.registry.read(), models.saved.read()
-        answers = forecast_point_in_time(nearby, neighbours, registry, saved, times)
-        forecasts.upsert(answers.dropna(subset="prediction").withColumnRenamed("as_of", "bucket_ts"))
-
-    def refit(now: datetime, models: ModelStore) -> None:
-        review = Receipt("review", int(now.timestamp()) // (60 * policy.review_minutes))
-        if reviews.has(review):
-            return
+    def refit(now: datetime, current: DataFrame) -> DataFrame:
         period = [Span.between(*training_period(now, policy.lookback))]
         recent = cells.read_spans(period)
         checked = with_observed_level(forecasts.read_spans(period), recent, "inner")
-        current = fitting_models(models.load_models(), neighbours)
-        with cached(weak_targets(neighbours, current, checked, policy)) as weak:
-            bar = F.col("live_accuracy")
-            outcome = fit_and_test(recent, weak, now, policy.lookback, min_accuracy=bar)
-        models.publish(outcome.where("accepted"))
-        reviews.upsert(outcome, review)
+        weak = materialize(weak_targets(neighbours, current, checked, policy))
+        return fit_and_test(recent, weak, now, policy.lookback, min_accuracy=F.col("live_accuracy"))
 
     def handle(batch: DataFrame, _: Receipt) -> None:
         changed = cells.upsert(batch)
-        if now := network_time(changed):
-            models = ModelStore(spark, models_path)
-            forecast(changed, models)
-            refit(now, models)
+        now = network_time(changed)
+        if now is None:
+            return
+        store = ModelStore(spark, models_path)
+        review = Receipt("review", int(now.timestamp()) // (MINUTE * policy.review_minutes))
+        is_unseen = format_utc("bucket_ts", "yyyyMMdd") >= F.col("model_version")
+        with cached(fitting_models(store.load_models(), neighbours)) as current:
+            forecasts.upsert(_forecasts_fed_by(changed, cells, current).where(is_unseen))
+            if not reviews.has(review):
+                outcome = refit(now, current)
+                store.publish(outcome.where("accepted"))
+                reviews.upsert(outcome, review)
 
     updates = bucket_speed_stats(usable_readings(readings), watermark_seconds=watermark_seconds)
     return [runner.for_each_batch("forecasts", updates, handle)]
@@ -173,3 +163,8 @@ def weak_targets(
         .where(F.isnull("model_version") | has_fallen)
         .select("target_id", "neighbours", F.zeroifnull("live_accuracy").alias("live_accuracy"))
     )
+
+
+def _forecasts_fed_by(changed: DataFrame, cells: Store, models: DataFrame) -> DataFrame:
+    nearby = cells.read_near(changed, "bucket_ts", _FEATURE_REACH, _FEATURE_REACH)
+    return forecast_blocks(nearby, models, blocks_fed_by(changed, models))

@@ -20,7 +20,7 @@ from roadflow.operators.congestion import with_status_change
 from roadflow.operators.health import SESSION_COUNTS, signs_of_life, with_session
 from roadflow.operators.readings import usable_readings
 from roadflow.sources import layouts
-from roadflow.sources.spans import covering_spans
+from roadflow.operators.spans import covering_spans
 from roadflow.sources.store import Receipt, Store
 from roadflow.streaming.runner import Runner, cached
 

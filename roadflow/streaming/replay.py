@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.functions.clock import utc
-from roadflow.session import spread
 from roadflow.streaming.runner import Runner, wait_for
 
 
@@ -25,7 +24,7 @@ class Feed:
             rows = rows.where(self._time >= F.lit(start))
         if end:
             rows = rows.where((self._time < F.lit(end)) | self._time.isNull())
-        spread(rows).write.mode("append").parquet(self._inbox)
+        rows.write.mode("append").parquet(self._inbox)
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""

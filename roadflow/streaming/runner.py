@@ -1,5 +1,6 @@
 """How a stream is started, checkpointed and waited for."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from roadflow.session import task_count
 from roadflow.sources.store import Receipt, Store
 
+DEFAULT_INTERVAL = "5 seconds"
+
+_STARTING = threading.Lock()
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -22,7 +26,7 @@ class Runner:
     """
 
     checkpoint: str
-    interval: str | None = "5 seconds"
+    interval: str | None = DEFAULT_INTERVAL
 
     def upsert(self, name: str, updates: DataFrame, store: Store) -> StreamingQuery:
         """Keep ``store`` current with a streaming aggregate.
@@ -52,7 +56,7 @@ class Runner:
     def _start(self, name: str, writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/{name}")
-        with _stream_defaults(spark):
+        with _STARTING, _stream_defaults(spark):
             return writer.start()
 
 
@@ -85,6 +89,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": str(task_count(spark)),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:

@@ -25,7 +25,9 @@ def matrix(rows: pa.Array) -> np.ndarray:
     return values.reshape(len(rows), len(values) // len(rows))
 
 
-def positions_by_value(codes: np.ndarray) -> list[np.ndarray]:
-    """The positions of each distinct value of ``codes``."""
+def positions_by_value(codes: np.ndarray, at_most: int | None = None) -> list[np.ndarray]:
+    """The positions of each distinct value of ``codes``, in pieces of ``at_most`` if given."""
     order = np.argsort(codes, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(codes[order])) + 1) if len(codes) else []
+    groups = np.split(order, np.flatnonzero(np.diff(codes[order])) + 1)
+    size = at_most or len(codes) + 1
+    return [group[at : at + size] for group in groups for at in range(0, len(group), size)]

@@ -6,21 +6,63 @@ from datetime import datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from roadflow import schemas
 from roadflow.sources.tables import table_path
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+    "array<double>": pa.list_(pa.float64()),
+    "array<array<double>>": pa.list_(pa.list_(pa.float64())),
+}
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def query(name: str, *folders: str):
+    """Run a test on the ``result`` of a query for each named data folder."""
+    return pytest.mark.parametrize(("name", "folder"), [(name, folder) for folder in folders])
+
+
 def at(text: str) -> datetime:
     """A UTC time; a bare time of day is on 12 March 2025."""
     return datetime.fromisoformat(f"{text if ' ' in text else '2025-03-12 ' + text}+00:00")
 
 
+def write_tables(folder, **tables: list[tuple]) -> str:
+    """Write a data folder with the given rows; the tables that are not named stay empty."""
+    for name, schema in schemas.TABLES.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), table_path(str(folder), name))
+    return str(folder)
+
+
+def arrow_table(rows, schema: str) -> pa.Table:
+    """Tuples as a table with a schema like ``a int, b string``."""
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.table(
+        {
+            column: pa.array([row[place] for row in rows], _ARROW_TYPES[kind])
+            for place, (column, kind) in enumerate(fields)
+        }
+    )
+
+
+def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """Tuples as a DataFrame that needs no Python workers to be read."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -37,16 +79,22 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order, up to floating-point error."""
-    table = result.toArrow()
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     assert _columns(table) == _columns(expected)
-    actual_rows, expected_rows = rows_of(table), rows_of(expected)
+    actual_rows, expected_rows = (rows_of(_times_as_numbers(each)) for each in (table, expected))
     assert len(actual_rows) == len(expected_rows)
     for actual, wanted in zip(actual_rows, expected_rows):
         assert actual == wanted or _close(actual, wanted), f"{actual} differs from {wanted}"
 
 
+def _times_as_numbers(table: pa.Table) -> pa.Table:
+    """Numbers convert to Python many times faster than times do."""
+    columns = [each.cast("int64") if pa.types.is_timestamp(each.type) else each for each in table]
+    return pa.table(columns, table.column_names)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def plain(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):
