@@ -13,8 +13,10 @@ from roadflow.operators import hashes
 from roadflow.operators.features import Lags
 from roadflow.plans.catalog import all_queries
 from roadflow.session import build_session
+from roadflow.sources import layouts
 from roadflow.sources.messages import read_messages
 from roadflow.sources.model_store import ModelStore
+from roadflow.sources.store import Store
 from roadflow.sources.tables import read_cells
 from roadflow.streaming import forecasts as live
 from roadflow.streaming import ingest as ingestion
@@ -44,6 +46,7 @@ _HELP = {
     "limit": "seconds by which a message's time and its arrival may differ",
     "lookback": "steps of history to train on",
     "min_accuracy": "accuracy that a model has to exceed",
+    "mllib": "folder with a saved model in each subfolder TARGET_VERSION",
     "models": "folder of the model store",
     "name": "name of the query; see the README",
     "neighbours": "Parquet table of targets and their neighbour lists",
@@ -216,12 +219,25 @@ def import_dump(spark, dump: str, cells: str, forecasts: str, models: str, quara
     ModelStore(spark, models).register_models(hashes.dumped_model_pointers(rows))
 
 
+@job
+def import_models(spark, mllib: str, neighbours: str, models: str):
+    """Migrate classifiers that Spark's RDD-based MLlib saved into the model store."""
+    exchange.run_model_import(mllib, _lists(spark, neighbours), models)
+
+
 @job
 def export_cells(spark, cells: str, out: str):
     """Export the cell store in key-value form."""
     exchange.run_export(hashes.to_hash_rows(read_cells(spark, cells)), out)
 
 
+@job
+def export_forecasts(spark, forecasts: str, out: str):
+    """Export the forecast store in key-value form."""
+    stored = Store(spark, forecasts, layouts.FORECASTS).read()
+    exchange.run_export(hashes.forecasts_to_hash_rows(stored), out)
+
+
 @job
 def live_windows(
     spark,
@@ -261,7 +277,12 @@ def live_changes(
 
 @job
 def live_sessions(
-    spark, readings: str, out: str, checkpoint: str, interval: str = DEFAULT_INTERVAL, gap: int = 120
+    spark,
+    readings: str,
+    out: str,
+    checkpoint: str,
+    interval: str = DEFAULT_INTERVAL,
+    gap: int = 120,
 ):
     """Keep each monitor's spells of continuous reporting."""
     stream, runner = _stream(spark, readings, schemas.READINGS), _runner(checkpoint, interval)
@@ -292,11 +313,17 @@ def live_forecasts(
 
 @job
 def live_outcomes(
-    spark, forecasts: str, readings: str, out: str, checkpoint: str, interval: str = DEFAULT_INTERVAL
+    spark,
+    forecasts: str,
+    readings: str,
+    out: str,
+    checkpoint: str,
+    interval: str = DEFAULT_INTERVAL,
 ):
     """Match a folder of arriving forecasts with the readings, to watch forecast errors."""
-    streams = _stream(spark, forecasts, schemas.FORECASTS), _stream(spark, readings, schemas.READINGS)
-    wait_for(live.run_forecast_outcomes(*streams, out, _runner(checkpoint, interval)))
+    asked = _stream(spark, forecasts, schemas.FORECASTS)
+    seen = _stream(spark, readings, schemas.READINGS)
+    wait_for(live.run_forecast_outcomes(asked, seen, out, _runner(checkpoint, interval)))
 
 
 @job

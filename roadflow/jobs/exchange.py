@@ -1,10 +1,12 @@
-"""Imports from and exports to a key-value store."""
+"""Imports from and exports to other systems."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.operators.hashes import latest_dumped_cells, latest_dumped_forecasts, parse_hash_rows
 from roadflow.sources import layouts
+from roadflow.sources.mllib_models import read_mllib_models
+from roadflow.sources.model_store import ModelStore
 from roadflow.sources.store import Store
 
 
@@ -25,6 +27,16 @@ def run_forecast_import(dump: DataFrame, forecasts_path: str) -> DataFrame:
     return store.read()
 
 
+def run_model_import(mllib_root: str, neighbours: DataFrame, models_path: str) -> None:
+    """Save MLlib models under the paths they have now, so that imported pointers find them.
+
+    Their folders do not record a neighbour list; ``neighbours`` says what they were trained on.
+    """
+    spark = neighbours.sparkSession
+    models = read_mllib_models(spark, mllib_root).join(neighbours, "target_id")
+    ModelStore(spark, models_path).saved.upsert(models)
+
+
 def run_export(hash_rows: DataFrame, export_path: str) -> DataFrame:
     """Replace the export with ``hash_rows``, atomically for its readers, and read it back."""
     export = Store(hash_rows.sparkSession, export_path, layouts.HASH_ROWS)

@@ -10,10 +10,10 @@ from roadflow.functions.speed import congestion_status
 from roadflow.operators.features import Lags, parse_requests, valid_requests, with_bucket
 from roadflow.operators.forecasts import FORECAST_KEY, forecast_times
 from roadflow.operators.models import fitting_models
-from roadflow.session import materialize
+from roadflow.operators.spans import covering_spans
+from roadflow.session import materialize, side_by_side
 from roadflow.sources import layouts
 from roadflow.sources.model_store import ModelStore
-from roadflow.operators.spans import covering_spans
 from roadflow.sources.store import Store
 from roadflow.sources.tables import read_cells, read_stats
 
@@ -34,7 +34,8 @@ def run_forecast(
     start = end - timedelta(seconds=lags.reach_seconds)
     cells = read_stats(neighbours.sparkSession, cells_path, start, end)
     times = neighbours.select("target_id", F.lit(utc(as_of)).alias("as_of"))
-    return _forecast_and_store(cells, neighbours, models_path, times, forecasts_path, lags)
+    models = _usable_models(models_path, neighbours, lags)
+    return upsert_forecasts(forecast_times(cells, models, times, lags), forecasts_path)
 
 
 def run_requests(
@@ -49,11 +50,21 @@ def run_requests(
     """Forecast each distinct valid request and set the invalid ones aside; returns the answers."""
     spark = requests.sparkSession
     invalid = parse_requests(requests).where("NOT is_valid")
-    Store(spark, rejected_path, layouts.REJECTED_REQUESTS).upsert(invalid)
-    times = materialize(valid_requests(requests).select(FORECAST_KEY).distinct())
-    reach = lags.reach_seconds // MINUTE
-    cells = read_cells(spark, cells_path, covering_spans(with_bucket(times, lags), "bucket_ts", reach))
-    return _forecast_and_store(cells, neighbours, models_path, times, forecasts_path, lags)
+    times, models, _ = side_by_side(
+        spark,
+        lambda: materialize(valid_requests(requests).select(FORECAST_KEY).distinct()),
+        lambda: _usable_models(models_path, neighbours, lags),
+        lambda: Store(spark, rejected_path, layouts.REJECTED_REQUESTS).upsert(invalid),
+    )
+    needed = covering_spans(with_bucket(times, lags), "bucket_ts", lags.reach_seconds // MINUTE)
+    cells = read_cells(spark, cells_path, needed)
+    return upsert_forecasts(forecast_times(cells, models, times, lags), forecasts_path)
+
+
+def upsert_forecasts(forecasts: DataFrame, forecasts_path: str) -> DataFrame:
+    """Store forecasts by target and time, in place of earlier ones, and return them as stored."""
+    store = Store(forecasts.sparkSession, forecasts_path, layouts.FORECASTS)
+    return with_forecast_status(store.upsert(forecasts))
 
 
 def with_forecast_status(forecasts: DataFrame) -> DataFrame:
@@ -61,16 +72,6 @@ def with_forecast_status(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumn("status", congestion_status("prediction"))
 
 
-def _forecast_and_store(
-    cells: DataFrame,
-    neighbours: DataFrame,
-    models_path: str,
-    times: DataFrame,
-    forecasts_path: str,
-    lags: Lags,
-) -> DataFrame:
-    spark = cells.sparkSession
-    current = ModelStore(spark, models_path).load_models()
-    models = materialize(fitting_models(current, neighbours, lags))
-    store = Store(spark, forecasts_path, layouts.FORECASTS)
-    return with_forecast_status(store.upsert(forecast_times(cells, models, times, lags)))
+def _usable_models(models_path: str, neighbours: DataFrame, lags: Lags) -> DataFrame:
+    current = ModelStore(neighbours.sparkSession, models_path).load_models()
+    return materialize(fitting_models(current, neighbours, lags))

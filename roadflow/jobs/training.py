@@ -41,7 +41,9 @@ def run_training(
     cells = read_stats(spark, cells_path, *training_period(as_of, lookback, lags))
     outcome = fit_and_test(cells, neighbours, as_of, lookback, lags, min_accuracy)
     store, accepted = ModelStore(spark, models_path), outcome.where("accepted")
-    side_by_side(spark, lambda: write_metrics(outcome, report_path), lambda: store.publish(accepted))
+    side_by_side(
+        spark, lambda: write_metrics(outcome, report_path), lambda: store.publish(accepted)
+    )
     return with_current_version(outcome, store.registry.read())
 
 

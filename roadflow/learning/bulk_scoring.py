@@ -24,7 +24,7 @@ def best_levels(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 def panel_levels(n_buckets: int) -> Column:
-    """For rows with ``panel``, ``width`` and fitting ``weights``, every bucket's predicted level."""
+    """For rows with ``panel``, ``width`` and fitting ``weights``, each bucket's prediction."""
 
     @F.arrow_udf("array<int>")
     def levels(panels: pa.Array, widths: pa.Array, models: pa.Array) -> pa.Array:

@@ -5,7 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,7 @@ from roadflow.functions.speed import N_LEVELS
 from roadflow.learning.bulk_scoring import best_levels
 from roadflow.learning.newton import Fit, fit_together, total_losses
 from roadflow.learning.softmax import MAX_ITERATIONS, TIE_BREAKER, fit_stack
-from roadflow.session import materialize, task_count
+from roadflow.session import materialize, materialize_counted, task_count
 from roadflow.tasks import positions_by_value
 
 # A group with more examples than this is fitted across the cluster instead of in one task.
@@ -44,12 +44,10 @@ def train_models(
     group = [*keys, "n_features"]
     rows = examples.select(*keys, F.array_size("features").alias("n_features"), "features", "label")
     sizes = rows.groupBy(group).agg(F.count("*").alias("n_train"))
-    large = sizes.where(F.col("n_train") > max_examples_per_task)
-    large_models = [
-        _fit_large_groups(rows, wave, large.schema, max_iterations)
-        for wave in _waves(large.toLocalIterator(prefetchPartitions=True))
-    ]
-    small = rows.join(large, group, "left_anti") if large_models else rows
+    large, n_large = materialize_counted(sizes.where(F.col("n_train") > max_examples_per_task))
+    waves = _waves(large.toLocalIterator()) if n_large else []
+    large_models = [_fit_large_groups(rows, wave, large.schema, max_iterations) for wave in waves]
+    small = rows.join(large, group, "left_anti") if n_large else rows
     small_models = fit_and_score(small.withColumn("trains", F.lit(True)), group, max_iterations)
     return reduce(DataFrame.unionByName, large_models, small_models.drop("n_test", "n_correct"))
 
@@ -79,7 +77,8 @@ def fit_and_score(
             F.expr("collect_list(example) FILTER (WHERE NOT trains) AS test"),
         )
     )
-    return gathered.withColumn("fit", fit("train", "test")).select(*keys, "n_train", "n_test", "fit.*")
+    fitted = gathered.withColumn("fit", fit("train", "test"))
+    return fitted.select(*keys, "n_train", "n_test", "fit.*")
 
 
 def walk_forward(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
@@ -102,12 +101,14 @@ def _fit_groups(train: pa.ListArray, test: pa.ListArray, max_iterations: int) ->
     widths = first_examples.field("features").value_lengths().to_numpy().astype(np.int64)
     depths = 2 ** np.ceil(np.log2(np.maximum(sizes[fitted], 32))).astype(np.int64)
 
-    weights, losses, n_correct = [None] * len(train), np.zeros(len(train)), np.zeros(len(train), int)
+    weights = [None] * len(train)
+    losses, n_correct = np.zeros(len(train)), np.zeros(len(train), np.int64)
     for alike in positions_by_value(widths << 32 | depths):
         depth, width = depths[alike[0]], widths[alike[0]]
         per_stack = max(1, _EXAMPLES_PER_STACK // depth)
         for stack in np.split(fitted[alike], range(per_stack, len(alike), per_stack)):
-            models, losses[stack] = fit_stack(*_padded(train.take(stack), width, depth), max_iterations)
+            features, labels = _padded(train.take(stack), width, depth)
+            models, losses[stack] = fit_stack(features, labels, max_iterations)
             features, labels = _padded(test.take(stack), width)
             n_correct[stack] = (best_levels(models, features) == labels).sum(axis=1)
             for at, model in zip(stack, models):

@@ -39,8 +39,8 @@ def speed_regression_errors(
     return (
         rows.mapInArrow(_factorise, _FACTORS)
         .groupBy("target_id")
-        .agg(F.collect_list(factor).alias("factors"), F.expr("min(trains) < max(trains) AS has_both"))
-        .where("has_both")
+        .agg(F.collect_list(factor).alias("factors"), F.expr("min(trains) < max(trains) AS mixed"))
+        .where("mixed")
         .select("target_id", solve("factors").alias("result"))
         .select("target_id", "result.*")
     )

@@ -35,7 +35,8 @@ def train_shared_model(examples: DataFrame, penalty: float = 0.001) -> LogisticR
     estimator = LogisticRegression(
         family="multinomial", featuresCol="inputs", regParam=penalty, maxIter=50, tol=1e-4
     )
-    return estimator.fit(examples.select(_inputs(), F.col("label").alias("label", metadata=_LEVELS)))
+    label = F.col("label").alias("label", metadata=_LEVELS)
+    return estimator.fit(examples.select(_inputs(), label))
 
 
 def predict_shared(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:

@@ -30,7 +30,7 @@ def training_anchors(
 ) -> DataFrame:
     """Repeat each target for every anchor, with ``anchor_ts``, ``slot_ts`` and ``bucket_ts``.
 
-    Anchors are from ``lookback`` down to ``lags.count`` steps old. ``fixed`` puts the features one
+    Anchors are from ``lookback`` down to ``lags.reach`` steps old. ``fixed`` puts the features one
     step apart. ``scaled`` is how older models were trained: the features of an anchor that is
     ``n`` minutes old lie ``n`` seconds apart, and its label a minute after the next such time.
     """
@@ -105,7 +105,8 @@ def anchored_examples(
     float32: bool = False,
 ) -> DataFrame:
     """Labelled examples for the anchors before ``as_of``, optionally in single precision."""
-    cells = cells.where(within("bucket_ts", [Span.between(*training_period(as_of, lookback, lags))]))
+    period = Span.between(*training_period(as_of, lookback, lags))
+    cells = cells.where(within("bucket_ts", [period]))
     if lags.step_seconds != MINUTE:
         cells = coarsen_cells(cells, lags.step_seconds)
     targets = neighbours.select("target_id", "neighbours")

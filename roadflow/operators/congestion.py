@@ -108,13 +108,13 @@ def speed_drops(
 def transition_probabilities(cells: DataFrame) -> DataFrame:
     """How often each level follows another one minute later, per monitor."""
     levels = with_speed_level(cells).select(*CELL_KEY, F.col("speed_level").alias("to_level"))
-    same_origin = Window.partitionBy("monitor_id", "from_level")
+    from_same_level = F.sum("n_transitions").over(Window.partitionBy("monitor_id", "from_level"))
     return (
         with_recent(levels, 1, from_level=F.max("to_level"))
         .where(F.col("from_level").isNotNull())
         .groupBy("monitor_id", "from_level", "to_level")
         .agg(F.count("*").alias("n_transitions"))
-        .withColumn("probability", F.col("n_transitions") / F.sum("n_transitions").over(same_origin))
+        .withColumn("probability", F.col("n_transitions") / from_same_level)
     )
 
 

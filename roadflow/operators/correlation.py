@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.speed import MISSING
-from roadflow.operators.features import Lags, speed_strips
-from roadflow.operators.series import BLOCK_STEPS
+from roadflow.operators.cells import with_mean_speed
+from roadflow.operators.series import BLOCK_STEPS, speed_strips
 from roadflow.operators.skew import never_broadcast
 from roadflow.operators.topology import PAIR, join_listed, listed_pairs, reachable_monitors
 from roadflow.session import materialize
@@ -17,11 +17,11 @@ def lagged_correlations(cells: DataFrame, pairs: DataFrame, max_lag: int) -> Dat
     There is a row for each of ``pairs`` and ``lag_minutes`` with at least one minute in common.
     The two series meet as hourly strips and are only unpacked into the final partial aggregate.
     """
-    strips = materialize(speed_strips(cells, Lags(count=max_lag)))
+    strips = materialize(speed_strips(with_mean_speed(cells), reach=max_lag))
     own = strips.toDF("target_id", "block", "own")
     observed = F.posexplode(F.slice("own", max_lag + 1, BLOCK_STEPS)).alias("offset", "later")
     speeds = (
-        join_listed(pairs, strips)
+        join_listed(pairs, strips, along="block")
         .join(never_broadcast(own), ["target_id", "block"])
         .withColumn("lag_minutes", F.explode(F.sequence(F.lit(1), F.lit(max_lag))))
         .select("*", observed)

@@ -16,15 +16,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import MINUTE, bucket_of, floor_time, parse_utc, shift, step_index
+from roadflow.functions.clock import MINUTE, bucket_of, floor_time, parse_utc, shift
 from roadflow.functions.columns import let, with_costly_column
 from roadflow.functions.speed import MISSING, speed_level
 from roadflow.operators.cells import CELL_KEY, coarsen_cells, with_mean_speed
-from roadflow.operators.series import BLOCK_STEPS, bucket_masks
+from roadflow.operators.series import BLOCK_STEPS, bucket_masks, speed_strips
 from roadflow.operators.skew import never_broadcast, salted_join
 from roadflow.operators.spans import Span, covering_spans, within
 from roadflow.operators.topology import join_listed, list_entries, listed_pairs
-from roadflow.session import materialize
+from roadflow.session import materialize, task_count
 
 POINT = ["target_id", "bucket_ts"]
 BLOCK = ["target_id", "block"]
@@ -55,26 +55,6 @@ class Lags:
         return self.reach * self.step_seconds
 
 
-def speed_strips(cells: DataFrame, lags: Lags = Lags()) -> DataFrame:
-    """One ``strip`` of mean speeds per monitor and ``block``.
-
-    Element ``lags.reach + n`` belongs to bucket ``n`` of the block.
-    """
-    if lags.step_seconds != MINUTE:
-        cells = coarsen_cells(cells, lags.step_seconds)
-    blocks = f"sequence(floor(step / {BLOCK_STEPS}), floor((step + {lags.reach}) / {BLOCK_STEPS}))"
-    place = f"int(step + {lags.reach} - block * {BLOCK_STEPS})"
-    sparse = f"map_from_entries(collect_list(struct({place}, avg_speed)))"
-    dense = f"transform({_places(lags)}, place -> coalesce(speeds[place], {MISSING}D))"
-    return (
-        with_mean_speed(cells)
-        .withColumn("step", step_index("bucket_ts", lags.step_seconds))
-        .withColumn("block", F.expr(f"explode({blocks})"))
-        .groupBy("monitor_id", "block")
-        .agg(F.expr(let("speeds", sparse, dense)).alias("strip"))
-    )
-
-
 def history_panels(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags()) -> DataFrame:
     """A target's ``own`` strip and its neighbours' ``panel`` for each block in which it reports."""
     entries = neighbours.selectExpr(
@@ -83,7 +63,7 @@ def history_panels(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags())
         "posexplode(array_prepend(neighbours, target_id)) AS (place, monitor_id)",
     ).withColumn("list_position", F.col("place") + _OWN)
     return (
-        _gather_strips(entries, speed_strips(cells, lags), "width")
+        _gather_strips(cells, entries, lags, "width")
         .selectExpr(*BLOCK, "width", f"strips[{_OWN}] AS own", _panel(lags))
         .where("own IS NOT NULL")
     )
@@ -150,7 +130,7 @@ def blocks_fed_by(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags())
     ahead = cells.selectExpr("*", f"explode(sequence({lags.horizon}, {lags.reach})) AS steps")
     fed = ahead.withColumn("bucket_ts", shift("bucket_ts", F.col("steps") * lags.step_seconds))
     masks = bucket_masks(fed, "monitor_id", lags.step_seconds)
-    listed = join_listed(listed_pairs(neighbours), masks)
+    listed = join_listed(listed_pairs(neighbours), masks, along="block")
     return listed.groupBy(BLOCK).agg(F.bit_or("mask").alias("mask"))
 
 
@@ -158,7 +138,7 @@ def wanted_panels(
     cells: DataFrame, neighbours: DataFrame, blocks: DataFrame, lags: Lags = Lags()
 ) -> DataFrame:
     """The panels for the ``blocks`` of known targets, with the other columns of ``neighbours``."""
-    strips = _gather_strips(list_entries(neighbours), speed_strips(cells, lags))
+    strips = _gather_strips(cells, list_entries(neighbours), lags)
     return (
         blocks.join(strips, BLOCK, "left")
         .join(neighbours.withColumn("width", F.array_size("neighbours")), "target_id")
@@ -259,10 +239,20 @@ def coverage_by_entry(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags
     )
 
 
-def _gather_strips(entries: DataFrame, strips: DataFrame, *also_by: str) -> DataFrame:
-    """Per target and block, a map ``strips`` from list position to that monitor's strip."""
-    by_position = F.expr("map_from_entries(collect_list(struct(list_position, strip))) AS strips")
-    return join_listed(entries, strips).groupBy(*BLOCK, *also_by).agg(by_position)
+def _gather_strips(cells: DataFrame, entries: DataFrame, lags: Lags, *also_by: str) -> DataFrame:
+    """Per target and block, a map ``strips`` from list position to that monitor's strip.
+
+    Each row becomes many vectors, so the rows go to all tasks however few their bytes are.
+    """
+    if lags.step_seconds != MINUTE:
+        cells = coarsen_cells(cells, lags.step_seconds)
+    strips = speed_strips(with_mean_speed(cells), lags.reach, lags.step_seconds)
+    return (
+        join_listed(entries, strips, along="block")
+        .repartition(task_count(cells.sparkSession), *BLOCK)
+        .groupBy(*BLOCK, *also_by)
+        .agg(F.expr("map_from_entries(collect_list(struct(list_position, strip))) AS strips"))
+    )
 
 
 def _places(lags: Lags) -> str:

@@ -25,7 +25,7 @@ from roadflow.operators.models import (
     with_prediction,
 )
 from roadflow.operators.series import BLOCK_STEPS
-from roadflow.operators.skew import never_broadcast, salted_join
+from roadflow.operators.skew import key_loads, never_broadcast, salted_join
 from roadflow.session import materialize
 
 FORECAST_KEY = ["target_id", "as_of"]
@@ -67,9 +67,8 @@ def forecast_point_in_time(
     asked = materialize(with_bucket(versions_in_force(times, registry), lags))
     vectors = asked.join(features_at(cells, neighbours, asked, lags), POINT)
     models = fitting_models(registered_models(registry, saved), neighbours, lags).drop("neighbours")
-    paired = salted_join(
-        vectors, models, ["target_id", "model_version"], ["as_of"], "left", sized_like=asked
-    )
+    keys = ["target_id", "model_version"]
+    paired = salted_join(vectors, models, keys, ["as_of"], "left", loads=key_loads(asked, keys))
     return with_prediction(paired).select(*FORECAST_KEY, *ANSWER)
 
 
@@ -87,7 +86,7 @@ def replay_requests(
 
 
 def backtest(cells: DataFrame, models: DataFrame) -> DataFrame:
-    """Per target and day, how fitting models do on every minute against repeating the last level."""
+    """Per target and day, how its model does on every minute against repeating the last level."""
     panels = history_panels(cells, models).join(models.select("target_id", "weights"), "target_id")
     last_speed = F.nullif(F.element_at("own_features", -1), F.lit(MISSING))
     label = F.col("label")
@@ -134,7 +133,7 @@ def daily_accuracy(forecasts: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def confusion_matrix(forecasts: DataFrame, cells: DataFrame) -> DataFrame:
-    """Forecasts per observed and predicted level. The diagonal's shares are recall and precision."""
+    """Forecasts per observed and predicted level. On the diagonal lie recall and precision."""
     levels = ["observed_level", "predicted_level"]
     pairs = with_observed_level(with_bucket(forecasts.dropna(subset="prediction")), cells, "inner")
     seen = pairs.select("observed_level", "prediction", F.lit(1))

@@ -17,6 +17,7 @@ from roadflow.operators.skew import (
     ROWS_PER_FAN_OUT_TASK,
     deal_out,
     hot_keys,
+    key_loads,
     repeat_per_salt,
     salted_join,
 )
@@ -100,7 +101,7 @@ def spread_values(seeds: DataFrame, links: DataFrame, combine: Column) -> DataFr
     spark = seeds.sparkSession
     key = [name for name in seeds.columns if name != "value"]
     junctions, n_junctions = materialize_counted(
-        hot_keys(links, ["monitor_id"], ROWS_PER_FAN_OUT_TASK)
+        hot_keys(key_loads(links, ["monitor_id"]), ROWS_PER_FAN_OUT_TASK)
     )
     links, _ = materialize_counted(deal_out(links, junctions, ["monitor_id"], ["linked_id"]))
 

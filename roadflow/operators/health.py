@@ -60,8 +60,10 @@ def outages(cells: DataFrame, min_minutes: int = 15) -> DataFrame:
     """
     reported = drop_empty_cells(cells)
     store_end = reported.select(shift(F.max("bucket_ts"), MINUTE)).scalar()
-    periods = reported.groupBy("monitor_id", step_index("bucket_ts", min_minutes * MINUTE).alias("n"))
-    heard = periods.agg(F.min("bucket_ts").alias("bucket_ts"), F.max("bucket_ts").alias("last_ts"))
+    period = step_index("bucket_ts", min_minutes * MINUTE).alias("period")
+    heard = reported.groupBy("monitor_id", period).agg(
+        F.min("bucket_ts").alias("bucket_ts"), F.max("bucket_ts").alias("last_ts")
+    )
     silences = with_adjacent(heard, 1, next_ts="bucket_ts").select(
         "monitor_id",
         shift("last_ts", MINUTE).alias("start_ts"),

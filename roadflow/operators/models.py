@@ -12,7 +12,7 @@ from roadflow.functions.columns import with_costly_column
 from roadflow.functions.scoring import best_level, log_loss, margins, model_width
 from roadflow.functions.speed import congestion_status
 from roadflow.operators.features import Lags
-from roadflow.operators.skew import salted_join
+from roadflow.operators.skew import pair_loads, salted_join
 
 # A model's version is the time of its training run.
 VERSION_FORMAT = "%Y%m%d%H%M%S"
@@ -101,7 +101,8 @@ def predict_levels(examples: DataFrame, models: DataFrame, how: str = "left") ->
     whole = with_costly_column(models, "n_features", model_width())
     sized = examples.withColumn("n_features", F.array_size("features"))
     identity = [name for name in examples.columns if name != "features"]
-    paired = salted_join(sized, whole, ["target_id", "n_features"], identity, how)
+    keys = ["target_id", "n_features"]
+    paired = salted_join(sized, whole, keys, identity, how, loads=pair_loads(sized, whole, keys))
     return with_prediction(paired).drop("n_features")
 
 
@@ -139,7 +140,9 @@ def with_current_version(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 def rank_versions(saved: DataFrame, examples: DataFrame) -> DataFrame:
     """Each target's saved models by accuracy; of equally good ones the newer has the lead."""
-    best_first = Window.partitionBy("target_id").orderBy(F.desc("accuracy"), F.desc("model_version"))
+    best_first = Window.partitionBy("target_id").orderBy(
+        F.desc("accuracy"), F.desc("model_version")
+    )
     metrics = evaluate_models(saved, examples).drop("n_correct")
     return metrics.withColumn("place", F.row_number().over(best_first))
 
@@ -159,7 +162,8 @@ def versions_in_force(times: DataFrame, registry: DataFrame) -> DataFrame:
     events = events.withColumn("day", F.substring("stamp", 1, len("yyyyMMdd")))
 
     days = events.groupBy("target_id", "day").agg(F.max("model_version").alias("closing"))
-    before = Window.partitionBy("target_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("target_id").orderBy("day")
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     openings = days.select("target_id", "day", F.max("closing").over(before).alias("opening"))
 
     so_far = Window.partitionBy("target_id", "day").orderBy("stamp")

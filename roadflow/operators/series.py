@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import DAY, MINUTE, MINUTES_PER_DAY, step_index
+from roadflow.functions.columns import let
+from roadflow.functions.speed import MISSING
 
 # A block of buckets is an hour of minutes, and has a bit for each of them in a 64-bit mask.
 BLOCK_STEPS = 60
@@ -125,3 +127,20 @@ def bucket_masks(rows: DataFrame, owner: str, step_seconds: int = MINUTE) -> Dat
         .groupBy(owner, F.expr(f"floor(step / {BLOCK_STEPS}) AS block"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(step, {BLOCK_STEPS})))) AS mask"))
     )
+
+
+def speed_strips(speeds: DataFrame, reach: int = 0, step_seconds: int = MINUTE) -> DataFrame:
+    """Pack each monitor's ``avg_speed`` into one ``strip`` per ``block``, ``MISSING`` where absent.
+
+    A strip starts ``reach`` buckets before its block.
+    """
+    blocks = f"sequence(floor(step / {BLOCK_STEPS}), floor((step + {reach}) / {BLOCK_STEPS}))"
+    sparse = f"map_from_entries(collect_list(struct(int(step - block * {BLOCK_STEPS}), avg_speed)))"
+    places = f"sequence({-reach}, {BLOCK_STEPS - 1})"
+    dense = f"transform({places}, place -> coalesce(by_place[place], {MISSING}D))"
+    return (
+        speeds.withColumn("step", step_index("bucket_ts", step_seconds))
+        .selectExpr("*", f"explode({blocks}) AS block")
+        .groupBy("monitor_id", "block")
+        .agg(F.expr(let("by_place", sparse, dense)).alias("strip"))
+    )

@@ -55,7 +55,8 @@ def distinct_monitors(cells: DataFrame, log_buckets: int = 14) -> DataFrame:
         )
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in members]
-    return with_grains(quarters).groupBy("grain", "period_start").agg(*summed("n_cells"), *estimates)
+    periods = with_grains(quarters).groupBy("grain", "period_start")
+    return periods.agg(*summed("n_cells"), *estimates)
 
 
 def busiest_monitors(readings: DataFrame, share: float = 0.01) -> DataFrame:
@@ -65,7 +66,7 @@ def busiest_monitors(readings: DataFrame, share: float = 0.01) -> DataFrame:
     sized for less than a quarter of ``share``, and the line is drawn at three quarters.
     """
     n_reported, n_counters = math.ceil(2 / share), math.ceil(16 / share)
-    sketch = F.call_function("approx_top_k", F.col("monitor_id"), F.lit(n_reported), F.lit(n_counters))
+    sketch = F.expr(f"approx_top_k(monitor_id, {n_reported}, {n_counters})")
     return (
         readings.dropna(subset=["monitor_id", "ts"])
         .groupBy(floor_time("ts", HOUR).alias("hour_start"))

@@ -10,21 +10,30 @@ from roadflow.session import task_count
 MAX_HOT_KEYS = 10_000
 
 # How many rows of one key a task takes: many where each row finds one partner, and few where
-# each row fans out to a monitor's whole series.
+# each row fans out to a monitor's series.
 ROWS_PER_LOOKUP_TASK = 10_000
 ROWS_PER_FAN_OUT_TASK = 200
 
 
-def hot_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
-    """The keys with more than ``rows_per_task`` rows, and ``n_salts``, the pieces each needs."""
-    enough_for_all_tasks = 4 * task_count(rows.sparkSession)
-    return (
-        rows.groupBy(keys)
-        .agg(F.expr(f"least(ceil(count(*) / {rows_per_task}), {enough_for_all_tasks}) AS n_salts"))
-        .where("n_salts > 1")
-        .orderBy(F.desc("n_salts"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+def key_loads(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The number of rows of each key, as its ``load``."""
+    return rows.groupBy(keys).agg(F.expr("count(*) AS load"))
+
+
+def pair_loads(rows: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``load`` of each key where it may be heavy on either side: the rows that it joins to."""
+    both = rows.selectExpr(*keys, "true AS is_row").union(partners.selectExpr(*keys, "false"))
+    load = "double(count_if(is_row)) * greatest(count_if(NOT is_row), 1) AS load"
+    return both.groupBy(keys).agg(F.expr(load))
+
+
+def hot_keys(loads: DataFrame, rows_per_task: int) -> DataFrame:
+    """The keys with a ``load`` above ``rows_per_task``, and ``n_salts``, the pieces each needs."""
+    keys = [name for name in loads.columns if name != "load"]
+    enough_for_all_tasks = 4 * task_count(loads.sparkSession)
+    n_salts = f"least(ceil(load / {rows_per_task}), {enough_for_all_tasks}) AS n_salts"
+    heaviest = loads.where(f"load > {rows_per_task}").orderBy(F.desc("load"), *keys)
+    return heaviest.limit(MAX_HOT_KEYS).selectExpr(*keys, n_salts)
 
 
 def salted_join(
@@ -34,7 +43,7 @@ def salted_join(
     spread_by: list[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_LOOKUP_TASK,
-    sized_like: DataFrame | None = None,
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join on ``keys`` that splits the hot keys of ``rows`` over many tasks.
 
@@ -43,10 +52,9 @@ def salted_join(
     does not cover this: it judges skew by input bytes, not by fan-out or by work per row, and it
     leaves a join alone whose input is an aggregate on the same key.
 
-    Finding the hot keys takes a pass over the keys of ``rows``. Where that is costly,
-    ``sized_like`` names a cheaper table with the same keys to count instead.
+    Hot keys are found by counting ``rows``, unless the caller has cheaper or better ``loads``.
     """
-    hot = hot_keys(rows if sized_like is None else sized_like, keys, rows_per_task)
+    hot = hot_keys(key_loads(rows, keys) if loads is None else loads, rows_per_task)
     n_tasks, salted_keys = task_count(rows.sparkSession), [*keys, "salt"]
     dealt = deal_out(rows, hot, keys, spread_by).repartition(n_tasks, *salted_keys)
     repeated = repeat_per_salt(partners, hot, keys).repartition(n_tasks, *salted_keys)

@@ -10,7 +10,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, MINUTE, step_index, utc
+from roadflow.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, step_index, utc
+
+# Rows that lie on more days than this are covered by a single span.
+_MAX_DAYS = 1_000
 
 
 class Span(NamedTuple):
@@ -23,6 +26,11 @@ class Span(NamedTuple):
     def between(cls, start: str | datetime, end: str | datetime) -> "Span":
         return cls(math.ceil(utc(start).timestamp()), math.ceil(utc(end).timestamp()))
 
+    @classmethod
+    def since(cls, start: int) -> "Span":
+        """From ``start`` to the last time that a timestamp can hold."""
+        return cls(start, np.iinfo(np.int64).max // MICROS_PER_SECOND)
+
     @classmethod
     def of_day(cls, day: str) -> "Span":
         """The span of a UTC date. A faulty clock can name any year, so this accepts any year."""
@@ -51,9 +59,12 @@ def covering_spans(
     One range per UTC day is fetched, so that a clock that is years off does not pull in the years
     between. All but the widest gaps between those ranges are closed to keep the filter short.
     """
-    minute = step_index(time)
-    days = rows.where(F.col(time).isNotNull()).groupBy(step_index(time, DAY))
-    bounds = days.agg(F.min(minute).alias("first"), F.max(minute).alias("last")).collect()
+    dated = rows.where(F.col(time).isNotNull())
+    extent = [F.min(step_index(time)).alias("first"), F.max(step_index(time)).alias("last")]
+    days = dated.groupBy(step_index(time, DAY)).agg(*extent)
+    bounds = days.orderBy("first").take(_MAX_DAYS + 1)
+    if len(bounds) > _MAX_DAYS:
+        bounds = dated.agg(*extent).collect()
     if not bounds:
         return []
     starts = sorted((day.first - before) * MINUTE for day in bounds)

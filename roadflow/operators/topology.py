@@ -10,6 +10,9 @@ from roadflow.session import materialize_counted
 
 PAIR = ["target_id", "monitor_id"]
 
+# A series has at most a row per minute, so a fixed number of lanes is enough for any monitor.
+_LANES = 16
+
 
 def list_entries(neighbours: DataFrame) -> DataFrame:
     """One row per place in a target's list, repeated and null entries included."""
@@ -40,15 +43,17 @@ def network_links(neighbours: DataFrame) -> DataFrame:
     return pairs.select(both_ways.alias("monitor_id", "linked_id")).distinct()
 
 
-def join_listed(listings: DataFrame, per_monitor: DataFrame, how: str = "inner") -> DataFrame:
-    """Give every (target, monitor) row all rows of that monitor.
+def join_listed(listings: DataFrame, series: DataFrame, along: str = "bucket_ts") -> DataFrame:
+    """Give every (``target_id``, ``monitor_id``) row all of that monitor's rows in ``series``.
 
-    A junction that many targets list would multiply its whole series within one task, so its
-    listings are split over tasks.
+    Either side can be heavy, so both are split: a monitor's series into lanes by the column
+    ``along``, and the listings of a junction that many targets list by salting.
     """
-    return salted_join(
-        listings, per_monitor, ["monitor_id"], ["target_id"], how, ROWS_PER_FAN_OUT_TASK
-    )
+    by_lane = listings.withColumn("lane", F.expr(f"explode(sequence(0, {_LANES - 1}))"))
+    lanes = series.withColumn("lane", F.expr(f"pmod(hash({along}), {_LANES})"))
+    keys = ["monitor_id", "lane"]
+    joined = salted_join(by_lane, lanes, keys, ["target_id"], rows_per_task=ROWS_PER_FAN_OUT_TASK)
+    return joined.drop("lane")
 
 
 def neighbour_stats(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -121,7 +126,7 @@ def reachable_monitors(neighbours: DataFrame, max_hops: int) -> DataFrame:
     for hops in range(2, max_hops + 1):
         if hops > 2:
             reached, _ = materialize_counted(reached)
-        further = join_listed(reached.where(F.col("hops") == hops - 1), steps).select(
+        further = join_listed(reached.where(F.col("hops") == hops - 1), steps, "next_id").select(
             "target_id", F.col("next_id").alias("monitor_id"), F.lit(hops).alias("hops")
         )
         reached = reached.unionByName(further).groupBy(PAIR).agg(F.min("hops").alias("hops"))

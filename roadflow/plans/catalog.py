@@ -20,7 +20,18 @@ from roadflow.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (feed, cells, exchange, features, training, models, forecasts, congestion, network, streams)
+_MODULES = (
+    feed,
+    cells,
+    exchange,
+    features,
+    training,
+    models,
+    forecasts,
+    congestion,
+    network,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -16,7 +16,8 @@ CONGESTION_EPISODES_SQL = f"""
 WITH {sql.CELLS},
 jammed AS (
     SELECT *,
-        bucket_ts - to_minutes(row_number() OVER (PARTITION BY monitor_id ORDER BY bucket_ts)) AS run
+        bucket_ts - to_minutes(row_number() OVER (PARTITION BY monitor_id ORDER BY bucket_ts))
+            AS run
     FROM cells WHERE avg_speed < 40
 ),
 episodes AS (

@@ -20,8 +20,9 @@ scored AS (
 metrics AS (
     SELECT model_path, count(*) AS n_test,
         count(*) FILTER (prediction = label) / count(*) AS accuracy,
-        avg(top - margins[label + 1] + ln(list_sum(list_transform(margins, lambda m: exp(m - top)))))
-            AS log_loss
+        avg(
+            top - margins[label + 1] + ln(list_sum(list_transform(margins, lambda m: exp(m - top))))
+        ) AS log_loss
     FROM (SELECT *, list_max(margins) AS top FROM scored) GROUP BY ALL
 )"""
 

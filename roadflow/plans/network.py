@@ -10,7 +10,7 @@ _NETWORK = ("minute_cells", "target_neighbours")
 
 _GRAPH = f"""
 {sql.ENTRIES},
-monitors AS (SELECT target_id AS monitor_id FROM target_neighbours UNION SELECT monitor_id FROM pairs),
+monitors AS (SELECT monitor_id FROM pairs UNION SELECT target_id FROM target_neighbours),
 links(here, there) AS (FROM pairs UNION SELECT monitor_id, target_id FROM pairs)"""
 
 _CORRELATIONS = """
@@ -91,7 +91,8 @@ WITH {sql.CELLS}, {sql.ENTRIES},
 wanted AS (
     SELECT *, 1 AS lag_minutes FROM (
         FROM pairs
-        UNION SELECT a.target_id, b.monitor_id FROM pairs a JOIN pairs b ON b.target_id = a.monitor_id
+        UNION
+        SELECT a.target_id, b.monitor_id FROM pairs a JOIN pairs b ON b.target_id = a.monitor_id
     )
     WHERE target_id <> monitor_id
 ),

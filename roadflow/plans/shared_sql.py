@@ -163,7 +163,8 @@ PERIODS = """
 periods AS (
     SELECT *, time_bucket(to_minutes(minutes), bucket_ts) AS period_start
     FROM (
-        SELECT *, unnest(['quarter_hour', 'hour', 'day']) AS grain, unnest([15, 60, 1440]) AS minutes
+        SELECT *, unnest(['quarter_hour', 'hour', 'day']) AS grain,
+            unnest([15, 60, 1440]) AS minutes
         FROM cells
     )
 )"""

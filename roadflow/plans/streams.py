@@ -16,7 +16,9 @@ from roadflow.streaming import forecasts, ingest, monitors
 Stops = Sequence[str]
 
 
-def ingest_minute_cells(spark: SparkSession, data_dir: str, stops: Stops = REPLAY_STOPS) -> DataFrame:
+def ingest_minute_cells(
+    spark: SparkSession, data_dir: str, stops: Stops = REPLAY_STOPS
+) -> DataFrame:
     """The cell store after the ingest job has taken in the message stream."""
     space = Workspace(spark, data_dir, "ingest")
     feed = space.feed("monitor_messages", "arrived_at")
@@ -156,7 +158,8 @@ def stream_reporting_sessions(
 
 STREAM_REPORTING_SESSIONS_SQL = """
 WITH marked AS (
-    SELECT *, ts > lag(ts) OVER (PARTITION BY monitor_id ORDER BY ts) + INTERVAL 120 SECOND AS starts
+    SELECT *,
+        ts > lag(ts) OVER (PARTITION BY monitor_id ORDER BY ts) + INTERVAL 120 SECOND AS starts
     FROM speed_readings WHERE monitor_id IS NOT NULL AND ts IS NOT NULL
 ),
 numbered AS (
@@ -216,9 +219,7 @@ WHERE prediction IS NOT NULL
 
 
 def stream_retrain_and_swap_models(
-    spark: SparkSession,
-    data_dir: str,
-    stops: Stops = ("2025-03-12 00:00:30", "2025-03-12 01:00:30"),
+    spark: SparkSession, data_dir: str, stops: Stops = REPLAY_STOPS
 ) -> DataFrame:
     """Live forecasts from a stream that refits its weak models, with the version behind each.
 

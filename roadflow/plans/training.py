@@ -46,7 +46,9 @@ def train_and_publish_models(
         space.copy_model_store(),
         space.path("report"),
     )
-    return outcome.select("target_id", "n_train", "n_test", "weights", "accuracy", "current_version")
+    return outcome.select(
+        "target_id", "n_train", "n_test", "weights", "accuracy", "current_version"
+    )
 
 
 def fit_target_models(

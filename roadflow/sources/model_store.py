@@ -24,8 +24,11 @@ class ModelStore:
 
     def import_tables(self, saved: DataFrame, registry: DataFrame) -> None:
         """Start from models and registry entries that were kept elsewhere."""
-        spark = self.saved.spark
-        side_by_side(spark, lambda: self.saved.replace(saved), lambda: self.registry.replace(registry))
+        side_by_side(
+            saved.sparkSession,
+            lambda: self.saved.replace(saved),
+            lambda: self.registry.replace(registry),
+        )
 
     def save_models(self, models: DataFrame) -> DataFrame:
         """Save models under their target and version, and return them with their path."""

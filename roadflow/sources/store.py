@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow.functions.clock import utc_day
-from roadflow.sources.files import Folder
 from roadflow.operators.spans import Span, covering_spans, within
+from roadflow.sources.files import Folder
 
 # This many layers of one tier are folded into one of the next, which keeps the number of layers
 # of a day logarithmic in the number of upserts. A day that was written whole is never folded.
@@ -112,7 +112,9 @@ class Store:
         layer, written = self._write(self._typed(rows))
         if days is not None and not set(written) <= set(days):
             raise ValueError(f"rows lie outside the days to replace: {set(written) - set(days)}")
-        self._swap(layer, written, self.days if days is None else days)
+        dropped = set(self.days if days is None else days)
+        kept = {day: layers for day, layers in self._manifest.days.items() if day not in dropped}
+        self._commit(kept | {day: [[layer, WHOLE_DAY_TIER]] for day in written})
 
     def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> DataFrame:
         """Insert ``rows``, which hold each key once, in place of stored rows with their keys.
@@ -132,12 +134,6 @@ class Store:
         fresh = self._scan([(day, layer) for day in written])
         return fresh.where("NOT withdrawn").drop("withdrawn", "layer")
 
-    def consolidate(self) -> None:
-        """Rewrite the days that have several layers, after which reading them is a plain scan."""
-        layered = [day for day, layers in self._manifest.days.items() if len(layers) > 1]
-        if layered:
-            self._swap(*self._write(self._typed(self.read(layered)), to_last=True), layered)
-
     def unused_folders(self) -> list[str]:
         """Folders of replaced, folded or interrupted writes, which new readers never open."""
         used = {(day, layer) for day, layers in self._manifest.days.items() for layer, _ in layers}
@@ -167,7 +163,7 @@ class Store:
             for day, layers in self._manifest.days.items()
             if len(layers) >= LAYERS_PER_FOLD and layers[-LAYERS_PER_FOLD][1] == layers[-1][1]
         }:
-            layer, _ = self._write(self._merge(full).drop("layer"), to_last=True)
+            layer, _ = self._write(self._merge(full).drop("layer"), tidy=True)
             stored = self._manifest.days
             folded = {
                 day: [*stored[day][:-LAYERS_PER_FOLD], [layer, newest[0][1] + 1]]
@@ -178,7 +174,8 @@ class Store:
     def _scan(self, parts: list[tuple[str, str]]) -> DataFrame:
         schema = f"{self.layout.schema}, withdrawn boolean, layer string"
         if not parts:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+            no_rows = f"CAST(array() AS array<struct<{schema}>>)"
+            return self.spark.sql(f"SELECT inline({no_rows}) LIMIT 0")
         reader = self.spark.read.format(self.layout.format).schema(f"{schema}, day string")
         reader = reader.option("basePath", f"{self._folder.path}/data")
         return reader.load([self._path(day, layer) for day, layer in parts]).drop("day")
@@ -191,24 +188,20 @@ class Store:
         flag = "withdrawn" if "withdrawn" in rows.columns else "false AS withdrawn"
         return rows.selectExpr(*typed, flag)
 
-    def _write(self, rows: DataFrame, to_last: bool = False) -> tuple[str, list[str]]:
+    def _write(self, rows: DataFrame, tidy: bool = False) -> tuple[str, list[str]]:
         """Write a layer that no manifest names yet, and return its name and days.
 
-        One that is ``to_last`` gets files of even size in time order, which span reads skip through.
+        A ``tidy`` one gets files of even size in time order, which span reads can skip through.
         """
         layer = f"{self._manifest.version + 1:012d}-{uuid.uuid4().hex[:12]}"
         time = self.layout.time
         rows = rows.withColumn("day", utc_day(time) if time else F.lit(_UNDATED))
-        if to_last:
+        if tidy:
             rows = rows.hint("rebalance").sortWithinPartitions("day", time or self.columns[0])
         writer = rows.write.format(self.layout.format).partitionBy("day")
         writer.save(f"{self._folder.path}/data/layer={layer}")
         return layer, self._days_of(layer)
 
-    def _swap(self, layer: str, new_days: list[str], old_days: list[str]) -> None:
-        kept = {day: layers for day, layers in self._manifest.days.items() if day not in old_days}
-        self._commit(kept | {day: [[layer, WHOLE_DAY_TIER]] for day in new_days})
-
     def _commit(self, days: dict[str, list], receipt: Receipt | None = None) -> None:
         received = {receipt.source: receipt.sequence} if receipt else {}
         manifest = _Manifest(self._manifest.version + 1, days, self._manifest.receipts | received)

@@ -26,6 +26,7 @@ from roadflow.operators.readings import (
     typed_readings,
     usable_readings,
 )
+from roadflow.operators.skew import never_broadcast
 from roadflow.sources import layouts
 from roadflow.sources.store import Receipt, Store
 from roadflow.streaming.runner import Runner, cached
@@ -99,7 +100,8 @@ def run_punctual_ingest(
     """
     parsed = parse_messages(messages)
     readings, on_time = typed_readings(parsed, "drop"), is_on_time(limit_seconds)
-    cells = bucket_speed_stats(readings.where(on_time), MINUTE, 2 * limit_seconds + disorder_seconds)
+    watermark_seconds = 2 * limit_seconds + disorder_seconds
+    cells = bucket_speed_stats(readings.where(on_time), MINUTE, watermark_seconds)
     return [
         runner.upsert("cells", cells, Store(messages.sparkSession, cells_path, layouts.CELLS)),
         runner.append("off_time", readings.where(~on_time), off_time_path),
@@ -124,7 +126,8 @@ def run_distinct_ingest(
         copies = batch.groupBy(batch.columns).agg(F.count("*").alias("n_copies"))
         with cached(copies):
             known = seen.read_near(copies, "ts").withColumn("is_new", F.lit(False))
-            marked = copies.join(known, seen.columns, "left").fillna(True, ["is_new"])
+            marked = copies.join(never_broadcast(known), seen.columns, "left")
+            marked = marked.fillna(True, ["is_new"])
             stored = cells.read_near(copies, "ts")
             measures = ("speed_sum", "car_count", "n_resent")
             # Cells come first: a batch that is replayed must not find its own messages seen.

@@ -19,8 +19,9 @@ from roadflow.operators.cells import (
 from roadflow.operators.congestion import with_status_change
 from roadflow.operators.health import SESSION_COUNTS, signs_of_life, with_session
 from roadflow.operators.readings import usable_readings
+from roadflow.operators.spans import Span, covering_spans, within
+from roadflow.session import side_by_side
 from roadflow.sources import layouts
-from roadflow.operators.spans import covering_spans
 from roadflow.sources.store import Receipt, Store
 from roadflow.streaming.runner import Runner, cached
 
@@ -74,17 +75,21 @@ def run_status_changes(
 
     def revise(batch: DataFrame, _: Receipt) -> None:
         changed = cells.upsert(batch)
-        days = cells.days_within(covering_spans(changed, "bucket_ts"))
-        if not days:
+        spans = covering_spans(changed, "bucket_ts")
+        if not spans:
             return
+        days, onwards = cells.days_within(spans), [Span.since(spans[0].start)]
         monitors = changed.select("monitor_id").distinct()
         whole_days = cells.read(days).join(monitors, "monitor_id", "left_semi")
         other_days = day_edges.read().where(~F.col("cell_day").cast("string").isin(days))
         edges = _edge_cells(other_days.join(monitors, "monitor_id", "left_semi"))
         series = whole_days.withColumn("knows_previous", F.lit(True)).unionByName(edges)
         verdicts = with_status_change(with_status(series)).where("knows_previous")
-        log.upsert(_revisions(verdicts, log.read()))
-        day_edges.upsert(_day_edges(whole_days))
+        affected = verdicts.where(within("bucket_ts", onwards))
+        revisions = _revisions(affected, log.read_spans(onwards))
+        side_by_side(
+            spark, lambda: log.upsert(revisions), lambda: day_edges.upsert(_day_edges(whole_days))
+        )
 
     updates = bucket_speed_stats(usable_readings(readings), watermark_seconds=watermark_seconds)
     return [runner.for_each_batch("changes", updates, revise)]

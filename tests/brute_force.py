@@ -41,7 +41,7 @@ def examples_by_target(folder: str, cells: list[dict] | None = None) -> dict[str
         examples[target_id] = [
             Example(
                 minute,
-                [series[each].get(minute - lag * MINUTE, -1) for lag in (3, 2, 1) for each in listed],
+                [series[m].get(minute - lag * MINUTE, -1) for lag in (3, 2, 1) for m in listed],
                 min(10, int(speed // 10)),
                 speed,
             )

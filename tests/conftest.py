@@ -44,7 +44,8 @@ def pending_results(request, spark, folders):
     def run(name, folder):
         return queries[name](session, folders[folder]).toArrow()
 
-    cases = [test.callspec.params for test in request.session.items if "result" in test.fixturenames]
+    tests = [test for test in request.session.items if "result" in test.fixturenames]
+    cases = [test.callspec.params for test in tests]
     wanted = dict.fromkeys((case["name"], case["folder"]) for case in cases)
     pool = ThreadPoolExecutor(5)
     yield {case: pool.submit(run, *case) for case in wanted}

@@ -130,7 +130,8 @@ def _messages(chance):
     delays = [0, 1, 999, 1_500_000, 120_000_000, 120_000_001, 9 * 10**9]
     sent = [(_moment(chance), payload) for payload in ODD_PAYLOADS * 2]
     for monitor_id, ts, speed in _readings(chance):
-        sent.append((ts, json.dumps({"monitor_id": monitor_id, "speed": str(speed)}, separators=",:")))
+        fields = {"monitor_id": monitor_id, "speed": str(speed)}
+        sent.append((ts, json.dumps(fields, separators=(",", ":"))))
     rows = []
     for ts, payload in sent + sent[:300]:
         delay = chance.choice(delays) * chance.choice([1, 1, -1]) * TICK
@@ -206,7 +207,8 @@ def _models(chance):
     saved = [(f"models/{model[0]}_{model[1]}", *model) for model in models]
     registry = [(target_id, version, path) for path, target_id, version, *_ in saved]
     registry += [("0011", "20250312003001", "lost"), ("unlisted", "20250101000000", saved[0][0])]
-    saved += [(f"spare/{n}", "0005", f"2025031{n}000000", ROAD[:5], w) for n, w in enumerate(broken)]
+    for number, each in enumerate(broken):
+        saved.append((f"spare/{number}", "0005", f"2025031{number}000000", ROAD[:5], each))
     saved += [("spare/alone", "alone", "20250101000000", [], weights([]))]
     return saved, registry + registry[:9]
 

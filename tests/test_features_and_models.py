@@ -89,7 +89,7 @@ def test_the_largest_margin_predicts_and_ties_go_to_the_lowest_level(spark):
 def test_the_gate_wants_accuracy_strictly_above_the_bar(spark, bar, accepted):
     rows = [("0005", 0.3125), ("0015", 0.25), ("0010", 0.0), ("0020", None)]
     gated = models.gate_models(frame(spark, rows, "target_id string, accuracy double"), bar)
-    assert [(row[0], row[2]) for row in rows_of(gated)] == sorted((t, t in accepted) for t, _ in rows)
+    assert rows_of(gated.drop("accuracy")) == sorted((t, t in accepted) for t, _ in rows)
 
 
 def test_the_split_is_about_sixty_to_forty_however_the_rows_lie(spark, folders):

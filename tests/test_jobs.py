@@ -4,12 +4,15 @@ import json
 from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.mllib.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from roadflow import cli
 from roadflow.jobs.maintenance import run_compaction, run_merge
 from roadflow.jobs.training import run_training
+from roadflow.operators.models import predict_levels
 from roadflow.plans import cells as cell_queries
 from roadflow.plans import exchange as exchange_queries
 from roadflow.sources import layouts
@@ -137,12 +140,13 @@ def test_promotion_keeps_earlier_entries_and_registers_nothing_twice(spark, run,
     assert rows_of(entries[0]) == rows_of(entries[1])
 
 
-def test_a_delivery_counts_once_even_after_a_stop(spark, run, folders, cells_path, stop_before_commit):
+def test_a_delivery_counts_once_after_a_stop(spark, run, folders, cells_path, stop_before_commit):
     stop_before_commit(cells_path)
     with pytest.raises(InterruptedError):
         run_merge(read_table(spark, folders["odd"], "speed_readings"), cells_path, "march")
+    readings = table_path(folders["odd"], "speed_readings")
     for _ in range(2):
-        run("merge", "cells", readings=table_path(folders["odd"], "speed_readings"), delivery="march")
+        run("merge", "cells", readings=readings, delivery="march")
     expected = run_sql(folders["odd"], cell_queries.MERGE_ADDITIONAL_READINGS_SQL)
     assert_same_table(read_cells(spark, cells_path), expected)
 
@@ -210,6 +214,23 @@ def test_a_dump_is_migrated_and_exported_again(spark, run, folders, tmp_path):
     assert ("20250306_0005", "0000", "90-2") not in {row[:3] for row in set_aside}
 
 
+def test_an_imported_mllib_model_predicts_as_it_did(spark, run, folders, tmp_path):
+    flat = np.random.default_rng(1).normal(size=10 * 15)
+    model = LogisticRegressionModel(flat, intercept=0.0, numFeatures=15, numClasses=11)
+    path = f"{tmp_path}/mllib/0005_20250306225200"
+    model.save(spark.sparkContext, path)
+    data = write_tables(tmp_path, cell_dump=[("model", "0005", path, at("00:00:00"))])
+    dump, lists = table_path(data, "cell_dump"), table_path(folders["odd"], "target_neighbours")
+    run("import-models", "mllib", "models", neighbours=lists)
+    run("import-dump", "cells", "forecasts", "models", "quarantine", dump=dump)
+
+    examples = read_table(spark, folders["odd"], "labelled_examples")
+    imported = ModelStore(spark, f"{tmp_path}/models").load_models()
+    scored = predict_levels(examples, imported, "inner").collect()
+    assert len(scored) == 60
+    assert all(row.prediction == model.predict(row.features) for row in scored)
+
+
 def test_a_query_is_written_to_a_folder(spark, run, folders, tmp_path):
     run("query", "out", name="minute_congestion_levels", data=folders["odd"])
     expected = run_sql(folders["odd"], cell_queries.MINUTE_CONGESTION_LEVELS_SQL)

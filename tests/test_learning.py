@@ -37,10 +37,12 @@ def last_hour(examples, end):
 @query("train_and_publish_models", "odd", "sample")
 def test_training_job_reports_and_publishes_what_it_fitted(result, folders, folder):
     rows = {row["target_id"]: row for row in result.to_pylist()}
-    registry = plain.grouped(plain.table(folders[folder], "model_registry"), lambda e: e["target_id"])
+    entries = plain.table(folders[folder], "model_registry")
+    registry = plain.grouped(entries, lambda entry: entry["target_id"])
     n_learned = n_guessed = 0
     for target_id, history in plain.examples_by_target(folders[folder]).items():
-        sides = plain.grouped(last_hour(history, at("00:30:00")), lambda e: plain.trains(target_id, e))
+        examples = last_hour(history, at("00:30:00"))
+        sides = plain.grouped(examples, lambda example: plain.trains(target_id, example))
         train, test = sides[True], sides[False]
         if not train + test:
             continue
@@ -50,7 +52,8 @@ def test_training_job_reports_and_publishes_what_it_fitted(result, folders, fold
         accuracy = plain.n_correct(row["weights"], test) / len(test) if train and test else None
         assert row["accuracy"] == accuracy
         versions = [entry["model_version"] for entry in registry[target_id]]
-        assert row["current_version"] == max(versions + ["20250312003000"] * bool(accuracy), default=None)
+        versions += ["20250312003000"] if accuracy else []
+        assert row["current_version"] == max(versions, default=None)
         if train:
             n_learned += plain.n_correct(row["weights"], train)
             n_guessed += plain.n_commonest(train)
@@ -61,7 +64,8 @@ def test_training_job_reports_and_publishes_what_it_fitted(result, folders, fold
 @query("messages_to_forecasts", "odd", "sample")
 def test_messages_become_forecasts(result, folders, folder):
     totals = "sum(speed)::BIGINT AS speed_sum, count(*) AS car_count"
-    sql = f"WITH {shared_sql.MESSAGES} SELECT monitor_id, bucket_ts, {totals} FROM valid GROUP BY ALL"
+    cells = f"SELECT monitor_id, bucket_ts, {totals} FROM valid GROUP BY ALL"
+    sql = f"WITH {shared_sql.MESSAGES} {cells}"
     history = plain.examples_by_target(folders[folder], run_sql(folders[folder], sql).to_pylist())
     assert sorted(result["target_id"].to_pylist()) == sorted(history)
     familiar = []
@@ -76,7 +80,8 @@ def test_messages_become_forecasts(result, folders, folder):
 
 @query("fit_target_models", "odd", "sample")
 def test_every_group_of_examples_gets_a_model_that_beats_its_label_shares(result, folders, folder):
-    groups = plain.grouped(collected(folders[folder]).items(), lambda e: (e[0][1], len(e[1].features)))
+    keyed = collected(folders[folder]).items()
+    groups = plain.grouped(keyed, lambda pair: (pair[0][1], len(pair[1].features)))
     loss = entropy = 0.0
     for row in result.to_pylist():
         examples = [example for _, example in groups.pop((row["target_id"], row["n_features"]))]
@@ -103,7 +108,8 @@ def test_walk_forward_tests_each_hour_with_the_hour_before(result, folders, fold
     n_learned = n_guessed = 0
     for target_id, hour, n_train, n_test, weights, n_correct in rows_of(result):
         train, test = earlier[target_id, hour], hours[target_id, hour]
-        assert (n_train, n_test, n_correct) == (len(train), len(test), plain.n_correct(weights, test))
+        assert (n_train, n_test) == (len(train), len(test))
+        assert n_correct == plain.n_correct(weights, test)
         n_learned += plain.n_correct(weights, train)
         n_guessed += plain.n_commonest(train)
     assert n_learned > n_guessed
@@ -113,7 +119,8 @@ def test_walk_forward_tests_each_hour_with_the_hour_before(result, folders, fold
 def test_shared_model_beats_the_median_label(result, folders, folder):
     usual = {key: e for key, e in collected(folders[folder]).items() if len(e.features) == 15}
     later = {key: e for key, e in usual.items() if e.minute >= at("2025-03-09 00:00:00")}
-    assert [row[:3] for row in rows_of(result)] == sorted((*key, e.label) for key, e in later.items())
+    expected = sorted((*key, example.label) for key, example in later.items())
+    assert [row[:3] for row in rows_of(result)] == expected
     median = np.median([example.label for key, example in usual.items() if key not in later])
     labels, predictions = result["label"].to_numpy(), result["prediction"].to_numpy()
     assert set(predictions) <= set(range(11))
@@ -165,7 +172,8 @@ def test_congestion_risk_uses_nothing_from_the_last_four_minutes(spark, folders)
 
     def risks(some_cells):
         every = congestion_risk(some_cells, neighbours, "2025-03-11 22:00:00")
-        return dict(rows_of(every.where(every.bucket_ts == at("00:10:00")).select("target_id", "risk")))
+        chosen = every.where(every.bucket_ts == at("00:10:00"))
+        return dict(rows_of(chosen.select("target_id", "risk")))
 
     before = risks(cells)
     assert len(set(before.values())) > 1
@@ -223,8 +231,8 @@ def test_equal_profiles_share_a_cluster_and_none_stays_empty(spark, n_distinct):
 @pytest.mark.parametrize("max_examples_per_task", [1000, 10], ids=["in a task", "across tasks"])
 def test_separable_levels_are_learned(spark, max_examples_per_task):
     rows = [
-        (number, "0005", at("00:00:00"), [50.0 * (k == number % 11) for k in range(15)], number % 11)
-        for number in range(220)
+        (n, "0005", at("00:00:00"), [50.0 * (k == n % 11) for k in range(15)], n % 11)
+        for n in range(220)
     ]
     examples = spark.createDataFrame(rows, schemas.EXAMPLES)
     models = train_models(examples, max_examples_per_task=max_examples_per_task)
@@ -245,7 +253,8 @@ def test_both_ways_of_fitting_reach_the_optimum_that_spark_ml_finds(spark):
     for limit in (1000, 100):
         cold, fitted = rows_of(train_models(examples, max_examples_per_task=limit).drop("weights"))
         assert cold[:3] == ("cold", 1, 1)
-        assert fitted == ("hot", 3, 900, pytest.approx(model.summary.objectiveHistory[-1], abs=1e-4))
+        assert fitted[:3] == ("hot", 3, 900)
+        assert fitted[3] == pytest.approx(model.summary.objectiveHistory[-1], abs=1e-4)
 
 
 def test_a_model_depends_on_its_own_examples_only(spark, folders):

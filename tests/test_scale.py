@@ -19,7 +19,8 @@ def roads():
     """A long chain, a star and some pairs, with ids that say nothing about the links."""
     ids = [f"{number:04d}" for number in random.Random(2).sample(range(10_000), 900)]
     chain, star, pairs = ids[:500], ids[500:880], ids[880:]
-    return [*zip(chain, chain[1:]), *((star[0], end) for end in star), *zip(pairs[::2], pairs[1::2])]
+    spokes = [(star[0], end) for end in star]
+    return [*zip(chain, chain[1:]), *spokes, *zip(pairs[::2], pairs[1::2])]
 
 
 def both_ways(spark, links):

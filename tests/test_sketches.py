@@ -89,7 +89,8 @@ def test_sketches_hold_with_far_more_monitors_than_they_have_room_for(spark):
     assert busiest.monitor_id == "busy"
     assert abs(busiest.n_estimate - 2_000) <= 1_000
 
-    cells = rows.toDF("monitor_id", "bucket_ts").selectExpr("*", "50 AS speed_sum", "1 AS car_count")
+    minutes = rows.toDF("monitor_id", "bucket_ts")
+    cells = minutes.selectExpr("*", "50 AS speed_sum", "1 AS car_count")
     for period in sketches.distinct_monitors(cells).collect():
         assert abs(period.n_reporting - 197_202) <= 0.05 * 197_202
         assert period.n_congested == 0

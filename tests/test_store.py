@@ -50,12 +50,8 @@ def test_many_upserts_and_withdrawals_equal_a_dictionary(spark, open_store, monk
         expected |= {change[:2]: change for change in changes}
     current = sorted(change[:3] for change in expected.values() if not change[3])
     assert rows_of(open_store().read()) == current
-    assert len({Path(name).parent for name in store.read().inputFiles()}) == 6
-
-    store.consolidate()
-    assert rows_of(open_store().read()) == current
     in_use = {str(Path(name.removeprefix("file://")).parent) for name in store.read().inputFiles()}
-    assert len(in_use) == 2
+    assert len(in_use) == 6
     assert store.unused_folders() and not in_use & set(store.unused_folders())
 
 
@@ -114,3 +110,8 @@ def test_spans_cover_the_rows_and_leave_out_the_widest_gaps(rows):
         Span.between("1999-12-31 23:59:00", "2000-01-01 00:03:00"),
         Span.between("2025-02-28 23:59:00", "2025-03-11 00:03:00"),
     ]
+
+
+def test_rows_on_very_many_days_get_one_span(spark):
+    times = spark.range(3000).selectExpr("timestamp_seconds(id * 86400) AS ts")
+    assert covering_spans(times, "ts") == [Span(0, 2999 * 86400 + 60)]

@@ -165,7 +165,7 @@ def test_invalid_messages_are_quarantined_once_and_the_arrival_clock_needs_no_ti
     assert rows_of(quarantined.select("message_id", "problem")) == [(1, "bad_speed")]
 
 
-def test_the_lateness_limit_frees_state_but_never_drops_a_punctual_message(spark, tmp_path, settings):
+def test_the_lateness_limit_frees_state_but_drops_nothing_punctual(spark, tmp_path, settings):
     settings({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
     rig = Rig(spark, tmp_path)
     first = [(f"00:{minute:02d}:00", f"00:{minute:02d}:00", 10) for minute in range(30)]
@@ -192,7 +192,7 @@ def test_a_late_reading_revises_a_change_that_is_days_away(spark, tmp_path):
     def log_after(*readings):
         rig.deliver("speed_readings", arrow_table([("a", *r) for r in readings], schemas.READINGS))
         wait_for(rig.on_readings(monitors.run_status_changes))
-        return rows_of(rig.read(layouts.STATUS_CHANGES).select("bucket_ts", "status", "previous_ts"))
+        return rows_of(rig.read(layouts.STATUS_CHANGES).drop("monitor_id", "avg_speed"))
 
     cleared = (friday[1], "clear", friday[0])
     assert log_after(*zip(friday, (10, 80, 80))) == [(friday[0], "congested", None), cleared]
@@ -223,7 +223,8 @@ def test_swapped_in_models_forecast_only_minutes_they_have_not_seen(spark, resul
 
     unswapped = run_sql(folders[folder], streams.STREAM_LIVE_FORECASTS_SQL)
     assert set(unswapped["target_id"].to_pylist()) < {row["target_id"] for row in rows}
-    cells = bucket_speed_stats(usable_readings(read_table(spark, folders[folder], "speed_readings")))
+    readings = read_table(spark, folders[folder], "speed_readings")
+    cells = bucket_speed_stats(usable_readings(readings))
     n_correct = [
         with_observed_level(spark.createDataFrame(each), cells)
         .where("prediction = observed_level")
