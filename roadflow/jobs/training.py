@@ -59,6 +59,7 @@ def fit_and_test(
 
     The version is ``as_of``. ``weights`` is null without training examples, and ``accuracy`` if
     either side of the split is empty. ``min_accuracy`` may refer to a column of ``neighbours``.
+    A target has at most ``lookback`` examples, so one task can always hold them.
     """
     examples = split_examples(training_examples(cells, neighbours, as_of, lookback, lags))
     tested = (

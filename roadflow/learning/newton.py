@@ -81,7 +81,8 @@ def total_losses(
     """For each pair of parts and weights, the number of examples there and their summed loss."""
     trials = dict(enumerate(tests))
     sums = _sum_over_examples(examples, trials)
-    return [(int(sums[at][0]), float(sums[at][1])) if at in sums else (0, 0.0) for at in trials]
+    # Spark sums vectors by way of their mean, so a count can come out just below a whole number.
+    return [(round(sums[at][0]), float(sums[at][1])) if at in sums else (0, 0.0) for at in trials]
 
 
 def _sum_over_examples(examples: DataFrame, trials: dict) -> dict[int, np.ndarray]:

@@ -10,7 +10,7 @@ from roadflow.operators.features import valid_requests
 from roadflow.operators.models import current_models, fitting_models
 from roadflow.plans import shared_sql as sql
 from roadflow.plans.workspace import Workspace
-from roadflow.session import materialize
+from roadflow.session import materialize, side_by_side
 from roadflow.sources import layouts
 from roadflow.sources.tables import read_table, read_tables, stream_table, table_path
 from roadflow.streaming.ingest import run_ingest
@@ -65,14 +65,15 @@ SELECT *, {sql.status_of("prediction")} AS status FROM answers
 def forecast_and_store_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forecast store after the answers to all valid requests are upserted into it."""
     space = Workspace(spark, data_dir, "requests")
-    earlier = space.table("stored_forecasts").withColumn("model_version", F.lit(None))
-    space.store("forecasts", layouts.FORECASTS).replace(earlier)
+    models_path, forecasts_path = side_by_side(
+        spark, space.copy_model_store, space.copy_forecast_store
+    )
     run_requests(
         table_path(data_dir, "minute_cells"),
         space.table("target_neighbours"),
-        space.copy_model_store(),
+        models_path,
         space.table("forecast_requests"),
-        space.path("forecasts"),
+        forecasts_path,
         space.path("rejected"),
     )
     stored = space.store("forecasts", layouts.FORECASTS).read()

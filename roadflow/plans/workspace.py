@@ -47,6 +47,12 @@ class Workspace:
         store.import_tables(self.table("saved_models"), self.table("model_registry"))
         return self.path("models")
 
+    def copy_forecast_store(self) -> str:
+        """Start the store ``forecasts`` from the input forecasts, and return its path."""
+        earlier = self.table("stored_forecasts").selectExpr("*", "NULL AS model_version")
+        self.store("forecasts", layouts.FORECASTS).replace(earlier)
+        return self.path("forecasts")
+
     def feed(self, table: str, time: str) -> Feed:
         """An input table that :meth:`replay` will deliver in the order of ``time``."""
         self._feeds.append(Feed(self.table(table), time, self.path(f"inbox/{table}")))

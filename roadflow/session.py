@@ -22,6 +22,8 @@ def build_session(
         "spark.ui.enabled": "false",
         # Recording the Python line of every column expression slows each micro-batch down.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A micro-batch can need more than the 100 compiled stages that Spark keeps by default.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 

@@ -5,8 +5,8 @@ every write goes to a new folder, ``data/layer=<id>/day=<date>``, and counts onl
 manifest in ``_manifests`` names it. An upsert writes nothing but the changed rows; a read lets
 newer layers shadow older ones by key.
 
-A store takes one writer at a time and any number of readers. It never deletes anything:
-:meth:`Store.unused_folders` tells a retention job what is no longer read.
+Jobs that write to different days, such as ingest and compaction, can share a store. It never
+deletes anything: :meth:`Store.unused_folders` tells a retention job what is no longer read.
 """
 
 import json
@@ -71,7 +71,10 @@ class Store:
         self._fields = StructType.fromDDL(layout.schema).fields
         self.columns = [each.name for each in self._fields]
         self._folder = Folder(spark, path)
-        self._manifest = self._load_manifest()
+        if set(self._folder.children()) - {"data", "_manifests"}:
+            raise ValueError(f"{path} holds files, but is not a store")
+        self._manifest = _Manifest()
+        self._manifest = self._latest_manifest()
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -95,7 +98,7 @@ class Store:
         """The current rows of all days, or of the given ones. Other days are never opened."""
         stored = self._manifest.days
         chosen = stored if days is None else {day: stored[day] for day in days if day in stored}
-        return self._merge(chosen).where("NOT withdrawn").drop("withdrawn", "layer")
+        return _visible(self._merge(chosen))
 
     def read_spans(self, spans: list[Span]) -> DataFrame:
         """The rows whose time lies in any of the spans."""
@@ -112,34 +115,34 @@ class Store:
         layer, written = self._write(self._typed(rows))
         if days is not None and not set(written) <= set(days):
             raise ValueError(f"rows lie outside the days to replace: {set(written) - set(days)}")
-        dropped = set(self.days if days is None else days)
-        kept = {day: layers for day, layers in self._manifest.days.items() if day not in dropped}
-        self._commit(kept | {day: [[layer, WHOLE_DAY_TIER]] for day in written})
+        emptied = {day: [] for day in (self.days if days is None else days)}
+        self._commit(emptied | {day: [[layer, WHOLE_DAY_TIER]] for day in written})
 
     def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> DataFrame:
         """Insert ``rows``, which hold each key once, in place of stored rows with their keys.
 
-        Where ``rows`` has a ``withdrawn`` column, a true value removes the key instead. A write
-        whose ``receipt`` the store already has is skipped. Returns the rows as written, so that
-        callers can go on with them without computing them again.
+        Where ``rows`` has a ``withdrawn`` column, a true value removes the key instead. Rows that
+        add to what was read from the store need a ``receipt``: the write is then skipped if it was
+        made before, and refused if its days have changed since that read. Returns the rows as
+        written, so that callers can go on with them without computing them again.
         """
-        if receipt and self.has(receipt):
+        if receipt is None:
+            self._manifest = self._latest_manifest()
+        elif self.has(receipt):
             return self.read([])
         layer, written = self._write(self._typed(rows))
         if written or receipt or not self._manifest.version:
             stored = self._manifest.days
             grown = {day: [*stored.get(day, []), [layer, 0]] for day in written}
-            self._commit(stored | grown, receipt)
+            self._commit(grown, receipt)
             self._fold_full_tiers()
-        fresh = self._scan([(day, layer) for day in written])
-        return fresh.where("NOT withdrawn").drop("withdrawn", "layer")
+        return _visible(self._scan([(day, layer) for day in written]))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced, folded or interrupted writes, which new readers never open."""
+        """Folders that new readers never open. Running jobs may, so leave recent ones in place."""
         used = {(day, layer) for day, layers in self._manifest.days.items() for layer, _ in layers}
         layers = [name.removeprefix("layer=") for name in self._folder.children("data")]
-        past = [layer for layer in layers if int(layer.split("-")[0]) <= self._manifest.version]
-        found = {(day, layer) for layer in past for day in self._days_of(layer)}
+        found = {(day, layer) for layer in layers for day in self._days_of(layer)}
         return sorted(self._path(day, layer) for day, layer in found - used)
 
     def _merge(self, days: dict[str, list]) -> DataFrame:
@@ -169,7 +172,7 @@ class Store:
                 day: [*stored[day][:-LAYERS_PER_FOLD], [layer, newest[0][1] + 1]]
                 for day, newest in full.items()
             }
-            self._commit(stored | folded)
+            self._commit(folded)
 
     def _scan(self, parts: list[tuple[str, str]]) -> DataFrame:
         schema = f"{self.layout.schema}, withdrawn boolean, layer string"
@@ -185,7 +188,7 @@ class Store:
             f"CAST(`{each.name}` AS {each.dataType.simpleString()}) AS `{each.name}`"
             for each in self._fields
         ]
-        flag = "withdrawn" if "withdrawn" in rows.columns else "false AS withdrawn"
+        flag = "withdrawn" if "withdrawn" in rows.columns else "boolean(NULL) AS withdrawn"
         return rows.selectExpr(*typed, flag)
 
     def _write(self, rows: DataFrame, tidy: bool = False) -> tuple[str, list[str]]:
@@ -202,24 +205,29 @@ class Store:
         writer.save(f"{self._folder.path}/data/layer={layer}")
         return layer, self._days_of(layer)
 
-    def _commit(self, days: dict[str, list], receipt: Receipt | None = None) -> None:
+    def _commit(self, changes: dict[str, list], receipt: Receipt | None = None) -> None:
+        """Give some days new lists of layers, unless another writer has changed those days."""
+        latest = self._latest_manifest()
+        taken = [day for day in changes if latest.days.get(day) != self._manifest.days.get(day)]
+        if taken:
+            raise FileExistsError(f"another writer has changed {taken} in {self._folder.path}")
+        days = {day: layers for day, layers in (latest.days | changes).items() if layers}
         received = {receipt.source: receipt.sequence} if receipt else {}
-        manifest = _Manifest(self._manifest.version + 1, days, self._manifest.receipts | received)
+        manifest = _Manifest(latest.version + 1, days, latest.receipts | received)
         self._folder.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
         self._manifest = manifest
 
-    def _load_manifest(self) -> _Manifest:
+    def _latest_manifest(self) -> _Manifest:
         """Versions have no gaps, so the latest is found by bisection, without a long listing."""
+        known = self._manifest.version
 
-        def is_unwritten(version: int) -> bool:
-            return not self._folder.exists(_manifest_name(version))
+        def is_unwritten(ahead: int) -> bool:
+            return not self._folder.exists(_manifest_name(known + ahead))
 
         bound = next(2**power for power in count() if is_unwritten(2**power))
-        if latest := bisect_left(range(1, bound), True, key=is_unwritten):
-            return _Manifest(**json.loads(self._folder.read_text(_manifest_name(latest))))
-        if set(self._folder.children()) - {"data", "_manifests"}:
-            raise ValueError(f"{self._folder.path} holds files, but is not a store")
-        return _Manifest()
+        if ahead := bisect_left(range(1, bound), True, key=is_unwritten):
+            return _Manifest(**json.loads(self._folder.read_text(_manifest_name(known + ahead))))
+        return self._manifest
 
     def _days_of(self, layer: str) -> list[str]:
         names = self._folder.children(f"data/layer={layer}")
@@ -229,5 +237,9 @@ class Store:
         return f"{self._folder.path}/data/layer={layer}/day={day}"
 
 
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("withdrawn IS NOT TRUE").drop("withdrawn", "layer")
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:012d}.json"

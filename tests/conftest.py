@@ -12,6 +12,8 @@ from tests.support import data_dir, write_tables
 def spark():
     """A session whose zone is 5:45 off UTC, so that any dependence on the zone shows."""
     settings = {
+        # Tests run many short plans, on which the JVM's optimizing compiler only wastes time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
@@ -24,9 +26,10 @@ def spark():
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Data folders by name: the given sample, hand-made odd tables, and tables without rows."""
+    """Data folders by name: two given samples, hand-made odd tables, and tables without rows."""
     return {
         "sample": data_dir("sf0.01"),
+        "small": data_dir("sf0.001"),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }

@@ -1,6 +1,7 @@
 """The jobs as a user runs them: from the command line, again and again, and after a stop."""
 
 import json
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -82,7 +83,9 @@ def test_readings_become_forecasts_through_the_command_line(spark, run, tmp_path
     assert ModelStore(spark, str(tmp_path / "models")).registry.read().count() == 2
     files = Store(spark, str(tmp_path / "report"), layouts.ACCURACY_REPORT).read().inputFiles()
     text = "".join(Path(name.removeprefix("file://")).read_text() for name in files)
-    assert sorted(json.loads(line)["target_id"] for line in text.splitlines()) == ["0005", "0015"]
+    lines = [json.loads(line) for line in text.splitlines()]
+    assert sorted(line["target_id"] for line in lines) == ["0005", "0015"]
+    assert list(lines[0]) == ["target_id", "model_version", "n_test", "n_correct", "accuracy"]
 
 
 def test_published_and_rejected_readings_add_up(spark, run, folders, tmp_path):
@@ -213,6 +216,10 @@ def test_a_dump_is_migrated_and_exported_again(spark, run, folders, tmp_path):
     assert {"model", "20250229_0005"} <= {row[0] for row in set_aside}
     assert ("20250306_0005", "0000", "90-2") not in {row[:3] for row in set_aside}
 
+    run("export-forecasts", "forecasts", "out")
+    exported = rows_of(Store(spark, f"{tmp_path}/out", layouts.HASH_ROWS).read())
+    assert exported and set(exported) <= {row[:3] for row in set_aside}
+
 
 def test_an_imported_mllib_model_predicts_as_it_did(spark, run, folders, tmp_path):
     flat = np.random.default_rng(1).normal(size=10 * 15)
@@ -231,6 +238,39 @@ def test_an_imported_mllib_model_predicts_as_it_did(spark, run, folders, tmp_pat
     assert all(row.prediction == model.predict(row.features) for row in scored)
 
 
+STREAM_JOBS = {
+    "ingest-sliding": (layouts.HASH_ROWS, ["out", "quarantine"]),
+    "ingest-punctual": (layouts.CELLS, ["cells", "quarantine", "off_time"]),
+    "ingest-distinct": (layouts.DISTINCT_CELLS, ["cells", "quarantine"]),
+    "live-windows": (layouts.WINDOWS, ["out", "readings"]),
+    "live-board": (layouts.MONITOR_BOARD, ["out", "readings"]),
+    "live-changes": (layouts.STATUS_CHANGES, ["out", "readings"]),
+    "live-sessions": (layouts.SESSIONS, ["out", "readings"]),
+    "live-forecasts": (layouts.LIVE_FORECASTS, ["out", "readings", "neighbours", "models"]),
+    "live-outcomes": (layouts.FORECAST_OUTCOMES, ["out", "readings", "forecasts"]),
+}
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_a_streaming_job_runs_from_the_command_line(spark, run, folders, tmp_path, job):
+    inboxes = {
+        "topic": "monitor_messages",
+        "readings": "speed_readings",
+        "neighbours": "target_neighbours",
+        "forecasts": "stored_forecasts",
+    }
+    for inbox, table in inboxes.items():
+        (tmp_path / inbox).mkdir()
+        shutil.copy(table_path(folders["odd"], table), tmp_path / inbox)
+    layout, names = STREAM_JOBS[job]
+    if "models" in names:
+        tables = read_tables(spark, folders["odd"], "saved_models", "model_registry")
+        ModelStore(spark, f"{tmp_path}/models").import_tables(*tables)
+    topic = {"format": "parquet", "options": f"path={tmp_path}/topic"}
+    run(job, *names, "checkpoint", interval="once", **({} if "readings" in names else topic))
+    assert not Store(spark, f"{tmp_path}/{names[0]}", layout).read().isEmpty()
+
+
 def test_a_query_is_written_to_a_folder(spark, run, folders, tmp_path):
     run("query", "out", name="minute_congestion_levels", data=folders["odd"])
     expected = run_sql(folders["odd"], cell_queries.MINUTE_CONGESTION_LEVELS_SQL)

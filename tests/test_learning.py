@@ -127,7 +127,7 @@ def test_shared_model_beats_the_median_label(result, folders, folder):
     assert np.abs(predictions - labels).mean() <= 0.85 * np.abs(median - labels).mean()
 
 
-@query("tune_model_penalty", "odd", "sample")
+@query("tune_model_penalty", "odd", "small", "sample")
 def test_cross_validation_equals_plain_gradient_descent(result, folders, folder):
     examples = [
         example._replace(features=[*np.divide(example.features, 100), 1.0])
@@ -196,7 +196,7 @@ def test_ridge_errors_equal_the_closed_form(result, folders, folder):
     assert rows_of(result) == expected
 
 
-@query("cluster_monitor_profiles", "odd", "sample")
+@query("cluster_monitor_profiles", "odd", "small", "sample")
 def test_monitors_lie_in_the_cluster_with_the_nearest_mean(result, folders, folder):
     def speed(cells):
         return sum(cell["speed_sum"] for cell in cells) / sum(cell["car_count"] for cell in cells)

@@ -35,6 +35,7 @@ def decoded(messages):
 
 
 def message_frame(spark, *payloads):
+    """Messages with payloads that are made up for the test, some corrupted on purpose."""
     rows = [(number, at("00:00:00"), at("00:00:01"), each) for number, each in enumerate(payloads)]
     return frame(spark, rows, schemas.MESSAGES)
 

@@ -78,14 +78,24 @@ def test_a_receipt_admits_one_write(open_store, rows):
     assert rows_of(open_store().read()) == [("a", MONDAY, 2)]
 
 
-def test_a_second_writer_is_refused_rather_than_lost(open_store, rows):
+def test_a_write_that_builds_on_stale_rows_is_refused(open_store, rows):
     first, second = open_store(), open_store()
     first.upsert(rows(("a", MONDAY, 1)))
     with pytest.raises(FileExistsError):
-        second.upsert(rows(("b", MONDAY, 2)))
+        second.upsert(rows(("b", MONDAY, 2)), Receipt("delivery"))
+    with pytest.raises(FileExistsError):
+        second.replace(rows(("b", MONDAY, 2)))
     assert rows_of(open_store().read()) == [("a", MONDAY, 1)]
 
 
+def test_writers_share_a_store_as_long_as_none_builds_on_stale_rows(open_store, rows):
+    ingest, compaction = open_store(), open_store()
+    ingest.upsert(rows(("a", TUESDAY, 1)))
+    compaction.replace(rows(("b", MONDAY, 2)), ["2025-03-10"])
+    ingest.upsert(rows(("c", MONDAY, 3)))
+    assert [row[2] for row in rows_of(open_store().read())] == [1, 2, 3]
+
+
 def test_replacing_some_days_rejects_rows_of_others(open_store, rows):
     with pytest.raises(ValueError, match="outside the days"):
         open_store().replace(rows(("a", TUESDAY, 1)), ["2025-03-10"])

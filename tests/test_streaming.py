@@ -149,7 +149,7 @@ def test_order_cuts_and_crashes_do_not_change_the_result(battered, folders, job)
 
 
 def messages(*rows):
-    """Messages of one monitor from (sent, arrived, speed)."""
+    """Made-up messages of one monitor from (sent, arrived, speed), some corrupted on purpose."""
     payload = '{"monitor_id":"0005","speed":"%s"}'
     full = [(n, sent and at(sent), at(came), payload % v) for n, (sent, came, v) in enumerate(rows)]
     return arrow_table(full, schemas.MESSAGES)
