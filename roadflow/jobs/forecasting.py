@@ -9,11 +9,10 @@ from roadflow.functions.clock import MINUTE, bucket_of, utc
 from roadflow.functions.speed import congestion_status
 from roadflow.operators.features import Lags, parse_requests, valid_requests, with_bucket
 from roadflow.operators.forecasts import FORECAST_KEY, forecast_times
-from roadflow.operators.models import fitting_models
 from roadflow.operators.spans import covering_spans
 from roadflow.session import materialize, side_by_side
 from roadflow.sources import layouts
-from roadflow.sources.model_store import ModelStore
+from roadflow.sources.model_store import ServingModels
 from roadflow.sources.store import Store
 from roadflow.sources.tables import read_cells, read_stats
 
@@ -34,7 +33,7 @@ def run_forecast(
     start = end - timedelta(seconds=lags.reach_seconds)
     cells = read_stats(neighbours.sparkSession, cells_path, start, end)
     times = neighbours.select("target_id", F.lit(utc(as_of)).alias("as_of"))
-    models = _usable_models(models_path, neighbours, lags)
+    models = ServingModels(models_path, neighbours, lags).current()
     return upsert_forecasts(forecast_times(cells, models, times, lags), forecasts_path)
 
 
@@ -53,7 +52,7 @@ def run_requests(
     times, models, _ = side_by_side(
         spark,
         lambda: materialize(valid_requests(requests).select(FORECAST_KEY).distinct()),
-        lambda: _usable_models(models_path, neighbours, lags),
+        ServingModels(models_path, neighbours, lags).current,
         lambda: Store(spark, rejected_path, layouts.REJECTED_REQUESTS).upsert(invalid),
     )
     needed = covering_spans(with_bucket(times, lags), "bucket_ts", lags.reach_seconds // MINUTE)
@@ -70,8 +69,3 @@ def upsert_forecasts(forecasts: DataFrame, forecasts_path: str) -> DataFrame:
 def with_forecast_status(forecasts: DataFrame) -> DataFrame:
     """Add ``status`` to stored forecasts."""
     return forecasts.withColumn("status", congestion_status("prediction"))
-
-
-def _usable_models(models_path: str, neighbours: DataFrame, lags: Lags) -> DataFrame:
-    current = ModelStore(neighbours.sparkSession, models_path).load_models()
-    return materialize(fitting_models(current, neighbours, lags))

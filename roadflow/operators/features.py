@@ -140,8 +140,8 @@ def wanted_panels(
     """The panels for the ``blocks`` of known targets, with the other columns of ``neighbours``."""
     strips = _gather_strips(cells, list_entries(neighbours), lags)
     return (
-        blocks.join(strips, BLOCK, "left")
-        .join(neighbours.withColumn("width", F.array_size("neighbours")), "target_id")
+        blocks.join(neighbours.withColumn("width", F.array_size("neighbours")), "target_id")
+        .join(never_broadcast(strips), BLOCK, "left")
         .selectExpr("* EXCEPT (neighbours, strips)", _panel(lags))
     )
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import DAY, MINUTE, bucket_of, shift, step_index
-from roadflow.operators.cells import CELL_KEY, summed, with_mean_speed
+from roadflow.operators.cells import CELL_KEY, summed
 from roadflow.operators.congestion import congested_cells
-from roadflow.operators.graph import connected_components, nearest_sources, spread_values
+from roadflow.operators.graph import connected_components, nearest_sources
 from roadflow.operators.skew import salted_join
 from roadflow.operators.topology import join_listed, listed_pairs, network_links, network_monitors
 from roadflow.session import materialize
@@ -38,15 +38,6 @@ def nearest_jams(cells: DataFrame, neighbours: DataFrame, at: str | datetime) ->
     return network_monitors(neighbours).drop("is_target").join(reached, "monitor_id", "left")
 
 
-def impute_speeds(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Estimates for absent cells, averaged outwards from the monitors that reported that minute."""
-    seeds = with_mean_speed(cells).select(*CELL_KEY, F.col("avg_speed").alias("value"))
-    # Floating-point error could lift an average of equal speeds just outside their range.
-    average = F.greatest(F.min("value"), F.least(F.max("value"), F.avg("value")))
-    estimates = spread_values(seeds, network_links(neighbours), average)
-    return estimates.withColumnsRenamed({"value": "avg_speed", "hops": "fill_round"})
-
-
 def jams(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Whole jams: congested cells that touch in time at a monitor, or in space within a minute.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.jobs.publishing import run_publish
 from roadflow.operators import health, sketches
-from roadflow.operators.readings import parse_messages
+from roadflow.operators.readings import parse_messages, typed_readings
 from roadflow.plans import shared_sql as sql
 from roadflow.plans.workspace import Workspace
 from roadflow.session import spread
@@ -28,13 +28,14 @@ FROM speed_readings WHERE monitor_id IS NOT NULL AND speed >= 0
 """
 
 
-def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_messages(spark: SparkSession, data_dir: str, on_error: str = "report") -> DataFrame:
     """Every message as a typed reading, or with the reason why it cannot be used.
 
-    :func:`roadflow.operators.readings.typed_readings` turns the result into a strict read that
-    fails on the first such message, or into one that drops them.
+    With ``on_error="fail"`` such a message fails the query instead, and ``"drop"`` leaves it out.
     """
     parsed = parse_messages(read_table(spark, data_dir, "monitor_messages"))
+    if on_error != "report":
+        parsed = typed_readings(parsed, on_error).selectExpr("*", "string(NULL) AS problem")
     return parsed.select("message_id", "ts", "monitor_id", "speed", "problem")
 
 

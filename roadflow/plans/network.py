@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import congestion, correlation, network, topology
+from roadflow.operators import congestion, correlation, imputation, network, topology
 from roadflow.plans import shared_sql as sql
 from roadflow.sources.tables import read_table, read_tables
 
@@ -194,7 +194,7 @@ SELECT * FROM monitors LEFT JOIN reached USING (monitor_id)
 
 def impute_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing minute speeds estimated from the nearest reporting monitors."""
-    return network.impute_speeds(*read_tables(spark, data_dir, *_NETWORK))
+    return imputation.impute_speeds(*read_tables(spark, data_dir, *_NETWORK))
 
 
 IMPUTE_FROM_NEIGHBOURS_SQL = f"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators.models import current_models
-from roadflow.session import side_by_side
+from roadflow.operators.features import Lags
+from roadflow.operators.models import current_models, fitting_models
+from roadflow.session import materialize, side_by_side
 from roadflow.sources import layouts
 from roadflow.sources.store import Store
 
@@ -53,3 +54,19 @@ class ModelStore:
 
     def _unregistered(self, models: DataFrame) -> DataFrame:
         return models.join(self.registry.read(), _VERSION_KEY, "left_anti")
+
+
+class ServingModels:
+    """The current models that fit ``neighbours``, loaded again only when their store changes."""
+
+    def __init__(self, path: str, neighbours: DataFrame, lags: Lags = Lags()):
+        self._path, self._neighbours, self._lags = path, neighbours, lags
+        self._versions = self._models = None
+
+    def current(self) -> DataFrame:
+        store = ModelStore(self._neighbours.sparkSession, self._path)
+        versions = store.saved.version, store.registry.version
+        if versions != self._versions:
+            fitting = fitting_models(store.load_models(), self._neighbours, self._lags)
+            self._versions, self._models = versions, materialize(fitting)
+        return self._models

@@ -86,6 +86,11 @@ class Store:
         """The UTC dates that hold rows, as ``yyyy-MM-dd``."""
         return sorted(self._manifest.days)
 
+    @property
+    def version(self) -> int:
+        """A number that grows with every commit."""
+        return self._manifest.version
+
     def days_within(self, spans: list[Span]) -> list[str]:
         """The stored days that overlap any of the spans."""
         return [day for day in self.days if any(map(Span.of_day(day).overlaps, spans))]

@@ -13,14 +13,13 @@ from roadflow.jobs.training import fit_and_test
 from roadflow.operators.cells import bucket_speed_stats, drop_empty_cells, reading_totals
 from roadflow.operators.features import Lags, blocks_fed_by, training_period
 from roadflow.operators.forecasts import forecast_blocks, with_observed_level
-from roadflow.operators.models import fitting_models
 from roadflow.operators.readings import usable_readings
 from roadflow.operators.spans import Span
 from roadflow.session import materialize
 from roadflow.sources import layouts
-from roadflow.sources.model_store import ModelStore
+from roadflow.sources.model_store import ModelStore, ServingModels
 from roadflow.sources.store import Receipt, Store
-from roadflow.streaming.runner import Runner, cached
+from roadflow.streaming.runner import Runner
 
 # A changed cell feeds the next three minutes, whose features lie within two minutes of it.
 _FEATURE_REACH = Lags().count - 1
@@ -52,17 +51,15 @@ def run_live_forecasts(
 ) -> list[StreamingQuery]:
     """Forecast, or forecast again, exactly the minutes that each batch's cells feed.
 
-    The registry is read anew for every batch, so published models take effect without a restart.
+    Every batch checks the registry, so published models take effect without a restart.
     """
     spark = readings.sparkSession
     cells = Store(spark, f"{runner.checkpoint}/minute_cells", layouts.CELLS)
     forecasts = Store(spark, forecasts_path, layouts.LIVE_FORECASTS)
+    models = ServingModels(models_path, neighbours)
 
     def forecast(batch: DataFrame, _: Receipt) -> None:
-        changed = cells.upsert(batch)
-        current = ModelStore(spark, models_path).load_models()
-        with cached(fitting_models(current, neighbours)) as models:
-            forecasts.upsert(_forecasts_fed_by(changed, cells, models))
+        forecasts.upsert(_forecasts_fed_by(cells.upsert(batch), cells, models.current()))
 
     updates = bucket_speed_stats(usable_readings(readings), watermark_seconds=watermark_seconds)
     return [runner.for_each_batch("forecasts", updates, forecast)]
@@ -112,28 +109,29 @@ def run_self_training_forecasts(
     cells = Store(spark, f"{runner.checkpoint}/minute_cells", layouts.CELLS)
     reviews = Store(spark, f"{runner.checkpoint}/reviews", layouts.ACCURACY_REPORT)
     forecasts = Store(spark, forecasts_path, layouts.LIVE_FORECASTS)
+    models = ServingModels(models_path, neighbours)
 
-    def refit(now: datetime, current: DataFrame) -> DataFrame:
+    def refit(now: datetime, current: DataFrame, review: Receipt) -> None:
         period = [Span.between(*training_period(now, policy.lookback))]
-        recent = cells.read_spans(period)
+        recent = materialize(cells.read_spans(period))
         checked = with_observed_level(forecasts.read_spans(period), recent, "inner")
         weak = materialize(weak_targets(neighbours, current, checked, policy))
-        return fit_and_test(recent, weak, now, policy.lookback, min_accuracy=F.col("live_accuracy"))
+        bar = F.col("live_accuracy")
+        outcome = fit_and_test(recent, weak, now, policy.lookback, min_accuracy=bar)
+        ModelStore(spark, models_path).publish(outcome.where("accepted"))
+        reviews.upsert(outcome, review)
 
     def handle(batch: DataFrame, _: Receipt) -> None:
         changed = cells.upsert(batch)
         now = network_time(changed)
         if now is None:
             return
-        store = ModelStore(spark, models_path)
-        review = Receipt("review", int(now.timestamp()) // (MINUTE * policy.review_minutes))
+        current = models.current()
         is_unseen = format_utc("bucket_ts", "yyyyMMdd") >= F.col("model_version")
-        with cached(fitting_models(store.load_models(), neighbours)) as current:
-            forecasts.upsert(_forecasts_fed_by(changed, cells, current).where(is_unseen))
-            if not reviews.has(review):
-                outcome = refit(now, current)
-                store.publish(outcome.where("accepted"))
-                reviews.upsert(outcome, review)
+        forecasts.upsert(_forecasts_fed_by(changed, cells, current).where(is_unseen))
+        review = Receipt("review", int(now.timestamp()) // (MINUTE * policy.review_minutes))
+        if not reviews.has(review):
+            refit(now, current, review)
 
     updates = bucket_speed_stats(usable_readings(readings), watermark_seconds=watermark_seconds)
     return [runner.for_each_batch("forecasts", updates, handle)]

@@ -11,6 +11,7 @@ from roadflow.functions.clock import from_epoch, utc
 from roadflow.functions.speed import congestion_status, mean_speed, speed_level
 from roadflow.operators import cells, hashes
 from roadflow.operators.readings import assign_time, encode_readings, parse_messages, typed_readings
+from roadflow.plans.feed import decode_messages
 from roadflow.sources import messages as topics
 from roadflow.sources.tables import read_table
 from tests.support import at, frame, rows_of
@@ -87,6 +88,13 @@ def test_an_invalid_message_fails_a_strict_read_and_is_dropped_otherwise(spark):
         typed_readings(parsed, "fail").count()
 
 
+def test_decoding_can_drop_or_fail_instead_of_reporting(spark, folders):
+    valid = rows_of(decode_messages(spark, folders["odd"]).where("problem IS NULL"))
+    assert rows_of(decode_messages(spark, folders["odd"], on_error="drop")) == valid
+    with pytest.raises(Exception, match="is invalid"):
+        decode_messages(spark, folders["odd"], on_error="fail").count()
+
+
 def test_the_processing_clock_dates_messages_now(spark):
     (row,) = rows_of(assign_time(message_frame(spark, "{}"), "processing").select("ts"))
     assert abs(row[0] - datetime.now(timezone.utc)) < timedelta(minutes=5)

@@ -6,10 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.operators.graph import connected_components, nearest_sources, spread_values
+from roadflow import schemas
+from roadflow.operators.graph import connected_components, nearest_sources
+from roadflow.operators.imputation import impute_speeds
 from roadflow.operators.skew import salted_join
 from roadflow.plans.catalog import all_queries, sql_of
 from roadflow.session import new_workspace, shared_root
+from roadflow.sources.tables import read_tables
 from tests.brute_force import MINUTE, distances, grouped
 from tests.support import assert_same_table, at, frame, rows_of, run_sql, write_tables
 
@@ -53,11 +56,19 @@ def test_nearest_sources_are_found_across_partitions(spark, like_a_cluster):
     ]
 
 
-def test_values_spread_through_a_junction_that_is_split_over_tasks(spark, like_a_cluster):
-    links = both_ways(spark, [("hub", str(end)) for end in range(1000)])
-    seeds = frame(spark, [("0", 10.0), ("1", 30.0)], "monitor_id string, value double")
-    expected = [(str(end), 20.0, 2) for end in range(2, 1000)] + [("hub", 20.0, 1)]
-    assert rows_of(spread_values(seeds, links, F.avg("value"))) == sorted(expected)
+@pytest.mark.parametrize("max_broadcast_links", [0, 2000], ids=["by wave", "by minute"])
+def test_estimates_spread_through_a_busy_junction(spark, like_a_cluster, max_broadcast_links):
+    noon, ends = at("12:00:00"), [str(number) for number in range(1000)]
+    neighbours = frame(spark, [(end, ["hub"]) for end in ends], schemas.NEIGHBOURS)
+    cells = frame(spark, [("0", noon, 10, 1), ("1", noon, 60, 2)], schemas.CELLS)
+    expected = [(end, noon, 20.0, 2) for end in ends[2:]] + [("hub", noon, 20.0, 1)]
+    assert rows_of(impute_speeds(cells, neighbours, max_broadcast_links)) == sorted(expected)
+
+
+def test_a_network_too_large_to_broadcast_gets_the_same_estimates(spark, folders):
+    network = read_tables(spark, folders["odd"], "minute_cells", "target_neighbours")
+    expected = run_sql(folders["odd"], sql_of(all_queries()["impute_from_neighbours"]))
+    assert_same_table(impute_speeds(*network, max_broadcast_links=0), expected)
 
 
 def test_a_hot_key_is_joined_whole_and_by_many_tasks(spark):
