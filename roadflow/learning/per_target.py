@@ -20,8 +20,8 @@ from roadflow.tasks import positions_by_value
 # A group with more examples than this is fitted across the cluster instead of in one task.
 MAX_EXAMPLES_PER_TASK = 100_000
 
-# Small fits are stacked up to this many examples, so that the stack stays in the CPU's cache.
-_EXAMPLES_PER_STACK = 4_096
+# Small fits are stacked up to this many feature values, to stay in the CPU's cache.
+_VALUES_PER_STACK = 65_536
 
 # Large fits share their passes until their Hessians add up to this many values (128 MB).
 _HESSIAN_VALUES_PER_WAVE = 16_000_000
@@ -39,7 +39,7 @@ def train_models(
 
     Groups are formed by ``keys`` and ``n_features``; each gives a row with ``n_train``,
     ``weights`` and ``log_loss``. They are counted first. The small ones are fitted whole inside
-    tasks, and the large ones never leave their partitions. Every example is used either way.
+    tasks, and the large ones stay spread over all of them. Every example is used either way.
     """
     group = [*keys, "n_features"]
     rows = examples.select(*keys, F.array_size("features").alias("n_features"), "features", "label")
@@ -105,7 +105,7 @@ def _fit_groups(train: pa.ListArray, test: pa.ListArray, max_iterations: int) ->
     losses, n_correct = np.zeros(len(train)), np.zeros(len(train), np.int64)
     for alike in positions_by_value(widths << 32 | depths):
         depth, width = depths[alike[0]], widths[alike[0]]
-        per_stack = max(1, _EXAMPLES_PER_STACK // depth)
+        per_stack = max(1, _VALUES_PER_STACK // (depth * (width + 1)))
         for stack in np.split(fitted[alike], range(per_stack, len(alike), per_stack)):
             features, labels = _padded(train.take(stack), width, depth)
             models, losses[stack] = fit_stack(features, labels, max_iterations)

@@ -51,11 +51,13 @@ def fit_stack(
 
 
 def _decorrelating_basis(features: np.ndarray, n_examples: np.ndarray) -> np.ndarray:
-    """Speeds along a road move together, which would make the search crawl; this undoes that."""
+    """Speeds along a road move together, which would make the search crawl; this undoes that.
+
+    The basis has no more axes than there are examples, however long a neighbour list is.
+    """
     largest = np.maximum(np.abs(features).max(axis=1, keepdims=True), _TYPICAL_SPEED)
-    scaled = features / largest
-    variances, axes = np.linalg.eigh(scaled.mT @ scaled / n_examples)
-    return axes.mT / np.sqrt(variances[:, :, None] + _VARIANCE_FLOOR) / largest
+    _, spreads, axes = np.linalg.svd(features / largest, full_matrices=False)
+    return axes / np.sqrt(spreads[:, :, None] ** 2 / n_examples + _VARIANCE_FLOOR) / largest
 
 
 def _minimise(inputs: np.ndarray, shares: np.ndarray, max_iterations: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from roadflow.operators.models import evaluate_models
 from roadflow.plans import shared_sql
 from roadflow.sources.tables import read_table, read_tables
 from tests import brute_force as plain
-from tests.support import at, query, rows_of, run_sql
+from tests.support import at, frame, query, rows_of, run_sql
 
 
 def collected(folder):
@@ -257,6 +257,18 @@ def test_both_ways_of_fitting_reach_the_optimum_that_spark_ml_finds(spark):
         assert fitted[3] == pytest.approx(model.summary.objectiveHistory[-1], abs=1e-4)
 
 
+def test_very_long_lists_and_absurd_speeds_give_finite_models(spark):
+    chance = np.random.default_rng(8)
+    widths = {"long": 6000, "absurd": 3}
+    vectors = {key: chance.uniform(0, 120, (40, width)) for key, width in widths.items()}
+    vectors["absurd"][::7, 1] = 1e300
+    rows = [(key, list(x), n % 3) for key, each in vectors.items() for n, x in enumerate(each)]
+    examples = frame(spark, rows, "target_id string, features array<double>, label int")
+    models = train_models(examples).collect()
+    assert len(models) == 2
+    assert all(np.isfinite(model.weights).all() and model.log_loss < 1.2 for model in models)
+
+
 def test_a_model_depends_on_its_own_examples_only(spark, folders):
     examples = read_table(spark, folders["odd"], "labelled_examples")
     alone = train_models(examples.where("target_id = '0005'").repartition(7))

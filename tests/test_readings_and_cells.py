@@ -1,5 +1,8 @@
 """Messages, windows and cells on rows whose results were worked out by hand."""
 
+import json
+import random
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -14,6 +17,7 @@ from roadflow.operators.readings import assign_time, encode_readings, parse_mess
 from roadflow.plans.feed import decode_messages
 from roadflow.sources import messages as topics
 from roadflow.sources.tables import read_table
+from tests.odd_tables import ODD_PAYLOADS
 from tests.support import at, frame, rows_of
 
 READINGS = [
@@ -81,6 +85,32 @@ def test_numbers_count_as_they_are_spelled(spark):
     assert [row[-3:] for row in rows_of(parsed)] == [("1.50", 45, None), (None, None, "bad_speed")]
 
 
+def plain_problem(payload):
+    try:
+        fields = json.loads(payload, parse_int=str, parse_float=str, parse_constant=int)
+    except ValueError:
+        return "not_object"
+    if not isinstance(fields, dict):
+        return "not_object"
+    if fields.get("monitor_id") is None:
+        return "no_monitor"
+    if fields.get("speed") is None:
+        return "no_speed"
+    is_number = re.fullmatch(r"\+?[0-9]+", str(fields["speed"]))
+    return None if is_number and int(fields["speed"]) < 2**31 else "bad_speed"
+
+
+def test_randomly_damaged_payloads_are_judged_as_a_strict_json_parser_does(spark):
+    chance, payloads = random.Random(1), []
+    pieces = [*'{}[]",:\\ \n\x0c-+.09eu', "", "", "", "null", "NaN", '"speed":', ',"a":{"b":[1]}']
+    for payload in chance.choices([each for each in ODD_PAYLOADS if each], k=20_000):
+        place = chance.randrange(len(payload))
+        rest = payload[place + chance.randrange(2) :]
+        payloads.append(payload[:place] + chance.choice(pieces) + rest)
+    parsed = parse_messages(message_frame(spark, *payloads)).select("message_id", "problem")
+    assert rows_of(parsed) == list(enumerate(map(plain_problem, payloads)))
+
+
 def test_an_invalid_message_fails_a_strict_read_and_is_dropped_otherwise(spark):
     parsed = parse_messages(message_frame(spark, '{"monitor_id":"1","speed":"2"}', '{"speed":"2"}'))
     assert typed_readings(parsed, "drop").count() == 1
