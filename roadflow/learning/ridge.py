@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.clock import utc
 from roadflow.tasks import chunks, matrix, positions_by_value
 
-_EXAMPLES_PER_CHUNK = 200_000
-_FACTORS = "target_id string, trains boolean, width int, n_examples bigint, factor array<double>"
+_FACTORS = "target_id string, trains boolean, width bigint, n_examples bigint, factor array<double>"
 _RESULT = "n_train bigint, n_test bigint, rmse double, baseline_rmse double"
 
 
@@ -47,21 +46,29 @@ def speed_regression_errors(
 
 
 def _factorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce the rows (1, features, outcome) of each target and kind to their factor."""
-    for chunk in chunks(batches, _EXAMPLES_PER_CHUNK):
+    """Reduce the rows (1, features, outcome) of each target and kind to their factor.
+
+    A factor goes on absorbing rows for as long as successive chunks hold more of them.
+    """
+    unfinished = {}
+    for chunk in chunks(batches):
+        current = {}
         targets = chunk["target_id"].dictionary_encode().indices.to_numpy()
-        groups = positions_by_value(targets * 2 + chunk["trains"].to_numpy(zero_copy_only=False))
-        factors = [np.linalg.qr(matrix(chunk["values"].take(rows)), "r") for rows in groups]
-        first_rows = chunk.take([rows[0] for rows in groups])
-        yield pa.record_batch(
-            {
-                "target_id": first_rows["target_id"],
-                "trains": first_rows["trains"],
-                "width": pa.array([factor.shape[1] for factor in factors], pa.int32()),
-                "n_examples": [len(rows) for rows in groups],
-                "factor": [factor.ravel() for factor in factors],
-            }
-        )
+        for rows in positions_by_value(targets * 2 + chunk["trains"].to_numpy(False)):
+            key = chunk["target_id"][rows[0]].as_py(), chunk["trains"][rows[0]].as_py()
+            values = matrix(chunk["values"].take(rows))
+            n_before, before = unfinished.pop(key, (0, values[:0]))
+            current[key] = n_before + len(rows), np.linalg.qr(np.vstack([before, values]), "r")
+        yield from _as_batch(unfinished)
+        unfinished = current
+    yield from _as_batch(unfinished)
+
+
+def _as_batch(factors: dict) -> Iterator[pa.RecordBatch]:
+    rows = [(*key, factor.shape[1], n, factor.ravel()) for key, (n, factor) in factors.items()]
+    if rows:
+        names = ["target_id", "trains", "width", "n_examples", "factor"]
+        yield pa.record_batch([pa.array(column) for column in zip(*rows)], names)
 
 
 def _errors(factors: pa.StructArray, penalty: float) -> dict:

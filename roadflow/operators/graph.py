@@ -16,8 +16,6 @@ from roadflow.operators.skew import salted_join
 from roadflow.session import materialize_counted
 from roadflow.tasks import chunks
 
-EDGES_PER_CHUNK = 1_000_000
-
 _UNREACHED = np.iinfo(np.int64).max
 
 
@@ -90,7 +88,7 @@ def _follow(later: DataFrame, move: DataFrame) -> DataFrame:
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tie every node in a chunk of edges to the lowest-ranked node it is connected to there."""
-    for edges in chunks(batches, EDGES_PER_CHUNK):
+    for edges in chunks(batches):
         ends = pa.concat_arrays([edges["node"], edges["other"]]).dictionary_encode()
         codes, nodes = ends.indices.to_numpy(), ends.dictionary
         ranks = np.empty(len(nodes), np.int64)
@@ -103,7 +101,7 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _local_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The best route to each monitor over a chunk of links, as hops * n + rank of the source."""
-    for links in chunks(batches, EDGES_PER_CHUNK):
+    for links in chunks(batches):
         ends = pa.concat_arrays([links["monitor_id"], links["linked_id"]]).dictionary_encode()
         here, there = np.split(ends.indices.to_numpy(), 2)
         starts = links["hops"].is_valid().to_numpy(zero_copy_only=False)

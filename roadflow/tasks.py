@@ -5,17 +5,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+BYTES_PER_CHUNK = 32 * 2**20
 
-def chunks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
-    """Regroup a task's batches into chunks of about ``n_rows``, which bounds its memory."""
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup a task's batches into chunks of about ``BYTES_PER_CHUNK``, to bound its memory."""
     held, size = [], 0
-    for batch in batches:
+    for batch in filter(len, batches):
         held.append(batch)
-        size += batch.num_rows
-        if size >= n_rows:
+        size += batch.nbytes
+        if size >= BYTES_PER_CHUNK:
             yield pa.concat_batches(held)
             held, size = [], 0
-    if size:
+    if held:
         yield pa.concat_batches(held)
 
 

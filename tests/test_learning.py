@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadflow import schemas
 from roadflow.learning.per_target import train_models
 from roadflow.learning.profiles import cluster_profiles
+from roadflow.learning.ridge import speed_regression_errors
 from roadflow.learning.risk import congestion_risk
 from roadflow.operators.models import evaluate_models
 from roadflow.plans import shared_sql
@@ -196,6 +197,19 @@ def test_ridge_errors_equal_the_closed_form(result, folders, folder):
     assert rows_of(result) == expected
 
 
+def test_ridge_factors_carry_over_from_chunk_to_chunk(spark):
+    examples = spark.range(0, 200_000, numPartitions=1).selectExpr(
+        "if(id < 190000, 'busy', 'quiet') AS target_id",
+        "timestamp_seconds(id % 2) AS bucket_ts",
+        "array_repeat(double(id % 101), 50) AS features",
+        "double(3 * (id % 101) + 7) AS avg_speed",
+    )
+    busy, quiet = rows_of(speed_regression_errors(examples, "1970-01-01 00:00:01"))
+    exact, spread = pytest.approx(0, abs=1e-3), pytest.approx(3 * np.arange(101).std(), rel=0.01)
+    assert busy == ("busy", 95_000, 95_000, exact, spread)
+    assert quiet == ("quiet", 5_000, 5_000, exact, spread)
+
+
 @query("cluster_monitor_profiles", "odd", "small", "sample")
 def test_monitors_lie_in_the_cluster_with_the_nearest_mean(result, folders, folder):
     def speed(cells):
