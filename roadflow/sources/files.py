@@ -23,6 +23,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._at(name))]
 
+    def size(self, name: str) -> int:
+        """Bytes of all the files in a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow.functions.clock import utc_day
+from roadflow.operators.skew import never_broadcast
 from roadflow.operators.spans import Span, covering_spans, within
 from roadflow.sources.files import Folder
 
@@ -28,6 +29,9 @@ from roadflow.sources.files import Folder
 LAYERS_PER_FOLD = 8
 WHOLE_DAY_TIER = -1
 
+# Rows compress to a byte or two, so this many bytes of changes are already up to a million keys.
+MAX_BROADCAST_BYTES = 2**20
+
 _UNDATED = "all"
 
 
@@ -151,7 +155,7 @@ class Store:
         return sorted(self._path(day, layer) for day, layer in found - used)
 
     def _merge(self, days: dict[str, list]) -> DataFrame:
-        """The newest row of each key. A day's first layer, the large one, is only probed."""
+        """The newest row of each key. With few changes, a day's first layer is not shuffled."""
         plain = [(day, layers[0][0]) for day, layers in days.items() if len(layers) == 1]
         first = [(day, layers[0][0]) for day, layers in days.items() if len(layers) > 1]
         later = [(day, layer) for day, layers in days.items() for layer, _ in layers[1:]]
@@ -159,7 +163,9 @@ class Store:
         if not later or not key:
             return self._scan(plain + first + later)
         changes = self._scan(later)
-        untouched = self._scan(first).join(changes, key, "left_anti")
+        n_bytes = sum(self._folder.size(_part_name(day, layer)) for day, layer in later)
+        changed_keys = changes if n_bytes <= MAX_BROADCAST_BYTES else never_broadcast(changes)
+        untouched = self._scan(first).join(changed_keys, key, "left_anti")
         if len(later) > len(first):
             age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("layer")))
             changes = changes.withColumn("age", age).where("age = 1").drop("age")
@@ -239,12 +245,16 @@ class Store:
         return [name.removeprefix("day=") for name in names if name.startswith("day=")]
 
     def _path(self, day: str, layer: str) -> str:
-        return f"{self._folder.path}/data/layer={layer}/day={day}"
+        return f"{self._folder.path}/{_part_name(day, layer)}"
 
 
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where("withdrawn IS NOT TRUE").drop("withdrawn", "layer")
 
 
+def _part_name(day: str, layer: str) -> str:
+    return f"data/layer={layer}/day={day}"
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:012d}.json"

@@ -55,6 +55,17 @@ def test_many_upserts_and_withdrawals_equal_a_dictionary(spark, open_store, monk
     assert store.unused_folders() and not in_use & set(store.unused_folders())
 
 
+@pytest.mark.parametrize(("limit", "join"), [(2**20, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_changes_are_broadcast_only_while_small(open_store, rows, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(store_module, "MAX_BROADCAST_BYTES", limit)
+    open_store().replace(rows(("a", MONDAY, 1), ("b", MONDAY, 2)))
+    open_store().upsert(rows(("a", MONDAY, 3)))
+    current = open_store().read()
+    current.explain()
+    assert join in capsys.readouterr().out
+    assert rows_of(current) == [("a", MONDAY, 3), ("b", MONDAY, 2)]
+
+
 def test_a_write_that_fails_leaves_the_store_as_it_was(open_store, rows):
     open_store().replace(rows(("a", MONDAY, 1)))
     doomed = rows(("a", MONDAY, 2)).withColumn("n", F.raise_error("lost").cast("int"))
