@@ -95,7 +95,7 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks[codes] = np.concatenate([edges["node_rank"], edges["other_rank"]])
         by_rank = np.argsort(ranks)
         left, right = np.split(np.argsort(by_rank)[codes], 2)
-        roots = by_rank[_lowest_connected(left, right, len(nodes))]
+        roots = by_rank[lowest_connected(left, right, len(nodes))]
         yield pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(roots)})
 
 
@@ -122,7 +122,7 @@ def _local_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(columns, names=["monitor_id", "hops", "nearest_id"])
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that each one is connected to."""
     root = np.arange(n_nodes)
     while len(left):
