@@ -1,9 +1,9 @@
 """Quality filtering: counting rules, and a likelihood ratio against trusted documents.
 
-Words and word pairs are hashed into buckets. One multinomial over the buckets describes the trusted
-documents and one the raw corpus (Xie et al. 2023, "Data Selection for Language Models via
-Importance Resampling"). A document's score is its log-likelihood ratio per n-gram. Only built-in
-functions are used, and no text is shuffled.
+Words, word pairs and word endings are hashed into buckets. One multinomial over the buckets
+describes the trusted documents and one the raw corpus (Xie et al. 2023, "Data Selection for
+Language Models via Importance Resampling"). A document's score is its log-likelihood ratio per
+n-gram. Only built-in functions are used, and no text is shuffled.
 """
 
 from dataclasses import dataclass
@@ -31,7 +31,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.15
+    min_score: float = -0.3
     n_buckets: int = 2**15
     smoothing: float = 5.0
     max_trusted: int = 250_000
@@ -122,17 +122,21 @@ def _mean_log_ratio(words: Column, log_ratios: list[float]) -> Column:
     table = F.split(F.lit(",".join(map(repr, log_ratios))), ",").cast("array<double>")
 
     def evidence(word: Column, following: Column) -> Column:
-        single, pair = _buckets(word, following, len(log_ratios))
-        return table[single] + table[pair]
+        single, pair, ending = _buckets(word, following, len(log_ratios))
+        return table[single] + table[pair] + table[ending]
 
     by_word = F.zip_with(words, _following(words), evidence)
     total = F.aggregate(by_word, F.lit(0.0), lambda so_far, more: so_far + more)
-    return total / F.greatest(2.0 * F.size(words), F.lit(1.0))
+    return total / F.greatest(3.0 * F.size(words), F.lit(1.0))
 
 
 def _buckets(word: Column, following: Column, n_buckets: int) -> list[Column]:
-    """The buckets of a word and of its pair. The last word pairs with the end of the text."""
-    grams = F.xxhash64(word), F.xxhash64(F.lit(2), word, following)
+    """The buckets of a word, of its pair with the next one or the text's end, and of its ending.
+
+    Junk such as ``buy***`` makes every word a rare one, which tells little; its ending is common.
+    """
+    ending = F.substring(word.cast("binary"), -2, 2)
+    grams = F.xxhash64(word), F.xxhash64(F.lit(2), word, following), F.xxhash64(F.lit(3), ending)
     return [F.pmod(gram, F.lit(n_buckets)).cast("int") for gram in grams]
 
 
