@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.speed import N_LEVELS
-from roadflow.learning.softmax import MAX_ITERATIONS, TOLERANCE, cross_entropy
+from roadflow.learning.lbfgs import MAX_ITERATIONS, TOLERANCE
+from roadflow.learning.softmax import cross_entropy
 from roadflow.tasks import matrix, positions_by_value
 
 # Adding the same to every level's margin changes nothing, so the plain Hessian is singular.

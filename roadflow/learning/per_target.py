@@ -1,31 +1,24 @@
 """One speed-level classifier for each of very many groups of examples."""
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roadflow.functions.clock import HOUR, floor_time, shift
-from roadflow.functions.speed import N_LEVELS
 from roadflow.learning.bulk_scoring import best_levels
-from roadflow.learning.newton import Fit, fit_together, total_losses
-from roadflow.learning.softmax import MAX_ITERATIONS, TIE_BREAKER, fit_stack
-from roadflow.session import materialize, materialize_counted, task_count
+from roadflow.learning.lbfgs import MAX_ITERATIONS
+from roadflow.learning.piecewise import fit_in_pieces
+from roadflow.learning.softmax import fit_stack
+from roadflow.session import materialize_counted, task_count
 from roadflow.tasks import positions_by_value
 
-# A group with more examples than this is fitted across the cluster instead of in one task.
+# No task holds more of a group's examples than this. It changes where sums are made, not a model.
 MAX_EXAMPLES_PER_TASK = 100_000
 
 # Small fits are stacked up to this many feature values, to stay in the CPU's cache.
 _VALUES_PER_STACK = 65_536
 
-# Large fits share their passes until their Hessians add up to this many values (128 MB).
-_HESSIAN_VALUES_PER_WAVE = 16_000_000
-
 _FITTED = "weights array<array<double>>, log_loss double"
 
 
@@ -38,18 +31,25 @@ def train_models(
     """Fit a multinomial logistic regression, without intercept or penalty, for every group.
 
     Groups are formed by ``keys`` and ``n_features``; each gives a row with ``n_train``,
-    ``weights`` and ``log_loss``. They are counted first. The small ones are fitted whole inside
-    tasks, and the large ones stay spread over all of them. Every example is used either way.
+    ``weights`` and ``log_loss``. Every group is fitted on all its examples by the same search. They
+    are cut into pieces of ``max_examples_per_task``, and a group of one piece can make all of its
+    passes over them without leaving its task.
     """
     group = [*keys, "n_features"]
     rows = examples.select(*keys, F.array_size("features").alias("n_features"), "features", "label")
-    sizes = rows.groupBy(group).agg(F.count("*").alias("n_train"))
-    large, n_large = materialize_counted(sizes.where(F.col("n_train") > max_examples_per_task))
-    waves = _waves(large.toLocalIterator()) if n_large else []
-    large_models = [_fit_large_groups(rows, wave, large.schema, max_iterations) for wave in waves]
-    small = rows.join(large, group, "left_anti") if n_large else rows
-    small_models = fit_and_score(small.withColumn("trains", F.lit(True)), group, max_iterations)
-    return reduce(DataFrame.unionByName, large_models, small_models.drop("n_test", "n_correct"))
+    sizes = rows.groupBy(group).agg(
+        F.count("*").alias("n_train"),
+        F.ceil(F.count("*") / max_examples_per_task).alias("n_pieces"),
+    )
+    cut, n_cut = materialize_counted(
+        sizes.where("n_pieces > 1").withColumn("fit", F.monotonically_increasing_id())
+    )
+    whole = rows.join(cut, group, "left_anti") if n_cut else rows
+    models = fit_and_score(whole.withColumn("trains", F.lit(True)), group, max_iterations)
+    models = models.drop("n_test", "n_correct")
+    if not n_cut:
+        return models
+    return models.union(fit_in_pieces(rows.join(cut, group), cut, max_iterations)[models.columns])
 
 
 def fit_and_score(
@@ -126,34 +126,3 @@ def _padded(groups: pa.ListArray, width: int, depth: int = 0) -> tuple[np.ndarra
     features[filled] = examples.field("features").flatten().to_numpy().reshape(len(examples), width)
     labels[filled] = examples.field("label").to_numpy()
     return features, labels
-
-
-def _waves(groups: Iterable[Row]) -> Iterator[list[Row]]:
-    wave, n_values = [], 0
-    for group in groups:
-        wave.append(group)
-        n_values += (N_LEVELS * group.n_features + 1) ** 2
-        if n_values >= _HESSIAN_VALUES_PER_WAVE:
-            yield wave
-            wave, n_values = [], 0
-    if wave:
-        yield wave
-
-
-def _fit_large_groups(
-    rows: DataFrame, groups: list[Row], group_schema: StructType, max_iterations: int
-) -> DataFrame:
-    spark = rows.sparkSession
-    numbered = [(*group, part) for part, group in enumerate(groups)]
-    parts = spark.createDataFrame(numbered, f"{group_schema.toDDL()}, part int").drop("n_train")
-    chosen = rows.join(F.broadcast(parts), parts.columns[:-1]).select("part", "features", "label")
-    fits = [Fit(frozenset([part]), group.n_features) for part, group in enumerate(groups)]
-    chosen = materialize(chosen.repartition(task_count(spark)))
-    fit_together(chosen, fits, max_iterations)
-    weights = [fit.weights * TIE_BREAKER for fit in fits]
-    losses = total_losses(chosen, [(fit.parts, each) for fit, each in zip(fits, weights)])
-    models = [
-        (*group, each.tolist(), loss / n_examples)
-        for group, each, (n_examples, loss) in zip(groups, weights, losses)
-    ]
-    return materialize(spark.createDataFrame(models, f"{group_schema.toDDL()}, {_FITTED}"))

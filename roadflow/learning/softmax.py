@@ -1,17 +1,10 @@
 """Fit a stack of small multinomial logistic regressions side by side, inside one task."""
 
-from collections import deque
-
 import numpy as np
 
 from roadflow.functions.speed import N_LEVELS
+from roadflow.learning.lbfgs import MAX_ITERATIONS, Searches
 
-MAX_ITERATIONS = 100
-TOLERANCE = 1e-6
-
-_REMEMBERED_STEPS = 5
-_MAX_STEP_CUTS = 20
-_SUFFICIENT_DECREASE = 1e-4
 _VARIANCE_FLOOR = 1e-2
 
 # No feature is scaled by less, or one that is all filler in training would get huge weights.
@@ -45,70 +38,42 @@ def fit_stack(
     is_label = labels[:, None, :] == np.arange(N_LEVELS)[:, None]
     n_examples = is_label.sum(axis=(1, 2), keepdims=True)
     shares = is_label / n_examples
-    basis = _decorrelating_basis(features, n_examples)
+    scales = feature_scales(features)
+    _, spreads, axes = np.linalg.svd(features / scales, full_matrices=False)
+    basis = decorrelating_basis(axes, spreads[:, :, None] ** 2 / n_examples, scales)
     weights = _minimise(basis @ features.mT, shares, max_iterations) @ basis * TIE_BREAKER
     return weights, cross_entropy(weights @ features.mT, shares)[0]
 
 
-def _decorrelating_basis(features: np.ndarray, n_examples: np.ndarray) -> np.ndarray:
+def feature_scales(features: np.ndarray) -> np.ndarray:
+    """What to divide each feature by, so that even absurd speeds do not overflow a square."""
+    return np.maximum(np.abs(features).max(axis=-2, keepdims=True), _TYPICAL_SPEED)
+
+
+def decorrelating_basis(axes: np.ndarray, moments: np.ndarray, scales: np.ndarray) -> np.ndarray:
     """Speeds along a road move together, which would make the search crawl; this undoes that.
 
-    The basis has no more axes than there are examples, however long a neighbour list is.
+    ``axes`` are the principal axes of the scaled features, and ``moments`` their mean squares
+    there. Axes along which no example lies can be left out, since the search never follows them.
     """
-    largest = np.maximum(np.abs(features).max(axis=1, keepdims=True), _TYPICAL_SPEED)
-    _, spreads, axes = np.linalg.svd(features / largest, full_matrices=False)
-    return axes / np.sqrt(spreads[:, :, None] ** 2 / n_examples + _VARIANCE_FLOOR) / largest
+    return axes / np.sqrt(moments + _VARIANCE_FLOOR) / scales
 
 
 def _minimise(inputs: np.ndarray, shares: np.ndarray, max_iterations: int) -> np.ndarray:
-    """L-BFGS (Liu and Nocedal, 1989) with backtracking. A fit leaves the stack when it settles."""
-    result = np.zeros((len(inputs), N_LEVELS, inputs.shape[1]))
-    running, weights = np.arange(len(inputs)), result.copy()
-    history = deque(maxlen=_REMEMBERED_STEPS)
-    loss, slope = cross_entropy(weights @ inputs, shares)
-    gradient = slope @ inputs.mT
-    for _ in range(max_iterations):
-        step = -_times_inverse_hessian(gradient, history)
-        new_loss, slope = cross_entropy((weights + step) @ inputs, shares)
-        for cuts_left in reversed(range(_MAX_STEP_CUTS)):
-            bar = loss + _SUFFICIENT_DECREASE * _dot(gradient, step)[:, 0, 0]
-            if not (far := ~(new_loss <= bar)).any():
-                break
-            step[far] *= 0.25 if cuts_left else 0.0
-            shorter = (weights[far] + step[far]) @ inputs[far]
-            new_loss[far], slope[far] = cross_entropy(shorter, shares[far])
-        new_gradient = slope @ inputs.mT
-        change = new_gradient - gradient
-        history.append((step, change, _ratio(1.0, _dot(step, change), 0.0)))
-        improving = loss - new_loss > TOLERANCE
-        weights, loss, gradient = weights + step, new_loss, new_gradient
-        result[running] = weights
-        if not improving.any():
-            break
-        if not improving.all():
-            state = (running, inputs, shares, weights, loss, gradient)
-            running, inputs, shares, weights, loss, gradient = (part[improving] for part in state)
-            kept = [tuple(part[improving] for part in entry) for entry in history]
-            history = deque(kept, maxlen=_REMEMBERED_STEPS)
-    return result
-
-
-def _times_inverse_hessian(gradient: np.ndarray, history: deque) -> np.ndarray:
-    direction, amounts = gradient.copy(), []
-    for step, change, inverse_curvature in reversed(history):
-        amounts.append(inverse_curvature * _dot(step, direction))
-        direction -= amounts[-1] * change
-    if history:
-        step, change, _ = history[-1]
-        direction *= _ratio(_dot(step, change), _dot(change, change), 1.0)
-    for step, change, inverse_curvature in history:
-        direction += (amounts.pop() - inverse_curvature * _dot(change, direction)) * step
-    return direction
+    """A fit leaves the stack when it settles."""
+    n_fits, width = inputs.shape[:2]
+    result = np.zeros((n_fits, N_LEVELS * width))
+    running, searches = np.arange(n_fits), Searches.from_zero(*result.shape)
+    while len(running):
+        trial = searches.trial
+        loss, slope = cross_entropy(trial.reshape(len(running), N_LEVELS, width) @ inputs, shares)
+        searches = searches.advance(loss, (slope @ inputs.mT).reshape(trial.shape), max_iterations)
+        if searches.settled.any():
+            result[running], going = searches.point, ~searches.settled
+            running, inputs, shares = running[going], inputs[going], shares[going]
+            searches = searches.take(going)
+    return result.reshape(n_fits, N_LEVELS, width)
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("...ij,...ij->...", left, right)[..., None, None]
-
-
-def _ratio(top, bottom: np.ndarray, fallback: float) -> np.ndarray:
-    return np.divide(top, bottom, out=np.full(bottom.shape, fallback), where=bottom > 1e-30)

@@ -6,9 +6,6 @@ one. Waves go on until they reach nothing new, and ``fill_round`` numbers them f
 
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,32 +18,19 @@ from roadflow.operators.skew import (
     repeat_per_salt,
 )
 from roadflow.operators.topology import network_links
-from roadflow.session import materialize_counted, new_workspace, task_count
-
-# A network with at most this many links takes some tens of megabytes in each executor.
-MAX_BROADCAST_LINKS = 1_000_000
+from roadflow.session import materialize_counted, new_workspace
 
 _ESTIMATES = "monitor_id string, bucket_ts timestamp, avg_speed double, fill_round int"
 
 
-def impute_speeds(
-    cells: DataFrame, neighbours: DataFrame, max_broadcast_links: int = MAX_BROADCAST_LINKS
-) -> DataFrame:
+def impute_speeds(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
     """One row for every monitor and minute that has no cell but is reached by a wave.
 
-    The links are counted first. A network small enough to broadcast needs a single shuffle,
-    because minutes do not depend on each other. A larger one takes a join per wave.
+    Each wave is one join over all minutes. Links go both ways, so a wave can only run back into
+    the two waves before it.
     """
     speeds = with_mean_speed(cells).select(*CELL_KEY, "avg_speed")
-    links, n_links = materialize_counted(network_links(neighbours))
-    if n_links <= max_broadcast_links:
-        return _impute_by_minute(speeds, links)
-    return _impute_by_wave(speeds, links)
-
-
-def _impute_by_wave(speeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Links go both ways, so a wave can only run back into the two waves before it."""
-    spark = speeds.sparkSession
+    links, _ = materialize_counted(network_links(neighbours))
     junctions, _ = materialize_counted(
         hot_keys(key_loads(links, ["monitor_id"]), ROWS_PER_FAN_OUT_TASK)
     )
@@ -54,7 +38,7 @@ def _impute_by_wave(speeds: DataFrame, links: DataFrame) -> DataFrame:
     # Floating-point error could lift an average of equal speeds just outside their range.
     average = F.expr("greatest(min(avg_speed), least(max(avg_speed), avg(avg_speed))) AS avg_speed")
 
-    folder = new_workspace(spark, "waves")
+    folder = new_workspace(cells.sparkSession, "waves")
     wave, previous = speeds, speeds.limit(0)
     for number in count(1):
         offers = (
@@ -69,43 +53,4 @@ def _impute_by_wave(speeds: DataFrame, links: DataFrame) -> DataFrame:
             reached.where("NOT known").drop("known"), f"{folder}/fill_round={number}"
         )
         if not n_reached:
-            return spark.read.schema(_ESTIMATES).parquet(folder)
-
-
-def _impute_by_minute(speeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Only linked monitors are kept, so a minute never holds more cells than there are links."""
-    spark, table = speeds.sparkSession, links.toArrow()
-    monitors = table["monitor_id"].unique()
-    ends = [pc.index_in(end, monitors).to_numpy() for end in table.columns]
-    network = spark.sparkContext.broadcast((monitors, *ends))
-
-    def fill(minute: pa.Table) -> pa.Table:
-        ids, here, there = network.value
-        values = np.full(len(ids), np.nan)
-        values[pc.index_in(minute["monitor_id"], ids).to_numpy()] = minute["avg_speed"].to_numpy()
-        waves = _fill_in_waves(values, here, there)
-        filled = np.flatnonzero(waves)
-        times = pa.repeat(minute["bucket_ts"][0].cast(pa.timestamp("us", "UTC")), len(filled))
-        columns = [ids.take(filled), times, values[filled], waves[filled]]
-        return pa.table(columns, [*CELL_KEY, "avg_speed", "fill_round"])
-
-    return (
-        speeds.join(F.broadcast(links.select("monitor_id")), "monitor_id", "left_semi")
-        .repartition(task_count(spark), "bucket_ts")
-        .groupBy("bucket_ts")
-        .applyInArrow(fill, _ESTIMATES)
-    )
-
-
-def _fill_in_waves(values: np.ndarray, here: np.ndarray, there: np.ndarray) -> np.ndarray:
-    """Fill the reachable gaps of ``values`` in place, and return the wave that filled each one."""
-    waves, limits = np.zeros(len(values), np.int32), (np.nanmin(values), np.nanmax(values))
-    for number in count(1):
-        is_open = np.isnan(values[there])
-        here, there = here[is_open], there[is_open]
-        carries = ~np.isnan(values[here])
-        if not carries.any():
-            return waves
-        reached, slots = np.unique(there[carries], return_inverse=True)
-        averages = np.bincount(slots, values[here[carries]]) / np.bincount(slots)
-        values[reached], waves[reached] = averages.clip(*limits), number
+            return cells.sparkSession.read.schema(_ESTIMATES).parquet(folder)
