@@ -11,7 +11,11 @@ SPEED_WIDTH = 3
 
 _STANDARD_FORM = r'\A\{"monitor_id":"[0-9]+","speed":"[0-9]+"\}\z'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_NUMBER_FIELD = rf'("(?:monitor_id|speed)"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
+_KEY_IN_ANY_SPELLING = "|".join(
+    "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    for key in ("monitor_id", "speed")
+)
+_NUMBER_FIELD = rf'("(?:{_KEY_IN_ANY_SPELLING})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
 _SEALED = "values array<struct<monitor_id: string, speed: string>>, _corrupt string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -59,15 +63,26 @@ def _parse_object(payload: Column) -> Column:
 
     ``from_json`` stops after the first value and would accept trailing junk. So the payload is
     parsed as the first element of an array whose second element holds the payload's digest; that
-    seal comes out second only if the payload was a single well-formed value. Numbers are quoted
-    beforehand, because the parser would respell them (``-0`` as ``0``).
+    seal comes out second only if the payload was a single well-formed value.
+
+    The parser would respell numbers (``-0`` as ``0``), so they are read from a copy in which they
+    are quoted. That copy is wrong inside nested values, which are read from the payload itself.
     """
     seal = F.md5(payload)
-    quoted = F.regexp_replace(payload, _NUMBER_FIELD, '$1"$2"')
-    sealed = F.concat(F.lit('{"values":['), quoted, F.lit(',{"speed":"'), seal, F.lit('"}]}'))
+
+    def parse(text: Column) -> Column:
+        sealed = F.concat(F.lit('{"values":['), text, F.lit(',{"speed":"'), seal, F.lit('"}]}'))
+        return F.from_json(sealed, _SEALED, _STRICT_JSON)
 
     def unsealed(parsed: Column) -> Column:
         is_whole = parsed["_corrupt"].isNull() & (F.get(parsed["values"], 1)["speed"] == seal)
         return F.when(is_whole, F.get(parsed["values"], 0))
 
-    return F.transform(F.array(F.from_json(sealed, _SEALED, _STRICT_JSON)), unsealed)[0]
+    def combined(readings: Column) -> Column:
+        quoted, plain = readings[0], F.element_at(readings, -1)
+        is_nested = plain["monitor_id"].rlike(r"\A[\[{]")
+        monitor_id = F.when(is_nested, plain["monitor_id"]).otherwise(quoted["monitor_id"])
+        return quoted.withField("monitor_id", monitor_id)
+
+    texts = F.array_distinct(F.array(F.regexp_replace(payload, _NUMBER_FIELD, '$1"$2"'), payload))
+    return F.transform(F.array(F.transform(F.transform(texts, parse), unsealed)), combined)[0]
