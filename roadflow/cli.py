@@ -8,12 +8,15 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow import schemas
-from roadflow.jobs import exchange, forecasting, maintenance, publishing, training
+from roadflow.functions.clock import utc
+from roadflow.jobs import exchange, forecasting, maintenance, outlook, publishing, training
 from roadflow.operators import hashes
 from roadflow.operators.features import Lags
+from roadflow.operators.spans import Span
 from roadflow.plans.catalog import all_queries
 from roadflow.session import build_session
 from roadflow.sources import layouts
+from roadflow.sources.files import Folder
 from roadflow.sources.messages import read_messages
 from roadflow.sources.model_store import ModelStore
 from roadflow.sources.store import Store
@@ -21,16 +24,19 @@ from roadflow.sources.tables import read_cells
 from roadflow.streaming import forecasts as live
 from roadflow.streaming import ingest as ingestion
 from roadflow.streaming import monitors
+from roadflow.streaming.publishing import run_live_publish
 from roadflow.streaming.runner import DEFAULT_INTERVAL, Runner, wait_for
 
 Options = dict[str, str]
 
 _JOBS: list[Callable] = []
 
+_SPACINGS = ",".join(f"{lags.step_seconds}:{lags.horizon}" for lags in outlook.OUTLOOK_SPACINGS)
+
 _HELP = {
-    "as_of": "time of the run in UTC, as 'yyyy-MM-dd HH:mm:ss'",
+    "as_of": "time of the run in UTC, as 'yyyy-MM-dd HH:mm:ss' (default: now)",
     "before": "time in UTC, as 'yyyy-MM-dd HH:mm:ss'",
-    "cells": "folder of the cell store",
+    "cells": "folder of the cell store; jobs that only read it also take a key-value store",
     "checkpoint": "folder from which the stream resumes",
     "clock": "whose time counts: event (the sender's), arrival or processing",
     "data": "folder with the input tables",
@@ -40,7 +46,7 @@ _HELP = {
     "forecasts": "folder of the forecast store",
     "format": "kafka, or a file format such as parquet or json",
     "gap": "seconds of silence that end a session",
-    "horizon": "steps from the last feature to the forecast; the same for train and forecast",
+    "horizon": "steps from the last feature to the forecast",
     "interval": "time between batches, or 'once' to take what has arrived and stop",
     "length": "window length in seconds",
     "limit": "seconds by which a message's time and its arrival may differ",
@@ -55,11 +61,14 @@ _HELP = {
     "out": "folder to write to",
     "quarantine": "folder for input that cannot be used",
     "readings": "Parquet table of vehicle readings; for a stream, a folder that files arrive in",
+    "refused": "folder for cells of minutes that the store has already folded into hours",
     "report": "folder of the accuracy report",
     "requests": "Parquet table of forecast requests",
+    "since": "time in UTC from which to read cells; needed once older ones have been folded",
     "slide": "seconds from one window to the next",
-    "step": "seconds per step, in whole minutes; the same for train and forecast",
-    "watermark": "seconds after which late readings are ignored; without it they always count",
+    "spacing": "fixed, or scaled to space the features by their age as older models did",
+    "spacings": "STEP:HORIZON pairs joined by commas, each step in seconds",
+    "step": "seconds per step, in whole minutes",
 }
 
 
@@ -75,6 +84,21 @@ def publish(spark, readings: str, format: str, options: Options, quarantine: str
     publishing.run_publish(_table(spark, readings, schemas.READINGS), format, options, quarantine)
 
 
+@job
+def live_publish(
+    spark,
+    readings: str,
+    format: str,
+    options: Options,
+    quarantine: str,
+    checkpoint: str,
+    interval: str = DEFAULT_INTERVAL,
+):
+    """Publish readings to a topic continuously, as their files arrive."""
+    stream, runner = _stream(spark, readings, schemas.READINGS), _runner(checkpoint, interval)
+    wait_for(run_live_publish(stream, format, options, quarantine, runner))
+
+
 @job
 def ingest(
     spark,
@@ -85,11 +109,11 @@ def ingest(
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
     clock: str = "event",
-    watermark: int | None = None,
+    refused: str | None = None,
 ):
     """Keep the cell store current from the message stream."""
     messages, runner = read_messages(spark, format, options), _runner(checkpoint, interval)
-    wait_for(ingestion.run_ingest(messages, cells, quarantine, runner, clock, watermark))
+    wait_for(ingestion.run_ingest(messages, cells, quarantine, runner, clock, refused))
 
 
 @job
@@ -103,12 +127,11 @@ def ingest_sliding(
     interval: str = DEFAULT_INTERVAL,
     length: int = 20,
     slide: int = 10,
-    watermark: int | None = None,
+    clock: str = "event",
 ):
     """Keep key-value cells current, each with the last sliding window of its minute."""
     messages, runner = read_messages(spark, format, options), _runner(checkpoint, interval)
-    windows = length, slide, watermark
-    wait_for(ingestion.run_sliding_ingest(messages, out, quarantine, runner, *windows))
+    wait_for(ingestion.run_sliding_ingest(messages, out, quarantine, runner, length, slide, clock))
 
 
 @job
@@ -148,17 +171,49 @@ def train(
     spark,
     cells: str,
     neighbours: str,
-    as_of: str,
     models: str,
     report: str,
+    as_of: str | None = None,
     lookback: int = 60,
     min_accuracy: float = 0.0,
     horizon: int = 1,
     step: int = 60,
+    spacing: str = "fixed",
 ):
     """Fit and test a model per target, report accuracy and publish the accepted models."""
     lists, lags = _lists(spark, neighbours), Lags(horizon=horizon, step_seconds=step)
-    training.run_training(cells, lists, as_of, models, report, lookback, lags, min_accuracy)
+    settings = lookback, lags, min_accuracy, spacing
+    training.run_training(cells, lists, as_of, models, report, *settings)
+
+
+@job
+def train_horizons(
+    spark,
+    cells: str,
+    neighbours: str,
+    models: str,
+    as_of: str | None = None,
+    spacings: str = _SPACINGS,
+    since: str | None = None,
+):
+    """Fit and publish a model per target for each of several spacings, on the whole history."""
+    lists = _lists(spark, neighbours)
+    outlook.run_horizon_training(cells, lists, models, as_of, _spacings(spacings), since)
+
+
+@job
+def forecast_horizons(
+    spark,
+    cells: str,
+    neighbours: str,
+    models: str,
+    out: str,
+    as_of: str | None = None,
+    spacings: str = _SPACINGS,
+):
+    """Store every target's outlook: a forecast for each spacing that it has a model for."""
+    lists = _lists(spark, neighbours)
+    outlook.run_outlook(cells, lists, models, out, as_of, _spacings(spacings)).show()
 
 
 @job
@@ -173,8 +228,8 @@ def forecast(
     cells: str,
     neighbours: str,
     models: str,
-    as_of: str,
     forecasts: str,
+    as_of: str | None = None,
     horizon: int = 1,
     step: int = 60,
 ):
@@ -193,9 +248,9 @@ def answer(
 
 
 @job
-def backfill(spark, readings: str, cells: str):
+def backfill(spark, readings: str, cells: str, refused: str | None = None):
     """Recompute cells from archived readings, in place of the stored ones."""
-    maintenance.run_backfill(_table(spark, readings, schemas.READINGS), cells)
+    maintenance.run_backfill(_table(spark, readings, schemas.READINGS), cells, refused)
 
 
 @job
@@ -226,9 +281,10 @@ def import_models(spark, mllib: str, neighbours: str, models: str):
 
 
 @job
-def export_cells(spark, cells: str, out: str):
-    """Export the cell store in key-value form."""
-    exchange.run_export(hashes.to_hash_rows(read_cells(spark, cells)), out)
+def export_cells(spark, cells: str, out: str, since: str | None = None):
+    """Export the cell store's minutes in key-value form."""
+    spans = [Span.since(int(utc(since).timestamp()))] if since else None
+    exchange.run_export(hashes.to_hash_rows(read_cells(spark, cells, spans)), out)
 
 
 @job
@@ -247,11 +303,10 @@ def live_windows(
     interval: str = DEFAULT_INTERVAL,
     length: int = 20,
     slide: int = 10,
-    watermark: int | None = None,
 ):
     """Keep a table of sliding-window totals current."""
     stream, runner = _stream(spark, readings, schemas.READINGS), _runner(checkpoint, interval)
-    wait_for(ingestion.run_sliding_windows(stream, out, runner, length, slide, watermark))
+    wait_for(ingestion.run_sliding_windows(stream, out, runner, length, slide))
 
 
 @job
@@ -262,17 +317,10 @@ def live_board(spark, readings: str, out: str, checkpoint: str, interval: str =
 
 
 @job
-def live_changes(
-    spark,
-    readings: str,
-    out: str,
-    checkpoint: str,
-    interval: str = DEFAULT_INTERVAL,
-    watermark: int | None = None,
-):
+def live_changes(spark, readings: str, out: str, checkpoint: str, interval: str = DEFAULT_INTERVAL):
     """Keep a log of the minutes in which a monitor turns congested or clear."""
     stream, runner = _stream(spark, readings, schemas.READINGS), _runner(checkpoint, interval)
-    wait_for(monitors.run_status_changes(stream, out, runner, watermark))
+    wait_for(monitors.run_status_changes(stream, out, runner))
 
 
 @job
@@ -298,17 +346,15 @@ def live_forecasts(
     out: str,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
-    watermark: int | None = None,
     min_accuracy: float | None = None,
 ):
     """Forecast continuously; with --min-accuracy, also refit the models that fall below it."""
     stream, runner = _stream(spark, readings, schemas.READINGS), _runner(checkpoint, interval)
     inputs = stream, _lists(spark, neighbours), models, out, runner
     if min_accuracy is None:
-        wait_for(live.run_live_forecasts(*inputs, watermark))
+        wait_for(live.run_live_forecasts(*inputs))
     else:
-        policy = live.RefitPolicy(min_accuracy)
-        wait_for(live.run_self_training_forecasts(*inputs, policy, watermark))
+        wait_for(live.run_self_training_forecasts(*inputs, live.RefitPolicy(min_accuracy)))
 
 
 @job
@@ -320,10 +366,12 @@ def live_outcomes(
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
 ):
-    """Match a folder of arriving forecasts with the readings, to watch forecast errors."""
-    asked = _stream(spark, forecasts, schemas.FORECASTS)
-    seen = _stream(spark, readings, schemas.READINGS)
-    wait_for(live.run_forecast_outcomes(asked, seen, out, _runner(checkpoint, interval)))
+    """Match a forecast store, or a folder of arriving forecasts, with the readings as they come."""
+    inputs = _stream(spark, readings, schemas.READINGS), out, _runner(checkpoint, interval)
+    if Store.exists(spark, forecasts) or not Folder(spark, forecasts).exists():
+        wait_for(live.run_stored_forecast_outcomes(forecasts, *inputs))
+    else:
+        wait_for(live.run_forecast_outcomes(_stream(spark, forecasts, schemas.FORECASTS), *inputs))
 
 
 @job
@@ -375,6 +423,11 @@ def _key_and_value(text: str) -> list[str]:
     return text.split("=", 1)
 
 
+def _spacings(text: str) -> list[Lags]:
+    pairs = (pair.split(":") for pair in text.split(","))
+    return [Lags(horizon=int(horizon), step_seconds=int(step)) for step, horizon in pairs]
+
+
 def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

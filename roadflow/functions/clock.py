@@ -32,6 +32,11 @@ def utc(moment: str | datetime) -> datetime:
     return moment.astimezone(timezone.utc)
 
 
+def run_time(moment: str | datetime | None) -> datetime:
+    """The time of a job's run: ``moment`` as :func:`utc` reads it, or else the present second."""
+    return datetime.now(timezone.utc).replace(microsecond=0) if moment is None else utc(moment)
+
+
 def from_epoch(seconds: int) -> datetime:
     """The UTC datetime that lies ``seconds`` after the epoch."""
     return datetime.fromtimestamp(seconds, timezone.utc)

@@ -15,12 +15,6 @@ def model_width(weights: str = "weights") -> Column:
     return F.expr(f"CASE WHEN {all_whole} THEN {width} END")
 
 
-def margins(weights: str = "weights", features: str = "features") -> Column:
-    """The dot product of the features with each level's weights, summed in feature order."""
-    products = f"zip_with(row, {features}, (weight, value) -> weight * value)"
-    return F.expr(f"transform({weights}, row -> aggregate({products}, 0D, (sum, x) -> sum + x))")
-
-
 def best_level(level_margins: str = "margins") -> Column:
     """The level with the largest margin, the lowest on ties."""
     return F.expr(f"int(array_position({level_margins}, array_max({level_margins})) - 1)")

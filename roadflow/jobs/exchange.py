@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.operators.hashes import latest_dumped_cells, latest_dumped_forecasts, parse_hash_rows
+from roadflow.operators.models import with_spacing
 from roadflow.sources import layouts
+from roadflow.sources.cell_store import CellStore
 from roadflow.sources.mllib_models import read_mllib_models
 from roadflow.sources.model_store import ModelStore
 from roadflow.sources.store import Store
@@ -15,9 +17,9 @@ def run_cell_import(dump: DataFrame, cells_path: str, quarantine_path: str) -> D
     spark = dump.sparkSession
     other_rows = parse_hash_rows(dump).where("NOT is_cell")
     Store(spark, quarantine_path, layouts.DUMP_QUARANTINE).replace(other_rows)
-    store = Store(spark, cells_path, layouts.CELLS)
-    store.upsert(latest_dumped_cells(dump))
-    return store.read()
+    store = CellStore(spark, cells_path)
+    store.replace_minutes(latest_dumped_cells(dump))
+    return store.read_all()
 
 
 def run_forecast_import(dump: DataFrame, forecasts_path: str) -> DataFrame:
@@ -34,7 +36,7 @@ def run_model_import(mllib_root: str, neighbours: DataFrame, models_path: str) -
     """
     spark = neighbours.sparkSession
     models = read_mllib_models(spark, mllib_root).join(neighbours, "target_id")
-    ModelStore(spark, models_path).saved.upsert(models)
+    ModelStore(spark, models_path).saved.upsert(with_spacing(models))
 
 
 def run_export(hash_rows: DataFrame, export_path: str) -> DataFrame:

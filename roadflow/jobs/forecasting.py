@@ -1,14 +1,21 @@
 """The forecast job: predict speed levels with the current models and store them."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import MINUTE, bucket_of, utc
+from roadflow.functions.clock import MINUTE, run_time
 from roadflow.functions.speed import congestion_status
-from roadflow.operators.features import Lags, parse_requests, valid_requests, with_bucket
-from roadflow.operators.forecasts import FORECAST_KEY, forecast_times
+from roadflow.operators.features import (
+    Lags,
+    feature_period,
+    features_for_all,
+    parse_requests,
+    with_bucket,
+)
+from roadflow.operators.forecasts import ANSWER, forecast_times
+from roadflow.operators.models import with_prediction
 from roadflow.operators.spans import covering_spans
 from roadflow.session import materialize, side_by_side
 from roadflow.sources import layouts
@@ -21,20 +28,28 @@ def run_forecast(
     cells_path: str,
     neighbours: DataFrame,
     models_path: str,
-    as_of: str | datetime,
+    as_of: str | datetime | None,
     forecasts_path: str,
     lags: Lags = Lags(),
 ) -> DataFrame:
-    """Forecast every target at ``as_of``; returns the forecasts as stored, with their status.
+    """Forecast every target at ``as_of`` (None: now); returns the forecasts as stored.
 
     A target without a usable model gets a null forecast and does not stop the others.
     """
-    end = bucket_of(as_of, lags.step_seconds)
-    start = end - timedelta(seconds=lags.reach_seconds)
-    cells = read_stats(neighbours.sparkSession, cells_path, start, end)
-    times = neighbours.select("target_id", F.lit(utc(as_of)).alias("as_of"))
+    as_of = run_time(as_of)
+    answers = forecast_fitting_targets(cells_path, neighbours, models_path, as_of, lags)
+    targets = neighbours.select("target_id", F.lit(as_of).alias("as_of"))
+    forecasts = targets.join(answers.select("target_id", *ANSWER), "target_id", "left")
+    return upsert_forecasts(forecasts, forecasts_path)
+
+
+def forecast_fitting_targets(
+    cells_path: str, neighbours: DataFrame, models_path: str, as_of: datetime, lags: Lags
+) -> DataFrame:
+    """The features and forecast for the bucket of ``as_of`` of each target with a fitting model."""
+    cells = read_stats(neighbours.sparkSession, cells_path, *feature_period(as_of, lags))
     models = ServingModels(models_path, neighbours, lags).current()
-    return upsert_forecasts(forecast_times(cells, models, times, lags), forecasts_path)
+    return with_prediction(features_for_all(cells, models, as_of, lags))
 
 
 def run_requests(
@@ -48,14 +63,17 @@ def run_requests(
 ) -> DataFrame:
     """Forecast each distinct valid request and set the invalid ones aside; returns the answers."""
     spark = requests.sparkSession
-    invalid = parse_requests(requests).where("NOT is_valid")
-    times, models, _ = side_by_side(
+    parsed, models = side_by_side(
         spark,
-        lambda: materialize(valid_requests(requests).select(FORECAST_KEY).distinct()),
+        lambda: materialize(with_bucket(parse_requests(requests), lags)),
         ServingModels(models_path, neighbours, lags).current,
+    )
+    times, invalid = parsed.where("is_valid"), parsed.where("NOT is_valid")
+    needed, _ = side_by_side(
+        spark,
+        lambda: covering_spans(times, "bucket_ts", before=lags.reach_seconds // MINUTE, after=-1),
         lambda: Store(spark, rejected_path, layouts.REJECTED_REQUESTS).upsert(invalid),
     )
-    needed = covering_spans(with_bucket(times, lags), "bucket_ts", lags.reach_seconds // MINUTE)
     cells = read_cells(spark, cells_path, needed)
     return upsert_forecasts(forecast_times(cells, models, times, lags), forecasts_path)
 

@@ -3,48 +3,40 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadflow.functions.clock import HOUR, MINUTE, bucket_of
-from roadflow.operators.cells import add_to_stored, bucket_speed_stats, fold_old_cells
+from roadflow.operators.cells import bucket_speed_stats
 from roadflow.operators.readings import usable_readings
-from roadflow.operators.spans import covering_spans
-from roadflow.session import materialize
 from roadflow.sources import layouts
+from roadflow.sources.cell_store import CellStore
 from roadflow.sources.store import Receipt, Store
 
 
-def run_backfill(readings: DataFrame, cells_path: str) -> DataFrame:
-    """Recompute cells from archived readings, in place of the stored ones. Returns the store."""
-    store = Store(readings.sparkSession, cells_path, layouts.CELLS)
-    store.upsert(bucket_speed_stats(usable_readings(readings)))
-    return store.read()
+def run_backfill(
+    readings: DataFrame, cells_path: str, refused_path: str | None = None
+) -> DataFrame:
+    """Recompute cells from archived readings, in place of the stored ones. Returns the store.
+
+    Cells of folded hours go to ``refused_path``. Without it they stop the job before it writes.
+    """
+    store = CellStore(readings.sparkSession, cells_path)
+    refused = Store(readings.sparkSession, refused_path, layouts.CELLS) if refused_path else None
+    store.replace_minutes(bucket_speed_stats(usable_readings(readings)), refused)
+    return store.read_all()
 
 
 def run_merge(readings: DataFrame, cells_path: str, delivery_id: str) -> DataFrame:
-    """Add a delivery of further vehicles to the stored totals. Returns the store.
+    """Add a delivery of further vehicles to the stored minutes or hours. Returns the store.
 
     The new totals and ``delivery_id`` are committed together, so a delivery counts exactly once
     however often it is submitted and wherever an attempt stops.
     """
-    store = Store(readings.sparkSession, cells_path, layouts.CELLS)
-    receipt = Receipt(f"delivery {delivery_id}")
-    if not store.has(receipt):
-        increments = materialize(bucket_speed_stats(usable_readings(readings)))
-        store.upsert(add_to_stored(increments, store.read_near(increments, "bucket_ts")), receipt)
-    return store.read()
+    store = CellStore(readings.sparkSession, cells_path)
+    store.add(bucket_speed_stats(usable_readings(readings)), Receipt(f"delivery {delivery_id}"))
+    return store.read_all()
 
 
 def run_compaction(spark: SparkSession, cells_path: str, before: str | datetime) -> DataFrame:
-    """Fold the minutes of the hours that ended by ``before`` into hourly cells. Returns the store.
-
-    Empty cells are dropped too. Only days with something to do are rewritten, in one atomic step.
-    Readers of minute cells skip hourly ones, so fold only hours that nothing writes to any more.
-    """
-    cutoff = bucket_of(before, HOUR)
-    store = Store(spark, cells_path, layouts.COMPACTED_CELLS)
-    is_old = F.isnull("step_seconds") & (F.col("bucket_ts") < F.lit(cutoff))
-    spans = covering_spans(store.read().where(is_old | (F.col("car_count") == 0)), "bucket_ts")
-    if days := store.days_within(spans):
-        store.replace(fold_old_cells(store.read(days), cutoff), days)
-    return store.read().fillna(MINUTE, ["step_seconds"])
+    """Fold the minutes of the hours that ended by ``before`` into hours. Returns the store."""
+    store = CellStore(spark, cells_path)
+    store.fold(before)
+    return store.read_all()

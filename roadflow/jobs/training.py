@@ -5,13 +5,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import utc
+from roadflow.functions.clock import run_time, utc
 from roadflow.learning.per_target import fit_and_score, train_models
+from roadflow.operators.anchors import Spacing, anchored_examples
 from roadflow.operators.features import Lags, history_examples, training_examples, training_period
 from roadflow.operators.models import (
     VERSION_FORMAT,
     evaluate_models,
     gate_models,
+    made_with,
     split_examples,
     with_current_version,
 )
@@ -25,26 +27,27 @@ from roadflow.sources.tables import read_stats
 def run_training(
     cells_path: str,
     neighbours: DataFrame,
-    as_of: str | datetime,
+    as_of: str | datetime | None,
     models_path: str,
     report_path: str,
     lookback: int = 60,
     lags: Lags = Lags(),
     min_accuracy: float = 0.0,
+    spacing: Spacing = "fixed",
 ) -> DataFrame:
-    """Train on the ``lookback`` steps before ``as_of`` and publish the models that pass.
+    """Train on the ``lookback`` steps before ``as_of`` (None: now) and publish what passes.
 
     The report covers rejected models too, whose targets keep the model they had. Returns the rows
     of :func:`fit_and_test` with each target's ``current_version`` afterwards.
     """
-    spark = neighbours.sparkSession
+    spark, as_of = neighbours.sparkSession, run_time(as_of)
     cells = read_stats(spark, cells_path, *training_period(as_of, lookback, lags))
-    outcome = fit_and_test(cells, neighbours, as_of, lookback, lags, min_accuracy)
+    outcome = fit_and_test(cells, neighbours, as_of, lookback, lags, min_accuracy, spacing)
     store, accepted = ModelStore(spark, models_path), outcome.where("accepted")
     side_by_side(
         spark, lambda: write_metrics(outcome, report_path), lambda: store.publish(accepted)
     )
-    return with_current_version(outcome, store.registry.read())
+    return with_current_version(outcome, store.entries(lags))
 
 
 def fit_and_test(
@@ -54,21 +57,33 @@ def fit_and_test(
     lookback: int = 60,
     lags: Lags = Lags(),
     min_accuracy: float | Column = 0.0,
+    spacing: Spacing = "fixed",
 ) -> DataFrame:
     """One row per target with examples: its new model, its metrics and whether it is ``accepted``.
 
     The version is ``as_of``. ``weights`` is null without training examples, and ``accuracy`` if
     either side of the split is empty. ``min_accuracy`` may refer to a column of ``neighbours``.
-    A target has at most ``lookback`` examples, so one task can always hold them.
+    A target has at most ``lookback`` examples, so one task can always hold them. ``scaled`` spacing
+    makes the examples as older models had them, in single precision.
     """
-    examples = split_examples(training_examples(cells, neighbours, as_of, lookback, lags))
+    if spacing == "fixed":
+        examples = training_examples(cells, neighbours, as_of, lookback, lags)
+    else:
+        single = anchored_examples(cells, neighbours, as_of, lookback, lags, spacing, float32=True)
+        examples = single.withColumn("features", F.col("features").cast("array<double>"))
+    examples = split_examples(examples).withColumn("trains", F.expr("split_name = 'train'"))
     tested = (
-        fit_and_score(examples.withColumn("trains", F.expr("split_name = 'train'")), ["target_id"])
+        fit_and_score(examples, ["target_id"])
         .withColumn("accuracy", F.try_divide("n_correct", "n_test"))
-        .withColumn("model_version", F.lit(utc(as_of).strftime(VERSION_FORMAT)))
         .join(neighbours, "target_id")
     )
-    return materialize(gate_models(tested, min_accuracy))
+    return materialize(gate_models(as_version(tested, as_of, lags), min_accuracy))
+
+
+def as_version(models: DataFrame, as_of: str | datetime, lags: Lags) -> DataFrame:
+    """Mark new models with the time of their run, as ``model_version``, and with their spacing."""
+    marks = {"model_version": utc(as_of).strftime(VERSION_FORMAT), **lags.columns}
+    return models.withColumns({name: F.lit(value) for name, value in marks.items()})
 
 
 def write_metrics(metrics: DataFrame, report_path: str) -> DataFrame:
@@ -79,14 +94,18 @@ def write_metrics(metrics: DataFrame, report_path: str) -> DataFrame:
 
 
 def run_promotion(examples: DataFrame, models_path: str, min_accuracy: float = 0.0) -> DataFrame:
-    """Test the saved but unpublished models on ``examples`` and register those that pass."""
+    """Test the saved but unpublished models on ``examples`` and register those that pass.
+
+    Collected examples have the default spacing, so models with another are left as they are.
+    """
     store = ModelStore(examples.sparkSession, models_path)
-    candidates = store.saved.read().join(store.registry.read(), "model_path", "left_anti")
+    saved = made_with(store.saved.read(), Lags())
+    candidates = saved.join(store.registry.read(), "model_path", "left_anti")
     metrics = evaluate_models(candidates, examples)
     tested = candidates.drop("weights").join(metrics, ["target_id", "model_version"], "left")
     verdicts = materialize(gate_models(tested.fillna(0, ["n_test"]), min_accuracy))
     store.register_models(verdicts.where("accepted"))
-    return with_current_version(verdicts, store.registry.read())
+    return with_current_version(verdicts, store.entries())
 
 
 def run_example_backfill(

@@ -1,4 +1,4 @@
-"""Score many vectors per model with NumPy, where Spark's array lambdas would dominate a job."""
+"""Score Arrow batches with NumPy, where Spark's interpreted array lambdas would dominate a job."""
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +12,38 @@ from roadflow.tasks import matrix, positions_by_value
 _MODELS_PER_STACK = 64
 
 
-def best_levels(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Predictions for weights (models, levels, features) and features (models, vectors, features).
+def level_margins(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Margins for weights (models, levels, features) and features (models, vectors, features).
 
-    Products are added in feature order, so even near ties fall as they do in Spark.
+    Products are added in feature order, so even near ties fall the same way everywhere.
     """
     margins = np.zeros((len(weights), N_LEVELS, features.shape[1]))
     for at in range(features.shape[2]):
         margins += weights[:, :, None, at] * features[:, None, :, at]
-    return margins.argmax(axis=1)
+    return margins
+
+
+def best_levels(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The level with the largest of the :func:`level_margins`, the lowest on ties."""
+    return level_margins(weights, features).argmax(axis=1)
+
+
+def row_margins() -> Column:
+    """Each level's margin for rows with ``features`` and fitting ``weights``, else null."""
+
+    @F.arrow_udf("array<double>")
+    def margins(vectors: pa.Array, models: pa.Array) -> pa.Array:
+        widths = vectors.value_lengths().fill_null(-1).to_numpy()
+        widths = np.where(models.is_valid().to_numpy(zero_copy_only=False), widths, -1)
+        result = np.zeros((len(vectors), N_LEVELS))
+        for alike in positions_by_value(widths):
+            if widths[alike[0]] > 0:
+                weights = matrix(models.take(alike).flatten()).reshape(len(alike), N_LEVELS, -1)
+                result[alike] = level_margins(weights, matrix(vectors.take(alike))[:, None])[..., 0]
+        offsets = np.arange(len(vectors) + 1) * N_LEVELS
+        return pa.ListArray.from_arrays(offsets, result.ravel(), mask=pa.array(widths < 0))
+
+    return margins("features", "weights")
 
 
 def panel_levels(n_buckets: int) -> Column:

@@ -6,6 +6,7 @@ and period.
 """
 
 import math
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -34,29 +35,17 @@ def summed(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def bucket_speed_stats(
-    readings: DataFrame, step_seconds: int = MINUTE, watermark_seconds: int | None = None
-) -> DataFrame:
-    """One cell per monitor and bucket of ``step_seconds``, from a table or a stream.
-
-    With ``watermark_seconds`` a stream forgets a bucket once it ended that long before the
-    newest one began, and ignores readings for it from then on.
-    """
+def bucket_speed_stats(readings: DataFrame, step_seconds: int = MINUTE) -> DataFrame:
+    """One cell per monitor and bucket of ``step_seconds``, from a table or a stream."""
     bucketed = readings.withColumn("bucket_ts", floor_time("ts", step_seconds))
-    if watermark_seconds is not None:
-        delay = f"{watermark_seconds + step_seconds} seconds"
-        bucketed = bucketed.withWatermark("bucket_ts", delay)
     return bucketed.groupBy(CELL_KEY).agg(*reading_totals())
 
 
 def sliding_speed_stats(
-    readings: DataFrame,
-    length_seconds: int = 20,
-    slide_seconds: int = 10,
-    watermark_seconds: int | None = None,
+    readings: DataFrame, length_seconds: int = 20, slide_seconds: int = 10
 ) -> DataFrame:
     """Totals per monitor over windows that start at every multiple of ``slide_seconds``."""
-    minutes = _windows_by_minute(readings, length_seconds, slide_seconds, watermark_seconds)
+    minutes = _windows_by_minute(readings, length_seconds, slide_seconds)
     first_end = f"pmod({length_seconds} - unix_seconds(bucket_ts), {slide_seconds})"
     end = shift("bucket_ts", F.expr(f"{first_end} + slot * {slide_seconds}"))
     windows = minutes.select("*", F.posexplode("windows").alias("slot", "totals"))
@@ -79,19 +68,32 @@ def last_window_per_minute(windows: DataFrame) -> DataFrame:
 
 
 def last_window_cells(
-    readings: DataFrame,
-    length_seconds: int = 20,
-    slide_seconds: int = 10,
-    watermark_seconds: int | None = None,
+    readings: DataFrame, length_seconds: int = 20, slide_seconds: int = 10
 ) -> DataFrame:
-    """:func:`sliding_speed_stats` and :func:`last_window_per_minute` as a single aggregate.
+    """:func:`sliding_speed_stats` and :func:`last_window_per_minute` as a single aggregate."""
+    return last_windows(readings, length_seconds, slide_seconds).drop("slot")
+
+
+def last_windows(readings: DataFrame, length_seconds: int, slide_seconds: int) -> DataFrame:
+    """:func:`last_window_cells` with each window's ``slot``, its place within its minute."""
+    choices = " ".join(
+        f"WHEN windows[{at}].car_count > 0 THEN struct({at} AS slot, windows[{at}] AS totals)"
+        for at in reversed(range(math.ceil(MINUTE / slide_seconds)))
+    )
+    minutes = _windows_by_minute(readings, length_seconds, slide_seconds)
+    last = minutes.withColumn("last", F.expr(f"CASE {choices} END"))
+    return last.select(*CELL_KEY, "last.totals.*", "last.slot")
 
-    A stream needs this form, because it cannot chain two aggregates and still emit updates.
-    """
-    minutes = _windows_by_minute(readings, length_seconds, slide_seconds, watermark_seconds)
-    slots = reversed(range(math.ceil(MINUTE / slide_seconds)))
-    choices = " ".join(f"WHEN windows[{at}].car_count > 0 THEN windows[{at}]" for at in slots)
-    return minutes.withColumn("last", F.expr(f"CASE {choices} END")).select(*CELL_KEY, "last.*")
+
+def add_to_last_windows(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The :func:`last_windows` that more readings change: a later window wins, the same grows."""
+    before = stored.select(*CELL_KEY, F.struct("slot", "speed_sum", "car_count").alias("stored"))
+    totals = [
+        f"{name} + if(slot = stored.slot, stored.{name}, 0) AS {name}"
+        for name in ("speed_sum", "car_count")
+    ]
+    compared = fresh.join(never_broadcast(before), CELL_KEY, "left")
+    return compared.where("slot >= coalesce(stored.slot, 0)").selectExpr(*CELL_KEY, *totals, "slot")
 
 
 def drop_empty_cells(cells: DataFrame) -> DataFrame:
@@ -121,12 +123,15 @@ def coarsen_cells(cells: DataFrame, step_seconds: int) -> DataFrame:
 
 
 def add_to_stored(
-    increments: DataFrame, stored: DataFrame, measures: tuple[str, ...] = ("speed_sum", "car_count")
+    increments: DataFrame,
+    stored: DataFrame,
+    measures: Sequence[str] = ("speed_sum", "car_count"),
+    key: Sequence[str] = tuple(CELL_KEY),
 ) -> DataFrame:
-    """The cells that ``increments`` touch, with what ``stored`` holds for them added in."""
-    before = stored.select(*CELL_KEY, *[F.col(name).alias(f"stored_{name}") for name in measures])
+    """The rows that ``increments`` touch, with what ``stored`` holds for them added in."""
+    before = stored.select(*key, *[F.col(name).alias(f"stored_{name}") for name in measures])
     totals = [(F.col(name) + F.zeroifnull(f"stored_{name}")).alias(name) for name in measures]
-    return increments.join(never_broadcast(before), CELL_KEY, "left").select(*CELL_KEY, *totals)
+    return increments.join(never_broadcast(before), list(key), "left").select(*key, *totals)
 
 
 def compare_cells(cells: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -171,13 +176,11 @@ def roll_up(cells: DataFrame) -> DataFrame:
     return with_speed_level(periods).select(*key, *totals, "avg_speed", "speed_level", *counts)
 
 
-def _windows_by_minute(
-    readings: DataFrame, length_seconds: int, slide_seconds: int, watermark_seconds: int | None
-) -> DataFrame:
+def _windows_by_minute(readings: DataFrame, length_seconds: int, slide_seconds: int) -> DataFrame:
     """Per monitor and minute, the totals of the ``windows`` that end in it, earliest first.
 
-    A row per minute instead of one per window shrinks the shuffle, and a stream's state, by as
-    many times as a minute has windows.
+    A row per minute instead of one per window shrinks the shuffle by as many times as a minute has
+    windows.
     """
     window = F.window("ts", f"{length_seconds} seconds", f"{slide_seconds} seconds")
     placed = readings.withColumn("window", window).select(
@@ -186,9 +189,6 @@ def _windows_by_minute(
         floor_time("window.end").alias("bucket_ts"),
         F.expr(f"pmod(unix_seconds(window.end), {MINUTE}) DIV {slide_seconds} AS slot"),
     )
-    if watermark_seconds is not None:
-        delay = f"{watermark_seconds + length_seconds + MINUTE} seconds"
-        placed = placed.withWatermark("bucket_ts", delay)
     totals = ", ".join(
         f"struct(sum(if(slot = {at}, speed, 0)) AS speed_sum, count_if(slot = {at}) AS car_count)"
         for at in range(math.ceil(MINUTE / slide_seconds))

@@ -13,7 +13,7 @@ from roadflow.operators.cells import (
     with_mean_speed,
     with_speed_level,
 )
-from roadflow.operators.series import merge_runs, with_adjacent, with_presence, with_recent
+from roadflow.operators.series import merge_runs, with_presence, with_recent
 from roadflow.operators.topology import PAIR, join_listed, listed_pairs
 from roadflow.session import materialize
 
@@ -118,16 +118,6 @@ def transition_probabilities(cells: DataFrame) -> DataFrame:
     )
 
 
-def with_status_change(cells: DataFrame) -> DataFrame:
-    """To cells with a ``status``, add ``previous_ts`` and whether the status ``is_change``.
-
-    A road counts as clear until its first cell.
-    """
-    compared = with_adjacent(cells, -1, previous_ts="bucket_ts", previous_status="status")
-    is_change = F.col("status") != F.coalesce("previous_status", F.lit("clear"))
-    return compared.withColumn("is_change", is_change).drop("previous_status")
-
-
 def onsets(cells: DataFrame) -> DataFrame:
     """The congested cells that directly follow a clear minute."""
     jammed, minute_before = congested_cells(cells).select(CELL_KEY), shift("bucket_ts", -MINUTE)

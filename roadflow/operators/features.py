@@ -13,13 +13,13 @@ group is larger than a block or a list, and training and serving share the same
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import MINUTE, bucket_of, floor_time, parse_utc, shift
 from roadflow.functions.columns import let, with_costly_column
-from roadflow.functions.speed import MISSING, speed_level
-from roadflow.operators.cells import CELL_KEY, coarsen_cells, with_mean_speed
+from roadflow.functions.speed import MISSING, mean_speed, speed_level
+from roadflow.operators.cells import CELL_KEY, coarsen_cells, drop_empty_cells, with_mean_speed
 from roadflow.operators.series import BLOCK_STEPS, bucket_masks, speed_strips
 from roadflow.operators.skew import never_broadcast, salted_join
 from roadflow.operators.spans import Span, covering_spans, within
@@ -32,6 +32,8 @@ BLOCK = ["target_id", "block"]
 # Where a target's own strip is filed among those of its list.
 _OWN = -1
 
+_TOTALS = ("speed_sum", "car_count")
+
 
 @dataclass(frozen=True)
 class Lags:
@@ -50,6 +52,11 @@ class Lags:
         """Steps from the oldest feature to the forecast."""
         return self.count + self.horizon - 1
 
+    @property
+    def columns(self) -> dict[str, int]:
+        """The values under which a model or a forecast records this spacing."""
+        return {"lags": self.count, "step_seconds": self.step_seconds, "horizon": self.horizon}
+
     @property
     def reach_seconds(self) -> int:
         return self.reach * self.step_seconds
@@ -64,7 +71,7 @@ def history_panels(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags())
     ).withColumn("list_position", F.col("place") + _OWN)
     return (
         _gather_strips(cells, entries, lags, "width")
-        .selectExpr(*BLOCK, "width", f"strips[{_OWN}] AS own", _panel(lags))
+        .selectExpr(*BLOCK, "width", f"strips[{_OWN}] AS own", _panel(lags.reach + BLOCK_STEPS))
         .where("own IS NOT NULL")
     )
 
@@ -125,12 +132,17 @@ def blocks_of(points: DataFrame, lags: Lags = Lags()) -> DataFrame:
     return bucket_masks(points, "target_id", lags.step_seconds)
 
 
+def points_of(blocks: DataFrame, lags: Lags = Lags()) -> DataFrame:
+    """The reverse of :func:`blocks_of`."""
+    return _masked_offsets(blocks).selectExpr("target_id", _bucket_at_offset(lags))
+
+
 def blocks_fed_by(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags()) -> DataFrame:
     """Like :func:`blocks_of`, for the points whose features read any of ``cells``."""
     ahead = cells.selectExpr("*", f"explode(sequence({lags.horizon}, {lags.reach})) AS steps")
     fed = ahead.withColumn("bucket_ts", shift("bucket_ts", F.col("steps") * lags.step_seconds))
     masks = bucket_masks(fed, "monitor_id", lags.step_seconds)
-    listed = join_listed(listed_pairs(neighbours), masks, along="block")
+    listed = join_listed(listed_pairs(neighbours), masks)
     return listed.groupBy(BLOCK).agg(F.bit_or("mask").alias("mask"))
 
 
@@ -138,28 +150,64 @@ def wanted_panels(
     cells: DataFrame, neighbours: DataFrame, blocks: DataFrame, lags: Lags = Lags()
 ) -> DataFrame:
     """The panels for the ``blocks`` of known targets, with the other columns of ``neighbours``."""
-    strips = _gather_strips(cells, list_entries(neighbours), lags)
-    return (
-        blocks.join(neighbours.withColumn("width", F.array_size("neighbours")), "target_id")
-        .join(never_broadcast(strips), BLOCK, "left")
-        .selectExpr("* EXCEPT (neighbours, strips)", _panel(lags))
+    blocks = materialize(blocks.join(neighbours.select("target_id", "neighbours"), "target_id"))
+    entries = blocks.selectExpr(*BLOCK, "posexplode(neighbours) AS (list_position, monitor_id)")
+    panels = (
+        blocks.withColumn("width", F.array_size("neighbours"))
+        .join(never_broadcast(_gather_strips(cells, entries, lags)), BLOCK, "left")
+        .selectExpr("* EXCEPT (neighbours, strips)", _panel(lags.reach + BLOCK_STEPS))
     )
+    more = neighbours.drop("neighbours")
+    return panels if more.columns == ["target_id"] else panels.join(more, "target_id")
 
 
 def unfold_wanted(panels: DataFrame, lags: Lags = Lags()) -> DataFrame:
-    """One row with ``features`` for each point in the masks of :func:`wanted_panels`."""
-    return (
-        panels.selectExpr("*", f"explode(sequence(0, {BLOCK_STEPS - 1})) AS offset")
-        .where("getbit(mask, offset) = 1")
-        .selectExpr("* EXCEPT (block, mask, width, panel, offset)", *_vector(lags))
-    )
+    """One row with its ``offset`` and ``features`` for each point of :func:`wanted_panels`."""
+    points = _masked_offsets(panels)
+    return points.selectExpr("* EXCEPT (block, mask, width, panel)", *_vector(lags))
 
 
 def features_at(
     cells: DataFrame, neighbours: DataFrame, points: DataFrame, lags: Lags = Lags()
 ) -> DataFrame:
-    """The ``features`` for a forecast of each distinct target and bucket in ``points``."""
-    return unfold_wanted(wanted_panels(cells, neighbours, blocks_of(points, lags), lags), lags)
+    """The ``features`` for a forecast of each distinct target and bucket in stored ``points``.
+
+    Only the times that they look back on are read, and only their targets' strips are built.
+    """
+    needed = covering_spans(points, "bucket_ts", before=lags.reach_seconds // MINUTE, after=-1)
+    cells = cells.where(within("bucket_ts", needed))
+    panels = wanted_panels(cells, neighbours, blocks_of(points, lags), lags)
+    return unfold_wanted(panels, lags).drop("offset")
+
+
+def feature_period(as_of: str | datetime, lags: Lags = Lags()) -> tuple[datetime, datetime]:
+    """Start and end of the buckets that feed the forecast for the bucket of ``as_of``."""
+    start = bucket_of(as_of, lags.step_seconds) - timedelta(seconds=lags.reach_seconds)
+    return start, start + timedelta(seconds=lags.count * lags.step_seconds)
+
+
+def features_for_all(
+    cells: DataFrame, neighbours: DataFrame, as_of: str | datetime, lags: Lags = Lags()
+) -> DataFrame:
+    """Add the ``features`` for the bucket of ``as_of`` to each row of ``neighbours``.
+
+    One bucket needs no blocks: a strip is just a monitor's few speeds, and a panel is the vector.
+    """
+    period = Span.between(*feature_period(as_of, lags))
+    slot = f"(unix_seconds(bucket_ts) - {period.start}) DIV {lags.step_seconds}"
+    speeds = [
+        mean_speed(*(F.expr(f"sum({name}) FILTER (WHERE {slot} = {at})") for name in _TOTALS))
+        for at in range(lags.count)
+    ]
+    recent = drop_empty_cells(cells.where(within("bucket_ts", [period])))
+    strips = recent.groupBy("monitor_id").agg(F.array(*speeds).alias("strip"))
+    listed = join_listed(list_entries(neighbours), strips)
+    return (
+        neighbours.withColumn("width", F.array_size("neighbours"))
+        .join(listed.groupBy("target_id").agg(_by_position()), "target_id", "left")
+        .selectExpr(*neighbours.columns, _panel(lags.count))
+        .withColumnRenamed("panel", "features")
+    )
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -182,7 +230,7 @@ def serving_features(
     cells: DataFrame, neighbours: DataFrame, requests: DataFrame, lags: Lags = Lags()
 ) -> DataFrame:
     """Add ``features`` and ``n_missing`` to every valid request for a known target."""
-    points = with_bucket(requests, lags)
+    points = materialize(with_bucket(requests, lags))
     n_missing = F.array_size("features") - F.array_size(F.array_remove("features", MISSING))
     vectors = features_at(cells, neighbours, points, lags).withColumn("n_missing", n_missing)
     answered = salted_join(points, vectors, POINT, spread_by=requests.columns)
@@ -242,38 +290,46 @@ def coverage_by_entry(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags
 def _gather_strips(cells: DataFrame, entries: DataFrame, lags: Lags, *also_by: str) -> DataFrame:
     """Per target and block, a map ``strips`` from list position to that monitor's strip.
 
-    Each row becomes many vectors, so the rows go to all tasks however few their bytes are.
+    Entries that name a ``block`` get only that one. Each row becomes many vectors, so the rows go
+    to all tasks however few their bytes are.
     """
     if lags.step_seconds != MINUTE:
         cells = coarsen_cells(cells, lags.step_seconds)
-    strips = speed_strips(with_mean_speed(cells), lags.reach, lags.step_seconds)
+    also_on, needed = (["block"], entries) if "block" in entries.columns else ([], None)
+    strips = speed_strips(with_mean_speed(cells), lags.reach, lags.step_seconds, needed)
     return (
-        join_listed(entries, strips, along="block")
+        join_listed(entries, strips, *also_on)
         .repartition(task_count(cells.sparkSession), *BLOCK)
         .groupBy(*BLOCK, *also_by)
-        .agg(F.expr("map_from_entries(collect_list(struct(list_position, strip))) AS strips"))
+        .agg(_by_position())
     )
 
 
-def _places(lags: Lags) -> str:
-    return f"sequence(0, {lags.reach + BLOCK_STEPS - 1})"
+def _by_position() -> Column:
+    return F.expr("map_from_entries(collect_list(struct(list_position, strip))) AS strips")
 
 
-def _panel(lags: Lags) -> str:
+def _panel(n_buckets: int) -> str:
     """Interleave ``strips`` bucket by bucket. A position without a strip is all ``MISSING``."""
     in_list_order = "transform(array_repeat(0, width), (unused, position) -> strips[position])"
     bucket = f"transform(listed, strip -> coalesce(strip[place], {MISSING}D))"
-    interleaved = f"flatten(transform({_places(lags)}, place -> {bucket}))"
+    interleaved = f"flatten(transform(sequence(0, {n_buckets - 1}), place -> {bucket}))"
     return f"{let('listed', in_list_order, interleaved)} AS panel"
 
 
+def _masked_offsets(blocks: DataFrame) -> DataFrame:
+    offsets = blocks.selectExpr("*", f"explode(sequence(0, {BLOCK_STEPS - 1})) AS offset")
+    return offsets.where("getbit(mask, offset) = 1")
+
+
 def _slice_of(panel: str, lags: Lags) -> str:
     return f"slice({panel}, offset * width + 1, width * {lags.count})"
 
 
+def _bucket_at_offset(lags: Lags) -> str:
+    return f"timestamp_seconds((block * {BLOCK_STEPS} + offset) * {lags.step_seconds}) AS bucket_ts"
+
+
 def _vector(lags: Lags) -> list[str]:
     """The time and the features of the bucket at ``offset`` in a block."""
-    return [
-        f"timestamp_seconds((block * {BLOCK_STEPS} + offset) * {lags.step_seconds}) AS bucket_ts",
-        f"{_slice_of('panel', lags)} AS features",
-    ]
+    return [_bucket_at_offset(lags), f"{_slice_of('panel', lags)} AS features"]

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import utc_day
-from roadflow.functions.speed import CLEAR_LEVEL, MISSING, N_LEVELS, same_status, speed_level
+from roadflow.functions.speed import (
+    CLEAR_LEVEL,
+    MISSING,
+    N_LEVELS,
+    congestion_status,
+    same_status,
+    speed_level,
+)
 from roadflow.learning.bulk_scoring import panel_levels
 from roadflow.operators.cells import summed, with_speed_level
 from roadflow.operators.features import (
@@ -40,7 +47,12 @@ def forecast_blocks(
     A model is joined to a block of points at a time, so its weights are not shuffled per point.
     """
     panels = wanted_panels(cells, models, blocks, lags)
-    return with_prediction(unfold_wanted(panels, lags)).select(*POINT, *ANSWER)
+    return (
+        unfold_wanted(panels.withColumn("levels", panel_levels(BLOCK_STEPS)), lags)
+        .withColumn("prediction", F.expr("levels[offset]"))
+        .withColumn("status", congestion_status("prediction"))
+        .select(*POINT, *ANSWER)
+    )
 
 
 def forecast_times(
@@ -80,6 +92,7 @@ def replay_requests(
     requests: DataFrame,
 ) -> DataFrame:
     """Answer valid past requests as they would have been answered then. Repeats are scored once."""
+    requests = materialize(requests)
     answers = forecast_point_in_time(cells, neighbours, registry, saved, requests)
     answered = salted_join(requests, answers, FORECAST_KEY, ["request_id"])
     return answered.select("request_id", "target_id", "model_version", "prediction")

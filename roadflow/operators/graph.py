@@ -8,15 +8,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.operators.skew import salted_join
-from roadflow.session import materialize_counted
+from roadflow.operators.skew import (
+    ROWS_PER_LOOKUP_TASK,
+    deal_out,
+    hot_keys,
+    key_loads,
+    never_broadcast,
+    repeat_per_salt,
+    salted_join,
+)
+from roadflow.session import cached, materialize_counted, new_workspace, task_count
 from roadflow.tasks import chunks
 
-_UNREACHED = np.iinfo(np.int64).max
+_HOPS_PER_STEP = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,29 +62,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(sources: DataFrame, links: DataFrame) -> DataFrame:
     """For each monitor that reaches one of ``sources``, the ``hops`` and the ``nearest_id``.
 
-    Ties go to the smallest id. Links are partitioned by range, and each task carries the distances
-    known so far as far as its own links go. The number of steps thus follows how often a shortest
-    path changes partitions, not how long it is.
+    Ties go to the smallest id, and ``links`` must go both ways. They are partitioned once, with
+    junctions split. Only the frontier and the rings just behind it are shuffled after that, since
+    no link leads further back. The work does not depend on how ids are spread over the roads.
     """
-    links, _ = materialize_counted(links)
-    best, n_improved = materialize_counted(
-        sources.selectExpr("monitor_id", "struct(0 AS hops, monitor_id AS nearest_id) AS route")
+    spark, key = links.sparkSession, ["monitor_id"]
+    stays = links.selectExpr("monitor_id", "monitor_id AS linked_id", "0 AS length").distinct()
+    moves, _ = materialize_counted(links.selectExpr(*key, "linked_id", "1 AS length").union(stays))
+    junctions, _ = materialize_counted(hot_keys(key_loads(moves, key), ROWS_PER_LOOKUP_TASK))
+    moves = deal_out(moves, junctions, key, ["linked_id"])
+
+    folder, reach = new_workspace(spark, "routes"), 0
+    starts = sources.selectExpr("monitor_id", "0 AS hops", "monitor_id AS nearest_id").distinct()
+    rings, n_frontier = materialize_counted(starts, f"{folder}/reach={reach}")
+    with cached(moves.repartition(task_count(spark), *key, "salt")) as moves:
+        while n_frontier:
+            for _ in range(_HOPS_PER_STEP):
+                rings = _one_hop_further(repeat_per_salt(rings, junctions, key), moves, reach)
+                reach += 1
+            is_frontier = F.col("hops") == reach
+            rings, n_frontier = materialize_counted(rings, f"{folder}/reach={reach}", is_frontier)
+    steps = spark.read.schema("monitor_id string, hops int, nearest_id string, reach int")
+    return steps.parquet(folder).where(f"hops > reach - {_HOPS_PER_STEP}").drop("reach")
+
+
+def _one_hop_further(rings: DataFrame, moves: DataFrame, frontier: int) -> DataFrame:
+    return (
+        rings.where(f"hops > {frontier - _HOPS_PER_STEP}")
+        .join(never_broadcast(moves), ["monitor_id", "salt"])
+        .where(f"length = 0 OR hops = {frontier}")
+        .groupBy(F.col("linked_id").alias("monitor_id"))
+        .agg(F.expr("min(struct(hops + length AS hops, nearest_id)) AS route"))
+        .select("monitor_id", "route.*")
     )
-    while n_improved:
-        known = best.select("monitor_id", "route")
-        offers = (
-            links.join(known, "monitor_id", "left")
-            .select("monitor_id", "linked_id", "route.*")
-            .repartitionByRange("monitor_id", "linked_id")
-            .mapInArrow(_local_routes, "monitor_id string, hops int, nearest_id string")
-            .selectExpr("monitor_id", "struct(hops, nearest_id) AS offer")
-        )
-        routes = known.unionByName(offers, allowMissingColumns=True).groupBy("monitor_id")
-        best, n_improved = materialize_counted(
-            routes.agg(F.expr("min(coalesce(route, offer)) AS route"), F.min("route").alias("old")),
-            counted=F.expr("NOT route <=> old"),
-        )
-    return best.select("monitor_id", "route.*")
 
 
 def _follow(later: DataFrame, move: DataFrame) -> DataFrame:
@@ -99,29 +116,6 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(roots)})
 
 
-def _local_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The best route to each monitor over a chunk of links, as hops * n + rank of the source."""
-    for links in chunks(batches):
-        ends = pa.concat_arrays([links["monitor_id"], links["linked_id"]]).dictionary_encode()
-        here, there = np.split(ends.indices.to_numpy(), 2)
-        starts = links["hops"].is_valid().to_numpy(zero_copy_only=False)
-        hops, nearest = links["hops"].drop_null().to_numpy(), links["nearest_id"].drop_null()
-        sources = nearest.unique().sort()
-        n = np.int64(len(sources) + 1)
-
-        cost = np.full(len(ends.dictionary), _UNREACHED)
-        cost[here[starts]] = hops * n + pc.index_in(nearest, sources).to_numpy()
-        while starts.any():
-            before = cost.copy()
-            np.minimum.at(cost, there[starts], before[here[starts]] + n)
-            starts = (cost < before)[here]
-
-        reached = np.flatnonzero(cost < _UNREACHED)
-        hops, ranks = np.divmod(cost[reached], n)
-        columns = [ends.dictionary.take(reached), hops.astype(np.int32), sources.take(ranks)]
-        yield pa.record_batch(columns, names=["monitor_id", "hops", "nearest_id"])
-
-
 def lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that each one is connected to."""
     root = np.arange(n_nodes)

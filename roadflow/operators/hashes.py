@@ -11,7 +11,7 @@ model pointer  ``model``                target      a path ending in ``_<version
 =============  =======================  ==========  ===============================
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import format_utc, format_utc_minute, parse_utc, utc_day
@@ -31,6 +31,14 @@ def to_hash_rows(cells: DataFrame) -> DataFrame:
     )
 
 
+def cell_time() -> Column:
+    """The minute that a cell's key and field name; null if they name none."""
+    key, field = F.col("hash_key"), F.col("hash_field")
+    date = F.concat_ws("-", key.substr(1, 4), key.substr(5, 2), key.substr(7, 2))
+    time = F.concat_ws(":", field.substr(1, 2), field.substr(3, 2), F.lit("00"))
+    return parse_utc(F.concat_ws(" ", date, time))
+
+
 def parse_hash_rows(hash_rows: DataFrame) -> DataFrame:
     """Add the cell that each row spells out, and ``is_cell``: whether it is well-formed."""
     key, field, value = F.col("hash_key"), F.col("hash_field"), F.col("hash_value")
@@ -39,11 +47,9 @@ def parse_hash_rows(hash_rows: DataFrame) -> DataFrame:
         & field.rlike(r"\A[0-9]{4}\z")
         & value.rlike(r"\A[0-9]+-[0-9]+\z")
     )
-    date = F.concat_ws("-", key.substr(1, 4), key.substr(5, 2), key.substr(7, 2))
-    time = F.concat_ws(":", field.substr(1, 2), field.substr(3, 2), F.lit("00"))
     cell = F.struct(
         F.substr(key, F.lit(10)).alias("monitor_id"),
-        parse_utc(F.concat_ws(" ", date, time)).alias("bucket_ts"),
+        cell_time().alias("bucket_ts"),
         F.substring_index(value, "-", 1).try_cast("long").alias("speed_sum"),
         F.substring_index(value, "-", -1).try_cast("long").alias("car_count"),
     )

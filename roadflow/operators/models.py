@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.clock import format_utc
 from roadflow.functions.columns import with_costly_column
-from roadflow.functions.scoring import best_level, log_loss, margins, model_width
+from roadflow.functions.scoring import best_level, log_loss, model_width
 from roadflow.functions.speed import congestion_status
+from roadflow.learning.bulk_scoring import row_margins
 from roadflow.operators.features import Lags
-from roadflow.operators.skew import pair_loads, salted_join
+from roadflow.operators.skew import ROWS_PER_LOOKUP_TASK, pair_loads, salted_join
+from roadflow.session import materialize
 
 # A model's version is the time of its training run.
 VERSION_FORMAT = "%Y%m%d%H%M%S"
@@ -32,6 +34,22 @@ def split_examples(examples: DataFrame, train_share: float = 0.6, seed: int = 11
     return examples.withColumn("split_name", F.when(trains, "train").otherwise("test"))
 
 
+def with_spacing(rows: DataFrame) -> DataFrame:
+    """Models or registry entries with their spacing. Those that record none have the default."""
+    recorded = {name: F.col(name) for name in rows.columns}
+    spacing = {
+        name: F.coalesce(recorded.get(name, F.lit(None)), F.lit(default))
+        for name, default in Lags().columns.items()
+    }
+    return rows.withColumns(spacing)
+
+
+def made_with(rows: DataFrame, lags: Lags) -> DataFrame:
+    """The models or registry entries whose spacing is ``lags``."""
+    same = " AND ".join(f"{name} = {value}" for name, value in lags.columns.items())
+    return with_spacing(rows).where(same)
+
+
 def current_entries(registry: DataFrame) -> DataFrame:
     """Each target's greatest registered version with its path, and its ``n_versions``."""
     newest = F.max(F.struct("model_version", "model_path")).alias("entry")
@@ -42,9 +60,10 @@ def current_entries(registry: DataFrame) -> DataFrame:
 
 
 def with_saved_model(entries: DataFrame, saved: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``weights`` saved at each entry's path, and the list they were ``made_for``."""
-    models = saved.select("model_path", F.col("neighbours").alias("made_for"), "weights")
-    return entries.join(models, "model_path", how)
+    """Add the ``weights`` saved at each entry's path, their spacing and the list ``made_for``."""
+    spacing, made_for = Lags().columns, F.col("neighbours").alias("made_for")
+    models = with_spacing(saved).select("model_path", made_for, "weights", *spacing)
+    return entries.drop(*spacing).join(models, "model_path", how)
 
 
 def current_models(registry: DataFrame, saved: DataFrame) -> DataFrame:
@@ -58,8 +77,8 @@ def registered_models(registry: DataFrame, saved: DataFrame) -> DataFrame:
 
 
 def fitting_models(models: DataFrame, neighbours: DataFrame, lags: Lags = Lags()) -> DataFrame:
-    """The models that are whole and were made for their target's present ``neighbours``."""
-    paired = models.join(neighbours.select("target_id", "neighbours"), "target_id")
+    """The whole models that were made for ``lags`` and their target's present ``neighbours``."""
+    paired = made_with(models, lags).join(neighbours.select("target_id", "neighbours"), "target_id")
     usable = paired.where(_same_list() & _takes_features(lags))
     return usable.select("target_id", "model_version", "neighbours", "weights")
 
@@ -88,7 +107,7 @@ def model_states(
 
 def with_prediction(rows: DataFrame) -> DataFrame:
     """Score rows that hold ``features`` and ``weights``; adds ``prediction`` and ``status``."""
-    scored = with_costly_column(rows, "margins", margins()).drop("weights")
+    scored = with_costly_column(rows, "margins", row_margins()).drop("weights")
     scored = scored.withColumn("prediction", best_level("margins"))
     return scored.withColumn("status", congestion_status("prediction"))
 
@@ -98,11 +117,12 @@ def predict_levels(examples: DataFrame, models: DataFrame, how: str = "left") ->
 
     An example without such a model gets nulls, or is dropped with ``how="inner"``.
     """
-    whole = with_costly_column(models, "n_features", model_width())
+    whole = materialize(models.withColumn("n_features", model_width()))
     sized = examples.withColumn("n_features", F.array_size("features"))
     identity = [name for name in examples.columns if name != "features"]
     keys = ["target_id", "n_features"]
-    paired = salted_join(sized, whole, keys, identity, how, loads=pair_loads(sized, whole, keys))
+    heavy = materialize(pair_loads(sized, whole, keys).where(f"load > {ROWS_PER_LOOKUP_TASK}"))
+    paired = salted_join(sized, whole, keys, identity, how, loads=heavy)
     return with_prediction(paired).drop("n_features")
 
 

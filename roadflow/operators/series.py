@@ -129,18 +129,20 @@ def bucket_masks(rows: DataFrame, owner: str, step_seconds: int = MINUTE) -> Dat
     )
 
 
-def speed_strips(speeds: DataFrame, reach: int = 0, step_seconds: int = MINUTE) -> DataFrame:
+def speed_strips(
+    speeds: DataFrame, reach: int = 0, step_seconds: int = MINUTE, only: DataFrame | None = None
+) -> DataFrame:
     """Pack each monitor's ``avg_speed`` into one ``strip`` per ``block``, ``MISSING`` where absent.
 
-    A strip starts ``reach`` buckets before its block.
+    A strip starts ``reach`` buckets before its block. ``only`` can list the strips that are needed.
     """
     blocks = f"sequence(floor(step / {BLOCK_STEPS}), floor((step + {reach}) / {BLOCK_STEPS}))"
     sparse = f"map_from_entries(collect_list(struct(int(step - block * {BLOCK_STEPS}), avg_speed)))"
     places = f"sequence({-reach}, {BLOCK_STEPS - 1})"
     dense = f"transform({places}, place -> coalesce(by_place[place], {MISSING}D))"
-    return (
-        speeds.withColumn("step", step_index("bucket_ts", step_seconds))
-        .selectExpr("*", f"explode({blocks}) AS block")
-        .groupBy("monitor_id", "block")
-        .agg(F.expr(let("by_place", sparse, dense)).alias("strip"))
-    )
+    strip = ["monitor_id", "block"]
+    placed = speeds.withColumn("step", step_index("bucket_ts", step_seconds))
+    placed = placed.selectExpr("*", f"explode({blocks}) AS block")
+    if only is not None:
+        placed = placed.join(only.select(strip).distinct(), strip, "left_semi")
+    return placed.groupBy(strip).agg(F.expr(let("by_place", sparse, dense)).alias("strip"))

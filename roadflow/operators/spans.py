@@ -10,10 +10,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, step_index, utc
+from roadflow.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, QUARTER_HOUR, step_index, utc
 
-# Rows that lie on more days than this are covered by a single span.
-_MAX_DAYS = 1_000
+# The last epoch second that a timestamp can hold.
+END_OF_TIME = (2**63 - 1) // MICROS_PER_SECOND
+
+# Rows that lie in more periods than this are covered by longer ones.
+_MAX_PERIODS = 1_000
 
 
 class Span(NamedTuple):
@@ -28,8 +31,7 @@ class Span(NamedTuple):
 
     @classmethod
     def since(cls, start: int) -> "Span":
-        """From ``start`` to the last time that a timestamp can hold."""
-        return cls(start, np.iinfo(np.int64).max // MICROS_PER_SECOND)
+        return cls(start, END_OF_TIME)
 
     @classmethod
     def of_day(cls, day: str) -> "Span":
@@ -51,24 +53,32 @@ def within(time: str, spans: list[Span]) -> Column:
     return reduce(or_, inside, F.lit(False))
 
 
+def seconds_within(epoch_second: Column, spans: list[Span]) -> Column:
+    """Like :func:`within`, for a time in whole epoch seconds."""
+    inside = [(epoch_second >= span.start) & (epoch_second < span.end) for span in spans]
+    return reduce(or_, inside, F.lit(False))
+
+
 def covering_spans(
     rows: DataFrame, time: str, before: int = 0, after: int = 0, max_spans: int = 16
 ) -> list[Span]:
     """A few spans that cover the minutes of ``rows``, widened by ``before`` and ``after`` minutes.
 
-    One range per UTC day is fetched, so that a clock that is years off does not pull in the years
-    between. All but the widest gaps between those ranges are closed to keep the filter short.
+    One range per quarter hour is fetched, so that a late row or a wrong clock does not pull in the
+    time between. All but the widest gaps between those ranges are closed to keep the filter short.
     """
     dated = rows.where(F.col(time).isNotNull())
     extent = [F.min(step_index(time)).alias("first"), F.max(step_index(time)).alias("last")]
-    days = dated.groupBy(step_index(time, DAY)).agg(*extent)
-    bounds = days.orderBy("first").take(_MAX_DAYS + 1)
-    if len(bounds) > _MAX_DAYS:
+    for period in (QUARTER_HOUR, DAY):
+        periods = dated.groupBy(step_index(time, period)).agg(*extent)
+        if len(bounds := periods.orderBy("first").take(_MAX_PERIODS + 1)) <= _MAX_PERIODS:
+            break
+    else:
         bounds = dated.agg(*extent).collect()
     if not bounds:
         return []
-    starts = sorted((day.first - before) * MINUTE for day in bounds)
-    ends = sorted((day.last + after + 1) * MINUTE for day in bounds)
+    starts = sorted((each.first - before) * MINUTE for each in bounds)
+    ends = sorted((each.last + after + 1) * MINUTE for each in bounds)
     gaps = [Span(end, start) for end, start in zip(ends, starts[1:]) if end < start]
     widest = sorted(gaps, key=lambda gap: gap.start - gap.end)[: max_spans - 1]
     edges = sorted([starts[0], *(edge for gap in widest for edge in gap), ends[-1]])

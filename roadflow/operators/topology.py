@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.speed import congestion_status, mean_speed, speed_level
 from roadflow.operators.cells import drop_empty_cells, with_mean_speed
-from roadflow.operators.skew import ROWS_PER_FAN_OUT_TASK, salted_join
+from roadflow.operators.skew import salted_join
 from roadflow.session import materialize_counted
 
 PAIR = ["target_id", "monitor_id"]
 
-# A series has at most a row per minute, so a fixed number of lanes is enough for any monitor.
-_LANES = 16
+# A series has at most a row per minute, so this bounds the rows that one task makes of a monitor.
+_LISTINGS_PER_TASK = 16
 
 
 def list_entries(neighbours: DataFrame) -> DataFrame:
@@ -43,17 +43,14 @@ def network_links(neighbours: DataFrame) -> DataFrame:
     return pairs.select(both_ways.alias("monitor_id", "linked_id")).distinct()
 
 
-def join_listed(listings: DataFrame, series: DataFrame, along: str = "bucket_ts") -> DataFrame:
-    """Give every (``target_id``, ``monitor_id``) row all of that monitor's rows in ``series``.
+def join_listed(listings: DataFrame, series: DataFrame, *also_on: str) -> DataFrame:
+    """Give every (``target_id``, ``monitor_id``) row that monitor's rows in ``series``.
 
-    Either side can be heavy, so both are split: a monitor's series into lanes by the column
-    ``along``, and the listings of a junction that many targets list by salting.
+    Each listing is shuffled once. Those of a junction that many targets list are split over tasks,
+    and only its series is repeated.
     """
-    by_lane = listings.withColumn("lane", F.expr(f"explode(sequence(0, {_LANES - 1}))"))
-    lanes = series.withColumn("lane", F.expr(f"pmod(hash({along}), {_LANES})"))
-    keys = ["monitor_id", "lane"]
-    joined = salted_join(by_lane, lanes, keys, ["target_id"], rows_per_task=ROWS_PER_FAN_OUT_TASK)
-    return joined.drop("lane")
+    keys = ["monitor_id", *also_on]
+    return salted_join(listings, series, keys, ["target_id"], rows_per_task=_LISTINGS_PER_TASK)
 
 
 def neighbour_stats(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -126,7 +123,7 @@ def reachable_monitors(neighbours: DataFrame, max_hops: int) -> DataFrame:
     for hops in range(2, max_hops + 1):
         if hops > 2:
             reached, _ = materialize_counted(reached)
-        further = join_listed(reached.where(F.col("hops") == hops - 1), steps, "next_id").select(
+        further = join_listed(reached.where(F.col("hops") == hops - 1), steps).select(
             "target_id", F.col("next_id").alias("monitor_id"), F.lit(hops).alias("hops")
         )
         reached = reached.unionByName(further).groupBy(PAIR).agg(F.min("hops").alias("hops"))

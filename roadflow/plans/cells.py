@@ -1,14 +1,19 @@
 """Queries that compute cells from readings, and read and maintain the cell store."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.functions.clock import utc_day
+from roadflow.functions.clock import MINUTE, utc, utc_day
 from roadflow.jobs.maintenance import run_backfill, run_compaction, run_merge
 from roadflow.operators import cells, health, sketches
-from roadflow.operators.readings import usable_readings
+from roadflow.operators.readings import parse_messages, typed_readings, usable_readings
 from roadflow.operators.topology import listed_pairs
 from roadflow.plans import shared_sql as sql
 from roadflow.plans.workspace import Workspace
+from roadflow.sources import layouts
+from roadflow.sources.cell_store import CellStore
+from roadflow.sources.store import Receipt
 from roadflow.sources.tables import read_stats, read_table
 
 
@@ -79,7 +84,7 @@ def backfill_minute_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell store after recomputing cells from the readings, with what happened to each."""
     space = Workspace(spark, data_dir, "backfill")
     stored = run_backfill(space.table("speed_readings"), space.copy_cell_store())
-    return cells.compare_cells(stored, space.table("minute_cells"))
+    return cells.compare_cells(stored.drop("step_seconds"), space.table("minute_cells"))
 
 
 BACKFILL_MINUTE_CELLS_SQL = f"""
@@ -100,7 +105,7 @@ def merge_additional_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir, "merge")
     cells_path, delivery = space.copy_cell_store(), space.table("speed_readings")
     run_merge(delivery, cells_path, delivery_id="speed_readings")
-    return run_merge(delivery, cells_path, delivery_id="speed_readings")
+    return run_merge(delivery, cells_path, delivery_id="speed_readings").drop("step_seconds")
 
 
 MERGE_ADDITIONAL_READINGS_SQL = f"""
@@ -129,6 +134,53 @@ GROUP BY 1, 2, 3
 """
 
 
+def maintain_cell_store(
+    spark: SparkSession, data_dir: str, before: str = "2025-03-12 00:00:00"
+) -> DataFrame:
+    """The cell store and its refused cells after a fold, a late delivery, corrections and a fold.
+
+    The readings are added to their minutes or folded hours. The messages' cells replace stored
+    minutes, and are refused where those are folded. Superseded files are deleted at the end.
+    """
+    space = Workspace(spark, data_dir, "life-cycle")
+    store, refused = CellStore(spark, space.path("cells")), space.store("refused", layouts.CELLS)
+    delivery = usable_readings(space.table("speed_readings"))
+    corrections = typed_readings(parse_messages(space.table("monitor_messages")), "drop")
+
+    store.replace_minutes(cells.drop_empty_cells(space.table("minute_cells")))
+    store.fold(before)
+    store.add(cells.bucket_speed_stats(delivery), Receipt("delivery speed_readings"))
+    store.replace_minutes(cells.bucket_speed_stats(corrections), refused)
+    store.fold(utc(before) + timedelta(hours=1))
+    store.reclaim()
+
+    set_aside = refused.read().selectExpr("*", f"{MINUTE} AS step_seconds", "true AS refused")
+    both = store.read_all().selectExpr("*", "false AS refused").unionByName(set_aside)
+    return both.select(*cells.CELL_KEY, "step_seconds", "speed_sum", "car_count", "refused")
+
+
+MAINTAIN_CELL_STORE_SQL = f"""
+WITH {sql.READINGS}, {sql.MESSAGES},
+corrections AS (
+    SELECT monitor_id, bucket_ts, sum(speed)::BIGINT AS speed_sum, count(*) AS car_count
+    FROM valid GROUP BY ALL
+),
+accepted AS (FROM corrections WHERE bucket_ts >= '2025-03-12 00:00:00'),
+corrected AS (
+    FROM (FROM minute_cells WHERE car_count > 0 UNION ALL FROM reading_cells)
+    ANTI JOIN accepted USING (monitor_id, bucket_ts)
+    UNION ALL FROM accepted
+)
+SELECT monitor_id, if(is_old, date_trunc('hour', bucket_ts), bucket_ts) AS bucket_ts,
+    if(is_old, 3600, 60) AS step_seconds,
+    sum(speed_sum)::BIGINT AS speed_sum, sum(car_count)::BIGINT AS car_count, false AS refused
+FROM (SELECT *, bucket_ts < '2025-03-12 01:00:00' AS is_old FROM corrected) GROUP BY 1, 2, 3
+UNION ALL
+SELECT monitor_id, bucket_ts, 60, speed_sum, car_count, true
+FROM corrections WHERE bucket_ts < '2025-03-12 00:00:00'
+"""
+
+
 def rollup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells rolled up to quarter hours, hours and days, with speeds weighted by vehicles."""
     return cells.roll_up(read_table(spark, data_dir, "minute_cells"))

@@ -52,7 +52,8 @@ FROM model_registry GROUP BY target_id
 def import_cell_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the cells of overlapping dumps into a new cell store."""
     space = Workspace(spark, data_dir, "cell-import")
-    return run_cell_import(space.table("cell_dump"), space.path("cells"), space.path("quarantine"))
+    paths = space.path("cells"), space.path("quarantine")
+    return run_cell_import(space.table("cell_dump"), *paths).drop("step_seconds")
 
 
 IMPORT_CELL_DUMP_SQL = """
@@ -98,7 +99,7 @@ def import_model_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir, "pointer-import")
     store = ModelStore(spark, space.path("models"))
     store.register_models(hashes.dumped_model_pointers(space.table("cell_dump")))
-    return store.registry.read()
+    return store.entries()
 
 
 IMPORT_MODEL_POINTERS_SQL = """

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.jobs.forecasting import run_forecast, run_requests, with_forecast_status
+from roadflow.jobs.outlook import run_horizon_training, run_outlook
 from roadflow.jobs.training import run_training
 from roadflow.operators import forecasts
-from roadflow.operators.features import valid_requests
+from roadflow.operators.anchors import attach_labels, training_anchors
+from roadflow.operators.features import features_for_all, training_period, valid_requests
 from roadflow.operators.models import current_models, fitting_models
 from roadflow.plans import shared_sql as sql
 from roadflow.plans.workspace import Workspace
 from roadflow.session import materialize, side_by_side
 from roadflow.sources import layouts
-from roadflow.sources.tables import read_table, read_tables, stream_table, table_path
-from roadflow.streaming.ingest import run_ingest
+from roadflow.sources.model_store import ModelStore
+from roadflow.sources.tables import read_stats, read_table, read_tables, stream_table, table_path
+from roadflow.streaming.ingest import run_ingest, run_sliding_ingest
 from roadflow.streaming.runner import Runner, wait_for
 
 _NETWORK = ("minute_cells", "target_neighbours")
@@ -112,6 +115,57 @@ def messages_to_forecasts(
     )
 
 
+def sliding_store_to_forecasts(
+    spark: SparkSession, data_dir: str, as_of: str = "2025-03-12 00:50:20"
+) -> DataFrame:
+    """Sliding ingest by arrival, age-scaled training and forecasting, all on one key-value store.
+
+    Each target's row has the labels it was trained and tested on, oldest first, its features at
+    ``as_of``, and the weights and forecast of its model if that was published.
+    """
+    space = Workspace(spark, data_dir, "sliding-end-to-end")
+    cells_path, models_path = space.path("hashes"), space.path("models")
+    neighbours = space.table("target_neighbours")
+
+    messages = stream_table(spark, data_dir, "monitor_messages")
+    runner, quarantine = Runner(space.path("checkpoint"), interval=None), space.path("quarantine")
+    wait_for(run_sliding_ingest(messages, cells_path, quarantine, runner, clock="arrival"))
+    run_training(cells_path, neighbours, as_of, models_path, space.path("report"), spacing="scaled")
+    predicted = run_forecast(cells_path, neighbours, models_path, as_of, space.path("forecasts"))
+
+    cells = read_stats(spark, cells_path, *training_period(as_of))
+    labelled = attach_labels(training_anchors(neighbours, as_of, spacing="scaled"), cells)
+    in_order = F.sort_array(F.collect_list(F.struct("anchor_ts", "label")))["label"]
+    weights = ModelStore(spark, models_path).load_models().select("target_id", "weights")
+    return (
+        features_for_all(cells, neighbours, as_of)
+        .join(labelled.groupBy("target_id").agg(in_order.alias("labels")), "target_id", "left")
+        .join(weights, "target_id", "left")
+        .join(predicted, "target_id")
+        .selectExpr(
+            "target_id",
+            "coalesce(labels, array()) AS labels",
+            "CAST(features AS array<float>)",
+            "weights",
+            "prediction",
+        )
+    )
+
+
+def train_and_serve_horizons(
+    spark: SparkSession, data_dir: str, as_of: str = "2025-03-12 00:30:00"
+) -> DataFrame:
+    """Every target's outlook up to half an hour, from models of three spacings in one registry."""
+    space = Workspace(spark, data_dir, "horizons")
+    cells_path, neighbours = table_path(data_dir, "minute_cells"), space.table("target_neighbours")
+    inputs = cells_path, neighbours, space.path("models")
+    models = run_horizon_training(*inputs, as_of)
+    key = ["target_id", "step_seconds", "horizon"]
+    return models.join(run_outlook(*inputs, space.path("outlooks"), as_of), key).select(
+        *key, "n_train", "weights", "bucket_ts", "features", "prediction"
+    )
+
+
 def replay_requests_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer past requests with the model that was current then, using nothing from later."""
     requests = valid_requests(read_table(spark, data_dir, "forecast_requests"))

@@ -1,20 +1,31 @@
 """Queries that replay the input tables through the streaming jobs and return the final stores.
 
-Each job is stopped at every time in ``stops`` and resumed from its checkpoint.
+Each job is stopped at every time in ``stops`` and resumed from its checkpoint. Messages come in
+their order of arrival, and of the readings one in twenty comes up to three hours late.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.clock import utc_day
+from roadflow import schemas
+from roadflow.functions.clock import floor_time, utc_day
+from roadflow.functions.payload import decode_payload
 from roadflow.plans import shared_sql as sql
 from roadflow.plans.workspace import REPLAY_STOPS, Workspace
 from roadflow.sources import layouts
+from roadflow.sources.messages import read_messages
 from roadflow.streaming import forecasts, ingest, monitors
+from roadflow.streaming.publishing import run_live_publish
+from roadflow.streaming.runner import Runner
 
 Stops = Sequence[str]
 
+# Where the readings are cut into deliveries for a job that keeps running.
+LIVE_CUTS = ("2025-03-12 00:00:35", "2025-03-12 01:00:35")
+
 
 def ingest_minute_cells(
     spark: SparkSession, data_dir: str, stops: Stops = REPLAY_STOPS
@@ -97,7 +108,7 @@ def sliding_speed_windows(
 ) -> DataFrame:
     """Totals per monitor over 20-second windows that slide by 10 seconds."""
     space = Workspace(spark, data_dir, "windows")
-    feed, path = space.feed("speed_readings", "ts"), space.path("windows")
+    feed, path = space.reading_feed(), space.path("windows")
     space.replay(stops, lambda runner: ingest.run_sliding_windows(feed.stream(), path, runner))
     return space.store("windows", layouts.WINDOWS).read()
 
@@ -110,7 +121,7 @@ def stream_latest_monitor_state(
 ) -> DataFrame:
     """The live board with each monitor's newest minute and status."""
     space = Workspace(spark, data_dir, "board")
-    feed, path = space.feed("speed_readings", "ts"), space.path("board")
+    feed, path = space.reading_feed(), space.path("board")
     space.replay(stops, lambda runner: monitors.run_monitor_board(feed.stream(), path, runner))
     return space.store("board", layouts.MONITOR_BOARD).read().drop("speed_sum")
 
@@ -131,7 +142,7 @@ def stream_congestion_changes(
 ) -> DataFrame:
     """The live log of the minutes in which a monitor turns congested or clear."""
     space = Workspace(spark, data_dir, "changes")
-    feed, path = space.feed("speed_readings", "ts"), space.path("changes")
+    feed, path = space.reading_feed(), space.path("changes")
     space.replay(stops, lambda runner: monitors.run_status_changes(feed.stream(), path, runner))
     return space.store("changes", layouts.STATUS_CHANGES).read()
 
@@ -151,7 +162,7 @@ def stream_reporting_sessions(
 ) -> DataFrame:
     """Each monitor's spells of continuous reporting, open ones included."""
     space = Workspace(spark, data_dir, "sessions")
-    feed, path = space.feed("speed_readings", "ts"), space.path("sessions")
+    feed, path = space.reading_feed(), space.path("sessions")
     space.replay(stops, lambda runner: monitors.run_reporting_sessions(feed.stream(), path, runner))
     return space.store("sessions", layouts.SESSIONS).read()
 
@@ -177,7 +188,7 @@ def stream_live_forecasts(
 ) -> DataFrame:
     """Each target's next-minute forecasts, made and revised as readings arrive."""
     space = Workspace(spark, data_dir, "live-forecasts")
-    feed = space.feed("speed_readings", "ts")
+    feed = space.reading_feed()
     inputs = space.table("target_neighbours"), space.copy_model_store(), space.path("forecasts")
     space.replay(stops, lambda runner: forecasts.run_live_forecasts(feed.stream(), *inputs, runner))
     return space.store("forecasts", layouts.LIVE_FORECASTS).read().drop("model_version")
@@ -200,7 +211,7 @@ def stream_forecast_outcomes(
 ) -> DataFrame:
     """The error of each forecast, from matching the stream of forecasts with that of readings."""
     space = Workspace(spark, data_dir, "outcomes")
-    asked, seen = space.feed("stored_forecasts", "as_of"), space.feed("speed_readings", "ts")
+    asked, seen = space.feed("stored_forecasts", "as_of"), space.reading_feed()
     path = space.path("outcomes")
     space.replay(
         stops,
@@ -219,16 +230,62 @@ WHERE prediction IS NOT NULL
 
 
 def stream_retrain_and_swap_models(
-    spark: SparkSession, data_dir: str, stops: Stops = REPLAY_STOPS
+    spark: SparkSession, data_dir: str, cuts: Stops = LIVE_CUTS
 ) -> DataFrame:
     """Live forecasts from a stream that refits its weak models, with the version behind each.
 
-    Models are reviewed after every batch, so the stops also decide when they can be swapped.
+    One query runs throughout. It reviews its models after a batch, so at each of ``cuts``.
     """
     space = Workspace(spark, data_dir, "self-training")
-    feed = space.feed("speed_readings", "ts")
+    feed = space.reading_feed()
     inputs = space.table("target_neighbours"), space.copy_model_store(), space.path("forecasts")
-    space.replay(
-        stops, lambda runner: forecasts.run_self_training_forecasts(feed.stream(), *inputs, runner)
+    space.replay_live(
+        cuts, lambda runner: forecasts.run_self_training_forecasts(feed.stream(), *inputs, runner)
     )
     return space.store("forecasts", layouts.LIVE_FORECASTS).read()
+
+
+def stream_publish_and_ingest(
+    spark: SparkSession, data_dir: str, stops: Stops = REPLAY_STOPS, cuts: Stops = LIVE_CUTS[1:]
+) -> DataFrame:
+    """Publish and ingest the readings at the same time, and account for each by its outcome."""
+    space = Workspace(spark, data_dir, "publish-and-ingest")
+    feed, topic = space.reading_feed(), ("parquet", {"path": space.path("topic")})
+    stores = space.path("cells"), space.path("quarantine")
+
+    def both_sides(runner: Runner) -> list[StreamingQuery]:
+        publishing = run_live_publish(feed.stream(), *topic, space.path("rejected"), runner)
+        return publishing + ingest.run_ingest(read_messages(spark, *topic), *stores, runner)
+
+    def set_aside(outcome: str, rows: DataFrame) -> DataFrame:
+        minute = floor_time("ts").alias("bucket_ts")
+        groups = rows.groupBy(F.lit(outcome).alias("outcome"), "monitor_id", minute)
+        return groups.agg(F.count("*").alias("n_readings"), F.expr("bigint(NULL) AS speed_sum"))
+
+    space.replay_live(cuts, both_sides, stops)
+    rejected = spark.read.schema(schemas.READINGS).parquet(space.path("rejected"))
+    quarantined = space.store("quarantine", layouts.QUARANTINE).read()
+    quarantined = quarantined.withColumn("monitor_id", decode_payload("payload")["monitor_id"])
+    cells = space.store("cells", layouts.CELLS).read()
+    counted = cells.selectExpr("'counted'", "monitor_id", "bucket_ts", "car_count", "speed_sum")
+    uncounted = set_aside("rejected", rejected).union(set_aside("quarantined", quarantined))
+    return uncounted.union(counted)
+
+
+STREAM_PUBLISH_AND_INGEST_SQL = """
+WITH judged AS (
+    SELECT *,
+        CASE
+            WHEN monitor_id IS NULL OR speed IS NULL OR speed < 0 THEN 'rejected'
+            WHEN ts IS NULL THEN 'quarantined'
+            ELSE 'counted'
+        END AS outcome
+    FROM speed_readings
+)
+SELECT outcome,
+    if(outcome = 'rejected' OR length(monitor_id) > 4, monitor_id, lpad(monitor_id, 4, '0'))
+        AS monitor_id,
+    date_trunc('minute', ts) AS bucket_ts, count(*) AS n_readings,
+    (sum(speed) FILTER (outcome = 'counted'))::BIGINT AS speed_sum
+FROM judged GROUP BY 1, 2, 3
+"""

@@ -1,17 +1,14 @@
 """A place for one query to run its job on copies of the input tables."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.functions.columns import ColumnOrName
 from roadflow.session import new_workspace
 from roadflow.sources import layouts
 from roadflow.sources.model_store import ModelStore
 from roadflow.sources.store import Layout, Store
 from roadflow.sources.tables import read_table
-from roadflow.streaming.replay import Feed, replay
-from roadflow.streaming.runner import Runner
+from roadflow.streaming.replay import Feed, Job, Times, replay, replay_live, with_stragglers
 
 # Where a replayed stream stops and resumes by default: inside a minute and a window, so that their
 # totals have to be carried across the restart.
@@ -53,11 +50,19 @@ class Workspace:
         self.store("forecasts", layouts.FORECASTS).replace(earlier)
         return self.path("forecasts")
 
-    def feed(self, table: str, time: str) -> Feed:
+    def feed(self, table: str, time: ColumnOrName) -> Feed:
         """An input table that :meth:`replay` will deliver in the order of ``time``."""
         self._feeds.append(Feed(self.table(table), time, self.path(f"inbox/{table}")))
         return self._feeds[-1]
 
-    def replay(self, stops: Sequence[str], job: Callable[[Runner], list[StreamingQuery]]) -> None:
+    def reading_feed(self) -> Feed:
+        """The readings in the order of their time, but for some that are delivered late."""
+        return self.feed("speed_readings", with_stragglers("ts"))
+
+    def replay(self, stops: Times, job: Job) -> None:
         """Run a streaming job over all feeds, with a stop and a restart at each of ``stops``."""
         replay(self._feeds, stops, job, self.path("checkpoint"))
+
+    def replay_live(self, cuts: Times, job: Job, stops: Times = ()) -> None:
+        """Like :meth:`replay`, with further deliveries at ``cuts`` while the job keeps running."""
+        replay_live(self._feeds, cuts, job, self.path("checkpoint"), stops)

@@ -13,6 +13,7 @@ MODELS = (
     "model_path string, target_id string, model_version string, "
     "neighbours array<string>, weights array<array<double>>"
 )
+SPACING = "lags int, step_seconds int, horizon int"
 REGISTRY = "target_id string, model_version string, model_path string"
 REQUESTS = "request_id bigint, target_id string, as_of_text string"
 FORECASTS = "target_id string, as_of timestamp, prediction int"

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,7 @@ def build_session(
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python line of every column expression slows each micro-batch down.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A micro-batch can need more than the 100 compiled stages that Spark keeps by default.
@@ -70,6 +72,15 @@ def materialize_counted(
     return spark.read.schema(rows.schema).parquet(path), written.get["n_rows"]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one batch uses several times. Their lineage stays, so they can be rebuilt."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is computation rather than bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)

@@ -1,5 +1,6 @@
 """The few file operations that stores need, on any file system that the session can reach."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ class Folder:
         context = spark.sparkContext
         self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(context._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
@@ -35,15 +37,44 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all. It must not exist yet."""
+        """Create a file that readers see whole or not at all. Of two writers, only one succeeds."""
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._at(name)):
-            raise FileExistsError(f"another writer has already created {self.path}/{name}")
+        try:
+            if self.exists(name) or not self._claim(draft, self._at(name)):
+                raise FileExistsError(f"another writer has already created {self.path}/{name}")
+        finally:
+            self._fs.delete(draft, False)
+
+    def new_subfolder(self, prefix: str) -> str:
+        """An unused name that starts with ``prefix``, which this object may later ``discard``."""
+        name = f"{prefix}{uuid.uuid4().hex[:12]}"
+        self._own.add(name)
+        return name
+
+    def discard(self, name: str, part: str = "") -> None:
+        """Delete a subfolder that :meth:`new_subfolder` named, or one ``part`` of it."""
+        if name not in self._own:
+            raise PermissionError(f"{self.path}/{name} was not made by this run")
+        self._fs.delete(self._at(f"{name}/{part}"), True)
+        if not part:
+            self._own.remove(name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def _claim(self, draft, target) -> bool:
+        """Hadoop's rename refuses an existing target, except on a POSIX disk. There a link does."""
+        place = self._fs.resolvePath(draft).toUri()
+        if place.getScheme() != "file":
+            return self._fs.rename(draft, target)
+        os.link(place.getPath(), os.path.join(os.path.dirname(place.getPath()), target.getName()))
+        return True
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

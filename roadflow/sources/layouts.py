@@ -1,6 +1,7 @@
 """The stores that the jobs keep."""
 
 from roadflow import schemas
+from roadflow.operators.hashes import cell_time
 from roadflow.sources.store import Layout
 
 _BY_MONITOR = ("monitor_id", "bucket_ts")
@@ -22,7 +23,15 @@ WINDOWS = Layout(
     time="window_start",
 )
 
-HASH_ROWS = Layout(schemas.HASH_ROWS, ("hash_key", "hash_field"))
+# Of the windows that end in a minute, the last one so far and its place among them.
+LAST_WINDOWS = Layout(f"{schemas.CELLS}, slot int", _BY_MONITOR, time="bucket_ts")
+
+# Cells are kept by day. Other entries have no time, and lie together.
+HASH_ROWS = Layout(schemas.HASH_ROWS, ("hash_key", "hash_field"), time=cell_time)
+
+QUARANTINE = Layout(f"{schemas.MESSAGES}, problem string", time="arrived_at")
+
+OFF_TIME = Layout(f"{schemas.MESSAGES}, monitor_id string, speed int", time="arrived_at")
 
 DUMP_QUARANTINE = Layout(schemas.DUMP)
 
@@ -32,7 +41,7 @@ EXAMPLES = Layout(
     time="bucket_ts",
 )
 
-MODELS = Layout(schemas.MODELS, ("model_path",))
+MODELS = Layout(f"{schemas.MODELS}, {schemas.SPACING}", ("model_path",))
 
 FITTED_MODELS = Layout(
     "target_id string, model_version string, n_features int, n_train bigint, "
@@ -40,7 +49,7 @@ FITTED_MODELS = Layout(
     ("target_id", "model_version", "n_features"),
 )
 
-REGISTRY = Layout(schemas.REGISTRY)
+REGISTRY = Layout(f"{schemas.REGISTRY}, {schemas.SPACING}")
 
 ACCURACY_REPORT = Layout(
     "target_id string, model_version string, n_test bigint, n_correct bigint, accuracy double",
@@ -52,6 +61,13 @@ FORECASTS = Layout(
     f"{schemas.FORECASTS}, model_version string", ("target_id", "as_of"), time="as_of"
 )
 
+OUTLOOKS = Layout(
+    f"target_id string, bucket_ts timestamp, {schemas.SPACING}, "
+    "model_version string, features array<double>, prediction int",
+    (*_BY_TARGET, "lags", "step_seconds", "horizon"),
+    time="bucket_ts",
+)
+
 REJECTED_REQUESTS = Layout(schemas.REQUESTS, ("request_id",))
 
 LIVE_FORECASTS = Layout(
@@ -73,12 +89,14 @@ STATUS_CHANGES = Layout(
     time="bucket_ts",
 )
 
-# The first and the last cell of every monitor and UTC day.
-_CELL = "struct<bucket_ts: timestamp, speed_sum: bigint, car_count: bigint>"
-DAY_EDGES = Layout(
-    f"monitor_id string, cell_day date, first {_CELL}, last {_CELL}", ("monitor_id", "cell_day")
+# Cells that each name the time and the status of the monitor's cell before them.
+LINKED_CELLS = Layout(
+    f"{schemas.CELLS}, previous_ts timestamp, previous_status string", _BY_MONITOR, time="bucket_ts"
 )
 
+# The newest minute in the last batch that each monitor was heard in.
+MONITOR_CLOCKS = Layout("monitor_id string, bucket_ts timestamp", ("monitor_id",))
+
 MONITOR_BOARD = Layout(
     "monitor_id string, last_ts timestamp, n_readings bigint, speed_sum bigint, "
     "car_count bigint, avg_speed double, status string",
@@ -87,6 +105,6 @@ MONITOR_BOARD = Layout(
 
 SESSIONS = Layout(
     "monitor_id string, first_ts timestamp, last_ts timestamp, n_rows bigint, n_bad_speed bigint",
-    ("monitor_id", "first_ts"),
-    time="first_ts",
+    ("monitor_id", "last_ts"),
+    time="last_ts",
 )

@@ -4,9 +4,9 @@ Kafka needs Spark's Kafka connector on the class path. The payload carries no ti
 sender's clock travels beside it: as a column in files, and as a record header in Kafka.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadflow import schemas
 
@@ -33,14 +33,20 @@ def write_messages(
     messages: DataFrame, format: str, options: dict[str, str]
 ) -> StreamingQuery | None:
     """Append keyless messages to a topic. A stream needs ``checkpointLocation`` in ``options``."""
+    writer = message_writer(messages, format, options)
+    return writer.start() if messages.isStreaming else writer.mode("append").save()
+
+
+def message_writer(
+    messages: DataFrame, format: str, options: dict[str, str]
+) -> DataFrameWriter | DataStreamWriter:
+    """The writer that sends a table or a stream of messages to a topic."""
     if format == KAFKA:
         messages, options = to_kafka_records(messages), _KAFKA_SINK_OPTIONS | options
     else:
         options = _FILE_OPTIONS | options
-    if messages.isStreaming:
-        return messages.writeStream.format(format).options(**options).start()
-    messages.write.format(format).options(**options).mode("append").save()
-    return None
+    writer = messages.writeStream if messages.isStreaming else messages.write
+    return writer.format(format).options(**options)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

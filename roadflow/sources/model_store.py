@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.features import Lags
-from roadflow.operators.models import current_models, fitting_models
+from roadflow.operators.models import current_models, fitting_models, made_with, with_spacing
 from roadflow.session import materialize, side_by_side
 from roadflow.sources import layouts
 from roadflow.sources.store import Store
 
-_VERSION_KEY = ["target_id", "model_version"]
+_VERSION_KEY = ["target_id", "model_version", *Lags().columns]
 
 
 class ModelStore:
     """A folder with two tables: ``saved`` holds every model, ``registry`` logs the published ones.
 
     A model is a row rather than a folder of its own, so that any number of them are saved with one
-    write and loaded with one join. Its ``model_path`` is its key in ``saved``.
+    write and loaded with one join. Its ``model_path`` is its key in ``saved``. Both tables record
+    the spacing of a model's features, and a target has a current model for each spacing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -27,14 +28,15 @@ class ModelStore:
         """Start from models and registry entries that were kept elsewhere."""
         side_by_side(
             saved.sparkSession,
-            lambda: self.saved.replace(saved),
-            lambda: self.registry.replace(registry),
+            lambda: self.saved.replace(with_spacing(saved)),
+            lambda: self.registry.replace(with_spacing(registry)),
         )
 
     def save_models(self, models: DataFrame) -> DataFrame:
-        """Save models under their target and version, and return them with their path."""
-        path = F.concat(F.lit("models/"), "target_id", F.lit("_"), "model_version")
-        return self.saved.upsert(models.withColumn("model_path", path))
+        """Save models under their spacing, target and version, and return them with their path."""
+        names = *Lags().columns, "target_id", "model_version"
+        path = F.format_string("models/%dx%ds+%d/%s_%s", *names)
+        return self.saved.upsert(with_spacing(models).withColumn("model_path", path))
 
     def register_models(self, saved: DataFrame) -> None:
         """Log saved models as published, unless they already are."""
@@ -47,13 +49,18 @@ class ModelStore:
         """
         self.registry.upsert(self.save_models(self._unregistered(models)))
 
-    def load_models(self, targets: DataFrame | None = None) -> DataFrame:
-        """The current model of every target, or of those in ``targets``."""
-        models = current_models(self.registry.read(), self.saved.read())
+    def entries(self, lags: Lags = Lags()) -> DataFrame:
+        """The part of the registry that is about one spacing."""
+        return made_with(self.registry.read(), lags).drop(*lags.columns)
+
+    def load_models(self, targets: DataFrame | None = None, lags: Lags = Lags()) -> DataFrame:
+        """The current model for ``lags`` of every target, or of those in ``targets``."""
+        models = current_models(self.entries(lags), self.saved.read())
         return models if targets is None else models.join(targets, "target_id", "left_semi")
 
     def _unregistered(self, models: DataFrame) -> DataFrame:
-        return models.join(self.registry.read(), _VERSION_KEY, "left_anti")
+        registered = with_spacing(self.registry.read())
+        return with_spacing(models).join(registered, _VERSION_KEY, "left_anti")
 
 
 class ServingModels:
@@ -67,6 +74,7 @@ class ServingModels:
         store = ModelStore(self._neighbours.sparkSession, self._path)
         versions = store.saved.version, store.registry.version
         if versions != self._versions:
-            fitting = fitting_models(store.load_models(), self._neighbours, self._lags)
+            current = store.load_models(lags=self._lags)
+            fitting = fitting_models(current, self._neighbours, self._lags)
             self._versions, self._models = versions, materialize(fitting)
         return self._models

@@ -5,23 +5,25 @@ every write goes to a new folder, ``data/layer=<id>/day=<date>``, and counts onl
 manifest in ``_manifests`` names it. An upsert writes nothing but the changed rows; a read lets
 newer layers shadow older ones by key.
 
-Jobs that write to different days, such as ingest and compaction, can share a store. It never
-deletes anything: :meth:`Store.unused_folders` tells a retention job what is no longer read.
+Jobs that write to different days, such as ingest and compaction, can share a store. A job deletes
+only superseded layers that it wrote itself; :meth:`Store.unused_folders` lists those of others.
 """
 
 import json
-import uuid
+import time
 from bisect import bisect_left
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow.functions.clock import utc_day
 from roadflow.operators.skew import never_broadcast
-from roadflow.operators.spans import Span, covering_spans, within
+from roadflow.operators.spans import Span, covering_spans, seconds_within
 from roadflow.sources.files import Folder
 
 # This many layers of one tier are folded into one of the next, which keeps the number of layers
@@ -32,6 +34,12 @@ WHOLE_DAY_TIER = -1
 # Rows compress to a byte or two, so this many bytes of changes are already up to a million keys.
 MAX_BROADCAST_BYTES = 2**20
 
+# A job keeps a superseded layer this long, for readers that began before it was superseded.
+RETENTION_SECONDS = 3_600
+
+# Rows are in time order, so Parquet's page index lets a read of a few minutes skip most of a file.
+_ROWS_PER_PAGE = 2_000
+
 _UNDATED = "all"
 
 
@@ -39,15 +47,18 @@ _UNDATED = "all"
 class Layout:
     """What a store holds.
 
-    ``key`` identifies a row; without one the store is a log that only grows. ``time`` names the
-    timestamp column whose UTC day places a row, and the key must determine that day.
+    ``key`` identifies a row; without one the store is a log that only grows. ``time`` names or
+    computes the timestamp that places a row, and the key must determine it.
     """
 
     schema: str
     key: tuple[str, ...] = ()
-    time: str | None = None
+    time: str | Callable[[], Column] | None = None
     format: str = "parquet"
 
+    def row_time(self) -> Column:
+        return self.time() if callable(self.time) else F.expr(self.time or "timestamp(NULL)")
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -59,11 +70,16 @@ class Receipt:
 
 @dataclass
 class _Manifest:
-    """Each day's ``[layer, tier]`` pairs, oldest first, and each source's last sequence."""
+    """Each day's ``[layer, tier]`` pairs, oldest first, and each source's last sequence.
+
+    ``key`` tells readers which layout this is. Rows before ``closed_before`` were made coarser.
+    """
 
     version: int = 0
     days: dict[str, list] = field(default_factory=dict)
     receipts: dict[str, int] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    closed_before: int | None = None
 
 
 class Store:
@@ -77,14 +93,24 @@ class Store:
         self._folder = Folder(spark, path)
         if set(self._folder.children()) - {"data", "_manifests"}:
             raise ValueError(f"{path} holds files, but is not a store")
+        # For each layer written here and each of its days, since when no manifest has named it.
+        self._unused_since: dict[str, dict[str, float | None]] = {}
         self._manifest = _Manifest()
-        self._manifest = self._latest_manifest()
+        self.refresh()
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether a store has been written at ``path``."""
         return Folder(spark, path).exists("_manifests")
 
+    def refresh(self) -> None:
+        """Take in what other writers have committed."""
+        self._manifest = self._latest_manifest()
+
+    def holds(self, layout: Layout) -> bool:
+        """Whether the stored rows were written with the key of ``layout``."""
+        return tuple(self._manifest.key) == layout.key
+
     @property
     def days(self) -> list[str]:
         """The UTC dates that hold rows, as ``yyyy-MM-dd``."""
@@ -97,7 +123,8 @@ class Store:
 
     def days_within(self, spans: list[Span]) -> list[str]:
         """The stored days that overlap any of the spans."""
-        return [day for day in self.days if any(map(Span.of_day(day).overlaps, spans))]
+        dated = [day for day in self.days if day[-1].isdigit()]
+        return [day for day in dated if any(map(Span.of_day(day).overlaps, spans))]
 
     def has(self, receipt: Receipt) -> bool:
         """Whether the write with this receipt is already in the store."""
@@ -111,21 +138,36 @@ class Store:
 
     def read_spans(self, spans: list[Span]) -> DataFrame:
         """The rows whose time lies in any of the spans."""
-        return self.read(self.days_within(spans)).where(within(self.layout.time, spans))
+        days = {day: self._manifest.days[day] for day in self.days_within(spans)}
+        # The first test reaches the scan. The second serves older layers without an epoch_second.
+        second = F.col("epoch_second")
+        may_be_wanted = seconds_within(second, spans) | second.isNull()
+        is_wanted = seconds_within(F.nvl(second, F.unix_seconds(self.layout.row_time())), spans)
+        return _visible(self._merge(days, may_be_wanted & is_wanted))
+
+    def read_changed_since(self, version: int) -> DataFrame:
+        """At least the current rows that commits after ``version`` have written."""
+        known = self._manifest_at(version).days if version else {}
+        newer = {
+            day: [layer for layer in layers if layer not in known.get(day, [])]
+            for day, layers in self._manifest.days.items()
+        }
+        return _visible(self._merge(newer))
 
-    def read_near(self, rows: DataFrame, time: str, before: int = 0, after: int = 0) -> DataFrame:
+    def stream_versions(self) -> DataFrame:
+        """A stream with the ``version`` of every commit, from the first on."""
+        reader = self.spark.readStream.schema("version bigint")
+        return reader.json(f"{self._folder.path}/_manifests/*.json")
+
+    def read_near(self, rows: DataFrame, ts: str, before: int = 0, after: int = 0) -> DataFrame:
         """At least the stored rows from ``before`` to ``after`` minutes around any of ``rows``."""
         if not self.days:
             return self.read()
-        return self.read_spans(covering_spans(rows, time, before, after))
+        return self.read_spans(covering_spans(rows, ts, before, after))
 
     def replace(self, rows: DataFrame, days: list[str] | None = None) -> None:
         """Make ``rows`` the content of the whole store, or of the given days only."""
-        layer, written = self._write(self._typed(rows))
-        if days is not None and not set(written) <= set(days):
-            raise ValueError(f"rows lie outside the days to replace: {set(written) - set(days)}")
-        emptied = {day: [] for day in (self.days if days is None else days)}
-        self._commit(emptied | {day: [[layer, WHOLE_DAY_TIER]] for day in written})
+        self._commit(self._write_whole_days(rows, days))
 
     def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> DataFrame:
         """Insert ``rows``, which hold each key once, in place of stored rows with their keys.
@@ -136,16 +178,22 @@ class Store:
         written, so that callers can go on with them without computing them again.
         """
         if receipt is None:
-            self._manifest = self._latest_manifest()
-        elif self.has(receipt):
-            return self.read([])
-        layer, written = self._write(self._typed(rows))
-        if written or receipt or not self._manifest.version:
-            stored = self._manifest.days
-            grown = {day: [*stored.get(day, []), [layer, 0]] for day in written}
-            self._commit(grown, receipt)
-            self._fold_full_tiers()
-        return _visible(self._scan([(day, layer) for day in written]))
+            self.refresh()
+        return self._add_layer(rows, receipt)
+
+    def reclaim(self, unused_seconds: float = 0) -> None:
+        """Delete what this object wrote and no manifest has named for ``unused_seconds``."""
+        now, stored = time.monotonic(), self._manifest.days
+        for layer, days in list(self._unused_since.items()):
+            for day, since in list(days.items()):
+                if since is None and all(layer != name for name, _ in stored.get(day, [])):
+                    since = days[day] = now
+                if since is not None and now - since >= unused_seconds:
+                    self._folder.discard(_layer_name(layer), f"day={day}")
+                    del days[day]
+            if not days:
+                self._folder.discard(_layer_name(layer))
+                del self._unused_since[layer]
 
     def unused_folders(self) -> list[str]:
         """Folders that new readers never open. Running jobs may, so leave recent ones in place."""
@@ -154,22 +202,46 @@ class Store:
         found = {(day, layer) for layer in layers for day in self._days_of(layer)}
         return sorted(self._path(day, layer) for day, layer in found - used)
 
-    def _merge(self, days: dict[str, list]) -> DataFrame:
+    def _add_layer(self, rows: DataFrame, receipt: Receipt | None) -> DataFrame:
+        if receipt and self.has(receipt):
+            return self.read([])
+        layer, written = self._write(self._typed(rows))
+        if written or receipt or not self._manifest.version:
+            stored = self._manifest.days
+            self._commit({day: [*stored.get(day, []), [layer, 0]] for day in written}, receipt)
+            # The rows are safe by now. A fold that loses to another writer is made up for later.
+            with suppress(FileExistsError):
+                self._fold_full_tiers()
+        self.reclaim(RETENTION_SECONDS)
+        return _visible(self._scan([(day, layer) for day in written]))
+
+    def _write_whole_days(self, rows: DataFrame, days: list[str] | None) -> dict[str, list]:
+        layer, written = self._write(self._typed(rows))
+        if days is not None and not set(written) <= set(days):
+            raise ValueError(f"rows lie outside the days to replace: {set(written) - set(days)}")
+        emptied = {day: [] for day in (self.days if days is None else days)}
+        return emptied | {day: [[layer, WHOLE_DAY_TIER]] for day in written}
+
+    def _merge(self, days: dict[str, list], is_wanted: Column | None = None) -> DataFrame:
         """The newest row of each key. With few changes, a day's first layer is not shuffled."""
+
+        def scan(parts: list[tuple[str, str]]) -> DataFrame:
+            return self._scan(parts) if is_wanted is None else self._scan(parts).where(is_wanted)
+
         plain = [(day, layers[0][0]) for day, layers in days.items() if len(layers) == 1]
         first = [(day, layers[0][0]) for day, layers in days.items() if len(layers) > 1]
         later = [(day, layer) for day, layers in days.items() for layer, _ in layers[1:]]
         key = list(self.layout.key)
         if not later or not key:
-            return self._scan(plain + first + later)
-        changes = self._scan(later)
+            return scan(plain + first + later)
+        changes = scan(later)
         n_bytes = sum(self._folder.size(_part_name(day, layer)) for day, layer in later)
         changed_keys = changes if n_bytes <= MAX_BROADCAST_BYTES else never_broadcast(changes)
-        untouched = self._scan(first).join(changed_keys, key, "left_anti")
+        untouched = scan(first).join(changed_keys, key, "left_anti")
         if len(later) > len(first):
             age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("layer")))
             changes = changes.withColumn("age", age).where("age = 1").drop("age")
-        return self._scan(plain).unionByName(untouched).unionByName(changes)
+        return scan(plain).unionByName(untouched).unionByName(changes)
 
     def _fold_full_tiers(self) -> None:
         while full := {
@@ -177,7 +249,7 @@ class Store:
             for day, layers in self._manifest.days.items()
             if len(layers) >= LAYERS_PER_FOLD and layers[-LAYERS_PER_FOLD][1] == layers[-1][1]
         }:
-            layer, _ = self._write(self._merge(full).drop("layer"), tidy=True)
+            layer, _ = self._write(self._merge(full).drop("layer").hint("rebalance"))
             stored = self._manifest.days
             folded = {
                 day: [*stored[day][:-LAYERS_PER_FOLD], [layer, newest[0][1] + 1]]
@@ -186,7 +258,7 @@ class Store:
             self._commit(folded)
 
     def _scan(self, parts: list[tuple[str, str]]) -> DataFrame:
-        schema = f"{self.layout.schema}, withdrawn boolean, layer string"
+        schema = f"{self.layout.schema}, withdrawn boolean, epoch_second bigint, layer string"
         if not parts:
             no_rows = f"CAST(array() AS array<struct<{schema}>>)"
             return self.spark.sql(f"SELECT inline({no_rows}) LIMIT 0")
@@ -202,31 +274,59 @@ class Store:
         flag = "withdrawn" if "withdrawn" in rows.columns else "boolean(NULL) AS withdrawn"
         return rows.selectExpr(*typed, flag)
 
-    def _write(self, rows: DataFrame, tidy: bool = False) -> tuple[str, list[str]]:
-        """Write a layer that no manifest names yet, and return its name and days.
-
-        A ``tidy`` one gets files of even size in time order, which span reads can skip through.
-        """
-        layer = f"{self._manifest.version + 1:012d}-{uuid.uuid4().hex[:12]}"
-        time = self.layout.time
-        rows = rows.withColumn("day", utc_day(time) if time else F.lit(_UNDATED))
-        if tidy:
-            rows = rows.hint("rebalance").sortWithinPartitions("day", time or self.columns[0])
+    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write a layer that no manifest names yet, and return its name and days."""
+        folder = self._folder.new_subfolder(_layer_name(f"{self._manifest.version + 1:012d}-"))
+        day = utc_day(F.timestamp_seconds("epoch_second")) if self.layout.time else F.lit(_UNDATED)
+        rows = rows.withColumn("epoch_second", F.unix_seconds(self.layout.row_time()))
+        rows = rows.withColumn("day", day)
+        if self.layout.time:
+            rows = rows.sortWithinPartitions("day", "epoch_second")
         writer = rows.write.format(self.layout.format).partitionBy("day")
-        writer.save(f"{self._folder.path}/data/layer={layer}")
-        return layer, self._days_of(layer)
-
-    def _commit(self, changes: dict[str, list], receipt: Receipt | None = None) -> None:
-        """Give some days new lists of layers, unless another writer has changed those days."""
-        latest = self._latest_manifest()
-        taken = [day for day in changes if latest.days.get(day) != self._manifest.days.get(day)]
-        if taken:
-            raise FileExistsError(f"another writer has changed {taken} in {self._folder.path}")
-        days = {day: layers for day, layers in (latest.days | changes).items() if layers}
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.save(f"{self._folder.path}/{folder}")
+        layer = folder.removeprefix(_layer_name(""))
+        self._unused_since[layer] = dict.fromkeys(self._days_of(layer))
+        return layer, list(self._unused_since[layer])
+
+    def _commit(
+        self, changes: dict[str, list], receipt: Receipt | None = None, **marks: int
+    ) -> None:
+        """Give some days new lists of layers, unless another writer has changed or closed them.
+
+        A writer that merely loses the race for a version number tries the next one.
+        """
         received = {receipt.source: receipt.sequence} if receipt else {}
-        manifest = _Manifest(latest.version + 1, days, latest.receipts | received)
-        self._folder.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
-        self._manifest = manifest
+        while True:
+            latest = self._latest_manifest()
+            if taken := self._changed_meanwhile(latest, changes, marks.get("closed_before")):
+                raise FileExistsError(f"another writer has changed {taken} in {self._folder.path}")
+            manifest = asdict(latest) | marks
+            manifest.update(
+                version=latest.version + 1,
+                days={day: layers for day, layers in (latest.days | changes).items() if layers},
+                receipts=latest.receipts | received,
+                key=list(self.layout.key),
+            )
+            try:
+                self._folder.publish_text(_manifest_name(latest.version + 1), json.dumps(manifest))
+            except FileExistsError:
+                if not self._folder.exists(_manifest_name(latest.version + 1)):
+                    raise
+            else:
+                self._manifest = _Manifest(**manifest)
+                return
+
+    def _changed_meanwhile(self, latest: _Manifest, changes: dict, closing: int | None) -> set[str]:
+        """Of the days that a commit changes or closes, those that others have changed or closed."""
+
+        def begun(days, mark: int | None) -> set[str]:
+            return set() if mark is None else {day for day in days if Span.of_day(day).start < mark}
+
+        known, own = self._manifest, set(changes) | begun(latest.days, closing)
+        taken = {day for day in own if latest.days.get(day) != known.days.get(day)}
+        has_closed_more = latest.closed_before != known.closed_before
+        return taken | begun(own, latest.closed_before) if has_closed_more else taken
 
     def _latest_manifest(self) -> _Manifest:
         """Versions have no gaps, so the latest is found by bisection, without a long listing."""
@@ -237,11 +337,14 @@ class Store:
 
         bound = next(2**power for power in count() if is_unwritten(2**power))
         if ahead := bisect_left(range(1, bound), True, key=is_unwritten):
-            return _Manifest(**json.loads(self._folder.read_text(_manifest_name(known + ahead))))
+            return self._manifest_at(known + ahead)
         return self._manifest
 
+    def _manifest_at(self, version: int) -> _Manifest:
+        return _Manifest(**json.loads(self._folder.read_text(_manifest_name(version))))
+
     def _days_of(self, layer: str) -> list[str]:
-        names = self._folder.children(f"data/layer={layer}")
+        names = self._folder.children(_layer_name(layer))
         return [name.removeprefix("day=") for name in names if name.startswith("day=")]
 
     def _path(self, day: str, layer: str) -> str:
@@ -249,11 +352,15 @@ class Store:
 
 
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where("withdrawn IS NOT TRUE").drop("withdrawn", "layer")
+    return rows.where("withdrawn IS NOT TRUE").drop("withdrawn", "epoch_second", "layer")
+
+
+def _layer_name(layer: str) -> str:
+    return f"data/layer={layer}"
 
 
 def _part_name(day: str, layer: str) -> str:
-    return f"data/layer={layer}/day={day}"
+    return f"{_layer_name(layer)}/day={day}"
 
 
 def _manifest_name(version: int) -> str:

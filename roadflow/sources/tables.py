@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import schemas
+from roadflow.operators.hashes import from_hash_rows
 from roadflow.operators.spans import Span, within
 from roadflow.sources import layouts
+from roadflow.sources.cell_store import CellStore
 from roadflow.sources.store import Store
 
 
@@ -36,13 +38,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_cells(spark: SparkSession, path: str, spans: list[Span] | None = None) -> DataFrame:
-    """Minute cells from a store or a plain Parquet table: all, or those within ``spans``."""
-    if Store.exists(spark, path):
-        store = Store(spark, path, layouts.COMPACTED_CELLS)
-        cells = store.read() if spans is None else store.read_spans(spans)
-        return cells.where(F.col("step_seconds").isNull()).drop("step_seconds")
-    cells = spark.read.schema(schemas.CELLS).parquet(path)
-    return cells if spans is None else cells.where(within("bucket_ts", spans))
+    """Minute cells from a cell store, a key-value store or a plain Parquet table.
+
+    Gives all of them, or those within ``spans``. Asking for minutes that were folded is an error.
+    """
+    if not Store.exists(spark, path):
+        cells = spark.read.schema(schemas.CELLS).parquet(path)
+        return cells if spans is None else cells.where(within("bucket_ts", spans))
+    hashes = Store(spark, path, layouts.HASH_ROWS)
+    if hashes.holds(layouts.HASH_ROWS):
+        return from_hash_rows(hashes.read() if spans is None else hashes.read_spans(spans))
+    return CellStore(spark, path).read_minutes(spans)
 
 
 def read_stats(

@@ -1,5 +1,6 @@
 """Forecasting on the stream, watching its errors, and refitting the models that fall behind."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,19 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.clock import MINUTE, floor_time, format_utc, from_epoch
-from roadflow.functions.speed import mean_speed, speed_level
+from roadflow.functions.clock import MINUTE, bucket_of, from_epoch
 from roadflow.jobs.training import fit_and_test
-from roadflow.operators.cells import bucket_speed_stats, drop_empty_cells, reading_totals
-from roadflow.operators.features import Lags, blocks_fed_by, training_period
-from roadflow.operators.forecasts import forecast_blocks, with_observed_level
+from roadflow.operators.cells import bucket_speed_stats, with_speed_level
+from roadflow.operators.features import (
+    POINT,
+    Lags,
+    blocks_fed_by,
+    points_of,
+    training_period,
+    with_bucket,
+)
+from roadflow.operators.forecasts import (
+    FORECAST_KEY,
+    forecast_blocks,
+    forecast_point_in_time,
+    with_observed_level,
+)
+from roadflow.operators.models import VERSION_FORMAT, current_models, fitting_models
 from roadflow.operators.readings import usable_readings
-from roadflow.operators.spans import Span
-from roadflow.session import materialize
+from roadflow.operators.spans import Span, covering_spans
+from roadflow.session import cached, materialize
 from roadflow.sources import layouts
 from roadflow.sources.model_store import ModelStore, ServingModels
 from roadflow.sources.store import Receipt, Store
-from roadflow.streaming.runner import Runner
+from roadflow.streaming.runner import Runner, accumulate
 
 # A changed cell feeds the next three minutes, whose features lie within two minutes of it.
 _FEATURE_REACH = Lags().count - 1
@@ -47,48 +60,55 @@ def run_live_forecasts(
     models_path: str,
     forecasts_path: str,
     runner: Runner,
-    watermark_seconds: int | None = None,
 ) -> list[StreamingQuery]:
     """Forecast, or forecast again, exactly the minutes that each batch's cells feed.
 
     Every batch checks the registry, so published models take effect without a restart.
     """
-    spark = readings.sparkSession
-    cells = Store(spark, f"{runner.checkpoint}/minute_cells", layouts.CELLS)
-    forecasts = Store(spark, forecasts_path, layouts.LIVE_FORECASTS)
+    cells = runner.table(readings.sparkSession, "totals", layouts.CELLS)
+    forecasts = Store(readings.sparkSession, forecasts_path, layouts.LIVE_FORECASTS)
     models = ServingModels(models_path, neighbours)
 
-    def forecast(batch: DataFrame, _: Receipt) -> None:
-        forecasts.upsert(_forecasts_fed_by(cells.upsert(batch), cells, models.current()))
+    def forecast(batch: DataFrame, receipt: Receipt) -> None:
+        changed, current = accumulate(cells, bucket_speed_stats(batch), receipt), models.current()
+        nearby = cells.read_near(changed, "bucket_ts", _FEATURE_REACH, _FEATURE_REACH)
+        forecasts.upsert(forecast_blocks(nearby, current, blocks_fed_by(changed, current)))
 
-    updates = bucket_speed_stats(usable_readings(readings), watermark_seconds=watermark_seconds)
-    return [runner.for_each_batch("forecasts", updates, forecast)]
+    return [runner.for_each_batch("live_forecasts", usable_readings(readings), forecast)]
 
 
 def run_forecast_outcomes(
     forecasts: DataFrame, readings: DataFrame, outcomes_path: str, runner: Runner
 ) -> list[StreamingQuery]:
-    """Keep every forecast's error against the readings of its target and minute current.
+    """Keep the error of every forecast in a stream current, whichever stream runs ahead.
 
-    A stream-stream join would hold each reading and pair it with each forecast. Uniting the streams
-    in one aggregate holds two totals and a minute's few forecasts, whichever stream runs ahead.
+    A forecast replaces an earlier one for its target and time. Within a batch the highest wins.
     """
-    asked = forecasts.dropna(subset="prediction").select(
-        "target_id", F.col("as_of").alias("ts"), F.struct("as_of", "prediction").alias("forecast")
-    )
-    seen = usable_readings(readings).withColumnRenamed("monitor_id", "target_id")
-    minutes = (
-        asked.unionByName(seen, allowMissingColumns=True)
-        .groupBy("target_id", floor_time("ts").alias("bucket_ts"))
-        .agg(*reading_totals(), F.collect_set("forecast").alias("forecasts"))
-    )
-    outcomes = (
-        drop_empty_cells(minutes)
-        .select("*", F.inline("forecasts"), speed_level(mean_speed()).alias("observed_level"))
-        .withColumn("level_error", F.col("prediction") - F.col("observed_level"))
-    )
-    store = Store(readings.sparkSession, outcomes_path, layouts.FORECAST_OUTCOMES)
-    return [runner.upsert("outcomes", outcomes.select(store.columns), store)]
+
+    def distinct(arrived: DataFrame) -> DataFrame:
+        keyed = arrived.dropna(subset=FORECAST_KEY).groupBy(FORECAST_KEY)
+        return keyed.agg(F.max("prediction").alias("prediction"))
+
+    news = forecasts.select(*FORECAST_KEY, "prediction")
+    return _watch_outcomes(news, distinct, readings, outcomes_path, runner)
+
+
+def run_stored_forecast_outcomes(
+    forecasts_path: str, readings: DataFrame, outcomes_path: str, runner: Runner
+) -> list[StreamingQuery]:
+    """Like :func:`run_forecast_outcomes`, following the commits of a batch or live forecast job."""
+    spark = readings.sparkSession
+
+    def committed(commits: DataFrame) -> DataFrame:
+        store = Store(spark, forecasts_path, layouts.LIVE_FORECASTS)
+        if not store.holds(layouts.LIVE_FORECASTS):
+            store = Store(spark, forecasts_path, layouts.FORECASTS)
+        first = commits.agg(F.min("version")).first()[0]
+        changed = store.read_changed_since(first - 1 if first else store.version)
+        return changed.withColumnRenamed("bucket_ts", "as_of")
+
+    news = Store(spark, forecasts_path, layouts.FORECASTS).stream_versions()
+    return _watch_outcomes(news, committed, readings, outcomes_path, runner)
 
 
 def run_self_training_forecasts(
@@ -98,49 +118,57 @@ def run_self_training_forecasts(
     forecasts_path: str,
     runner: Runner,
     policy: RefitPolicy = RefitPolicy(),
-    watermark_seconds: int | None = None,
 ) -> list[StreamingQuery]:
     """Forecast from the stream, and refit and swap in models as ``policy`` says, without stopping.
 
-    A model forecasts only the minutes from its own version on. A late reading therefore never lets
-    it revise a minute that it was trained on, and live accuracy stays an honest test.
+    Each minute is forecast, and revised after late readings, with the version that was in force
+    then; without a fitting one its forecast is null. No model thus forecasts a minute that it was
+    trained on, and live accuracy stays an honest test. A review is due whenever the network's time
+    is in another period than at the last one, so a spell of wrong time blocks no later review.
     """
     spark = readings.sparkSession
-    cells = Store(spark, f"{runner.checkpoint}/minute_cells", layouts.CELLS)
-    reviews = Store(spark, f"{runner.checkpoint}/reviews", layouts.ACCURACY_REPORT)
+    cells = runner.table(spark, "totals", layouts.CELLS)
+    clocks = runner.table(spark, "clocks", layouts.MONITOR_CLOCKS)
+    reviews = runner.table(spark, "reviews", layouts.ACCURACY_REPORT)
     forecasts = Store(spark, forecasts_path, layouts.LIVE_FORECASTS)
-    models = ServingModels(models_path, neighbours)
+    reviewed = None
+
+    def forecast(changed: DataFrame, models: ModelStore) -> None:
+        nearby = cells.read_near(changed, "bucket_ts", _FEATURE_REACH, _FEATURE_REACH)
+        times = points_of(materialize(blocks_fed_by(changed, neighbours))).toDF(*FORECAST_KEY)
+        versions = models.entries(), models.saved.read()
+        answers = forecast_point_in_time(nearby, neighbours, *versions, times)
+        forecasts.upsert(with_bucket(answers))
 
-    def refit(now: datetime, current: DataFrame, review: Receipt) -> None:
+    def review(now: datetime, models: ModelStore) -> None:
         period = [Span.between(*training_period(now, policy.lookback))]
         recent = materialize(cells.read_spans(period))
         checked = with_observed_level(forecasts.read_spans(period), recent, "inner")
+        in_force = models.entries().where(F.col("model_version") <= now.strftime(VERSION_FORMAT))
+        current = fitting_models(current_models(in_force, models.saved.read()), neighbours)
         weak = materialize(weak_targets(neighbours, current, checked, policy))
         bar = F.col("live_accuracy")
         outcome = fit_and_test(recent, weak, now, policy.lookback, min_accuracy=bar)
-        ModelStore(spark, models_path).publish(outcome.where("accepted"))
-        reviews.upsert(outcome, review)
-
-    def handle(batch: DataFrame, _: Receipt) -> None:
-        changed = cells.upsert(batch)
-        now = network_time(changed)
-        if now is None:
-            return
-        current = models.current()
-        is_unseen = format_utc("bucket_ts", "yyyyMMdd") >= F.col("model_version")
-        forecasts.upsert(_forecasts_fed_by(changed, cells, current).where(is_unseen))
-        review = Receipt("review", int(now.timestamp()) // (MINUTE * policy.review_minutes))
-        if not reviews.has(review):
-            refit(now, current, review)
-
-    updates = bucket_speed_stats(usable_readings(readings), watermark_seconds=watermark_seconds)
-    return [runner.for_each_batch("forecasts", updates, handle)]
-
-
-def network_time(changed_cells: DataFrame) -> datetime | None:
+        models.publish(outcome.where("accepted"))
+        reviews.upsert(outcome)
+
+    def handle(batch: DataFrame, receipt: Receipt) -> None:
+        nonlocal reviewed
+        changed = accumulate(cells, bucket_speed_stats(batch), receipt)
+        models = ModelStore(spark, models_path)
+        forecast(changed, models)
+        clocks.upsert(changed.groupBy("monitor_id").agg(F.max("bucket_ts").alias("bucket_ts")))
+        now = network_time(clocks.read())
+        if now and (period := bucket_of(now, MINUTE * policy.review_minutes)) != reviewed:
+            review(now, models)
+            reviewed = period
+
+    return [runner.for_each_batch("live_forecasts", usable_readings(readings), handle)]
+
+
+def network_time(clocks: DataFrame) -> datetime | None:
     """The minute that the median monitor has reached, which a few wrong clocks cannot move."""
-    newest = changed_cells.groupBy("monitor_id").agg(F.max("bucket_ts").alias("newest"))
-    seconds = newest.agg(F.percentile_approx(F.unix_seconds("newest"), 0.5)).first()[0]
+    seconds = clocks.agg(F.percentile_approx(F.unix_seconds("bucket_ts"), 0.5)).first()[0]
     return None if seconds is None else from_epoch(seconds)
 
 
@@ -163,6 +191,40 @@ def weak_targets(
     )
 
 
-def _forecasts_fed_by(changed: DataFrame, cells: Store, models: DataFrame) -> DataFrame:
-    nearby = cells.read_near(changed, "bucket_ts", _FEATURE_REACH, _FEATURE_REACH)
-    return forecast_blocks(nearby, models, blocks_fed_by(changed, models))
+def _watch_outcomes(
+    news: DataFrame,
+    forecasts_in: Callable[[DataFrame], DataFrame],
+    readings: DataFrame,
+    outcomes_path: str,
+    runner: Runner,
+) -> list[StreamingQuery]:
+    """Revise the outcomes of every target and minute that a batch has a forecast or reading for.
+
+    A stream-stream join would hold each reading and pair it with each forecast. This keeps the
+    forecasts and the cells as tables, and a batch reads only its own minutes of them.
+    """
+    spark = readings.sparkSession
+    cells = runner.table(spark, "totals", layouts.CELLS)
+    asked = runner.table(spark, "asked", layouts.FORECASTS)
+    outcomes = Store(spark, outcomes_path, layouts.FORECAST_OUTCOMES)
+
+    def revise(batch: DataFrame, receipt: Receipt) -> None:
+        with cached(batch):
+            counted = accumulate(cells, bucket_speed_stats(usable_readings(batch)), receipt)
+            told = forecasts_in(batch.select(news.columns)).withColumn("model_version", F.lit(None))
+            touched = with_bucket(asked.upsert(told)).select(POINT)
+            touched = touched.union(counted.select("monitor_id", "bucket_ts"))
+            spans = covering_spans(touched, "bucket_ts")
+            observed = with_speed_level(cells.read_spans(spans)).withColumnsRenamed(
+                {"monitor_id": "target_id", "speed_level": "observed_level"}
+            )
+            outcomes.upsert(
+                with_bucket(asked.read_spans(spans))
+                .join(touched, POINT, "left_semi")
+                .join(observed, POINT)
+                .withColumn("level_error", F.col("prediction") - F.col("observed_level"))
+                .withColumn("withdrawn", F.isnull("prediction"))
+            )
+
+    both = news.unionByName(readings.select("monitor_id", "ts", "speed"), allowMissingColumns=True)
+    return [runner.for_each_batch("forecast_outcomes", both, revise)]

@@ -1,19 +1,23 @@
 """The ingest jobs: from the message stream to speed totals.
 
-Each returns its running queries. Invalid messages never stop a job; they go to a quarantine folder
-with the reason. By default a message counts however late it is, which means that state is kept
-for every cell. :func:`run_punctual_ingest` is the variant whose state stays small.
+Each returns its running query. A batch is read and parsed once, and every message in it is either
+counted, however late it is, or stored in a side table. Invalid messages never stop a job; they go
+to a quarantine store with the reason. Executors hold no state between batches.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.clock import MINUTE, floor_time
+from roadflow.functions.clock import floor_time
 from roadflow.operators.cells import (
+    add_to_last_windows,
     add_to_stored,
     bucket_speed_stats,
-    last_window_cells,
+    last_windows,
     sliding_speed_stats,
 )
 from roadflow.operators.hashes import to_hash_rows
@@ -27,9 +31,11 @@ from roadflow.operators.readings import (
     usable_readings,
 )
 from roadflow.operators.skew import never_broadcast
+from roadflow.session import cached, side_by_side
 from roadflow.sources import layouts
+from roadflow.sources.cell_store import CellStore
 from roadflow.sources.store import Receipt, Store
-from roadflow.streaming.runner import Runner, cached
+from roadflow.streaming.runner import Runner, accumulate
 
 
 def run_ingest(
@@ -38,13 +44,21 @@ def run_ingest(
     quarantine_path: str,
     runner: Runner,
     clock: Clock = "event",
-    watermark_seconds: int | None = None,
+    refused_path: str | None = None,
 ) -> list[StreamingQuery]:
-    """Keep the cell store current. A minute's running total replaces what the store held for it."""
-    parsed = parse_messages(assign_time(messages, clock))
-    cells = bucket_speed_stats(typed_readings(parsed, "drop"), MINUTE, watermark_seconds)
-    store = Store(messages.sparkSession, cells_path, layouts.CELLS)
-    return [runner.upsert("cells", cells, store), _quarantine(parsed, quarantine_path, runner)]
+    """Keep the cell store current. A minute's running total replaces what the store held for it.
+
+    Totals for minutes that the store has folded into hours go to ``refused_path``, by default the
+    store ``refused_cells`` beside the checkpoint.
+    """
+    spark = messages.sparkSession
+    cells, totals = CellStore(spark, cells_path), runner.table(spark, "totals", layouts.CELLS)
+    refused = Store(spark, refused_path or f"{runner.checkpoint}/refused_cells", layouts.CELLS)
+
+    def count(readings: DataFrame, receipt: Receipt) -> None:
+        cells.replace_minutes(accumulate(totals, bucket_speed_stats(readings), receipt), refused)
+
+    return _ingest(assign_time(messages, clock), quarantine_path, runner, count)
 
 
 def run_sliding_ingest(
@@ -54,17 +68,17 @@ def run_sliding_ingest(
     runner: Runner,
     length_seconds: int = 20,
     slide_seconds: int = 10,
-    watermark_seconds: int | None = None,
+    clock: Clock = "event",
 ) -> list[StreamingQuery]:
     """Keep key-value cells current, each holding the last window that ended in its minute."""
-    parsed = parse_messages(messages)
-    readings = typed_readings(parsed, "drop")
-    cells = last_window_cells(readings, length_seconds, slide_seconds, watermark_seconds)
-    store = Store(messages.sparkSession, hashes_path, layouts.HASH_ROWS)
-    return [
-        runner.upsert("hashes", to_hash_rows(cells), store),
-        _quarantine(parsed, quarantine_path, runner),
-    ]
+    hashes = Store(messages.sparkSession, hashes_path, layouts.HASH_ROWS)
+    totals = runner.table(messages.sparkSession, "totals", layouts.LAST_WINDOWS)
+
+    def count(readings: DataFrame, receipt: Receipt) -> None:
+        fresh = last_windows(readings, length_seconds, slide_seconds)
+        hashes.upsert(to_hash_rows(accumulate(totals, fresh, receipt, add_to_last_windows)))
+
+    return _ingest(assign_time(messages, clock), quarantine_path, runner, count)
 
 
 def run_sliding_windows(
@@ -73,13 +87,15 @@ def run_sliding_windows(
     runner: Runner,
     length_seconds: int = 20,
     slide_seconds: int = 10,
-    watermark_seconds: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep a table of all sliding windows current from a stream of decoded readings."""
-    usable = usable_readings(readings)
-    windows = sliding_speed_stats(usable, length_seconds, slide_seconds, watermark_seconds)
-    store = Store(readings.sparkSession, windows_path, layouts.WINDOWS)
-    return [runner.upsert("windows", windows, store)]
+    windows = Store(readings.sparkSession, windows_path, layouts.WINDOWS)
+    add = partial(add_to_stored, key=["monitor_id", "window_start", "window_end"])
+
+    def count(batch: DataFrame, receipt: Receipt) -> None:
+        accumulate(windows, sliding_speed_stats(batch, length_seconds, slide_seconds), receipt, add)
+
+    return [runner.for_each_batch("windows", usable_readings(readings), count)]
 
 
 def run_punctual_ingest(
@@ -89,24 +105,20 @@ def run_punctual_ingest(
     off_time_path: str,
     runner: Runner,
     limit_seconds: int = 120,
-    disorder_seconds: int = 0,
 ) -> list[StreamingQuery]:
-    """Ingest only messages that arrived within ``limit_seconds`` of their time; set others aside.
+    """Add the messages that arrived within ``limit_seconds`` of their time to the cell store.
 
-    That test comes before the watermark, so no wrong clock can push it. Of two messages that pass
-    and are read in order of arrival, the second is at most twice the limit older. A watermark of
-    that length thus frees finished minutes without ever dropping a punctual message. Add
-    ``disorder_seconds`` if the source's partitions can be read that far out of step.
+    The others are set aside. Only a message's own two times decide, so neither a wrong clock nor
+    partitions that are read out of step cost a punctual one. The job remembers no minute at all.
     """
-    parsed = parse_messages(messages)
-    readings, on_time = typed_readings(parsed, "drop"), is_on_time(limit_seconds)
-    watermark_seconds = 2 * limit_seconds + disorder_seconds
-    cells = bucket_speed_stats(readings.where(on_time), MINUTE, watermark_seconds)
-    return [
-        runner.upsert("cells", cells, Store(messages.sparkSession, cells_path, layouts.CELLS)),
-        runner.append("off_time", readings.where(~on_time), off_time_path),
-        _quarantine(parsed, quarantine_path, runner),
-    ]
+    cells, on_time = CellStore(messages.sparkSession, cells_path), is_on_time(limit_seconds)
+    off_time = Store(messages.sparkSession, off_time_path, layouts.OFF_TIME)
+
+    def count(readings: DataFrame, receipt: Receipt) -> None:
+        cells.add(bucket_speed_stats(readings.where(on_time)), receipt)
+        off_time.upsert(readings.where(~on_time), receipt)
+
+    return _ingest(messages, quarantine_path, runner, count)
 
 
 def run_distinct_ingest(
@@ -118,13 +130,12 @@ def run_distinct_ingest(
     checkpoint, of which a batch reads only the times it holds. Copies within a batch are counted
     before the shuffle, where streaming deduplication would send them all to one task.
     """
-    spark = messages.sparkSession
-    cells = Store(spark, cells_path, layouts.DISTINCT_CELLS)
-    seen = Store(spark, f"{runner.checkpoint}/seen_messages", layouts.SEEN_MESSAGES)
+    cells = Store(messages.sparkSession, cells_path, layouts.DISTINCT_CELLS)
+    seen = runner.table(messages.sparkSession, "seen_messages", layouts.SEEN_MESSAGES)
 
-    def ingest(batch: DataFrame, receipt: Receipt) -> None:
-        copies = batch.groupBy(batch.columns).agg(F.count("*").alias("n_copies"))
-        with cached(copies):
+    def count(readings: DataFrame, receipt: Receipt) -> None:
+        alike = readings.groupBy("ts", "payload", "monitor_id", "speed")
+        with cached(alike.agg(F.count("*").alias("n_copies"))) as copies:
             known = seen.read_near(copies, "ts").withColumn("is_new", F.lit(False))
             marked = copies.join(never_broadcast(known), seen.columns, "left")
             marked = marked.fillna(True, ["is_new"])
@@ -134,12 +145,27 @@ def run_distinct_ingest(
             cells.upsert(add_to_stored(_increments(marked), stored, measures), receipt)
             seen.upsert(marked.where("is_new"), receipt)
 
-    parsed = parse_messages(messages)
-    readings = typed_readings(parsed, "drop").select("ts", "payload", "monitor_id", "speed")
-    return [
-        runner.for_each_batch("cells", readings, ingest),
-        _quarantine(parsed, quarantine_path, runner),
-    ]
+    return _ingest(messages, quarantine_path, runner, count)
+
+
+def _ingest(
+    messages: DataFrame,
+    quarantine_path: str,
+    runner: Runner,
+    count: Callable[[DataFrame, Receipt], None],
+) -> list[StreamingQuery]:
+    """Start a query that hands each batch's readings to ``count`` and quarantines the rest."""
+    quarantine = Store(messages.sparkSession, quarantine_path, layouts.QUARANTINE)
+
+    def sort_out(parsed: DataFrame, receipt: Receipt) -> None:
+        with cached(parsed):
+            side_by_side(
+                parsed.sparkSession,
+                lambda: count(typed_readings(parsed, "drop"), receipt),
+                lambda: quarantine.upsert(invalid_messages(parsed), receipt),
+            )
+
+    return [runner.for_each_batch("ingest", parse_messages(messages), sort_out)]
 
 
 def _increments(marked: DataFrame) -> DataFrame:
@@ -149,7 +175,3 @@ def _increments(marked: DataFrame) -> DataFrame:
         n_new.alias("car_count"),
         (F.sum("n_copies") - n_new).alias("n_resent"),
     )
-
-
-def _quarantine(parsed: DataFrame, path: str, runner: Runner) -> StreamingQuery:
-    return runner.append("quarantine", invalid_messages(parsed), path)

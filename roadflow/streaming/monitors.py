@@ -4,11 +4,12 @@ A batch is first reduced to a row per monitor and minute, and only that is merge
 stores hold. So a monitor that floods the feed never fills a task, and any late row still counts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.clock import shift, step_index, utc_day
+from roadflow.functions.clock import DAY, shift, step_index
+from roadflow.functions.speed import congestion_status, mean_speed, speed_level
 from roadflow.operators.cells import (
     CELL_KEY,
     bucket_speed_stats,
@@ -16,14 +17,17 @@ from roadflow.operators.cells import (
     summed,
     with_status,
 )
-from roadflow.operators.congestion import with_status_change
 from roadflow.operators.health import SESSION_COUNTS, signs_of_life, with_session
 from roadflow.operators.readings import usable_readings
-from roadflow.operators.spans import Span, covering_spans, within
-from roadflow.session import side_by_side
+from roadflow.operators.series import with_adjacent
+from roadflow.operators.spans import END_OF_TIME, Span, covering_spans
+from roadflow.session import cached
 from roadflow.sources import layouts
 from roadflow.sources.store import Receipt, Store
-from roadflow.streaming.runner import Runner, cached
+from roadflow.streaming.runner import Runner
+
+# Each monitor's chain of cells closes with an empty one at this time, which names its newest.
+_CHAIN_END = END_OF_TIME - DAY
 
 
 def run_monitor_board(readings: DataFrame, board_path: str, runner: Runner) -> list[StreamingQuery]:
@@ -60,39 +64,28 @@ def run_monitor_board(readings: DataFrame, board_path: str, runner: Runner) -> l
 
 
 def run_status_changes(
-    readings: DataFrame, changes_path: str, runner: Runner, watermark_seconds: int | None = None
+    readings: DataFrame, changes_path: str, runner: Runner
 ) -> list[StreamingQuery]:
     """Keep a log of the minutes in which a monitor turns congested or clear.
 
     A late reading can add or withdraw a change in its own minute and in the monitor's next one,
-    which may be days away. Beside its checkpoint the job keeps the cells and, apart from them, the
-    first and last cell of each monitor's day. A batch reads only the days it touches in full.
+    which may be days away. Beside its checkpoint the job keeps the cells, each with the time and
+    status of the one before it. So a batch reads nothing older than its own oldest reading.
     """
-    spark = readings.sparkSession
-    log = Store(spark, changes_path, layouts.STATUS_CHANGES)
-    cells = Store(spark, f"{runner.checkpoint}/minute_cells", layouts.CELLS)
-    day_edges = Store(spark, f"{runner.checkpoint}/day_edges", layouts.DAY_EDGES)
-
-    def revise(batch: DataFrame, _: Receipt) -> None:
-        changed = cells.upsert(batch)
-        spans = covering_spans(changed, "bucket_ts")
-        if not spans:
-            return
-        days, onwards = cells.days_within(spans), [Span.since(spans[0].start)]
-        monitors = changed.select("monitor_id").distinct()
-        whole_days = cells.read(days).join(monitors, "monitor_id", "left_semi")
-        other_days = day_edges.read().where(~F.col("cell_day").cast("string").isin(days))
-        edges = _edge_cells(other_days.join(monitors, "monitor_id", "left_semi"))
-        series = whole_days.withColumn("knows_previous", F.lit(True)).unionByName(edges)
-        verdicts = with_status_change(with_status(series)).where("knows_previous")
-        affected = verdicts.where(within("bucket_ts", onwards))
-        revisions = _revisions(affected, log.read_spans(onwards))
-        side_by_side(
-            spark, lambda: log.upsert(revisions), lambda: day_edges.upsert(_day_edges(whole_days))
-        )
+    log = Store(readings.sparkSession, changes_path, layouts.STATUS_CHANGES)
+    cells = runner.table(readings.sparkSession, "linked_cells", layouts.LINKED_CELLS)
+
+    def revise(batch: DataFrame, receipt: Receipt) -> None:
+        with cached(bucket_speed_stats(batch)) as fresh:
+            onwards = _from_oldest(fresh, "bucket_ts")
+            oldest = fresh.groupBy("monitor_id").agg(F.min("bucket_ts").alias("since"))
+            chains = oldest.join(cells.read_spans(onwards), "monitor_id")
+            chains = chains.where("bucket_ts >= since")
+            if not cells.has(receipt):
+                chains = cells.upsert(_relinked(chains, fresh), receipt)
+            log.upsert(_revisions(with_status(chains), log.read_spans(onwards)))
 
-    updates = bucket_speed_stats(usable_readings(readings), watermark_seconds=watermark_seconds)
-    return [runner.for_each_batch("changes", updates, revise)]
+    return [runner.for_each_batch("status_changes", usable_readings(readings), revise)]
 
 
 def run_reporting_sessions(
@@ -102,6 +95,7 @@ def run_reporting_sessions(
 
     Spark's session windows only emit a session once a watermark has closed it. Here the table is
     the state: open sessions are visible, and one that a late row joins to another is withdrawn.
+    Sessions are kept by their end, so a batch reads none that ended before its oldest row's reach.
     """
     sessions = Store(readings.sparkSession, sessions_path, layouts.SESSIONS)
 
@@ -111,55 +105,58 @@ def run_reporting_sessions(
                 shift(F.min("first_ts"), -gap_seconds).alias("since"),
                 shift(F.max("last_ts"), gap_seconds).alias("until"),
             )
-            nearby = sessions.read().join(reach, "monitor_id")
-            nearby = nearby.where("last_ts >= since AND first_ts <= until").select(fresh.columns)
-            pieces = nearby.withColumn("is_stored", F.lit(True)).unionByName(
-                fresh.withColumn("is_stored", F.lit(False))
+            nearby = (
+                sessions.read_spans(_from_oldest(fresh, "first_ts", gap_seconds))
+                .join(reach, "monitor_id")
+                .where("last_ts >= since AND first_ts <= until")
+                .select(*fresh.columns, F.lit(True).alias("is_stored"))
             )
+            pieces = fresh.withColumn("is_stored", F.lit(False)).unionByName(nearby)
             sessions.upsert(_merged_sessions(with_session(pieces, gap_seconds)), receipt)
 
     return [runner.for_each_batch("sessions", readings, merge)]
 
 
-def _merged_sessions(pieces: DataFrame) -> DataFrame:
-    """The sessions that gained a piece, and withdrawals for the stored ones they swallowed."""
-    grown = (
-        pieces.groupBy("monitor_id", F.col("session_ts").alias("first_ts"))
-        .agg(
-            F.max("last_ts").alias("last_ts"),
-            F.bool_and("is_stored").alias("is_stored"),
-            *summed(*SESSION_COUNTS),
-        )
-        .where("NOT is_stored")
-    )
-    swallowed = pieces.where("is_stored AND first_ts <> session_ts").drop("session_ts")
-    return grown.unionByName(swallowed).withColumnRenamed("is_stored", "withdrawn")
-
-
-def _day_edges(cells: DataFrame) -> DataFrame:
-    """The first and the last cell of each monitor and day."""
-    fields = ["bucket_ts", "speed_sum", "car_count"]
-    ends = [
-        F.struct(*[pick(name, "bucket_ts").alias(name) for name in fields]).alias(end)
-        for end, pick in (("first", F.min_by), ("last", F.max_by))
-    ]
-    return cells.groupBy("monitor_id", utc_day("bucket_ts").alias("cell_day")).agg(*ends)
+def _from_oldest(rows: DataFrame, time: str, margin_seconds: int = 0) -> list[Span]:
+    spans = covering_spans(rows, time, max_spans=1)
+    return [Span.since(span.start - margin_seconds) for span in spans]
 
 
-def _edge_cells(day_edges: DataFrame) -> DataFrame:
-    """Day edges as cells. The cell before a day's last one is not among them, so it is unknown."""
-    ends = F.posexplode(F.array_distinct(F.array("first", "last"))).alias("at", "cell")
-    return day_edges.select("monitor_id", ends).select(
-        "monitor_id", "cell.*", (F.col("at") == 0).alias("knows_previous")
+def _merged_sessions(pieces: DataFrame) -> DataFrame:
+    """The sessions that gained a piece, and withdrawals for the stored ones that now end later."""
+    session = ["monitor_id", "session_ts"]
+    grown = pieces.groupBy(session).agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.bool_and("is_stored").alias("is_stored"),
+        *summed(*SESSION_COUNTS),
+    )
+    ended = pieces.withColumn("ends_at", F.max("last_ts").over(Window.partitionBy(session)))
+    outgrown = ended.where("is_stored AND last_ts < ends_at").drop("ends_at")
+    changes = grown.where("NOT is_stored").unionByName(outgrown)
+    return changes.withColumnRenamed("is_stored", "withdrawn")
+
+
+def _relinked(chains: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Some monitors' stored chains from ``since`` on, with their ``fresh`` totals worked in."""
+    closing = fresh.selectExpr("monitor_id", f"timestamp_seconds({_CHAIN_END})", "0", "0")
+    merged = fresh.union(closing).union(chains.select(fresh.columns))
+    status = congestion_status(speed_level(mean_speed()))
+    cells = merged.groupBy(CELL_KEY).agg(*cell_totals()).withColumn("status", status)
+    before = chains.where("previous_ts < since").selectExpr(
+        "monitor_id", "previous_ts AS bucket_ts", "previous_status AS status"
     )
+    series = cells.unionByName(before, allowMissingColumns=True)
+    linked = with_adjacent(series, -1, previous_ts="bucket_ts", previous_status="status")
+    return linked.where("car_count IS NOT NULL")
 
 
-def _revisions(verdicts: DataFrame, log: DataFrame) -> DataFrame:
-    """What has to be written or withdrawn for the log to agree with ``verdicts``."""
+def _revisions(cells: DataFrame, log: DataFrame) -> DataFrame:
+    """What to write or withdraw for the log to agree with linked cells. A road starts out clear."""
+    is_change = F.col("status") != F.coalesce("previous_status", F.lit("clear"))
     entry = F.struct("status", "avg_speed", "previous_ts")
-    logged = log.select(*CELL_KEY, entry.alias("logged"))
     return (
-        verdicts.join(logged, CELL_KEY, "left")
-        .where(~F.col("logged").eqNullSafe(F.when(F.col("is_change"), entry)))
-        .withColumn("withdrawn", ~F.col("is_change"))
+        cells.join(log.select(*CELL_KEY, entry.alias("logged")), CELL_KEY, "left")
+        .where(~F.col("logged").eqNullSafe(F.when(is_change, entry)))
+        .withColumn("withdrawn", ~is_change)
     )

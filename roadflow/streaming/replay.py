@@ -2,45 +2,79 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from itertools import count, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.clock import utc
+from roadflow.functions.clock import HOUR, shift, utc
+from roadflow.functions.columns import ColumnOrName, column
+from roadflow.sources.files import Folder
 from roadflow.streaming.runner import Runner, wait_for
 
+Job = Callable[[Runner], list[StreamingQuery]]
+Times = Sequence[str | datetime]
+
+_POLLING_INTERVAL = "200 milliseconds"
+
 
 class Feed:
-    """An ``archive`` that is delivered to the folder ``inbox`` in the order of column ``time``."""
+    """An ``archive`` that is delivered to the folder ``inbox`` in the order of ``time``."""
 
-    def __init__(self, archive: DataFrame, time: str, inbox: str):
-        self._archive, self._time, self._inbox = archive, F.col(time), inbox
+    def __init__(self, archive: DataFrame, time: ColumnOrName, inbox: str):
+        self._archive, self._time = archive, column(time)
+        self._inbox, self._numbers = Folder(archive.sparkSession, inbox), count()
 
     def deliver(self, start: datetime | None, end: datetime | None) -> None:
-        """Deliver the rows from ``start`` to ``end``. Rows without a time come with the first."""
-        rows = self._archive
+        """Deliver the rows from ``start`` to ``end`` at once. Those without a time come first."""
+        rows, number = self._archive, next(self._numbers)
         if start:
             rows = rows.where(self._time >= F.lit(start))
         if end:
             rows = rows.where((self._time < F.lit(end)) | self._time.isNull())
-        rows.write.mode("append").parquet(self._inbox)
+        rows.write.parquet(f"{self._inbox.path}/pending-{number}")
+        self._inbox.rename(f"pending-{number}", f"delivery-{number}")
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
         reader = self._archive.sparkSession.readStream.schema(self._archive.schema)
-        return reader.parquet(self._inbox)
+        return reader.parquet(f"{self._inbox.path}/delivery-*")
 
 
-def replay(
-    feeds: Sequence[Feed],
-    stops: Sequence[str | datetime],
-    start_job: Callable[[Runner], list[StreamingQuery]],
-    checkpoint: str,
-) -> None:
+def with_stragglers(time: str, one_in: int = 20, max_delay_seconds: int = 3 * HOUR) -> Column:
+    """A time of delivery for an archive that records none: a hash makes some of the rows late."""
+    draw = F.pmod(F.xxhash64("*"), F.lit(one_in * max_delay_seconds))
+    return shift(time, F.when(draw < max_delay_seconds, draw).otherwise(0))
+
+
+def replay(feeds: Sequence[Feed], stops: Times, start_job: Job, checkpoint: str) -> None:
     """Run a job over whole feeds. It ends at each of ``stops`` and resumes from its checkpoint."""
-    bounds = [None, *sorted(map(utc, stops)), None]
-    for start, end in zip(bounds, bounds[1:]):
+    for start, end in pairwise([None, *sorted(map(utc, stops)), None]):
         for feed in feeds:
             feed.deliver(start, end)
         wait_for(start_job(Runner(checkpoint, interval=None)))
+
+
+def replay_live(
+    feeds: Sequence[Feed], cuts: Times, start_job: Job, checkpoint: str, stops: Times = ()
+) -> None:
+    """Like :func:`replay`, but the job's queries keep running side by side across the ``cuts``.
+
+    A query that reads what another one writes must come after it in the job's list.
+    """
+    queries, stops = [], set(map(utc, stops))
+    try:
+        for start, end in pairwise([None, *sorted({*map(utc, cuts), *stops}), None]):
+            while queries and start in stops:
+                queries.pop().stop()
+            for feed in feeds:
+                feed.deliver(start, end)
+            queries = queries or start_job(Runner(checkpoint, _POLLING_INTERVAL))
+            for query in queries:
+                # The first wait can end with a look at the source that began before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()

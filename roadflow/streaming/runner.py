@@ -1,4 +1,4 @@
-"""How a stream is started, checkpointed and waited for."""
+"""How a stream is started, checkpointed and waited for, and how it keeps running totals."""
 
 import threading
 from collections.abc import Callable, Iterator
@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadflow.session import task_count
-from roadflow.sources.store import Receipt, Store
+from roadflow.operators.cells import add_to_stored
+from roadflow.session import cached, task_count
+from roadflow.sources.store import Layout, Receipt, Store
 
 DEFAULT_INTERVAL = "5 seconds"
 
 _STARTING = threading.Lock()
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -28,38 +29,48 @@ class Runner:
     checkpoint: str
     interval: str | None = DEFAULT_INTERVAL
 
-    def upsert(self, name: str, updates: DataFrame, store: Store) -> StreamingQuery:
-        """Keep ``store`` current with a streaming aggregate.
-
-        An update is a key's new total, never an increment, so a replayed batch changes nothing.
-        """
-        return self.for_each_batch(name, updates, lambda batch, _: store.upsert(batch))
-
-    def append(self, name: str, rows: DataFrame, path: str) -> StreamingQuery:
-        """Append every row to a Parquet folder exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", path)
-        return self._start(name, writer, rows.sparkSession)
+    def table(self, spark: SparkSession, name: str, layout: Layout) -> Store:
+        """A store beside the checkpoints, for what a job has to remember."""
+        return Store(spark, f"{self.checkpoint}/{name}", layout)
 
     def for_each_batch(
-        self, name: str, updates: DataFrame, handle: Callable[[DataFrame, Receipt], object]
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Receipt], object]
     ) -> StreamingQuery:
         """Hand each batch to ``handle``, with a receipt that is the same if it is replayed."""
-        context = updates.sparkSession.sparkContext
+        context = rows.sparkSession.sparkContext
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             query_id = context.getLocalProperty("sql.streaming.queryId") or self.checkpoint
             handle(batch, Receipt(f"stream {query_id}", batch_id))
 
-        writer = updates.writeStream.outputMode("update").foreachBatch(on_batch)
-        return self._start(name, writer, updates.sparkSession)
+        return self.start(name, rows.writeStream.foreachBatch(on_batch), rows.sparkSession)
 
-    def _start(self, name: str, writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    def start(self, name: str, writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+        """Start a query that writes to any sink."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/{name}")
-        with _STARTING, _stream_defaults(spark):
+        with _STARTING, _a_partition_per_core(spark):
             return writer.start()
 
 
+def accumulate(
+    totals: Store,
+    increments: DataFrame,
+    receipt: Receipt,
+    add: Callable[[DataFrame, DataFrame], DataFrame] = add_to_stored,
+) -> DataFrame:
+    """Add a batch's ``increments`` to ``totals`` exactly once, and return the totals they touch.
+
+    A streaming aggregate would have to hold every total for ever, or drop the rows that come after
+    its watermark. A table kept by day counts any late row, and a batch reads only its own times.
+    """
+    with cached(increments):
+        stored = totals.read_near(increments, totals.layout.time)
+        if totals.has(receipt):
+            return stored.join(increments, list(totals.layout.key), "left_semi")
+        return totals.upsert(add(increments, stored), receipt)
+
+
 def wait_for(queries: list[StreamingQuery]) -> None:
     """Block until all of a job's queries have ended. If one fails, stop the others and raise."""
     try:
@@ -71,31 +82,13 @@ def wait_for(queries: list[StreamingQuery]) -> None:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times. Their lineage stays, so they can be rebuilt."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a starting query, which copies them; those that the session has set win.
-
-    Without a lateness limit a stream keeps state for every cell, so it belongs on disk.
-    """
-    defaults = {
-        "spark.sql.shuffle.partitions": str(task_count(spark)),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+def _a_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """For a starting query, which copies the settings. A number that the session has set wins."""
+    is_unset = spark.conf.get(_PARTITIONS, None) is None
     try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        if is_unset:
+            spark.conf.set(_PARTITIONS, task_count(spark))
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        if is_unset:
+            spark.conf.unset(_PARTITIONS)
