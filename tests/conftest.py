@@ -24,15 +24,20 @@ def spark():
     return session
 
 
+class Folders(dict):
+    """Data folders by name. The given samples are looked up only by the tests that read them."""
+
+    def __missing__(self, name):
+        return data_dir({"sample": "sf0.01", "small": "sf0.001"}[name])
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Data folders by name: two given samples, hand-made odd tables, and tables without rows."""
-    return {
-        "sample": data_dir("sf0.01"),
-        "small": data_dir("sf0.001"),
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    """Two given samples, hand-made odd tables, and tables without rows."""
+    return Folders(
+        odd=write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session", autouse=True)

@@ -79,6 +79,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
+def scanned_rows(collected: DataFrame) -> int:
+    """How many rows the scans of a plan without shuffles have given."""
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = map(leaves.apply, range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order, up to floating-point error."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -10,18 +10,20 @@ import pytest
 from pyspark.mllib.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from roadflow import cli
-from roadflow.jobs.maintenance import run_compaction, run_merge
+from roadflow import cli, schemas
+from roadflow.functions.clock import run_time
+from roadflow.jobs.maintenance import run_backfill, run_compaction, run_merge
 from roadflow.jobs.training import run_training
 from roadflow.operators.models import predict_levels
 from roadflow.plans import cells as cell_queries
 from roadflow.plans import exchange as exchange_queries
 from roadflow.sources import layouts
+from roadflow.sources.cell_store import CellStore, FoldedHoursError
 from roadflow.sources.files import Folder
 from roadflow.sources.model_store import ModelStore
 from roadflow.sources.store import Store
-from roadflow.sources.tables import read_cells, read_table, read_tables, table_path
-from tests.support import assert_same_table, at, rows_of, run_sql, write_tables
+from roadflow.sources.tables import read_cells, read_stats, read_table, read_tables, table_path
+from tests.support import assert_same_table, at, frame, rows_of, run_sql, write_tables
 
 
 @pytest.fixture
@@ -57,14 +59,64 @@ def cells_path(spark, folders, tmp_path):
     return path
 
 
-def test_readings_become_forecasts_through_the_command_line(spark, run, tmp_path):
+@pytest.fixture
+def data(tmp_path):
+    """An hour of readings from a clear and a jammed monitor, and a target that never reports."""
     readings = [
         (monitor_id, at("2025-03-11 23:30:00") + timedelta(seconds=15 * n), base + n % 8)
         for monitor_id, base in (("0005", 41), ("0015", 1))
         for n in range(240)
     ]
     lists = [("0005", ["0004", "0005"]), ("0015", ["0015"]), ("0020", ["0020"])]
-    data = write_tables(tmp_path, speed_readings=readings, target_neighbours=lists)
+    return write_tables(tmp_path, speed_readings=readings, target_neighbours=lists)
+
+
+def predictions(spark, tmp_path):
+    stored = Store(spark, f"{tmp_path}/forecasts", layouts.FORECASTS).read()
+    return [row[1] for row in rows_of(stored.select("target_id", "prediction"))]
+
+
+def test_a_published_stream_feeds_sliding_ingest_training_and_forecasts(spark, run, tmp_path, data):
+    (tmp_path / "readings").mkdir()
+    shutil.copy(table_path(data, "speed_readings"), tmp_path / "readings")
+    topic = {"format": "json", "options": f"path={tmp_path / 'topic'}", "interval": "once"}
+    when = {"neighbours": table_path(data, "target_neighbours"), "as_of": "2025-03-12 00:30:20"}
+    run("live-publish", "readings", "checkpoint", quarantine=tmp_path / "rejected", **topic)
+    run("ingest-sliding", "quarantine", "checkpoint", out=tmp_path / "cells", **topic)
+    run("train", "cells", "models", "report", spacing="scaled", **when)
+    run("forecast", "cells", "models", "forecasts", **when)
+    assert predictions(spark, tmp_path) == [4, 0, None]
+
+
+def test_jobs_can_run_by_the_wall_clock(spark, run, tmp_path, data):
+    topic, began = {"format": "json", "options": f"path={tmp_path / 'topic'}"}, run_time(None)
+    run("publish", readings=table_path(data, "speed_readings"), quarantine=tmp_path / "no", **topic)
+    stream = {"out": tmp_path / "cells", "interval": "once", "clock": "processing"}
+    run("ingest-sliding", "quarantine", "checkpoint", **stream, **topic)
+    run("train", "cells", "models", "report", neighbours=table_path(data, "target_neighbours"))
+    cells = rows_of(read_cells(spark, f"{tmp_path}/cells"))
+    assert cells and all(abs(cell[1] - began) < timedelta(minutes=10) for cell in cells)
+
+
+def test_a_model_serves_only_the_spacing_that_it_was_trained_for(spark, run, tmp_path, data):
+    when = {"neighbours": table_path(data, "target_neighbours"), "as_of": "2025-03-12 00:30:20"}
+    run("backfill", "cells", readings=table_path(data, "speed_readings"))
+    run("train-horizons", "cells", "models", spacings="300:2", **when)
+    run("forecast", "cells", "models", "forecasts", **when)
+    assert predictions(spark, tmp_path) == [None, None, None]
+    run("train", "cells", "models", "report", **when)
+    run("forecast", "cells", "models", "forecasts", step=300, horizon=2, **when)
+    assert predictions(spark, tmp_path) == [4, 0, None]
+    for _ in range(2):
+        run("forecast-horizons", "cells", "models", "out", **when)
+    outlook = Store(spark, f"{tmp_path}/out", layouts.OUTLOOKS).read().where("target_id = '0005'")
+    assert rows_of(outlook.select("bucket_ts", "step_seconds", "prediction")) == [
+        (at("00:30:00"), 60, 4),
+        (at("00:35:00"), 300, 4),
+    ]
+
+
+def test_readings_become_forecasts_through_the_command_line(spark, run, tmp_path, data):
     topic = {"format": "json", "options": f"path={tmp_path / 'topic'}"}
     when = {"neighbours": table_path(data, "target_neighbours"), "as_of": "2025-03-12 00:30:20"}
 
@@ -137,7 +189,7 @@ def test_promotion_keeps_earlier_entries_and_registers_nothing_twice(spark, run,
     entries = []
     for _ in range(2):
         run("promote", "models", examples=table_path(folders["odd"], "labelled_examples"))
-        entries.append(ModelStore(spark, f"{tmp_path}/models").registry.read())
+        entries.append(ModelStore(spark, f"{tmp_path}/models").entries())
     assert registry.exceptAll(entries[0]).isEmpty()
     assert ("0005", "20250401000000", "spare/whole") in rows_of(entries[0])
     assert rows_of(entries[0]) == rows_of(entries[1])
@@ -179,7 +231,40 @@ def test_compaction_loses_and_doubles_nothing(spark, run, folders, cells_path, s
     again = run_compaction(spark, cells_path, cutoff)
     assert_same_table(again.select(expected.column_names), expected)
     minutes = [cell for cell in before if cell[1] >= at(cutoff) and cell[3]]
-    assert rows_of(read_cells(spark, cells_path)) == minutes
+    assert rows_of(read_stats(spark, cells_path, cutoff, "2100-01-01 00:00:00")) == minutes
+    with pytest.raises(FoldedHoursError, match=cutoff):
+        read_cells(spark, cells_path)
+
+
+def test_writes_into_a_folded_hour_lose_and_double_nothing(spark, tmp_path):
+    path, refused, ten = f"{tmp_path}/cells", f"{tmp_path}/refused", at("10:00:00")
+    minutes = [("a", ten + timedelta(minutes=n), 50, 1) for n in range(60)]
+    Store(spark, path, layouts.CELLS).replace(frame(spark, minutes, schemas.CELLS))
+    run_compaction(spark, path, at("11:00:00"))
+    times = [ten, at("10:05:00"), at("11:00:00")]
+    readings = frame(spark, [("a", ts, 10) for ts in times], schemas.READINGS)
+
+    with pytest.raises(FoldedHoursError):
+        run_backfill(readings, path)
+    with pytest.raises(FoldedHoursError):
+        read_stats(spark, path, at("10:30:00"), at("10:33:00"))
+    assert rows_of(run_backfill(readings, path, refused)) == [
+        ("a", ten, 3000, 60, 3600),
+        ("a", times[2], 10, 1, 60),
+    ]
+    assert rows_of(read_cells(spark, refused)) == [("a", ts, 10, 1) for ts in times[:2]]
+    run_merge(readings, path, "late")
+    assert rows_of(run_compaction(spark, path, at("09:00:00"))) == [
+        ("a", ten, 3020, 62, 3600),
+        ("a", times[2], 20, 2, 60),
+    ]
+
+
+def test_a_writer_that_missed_a_fold_cannot_put_minutes_before_it(spark, tmp_path):
+    stale = Store(spark, str(tmp_path), layouts.CELLS)
+    CellStore(spark, str(tmp_path)).fold(at("11:00:00"))
+    with pytest.raises(FileExistsError):
+        stale.replace(frame(spark, [("a", at("10:00:00"), 1, 1)], schemas.CELLS))
 
 
 def test_requests_are_answered_or_set_aside_and_a_rerun_changes_nothing(

@@ -79,6 +79,76 @@ def test_messages_become_forecasts(result, folders, folder):
     assert len(familiar) < 20 or np.mean(familiar) >= 0.7
 
 
+def mean_speeds(cells, step_seconds=60):
+    """Mean speeds by monitor and number of the bucket since the epoch."""
+    buckets = plain.grouped(
+        [cell for cell in cells if cell["car_count"]],
+        lambda cell: (cell["monitor_id"], cell["bucket_ts"].timestamp() // step_seconds),
+    )
+    return {
+        key: sum(cell["speed_sum"] for cell in own) / sum(cell["car_count"] for cell in own)
+        for key, own in buckets.items()
+    }
+
+
+def lists_of(folder):
+    return {row["target_id"]: row["neighbours"] for row in plain.table(folder, "target_neighbours")}
+
+
+def example_of(means, listed, buckets, speed=0):
+    features = [means.get((monitor, bucket), -1) for bucket in buckets for monitor in listed]
+    return plain.Example(None, features, min(10, int(speed // 10)))
+
+
+@query("sliding_store_to_forecasts", "odd", "sample")
+def test_sliding_cells_become_scaled_examples_and_forecasts(result, folders, folder):
+    by_arrival = "monitor_messages AS (SELECT * REPLACE (arrived_at AS ts) FROM main.monitor_messages)"
+    sql = f"WITH {by_arrival}, {shared_sql.MESSAGES}, {shared_sql.windows('valid')} FROM window_cells"
+    means = mean_speeds(run_sql(folders[folder], f"{sql} WHERE monitor_id <> ''").to_pylist())
+    now, lists = at("00:50:20").timestamp(), lists_of(folders[folder])
+    n_learned = n_guessed = 0
+    for row in result.to_pylist():
+        listed = lists.pop(row["target_id"])
+        examples = [
+            example_of(means, listed, [(now - n * age) // 60 for n in (60, 59, 58)], speed)
+            for age in range(60, 2, -1)
+            if (speed := means.get((row["target_id"], (now - 57 * age + 60) // 60))) is not None
+        ]
+        served = example_of(means, listed, [now // 60 - age for age in (3, 2, 1)])
+        assert row["labels"] == [example.label for example in examples]
+        assert row["features"] == np.float32(served.features).tolist()
+        assert (row["weights"] is None) == (row["prediction"] is None)
+        if row["weights"]:
+            assert plain.n_correct(row["weights"], [served._replace(label=row["prediction"])])
+            n_learned += plain.n_correct(row["weights"], examples)
+            n_guessed += plain.n_commonest(examples)
+    assert not lists and n_learned >= 0.8 * n_guessed
+    assert n_guessed or folder == "odd"
+
+
+@query("train_and_serve_horizons", "odd", "sample")
+def test_every_spacing_trains_on_and_serves_its_own_buckets(result, folders, folder):
+    rows = {(r["target_id"], r["step_seconds"], r["horizon"]): r for r in result.to_pylist()}
+    now, lists = at("00:30:00"), lists_of(folders[folder])
+    cells = [c for c in plain.table(folders[folder], "minute_cells") if c["bucket_ts"] < now]
+    n_learned = n_guessed = 0
+    for step, horizon in ((60, 1), (300, 2), (900, 2)):
+        means, ages = mean_speeds(cells, step), np.arange(2, -1, -1) + horizon
+        for target_id, own in plain.grouped(means, lambda key: key[0]).items():
+            if target_id not in lists:
+                continue
+            row, listed = rows.pop((target_id, step, horizon)), lists[target_id]
+            examples = [example_of(means, listed, key[1] - ages, means[key]) for key in own]
+            assert row["n_train"] == len(examples)
+            assert row["bucket_ts"] == now + timedelta(seconds=(horizon - 1) * step)
+            served = example_of(means, listed, row["bucket_ts"].timestamp() // step - ages)
+            assert row["features"] == pytest.approx(served.features)
+            assert plain.n_correct(row["weights"], [served._replace(label=row["prediction"])])
+            n_learned += plain.n_correct(row["weights"], examples)
+            n_guessed += plain.n_commonest(examples)
+    assert not rows and n_learned >= n_guessed > 0
+
+
 @query("fit_target_models", "odd", "sample")
 def test_every_group_of_examples_gets_a_model_that_beats_its_label_shares(result, folders, folder):
     keyed = collected(folders[folder]).items()
@@ -271,6 +341,20 @@ def test_both_ways_of_fitting_reach_the_optimum_that_spark_ml_finds(spark):
         assert fitted[3] == pytest.approx(model.summary.objectiveHistory[-1], abs=1e-4)
 
 
+def test_the_busiest_target_gets_one_model_whether_it_lies_in_one_piece_or_many(spark, folders):
+    examples = read_table(spark, folders["sample"], "labelled_examples")
+    examples = examples.where("target_id = '0104' AND size(features) = 15")
+    whole, cut = (
+        train_models(examples, max_iterations=25, max_examples_per_task=limit).first()
+        for limit in (10_000, 50)
+    )
+    assert whole.n_train == cut.n_train > 100
+    assert cut.log_loss == pytest.approx(whole.log_loss, abs=1e-9)
+    vectors = np.array(examples.toArrow()["features"].to_pylist())
+    levels = [(vectors @ np.array(model.weights).T).argmax(axis=1) for model in (whole, cut)]
+    assert np.array_equal(*levels)
+
+
 def test_very_long_lists_and_absurd_speeds_give_finite_models(spark):
     chance = np.random.default_rng(8)
     widths = {"long": 6000, "absurd": 3}

@@ -12,7 +12,6 @@ from roadflow.operators.imputation import impute_speeds
 from roadflow.operators.skew import salted_join
 from roadflow.plans.catalog import all_queries, sql_of
 from roadflow.session import new_workspace, shared_root
-from roadflow.sources.tables import read_tables
 from tests.brute_force import MINUTE, distances, grouped
 from tests.support import assert_same_table, at, frame, rows_of, run_sql, write_tables
 
@@ -44,31 +43,24 @@ def test_components_are_found_across_partitions(spark, roads, like_a_cluster):
         assert [member[0] for member in members] == sorted(distances(roads, name))
 
 
-def test_nearest_sources_are_found_across_partitions(spark, like_a_cluster):
-    ids = [f"{number:04d}" for number in range(601)]
-    links = [*zip(ids, ids[1:]), ("0100", "0590"), ("0250", "0251x"), ("far", "away")]
-    sources = ["0600", "0000", "0300"]
+def test_nearest_sources_are_found_across_partitions_with_shuffled_ids(spark, like_a_cluster):
+    ids = [f"{number:04d}" for number in random.Random(6).sample(range(601), 601)]
+    links = [*zip(ids, ids[1:]), (ids[100], ids[590]), (ids[250], "0251x"), ("far", "away")]
+    sources = ids[::-60]
     reach = {source: distances(links, source) for source in sources}
     seeds = frame(spark, [(source,) for source in sources], "monitor_id string")
     assert rows_of(nearest_sources(seeds, both_ways(spark, links))) == [
         (monitor_id, *min((reach[source][monitor_id], source) for source in sources))
-        for monitor_id in sorted(reach["0000"])
+        for monitor_id in sorted(reach[ids[0]])
     ]
 
 
-@pytest.mark.parametrize("max_broadcast_links", [0, 2000], ids=["by wave", "by minute"])
-def test_estimates_spread_through_a_busy_junction(spark, like_a_cluster, max_broadcast_links):
+def test_estimates_spread_through_a_busy_junction(spark, like_a_cluster):
     noon, ends = at("12:00:00"), [str(number) for number in range(1000)]
     neighbours = frame(spark, [(end, ["hub"]) for end in ends], schemas.NEIGHBOURS)
     cells = frame(spark, [("0", noon, 10, 1), ("1", noon, 60, 2)], schemas.CELLS)
     expected = [(end, noon, 20.0, 2) for end in ends[2:]] + [("hub", noon, 20.0, 1)]
-    assert rows_of(impute_speeds(cells, neighbours, max_broadcast_links)) == sorted(expected)
-
-
-def test_a_network_too_large_to_broadcast_gets_the_same_estimates(spark, folders):
-    network = read_tables(spark, folders["odd"], "minute_cells", "target_neighbours")
-    expected = run_sql(folders["odd"], sql_of(all_queries()["impute_from_neighbours"]))
-    assert_same_table(impute_speeds(*network, max_broadcast_links=0), expected)
+    assert rows_of(impute_speeds(cells, neighbours)) == sorted(expected)
 
 
 def test_a_hot_key_is_joined_whole_and_by_many_tasks(spark):
@@ -104,6 +96,23 @@ def test_the_training_hour_is_pushed_into_the_scan(spark, folders, settings, cap
     assert "GreaterThanOrEqual(bucket_ts" in plan and "LessThan(bucket_ts" in plan
 
 
+def test_one_request_reads_three_minutes_and_builds_only_its_strips(spark, tmp_path, settings, capsys):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    request, lists = (1, "a", "2025-03-12 00:10:30"), [("a", ["a"]), ("b", ["b"])]
+    folder = write_tables(tmp_path, forecast_requests=[request], target_neighbours=lists)
+    for name in ("serving_features", "replay_requests_point_in_time"):
+        plan = plan_of(all_queries()[name](spark, folder), capsys)
+        assert "(bucket_ts,2025-03-12 00:07:00" in plan and "(bucket_ts,2025-03-12 00:10:00" in plan
+        assert plan.rindex("partial_collect_list") < plan.index("LeftSemi")
+        assert "forecast_requests.parquet" not in plan
+
+
+def test_examples_are_scored_in_arrow_batches_after_one_scan(spark, folders, settings, capsys):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(all_queries()["score_examples"](spark, folders["odd"]), capsys)
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "zip_with" not in plan
+
+
 def test_cells_are_combined_before_their_only_shuffle(spark, folders, capsys):
     plan = plan_of(all_queries()["minute_congestion_levels"](spark, folders["sample"]), capsys)
     assert plan.count("Exchange") == 1 and "partial_sum" in plan

@@ -1,15 +1,20 @@
 """Upserts, atomicity and pruning of the day-partitioned store."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from roadflow.operators.hashes import to_hash_rows
 from roadflow.operators.spans import Span, covering_spans
+from roadflow.sources import layouts
 from roadflow.sources import store as store_module
+from roadflow.sources.files import Folder
 from roadflow.sources.store import Layout, Receipt, Store
-from tests.support import at, frame, rows_of
+from roadflow.sources.tables import read_stats
+from tests.support import at, frame, rows_of, scanned_rows
 
 LAYOUT = Layout("id string, ts timestamp, n int", ("id", "ts"), time="ts")
 MONDAY, TUESDAY = at("2025-03-10 23:59:00"), at("2025-03-11 00:00:00")
@@ -107,6 +112,58 @@ def test_writers_share_a_store_as_long_as_none_builds_on_stale_rows(open_store,
     assert [row[2] for row in rows_of(open_store().read())] == [1, 2, 3]
 
 
+def test_racing_writers_lose_no_commit(open_store):
+    def commit_many(day):
+        store = open_store()
+        for number in range(1, 61):
+            store._commit({day: [[f"layer-{n}", 0] for n in range(number)]}, Receipt(day, number))
+
+    days = ["2025-03-10", "2025-03-11", "2025-03-12"]
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(commit_many, days))
+    assert open_store().version == 180
+    assert all(open_store().has(Receipt(day, 60)) for day in days)
+
+
+def test_a_name_is_claimed_once_even_if_both_writers_found_it_free(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(tmp_path))
+    monkeypatch.setattr(Folder, "exists", lambda *_: False)
+    folder.publish_text("claim", "first")
+    with pytest.raises(FileExistsError):
+        folder.publish_text("claim", "second")
+    assert folder.read_text("claim") == "first"
+    assert [path.name for path in tmp_path.iterdir()] == ["claim"]
+
+
+def test_a_job_reclaims_its_own_superseded_layers_and_no_others(open_store, rows, monkeypatch):
+    open_store().replace(rows(("a", MONDAY, 0)))
+    job = open_store()
+    job.replace(rows(("a", MONDAY, 1), ("a", TUESDAY, 1)))
+    of_others = job.unused_folders()
+    job.replace(rows(("a", MONDAY, 2)), ["2025-03-10"])
+    job.upsert(rows(("b", MONDAY, 3)))
+    assert len(job.unused_folders()) == 2
+
+    monkeypatch.setattr(store_module, "RETENTION_SECONDS", 0)
+    job.upsert(rows(("c", MONDAY, 4)))
+    assert job.unused_folders() == of_others != []
+    assert [row[2] for row in rows_of(open_store().read())] == [2, 1, 3, 4]
+
+
+@pytest.mark.parametrize("layout", [layouts.CELLS, layouts.HASH_ROWS], ids=["cells", "key-value"])
+def test_three_minutes_are_read_from_a_small_part_of_a_day(spark, open_store, tmp_path, layout):
+    by_monitor = spark.range(0, 200 * 1440, numPartitions=2).selectExpr(
+        "string(id DIV 1440) AS monitor_id",
+        "timestamp_seconds(id % 1440 * 60) AS bucket_ts",
+        "50 AS speed_sum",
+        "1 AS car_count",
+    )
+    open_store(layout).upsert(by_monitor if layout is layouts.CELLS else to_hash_rows(by_monitor))
+    cells = read_stats(spark, f"{tmp_path}/store", "1970-01-01 10:00:00", "1970-01-01 10:03:00")
+    assert open_store(layout).days == ["1970-01-01"]
+    assert len(cells.collect()) == 600 <= scanned_rows(cells) <= 10_000
+
+
 def test_replacing_some_days_rejects_rows_of_others(open_store, rows):
     with pytest.raises(ValueError, match="outside the days"):
         open_store().replace(rows(("a", TUESDAY, 1)), ["2025-03-10"])

@@ -1,5 +1,6 @@
 """The streaming jobs under late rows, restarts, crashes and replayed batches."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
@@ -9,17 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadflow import schemas
+from roadflow.jobs.forecasting import upsert_forecasts
 from roadflow.operators.cells import bucket_speed_stats
 from roadflow.operators.forecasts import with_observed_level
 from roadflow.operators.readings import usable_readings
 from roadflow.plans import streams
 from roadflow.sources import layouts
+from roadflow.sources.cell_store import CellStore
 from roadflow.sources.files import Folder
 from roadflow.sources.model_store import ModelStore
 from roadflow.sources.store import Store
 from roadflow.sources.tables import read_table, read_tables, table_path
 from roadflow.streaming import forecasts, ingest, monitors
 from roadflow.streaming.runner import Runner, wait_for
+from tests.brute_force import MINUTE
 from tests.support import arrow_table, assert_same_table, at, frame, query, rows_of, run_sql
 
 
@@ -48,8 +52,8 @@ class Rig:
     def on_readings(self, job, *inputs):
         return job(self.stream("speed_readings"), *inputs, self.out, self.runner)
 
-    def read(self, layout):
-        return Store(self.spark, self.out, layout).read()
+    def read(self, layout, name="out"):
+        return Store(self.spark, self.path(name), layout).read()
 
 
 def live_forecasts(rig):
@@ -161,28 +165,70 @@ def test_invalid_messages_are_quarantined_once_and_the_arrival_clock_needs_no_ti
     for _ in range(2):
         wait_for(rig.on_messages(ingest.run_ingest, clock="arrival"))
     assert rows_of(rig.read(layouts.CELLS)) == [("0005", at("00:07:00"), 30, 1)]
-    quarantined = spark.read.parquet(rig.path("quarantine"))
+    quarantined = rig.read(layouts.QUARANTINE, "quarantine")
     assert rows_of(quarantined.select("message_id", "problem")) == [(1, "bad_speed")]
 
 
-def test_the_lateness_limit_frees_state_but_drops_nothing_punctual(spark, tmp_path, settings):
-    settings({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
+def test_the_lateness_limit_holds_no_state_and_accounts_for_every_message(spark, tmp_path):
     rig = Rig(spark, tmp_path)
     first = [(f"00:{minute:02d}:00", f"00:{minute:02d}:00", 10) for minute in range(30)]
     first += [("08:00:00", "00:30:00", 99), ("00:33:00", "00:31:00", 20)]
     second = [("00:29:00", "00:31:00", 5), ("00:28:59.999999", "00:31:00", 99)]
-    for delivery in (first, second):
+    out_of_step = [("00:05:30", "00:05:31", 7), ("00:05:30", "00:05:31", "x")]
+    for delivery in (first, second, out_of_step):
         rig.deliver("monitor_messages", messages(*delivery))
         queries = rig.on_messages(ingest.run_punctual_ingest, "off_time")
         wait_for(queries)
 
-    assert rows_of(rig.read(layouts.CELLS))[-3:] == [
+    cells = rows_of(rig.read(layouts.CELLS))
+    assert cells[5] == ("0005", at("00:05:00"), 17, 2)
+    assert cells[-3:] == [
         ("0005", at("00:28:00"), 10, 1),
         ("0005", at("00:29:00"), 15, 2),
         ("0005", at("00:33:00"), 20, 1),
     ]
-    assert rows_of(spark.read.parquet(rig.path("off_time")).select("speed")) == [(99,), (99,)]
-    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+    assert rows_of(rig.read(layouts.OFF_TIME, "off_time").select("speed")) == [(99,), (99,)]
+    assert rig.read(layouts.QUARANTINE, "quarantine").count() == 1
+    assert sum(cell[3] for cell in cells) + 2 + 1 == len(first + second + out_of_step)
+    (progress,) = [query.lastProgress for query in queries]
+    assert (progress.numInputRows, progress.stateOperators) == (len(out_of_step), [])
+
+
+def test_ingest_sets_totals_for_folded_hours_aside(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
+    store = CellStore(spark, rig.out)
+    store.replace_minutes(frame(spark, [("0005", at("00:10:00"), 500, 10)], schemas.CELLS))
+    store.fold(at("01:00:00"))
+    late, fresh = ("00:00:10", "01:00:00", 30), ("01:00:10", "01:00:11", 40)
+    rig.deliver("monitor_messages", messages(late, fresh))
+    wait_for(rig.on_messages(ingest.run_ingest, refused_path=rig.path("refused")))
+    assert rows_of(rig.read(layouts.COMPACTED_CELLS)) == [
+        ("0005", at("00:00:00"), 500, 10, 3600),
+        ("0005", at("01:00:00"), 40, 1, None),
+    ]
+    assert rows_of(rig.read(layouts.CELLS, "refused")) == [("0005", at("00:00:00"), 30, 1)]
+
+
+@pytest.mark.parametrize("maker", ["batch job", "live job"])
+def test_outcomes_follow_the_commits_of_a_forecast_store(spark, tmp_path, maker):
+    rig, minute = Rig(spark, tmp_path), at("00:07:00")
+    rig.deliver("speed_readings", arrow_table([("a", minute, 45)], schemas.READINGS))
+
+    def errors_after(*predictions):
+        for prediction in predictions:
+            row = frame(spark, [("a", minute, prediction, "1")], layouts.FORECASTS.schema)
+            if maker == "batch job":
+                upsert_forecasts(row, rig.path("forecasts"))
+            else:
+                live = row.selectExpr("*", "as_of AS bucket_ts", "NULL AS status")
+                Store(spark, rig.path("forecasts"), layouts.LIVE_FORECASTS).upsert(live)
+        inputs = rig.path("forecasts"), rig.stream("speed_readings"), rig.out, rig.runner
+        wait_for(forecasts.run_stored_forecast_outcomes(*inputs))
+        return rows_of(rig.read(layouts.FORECAST_OUTCOMES).select("as_of", "level_error"))
+
+    assert errors_after() == []
+    assert errors_after(9, 3) == [(minute, -1)]
+    assert errors_after(None) == []
 
 
 def test_a_late_reading_revises_a_change_that_is_days_away(spark, tmp_path):
@@ -218,7 +264,8 @@ def test_a_running_job_takes_new_files_at_its_interval(spark, tmp_path):
 
 @query("stream_retrain_and_swap_models", "sample")
 def test_swapped_in_models_forecast_only_minutes_they_have_not_seen(spark, result, folders, folder):
-    rows = result.to_pylist()
+    rows = result.drop_null().to_pylist()
+    assert len({row["model_version"] for row in rows if row["model_version"] > "202503112359"}) >= 2
     assert all(f"{row['bucket_ts']:%Y%m%d%H%M%S}" >= row["model_version"] for row in rows)
 
     unswapped = run_sql(folders[folder], streams.STREAM_LIVE_FORECASTS_SQL)
@@ -234,6 +281,27 @@ def test_swapped_in_models_forecast_only_minutes_they_have_not_seen(spark, resul
     assert n_correct[0] < n_correct[1]
 
 
+def test_a_wrong_clock_blocks_no_review_and_a_late_minute_gets_its_own_model(spark, tmp_path):
+    rig, old = Rig(spark, tmp_path), "20250301000000"
+    always_jammed = frame(spark, [("path", "a", old, ["a"], [[0.0] * 3] * 11)], schemas.MODELS)
+    ModelStore(spark, rig.path("models")).import_tables(always_jammed, always_jammed)
+    steady = [at("00:00:00") + minute * MINUTE for minute in range(41)]
+    for number, times in enumerate([[at("08:00:00")], steady, [at("2025-03-11 23:00:00")]]):
+        rig.deliver("speed_readings", arrow_table([("a", ts, 55) for ts in times], schemas.READINGS))
+        os.utime(rig.path(f"speed_readings/{number}.parquet"), (number + 1, number + 1))
+
+    one_by_one = spark.readStream.schema(schemas.READINGS).option("maxFilesPerTrigger", 1)
+    readings = one_by_one.parquet(rig.path("speed_readings"))
+    inputs = frame(spark, [("a", ["a"])], schemas.NEIGHBOURS), rig.path("models"), rig.out
+    wait_for(forecasts.run_self_training_forecasts(readings, *inputs, rig.runner))
+
+    stored = {row[1]: row[2:4] for row in rows_of(rig.read(layouts.LIVE_FORECASTS))}
+    assert len(stored) == 3 + 43 + 3
+    assert stored[at("2025-03-11 23:01:00")] == (old, 0)
+    versions = ModelStore(spark, rig.path("models")).entries().select("model_version")
+    assert rows_of(versions) == [(old,), ("20250312004000",)]
+
+
 def test_only_fallen_or_missing_models_are_refitted(spark):
     hits = {"good": [True] * 10, "fallen": [True] + [False] * 9, "young": [False] * 9}
     names = [*hits, "bare"]
