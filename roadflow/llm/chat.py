@@ -46,10 +46,11 @@ def format_conversations(turns: DataFrame, segment_turns: int = 64) -> DataFrame
                 yield conv_id, (stretch, piece), formatted, loss, n_escaped
 
     stretch = F.expr(f"coalesce(bigint(turn) div {segment_turns}, {2**63 - 1}L) AS stretch")
+    in_order = map(F.asc_nulls_last, ["conv_id", "stretch", "turn", "role", "text"])
     ordered = (
         turns.select(F.col("conv_id").cast("long"), stretch, "turn", "role", "text")
         .repartition("conv_id", "stretch")
-        .sortWithinPartitions("conv_id", "stretch", *map(F.asc_nulls_last, ["turn", "role", "text"]))
+        .sortWithinPartitions(*in_order)
         .select("conv_id", "stretch", text_of("role").alias("role"), text_of().alias("text"))
     )
     return _map_rows(ordered, segments, _SEGMENTS)

@@ -30,7 +30,7 @@ def _after_first_character(then: str) -> re.Pattern:
 
 _CONTROL = re.compile("|".join(map(re.escape, CONTROL_STRINGS)))
 _TO_ESCAPE, _ESCAPED = _after_first_character(""), _after_first_character(r"\\")
-_BY_OPENER = {markers[0]: (role, markers) for role, markers in (MARKERS | {None: OTHER_ROLE}).items()}
+_BY_OPENER = {marks[0]: (role, marks) for role, marks in (MARKERS | {None: OTHER_ROLE}).items()}
 
 
 class ParsedTurn(NamedTuple):

@@ -32,7 +32,8 @@ _VALUE = r"""[^\s"',;&]++"""
 _SETTING = re.compile(
     rf"""(?:user(?:_?name|_?id)?|login|uid|account(?:_?name)?|(?:client|app|key)[_-]?id)
             ["']?\ *[:=]\ *["']?(?P<account>{_VALUE})
-       | (?:pass(?:word|wd|phrase)?|pwd|secret|token|key)["']?\ *[:=]\ *["']?(?P<passphrase>{_VALUE})
+       | (?:pass(?:word|wd|phrase)?|pwd|secret|token|key)
+            ["']?\ *[:=]\ *["']?(?P<passphrase>{_VALUE})
        | (?:host(?:name)?|server|endpoint)["']?\ *[:=]\ *["']?(?!\w+://)(?P<endpoint>{_VALUE})""",
     re.IGNORECASE | re.ASCII | re.VERBOSE,
 )
@@ -48,7 +49,7 @@ _SCOPE_BREAK = re.compile(r"\n[ \t\r]*+(?=\n|\[[^\]\n]++\][ \t\r]*+(?:\n|$)|---)
 
 
 def find_parts(text: str) -> Iterator[tuple]:
-    """The ``PART_FIELDS`` of all strong matches, and of the weak ones that overlap no earlier part."""
+    """The ``PART_FIELDS`` of all strong matches, and of weak ones that overlap no earlier part."""
     parts, taken = [], bytearray(len(text))
     for kind, start, end in _matches(text):
         if kind in STRONG_ROLES or taken.find(1, start, end) < 0:

@@ -24,7 +24,8 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
         raise ValueError("reach must be positive")
     scanned = scan_texts(docs, find_parts, PART_FIELDS)
     parts = scanned.select("row_no", F.explode("found").alias("part"))
-    linked = _complemented(parts, reach).groupBy("row_no").agg(F.collect_set("part").alias("linked"))
+    by_row = _complemented(parts, reach).groupBy("row_no")
+    linked = by_row.agg(F.collect_set("part").alias("linked"))
     strong = F.filter("found", lambda part: part["is_strong"])
     spans = F.coalesce(F.concat(strong, "linked"), strong)
     in_order = sorted_by(spans, lambda span: [span["start"], rank_in(list(ROLES), span)])

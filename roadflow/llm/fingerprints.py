@@ -54,14 +54,15 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
 
 
 def near_fingerprints(prints: DataFrame, radius: int = 3, n_blocks: int = 6) -> DataFrame:
-    """Each distinct ``fingerprint`` that has others within ``radius`` bits, with all those ``near``.
+    """Each distinct ``fingerprint`` that has others within ``radius`` bits, with all as ``near``.
 
     Copies are searched for once, so no list outgrows the Hamming ball, and null fingerprints are
     ignored. More blocks make more tables with emptier buckets; the result is the same. ``prints``
     is read several times, so it should be a stored table.
     """
     distinct = prints.select("fingerprint").dropna().distinct()
-    tables = distinct.withColumn("bucket", F.explode(table_buckets("fingerprint", radius, n_blocks)))
+    buckets = table_buckets("fingerprint", radius, n_blocks)
+    tables = distinct.withColumn("bucket", F.explode(buckets))
     found = look_up(tables, tables, radius, min_entries=2)
     near = F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))))
     return found.groupBy("fingerprint").agg(near.alias("near"))

@@ -18,9 +18,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # codes of letters and digits, and numbers of seven or more digits with any separators.
 _CANDIDATE = re.compile(
     r"""(?<![\w.%+-])(?:
-        (?P<address>[\w.%+-]++(?:@|\ ?[\[(]at[\])]\ ?)[\w-]++(?:(?:\.|\ ?[\[(]dot[\])]\ ?)[\w-]++)*+)
+        (?P<address>[\w.%+-]++(?:@|\ ?[\[(]at[\])]\ ?)[\w-]++
+            (?:(?:\.|\ ?[\[(]dot[\])]\ ?)[\w-]++)*+)
       | (?P<number>\+?\(?\d(?:[ ()./-]{0,2}\d){6,}+(?!\w))
-      | (?<!\w:)(?P<code>(?=[^\W\d]*+(?:[:.-]++[^\W\d]*+){0,8}\d)(?=[\w:.-]{6})\w++(?:[:.-]++\w++)*+)
+      | (?<!\w:)(?P<code>(?=[^\W\d]*+(?:[:.-]++[^\W\d]*+){0,8}\d)(?=[\w:.-]{6})
+            \w++(?:[:.-]++\w++)*+)
     )""",
     re.VERBOSE,
 )

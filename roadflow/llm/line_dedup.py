@@ -93,13 +93,14 @@ def _group_forms(rows: DataFrame, forms: DataFrame, matching: LineMatching) -> D
     members = save(entries.join(shared, "bucket", "semi").join(forms, "form"))
     spelled = save(_spell_out(rows, members))
 
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("n_lines", "form"))["form"].alias("other"))
-    with_pivot = members.join(pivots, "bucket")
+    pivot = F.max(F.struct("n_lines", "form"))["form"].alias("other")
+    with_pivot = members.join(members.groupBy("bucket").agg(pivot), "bucket")
     gathered = connected_components(_verify(with_pivot, spelled, matching))
 
     members = members.select("bucket", "form", "fingerprint", F.col("form").alias("group"))
     pairs = _pairs_across_groups(save(relabel(members, "group", gathered)), matching)
-    bridges = relabel(relabel(_verify(pairs, spelled, matching), "form", gathered), "other", gathered)
+    links = _verify(pairs, spelled, matching)
+    bridges = relabel(relabel(links, "form", gathered), "other", gathered)
     groups = relabel(spelled.select("form", F.col("form").alias("group")), "group", gathered)
     return relabel(groups, "group", connected_components(bridges))
 
@@ -122,7 +123,7 @@ def _spell_out(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _pairs_across_groups(members: DataFrame, matching: LineMatching) -> DataFrame:
-    """Pairs in a bucket from different groups. One of them is outside the bucket's largest group."""
+    """Pairs in a bucket from different groups, so with one outside its largest group."""
     sizes = members.groupBy("bucket", "group").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
     outsiders = members.join(largest, ["bucket", "group"], "anti").selectExpr(

@@ -49,7 +49,7 @@ def plan_mix(
 def mix_documents(
     docs: DataFrame, schedules: DataFrame, budget: float = 1.5, max_repeats: int = 2
 ) -> DataFrame:
-    """The rows of ``docs``, once for each time that ``plan_mix`` takes them, sorted by ``position``."""
+    """The rows of ``docs``, as often as ``plan_mix`` takes them, sorted by ``position``."""
     plan = plan_mix(docs, schedules, budget, max_repeats)
     draws = save(plan.select(*ROW_KEY, F.explode("positions").alias("position")))
     drawn = keyed(docs).repartition(*ROW_KEY).dropDuplicates(ROW_KEY).join(draws, ROW_KEY)
@@ -57,10 +57,10 @@ def mix_documents(
 
 
 def _with_targets(sizes: DataFrame, schedules: DataFrame, budget: float, repeats: int) -> DataFrame:
-    """Each pool's ``source_size``, ``weights``, ``target`` and ``areas`` up to each given moment."""
+    """Each pool's ``source_size``, ``weights``, ``target`` and ``areas`` up to each moment."""
     if budget < 0 or repeats < 1:
         raise ValueError("budget must not be negative, and max_repeats must be at least 1")
-    usable = "forall(given, w -> coalesce(w >= 0 AND w < double('inf'), false)) AND size(given) > 0"
+    usable = "forall(given, w -> w >= 0 AND w < double('inf')) AND size(given) > 0"
     given = (
         schedules.groupBy(F.struct("source").alias("pool"))
         .agg(F.expr("cast(max(weights) AS array<double>) AS given"), F.count("*").alias("n"))
@@ -107,7 +107,7 @@ def _is_capped(level: float) -> Column:
 
 
 def _moment_of(share: Column) -> Column:
-    """When a schedule has demanded ``share`` of its total: the root of a quadratic in its stretch."""
+    """When a schedule has demanded ``share`` of its total: the root of a quadratic."""
     areas, weights = F.col("areas"), F.col("weights")
     demand, n_stretches = share * F.element_at(areas, -1), F.size(areas) - 1
 

@@ -70,15 +70,16 @@ def link_fingerprints(prints: DataFrame, max_bits: int, n_segments: int) -> Data
         prints.select("fingerprint")
         .distinct()
         .selectExpr("fingerprint", f"inline(array({ball_table}))")
-        .where("(fingerprint ^ flips) & mask <= fingerprint & mask")
-        .selectExpr("xxhash64(mask, (fingerprint ^ flips) & mask) AS bucket", "fingerprint", "flips")
+        .withColumn("probed", F.expr("(fingerprint ^ flips) & mask"))
+        .where("probed <= fingerprint & mask")
+        .selectExpr("xxhash64(mask, probed) AS bucket", "fingerprint", "flips")
     )
     found = look_up(probes, probes.where("flips = 0"), max_bits)
     return found.mapInArrow(_spanning_links, "node long, other long")
 
 
 def _members(rows: DataFrame, shingle_words: int, max_bits: int, n_segments: int) -> DataFrame:
-    """Each distinct row's ``fingerprint`` and ``component``, and ``n_rows``, how often it occurs."""
+    """Each distinct row's ``fingerprint`` and ``component``, and its ``n_rows``."""
     words = words_of(F.translate("row.text", ascii_uppercase, ascii_lowercase))
     windows = F.posexplode_outer(word_windows(F.col("words"), shingle_words)).alias("at", "window")
     shingle_hash = F.xxhash64(window_text(F.col("window"), shingle_words))

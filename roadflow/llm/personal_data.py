@@ -41,7 +41,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     rows get the same spans, and copies add no evidence, since only distinct instances count.
     """
     scanned = scan_texts(docs, find_mentions, MENTION_FIELDS)
-    mentions = scanned.select("row_no", F.inline("found")).withColumn("instance", F.xxhash64("value"))
+    mentions = scanned.select("row_no", F.inline("found"))
+    mentions = mentions.withColumn("instance", F.xxhash64("value"))
     discovered = (
         mentions.where("seed_kind IS NULL")
         .join(trust_instances(mentions, bootstrap), "instance")

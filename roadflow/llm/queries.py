@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm import spans
+from roadflow.llm.chat import format_conversations
 from roadflow.llm.credential_parts import STRONG_ROLES
 from roadflow.llm.credentials import find_secrets
+from roadflow.llm.fingerprints import fingerprint_documents, near_fingerprints
 from roadflow.llm.identifiers import KINDS
 from roadflow.llm.line_dedup import dedup_lines
 from roadflow.llm.mixing import plan_mix
@@ -18,6 +20,7 @@ from roadflow.llm.packing import decode_ids, pack_documents
 from roadflow.llm.personal_data import find_personal_data
 from roadflow.llm.quality import judge_quality
 from roadflow.llm.simhash import as_hex
+from roadflow.llm.steps import save
 from roadflow.llm.substring_dedup import remove_repeated_substrings
 from roadflow.llm.tables import read_documents, read_table, read_trusted_ids
 
@@ -52,6 +55,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, read_trusted_ids(spark, data_dir)).drop("text")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations in the chat template, with the spans that a model is to learn."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def near_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weighted SimHash, with the other fingerprints within three bits of it."""
+    prints = save(fingerprint_documents(read_documents(spark, data_dir, "doc_id", "text")))
+    return prints.join(save(near_fingerprints(prints)), "fingerprint", "left")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group at two bits' distance."""
     docs = read_documents(spark, data_dir, "doc_id", "text")
@@ -105,7 +119,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with ``ids_crc32``, by which a data loader can check the ids that it decodes."""
+    """Packed pieces with ``ids_crc32``, by which a data loader can check the ids it decodes."""
 
     @F.arrow_udf("long")
     def crc32(ids: pa.Array, lengths: pa.Array) -> pa.Array:
@@ -117,7 +131,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 
 def _span_report(found: DataFrame, kinds: list[str], by_format: Column) -> DataFrame:
-    """Counts and a digest of the spans that their format alone gives away, and all spans as text."""
+    """Counts and a digest of the spans that their format gives away, and all spans as text."""
     counts = [f"bigint(size(filter(base, span -> span.kind = '{k}'))) AS n_{k}" for k in kinds]
     return found.withColumn("base", by_format).select(
         "doc_id",

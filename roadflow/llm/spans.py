@@ -16,7 +16,7 @@ from roadflow.llm.steps import save
 
 
 def scan_texts(docs: DataFrame, find: Callable[[str], Iterable[tuple]], fields: str) -> DataFrame:
-    """A stored table of each row's ``doc_id``, what was ``found`` in its text, and a unique ``row_no``."""
+    """Store each row's ``doc_id``, what was ``found`` in its text, and a unique ``row_no``."""
     found_type = f"array<struct<{fields}>>"
     arrow_type = to_arrow_type(DataType.fromDDL(found_type))
 

@@ -93,7 +93,7 @@ def _sum_before(amount: Column, window) -> Column:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession):
-    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a write's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -136,7 +136,7 @@ class _Job:
         return pa.table(columns)
 
     def judge_fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes of each fragment that repeated windows cover: one range, as they all overlap."""
+        """The bytes of each fragment that repeated windows cover: one range, as they overlap."""
         for shard in _shards(batches, SHARD_BYTES // self._widest_fragment):
             coded, ids = shard["data"].dictionary_encode(), shard["id"].to_numpy()
             codes, texts = coded.indices.to_numpy(), coded.dictionary
@@ -177,7 +177,7 @@ class _Job:
         ranges = np.zeros((2, len(fragments)), np.int64)
         ranges[:, verdicts["fragment"].to_numpy()] = verdicts["start"], verdicts["end"]
 
-        # A verdict is for the block's first document with the fragment. Later ones repeat all of it.
+        # A verdict is for the block's first document with the fragment. Later ones lose it all.
         is_later = ids > _least_by_code(ids, codes, len(fragments))[codes]
         start = runs.start + np.where(is_later, 0, ranges[0, codes])
         end = runs.start + np.where(is_later, runs.n_windows + self.window - 1, ranges[1, codes])
@@ -188,7 +188,7 @@ class _Job:
         return np.cumsum(depth, out=depth) > 0
 
     def _occurrences(self, block: TextBlock, repeated: pa.Table):
-        """The runs with a repeated anchor, their codes among the distinct fragments, and their ids."""
+        """The runs with a repeated anchor, their codes, the coded fragments and the runs' ids."""
         marks, counts = (pc.list_flatten(repeated[name]).to_numpy() for name in ("marks", "counts"))
         buckets = np.repeat(repeated["bucket"].to_numpy(), pc.list_value_length(repeated["marks"]))
         addresses = pa.array(buckets << 32 | marks.view(np.uint32))
@@ -212,7 +212,7 @@ class _Job:
 
 
 def _shards(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows sorted by anchor into ``n_rows`` each, plus the rest of the last one's anchor."""
+    """Regroup rows sorted by anchor into ``n_rows`` each, plus the rest of the last anchor."""
     held, n_held, last_anchor = [], 0, None
     for batch in batches:
         while len(batch):

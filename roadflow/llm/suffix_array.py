@@ -1,8 +1,8 @@
 """The difference-cover suffix sort, as run on each shard of a corpus's suffix array.
 
-After Kärkkäinen, Sanders and Burkhardt 2006, "Linear Work Suffix Array Construction". The residues
-1 and 2 are a difference cover modulo 3: from any two positions, at most two steps lead to a pair of
-sampled positions, whose order is known.
+After Kärkkäinen, Sanders and Burkhardt 2006, "Linear Work Suffix Array Construction". The
+residues 1 and 2 are a difference cover modulo 3: from any two positions, at most two steps lead to
+a pair of sampled positions, whose order is known.
 """
 
 import numpy as np

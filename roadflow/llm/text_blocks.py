@@ -34,7 +34,7 @@ def max_run(window: int) -> int:
 
 
 class TextBlock:
-    """The ``data`` of some documents, in the order of their ``key``, with a spare byte after each."""
+    """The ``data`` of some documents, ordered by ``key``, with a spare byte after each."""
 
     def __init__(self, docs: pa.Table, window: int):
         self.docs, self.window = docs.sort_by("key"), window

@@ -84,7 +84,7 @@ class _PieceEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(texts.type, len(cuts) - 1, buffers).dictionary_encode()
 
         first_pieces = np.searchsorted(cuts, offsets)
         openings = pieces.indices.to_numpy()[first_pieces[first_pieces < len(pieces)]]

@@ -13,7 +13,7 @@ import numpy as np
 class Slot(NamedTuple):
     """Where ``n_pieces`` pieces of one ``length`` go, starting with the one of ``first_rank``.
 
-    A tier's windows lie end to end. The pieces begin at ``position`` there, ``stride`` tokens apart.
+    A tier's windows lie end to end. The pieces begin at ``position``, ``stride`` tokens apart.
     """
 
     length: int

@@ -38,7 +38,7 @@ def odd_rows():
         (901, ""),
         (902, " \t\n\r\x0b\x0c\n"),
         (903, "One"),
-        (904, "Ünï \U0001f600 x \x00"),
+        (904, "Ünï \U0001f600\u00a0x \x00"),
         (905, prose("long", 30_000)),
         *[(906, prose("twice", 60))] * 2,
         (907, prose("tie a", 60)),
@@ -84,5 +84,6 @@ def groups_of(items, is_linked):
     return group
 
 
-def in_any_order(rows):
-    return sorted(map(repr, map(tuple, rows)))
+def assert_same_rows(found, expected):
+    """Equal rows in any order, repeats counted."""
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, map(tuple, expected)))

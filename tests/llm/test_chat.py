@@ -9,17 +9,18 @@ from hypothesis import strategies as st
 from roadflow.llm.chat import digest_conversations, format_conversations
 from roadflow.llm.chat_template import CONTROL_STRINGS, MARKERS, parse, render
 from tests.brute_force import grouped
-from tests.llm.corpus import documents, in_any_order, prose
+from tests.llm.corpus import assert_same_rows, documents, prose
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 hostile_texts = st.lists(
     st.sampled_from([*CONTROL_STRINGS, *"<[\\/>\n ", "s>", "INST]", "<SYS>>", "é"]), max_size=10
 ).map("".join)
+roles = st.sampled_from(list(MARKERS)) | hostile_texts
 
 
 @settings(max_examples=800, deadline=None, database=None)
-@given(st.lists(st.tuples(st.sampled_from(list(MARKERS)) | hostile_texts, hostile_texts), max_size=4))
+@given(st.lists(st.tuples(roles, hostile_texts), max_size=4))
 def test_any_turns_read_back_and_only_the_template_writes_control_strings(turns):
     chat, _, _ = render(turns)
     assert [turn[:2] for turn in parse(chat)] == turns
@@ -31,7 +32,7 @@ def test_only_conflicting_turns_are_escaped():
     assert (chat, n_escaped) == ("[INST]a\\b <i> [x][/INST]<s><\\/s>[\\INST] <\\\\s></s>", 1)
 
 
-@pytest.mark.parametrize("chat", ["hello", "[INST]open", "<s>a[/INST]", "</s>", "<s>a</s> <s>b</s>"])
+@pytest.mark.parametrize("chat", ["hello", "[INST]open", "<s>a[/INST]", "</s>", "<s></s> <s></s>"])
 def test_text_outside_the_grammar_is_refused(chat):
     with pytest.raises(ValueError, match="expected"):
         parse(chat)
@@ -52,7 +53,7 @@ def test_long_and_odd_conversations_read_back_from_their_segments(spark):
         return conv_id, len(own), said_sum, len(loss), loss_sum
 
     expected = [digest(*each) for each in grouped(rows, lambda row: row[0]).items()]
-    assert in_any_order(r[:5] for r in digest_conversations(segments).collect()) == in_any_order(expected)
+    assert_same_rows([r[:5] for r in digest_conversations(segments).collect()], expected)
     assert max(len(parse(row.formatted)) for row in segments.collect()) == 4
 
 

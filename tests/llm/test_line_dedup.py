@@ -6,10 +6,10 @@ import regex
 
 from roadflow.llm.line_dedup import LineMatching, dedup_lines
 from tests.llm.corpus import (
+    assert_same_rows,
     bits_apart,
     documents,
     groups_of,
-    in_any_order,
     odd_rows,
     prose,
     simhash,
@@ -75,15 +75,18 @@ def test_families_of_edited_and_shuffled_lines_form_the_groups_of_all_pairs(spar
 def test_first_lines_blank_lines_and_odd_rows(spark):
     long_line = prose("long", 30_000)
     cases = {
-        (1, "Accept cookies!\n\n---\nfirst\nACCEPT  cookies"): ("Accept cookies!\n\n---\nfirst", 5, 1),
-        (2, "accept, cookies\r\n\n---\ncookies accept"): ("\n---\ncookies accept", 4, 1),
+        (1, "Allow it!\n\n---\nfirst\nALLOW  it"): ("Allow it!\n\n---\nfirst", 5, 1),
+        (2, "allow, it\r\n\n---\nit allow"): ("\n---\nit allow", 4, 1),
         (950, long_line.replace(" the ", " a ", 3)): ("", 1, 1),
         (None, "First."): ("", 1, 1),
     }
-    unchanged = [(n, text, len(text.split("\n")) if text is not None else 0, 0) for n, text in set(odd_rows())]
+    unchanged = [
+        (doc_id, text, 0 if text is None else len(text.split("\n")), 0)
+        for doc_id, text in set(odd_rows())
+    ]
     expected = [(row[0], *after) for row, after in cases.items()] + unchanged + [(906, "", 1, 1)]
     docs = documents(spark, [*cases, *odd_rows()])
-    assert in_any_order(results(docs)) == in_any_order(expected)
+    assert_same_rows(results(docs), expected)
 
 
 def test_an_empty_table_keeps_its_columns(spark):

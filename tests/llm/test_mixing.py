@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from roadflow.llm import queries
 from roadflow.llm.mixing import mix_documents, plan_mix
 from tests.brute_force import grouped
-from tests.llm.corpus import documents, in_any_order, odd_rows, sample, words
+from tests.llm.corpus import assert_same_rows, documents, odd_rows, sample, words
 from tests.support import data_dir, frame, rows_of
 
 SOURCED = "doc_id bigint, text string, source string"
@@ -35,7 +35,8 @@ def test_the_excess_of_small_sources_is_shared_out_again_and_again(spark):
 
 
 def test_each_source_arrives_as_its_schedule_demands(spark):
-    docs = documents(spark, ten_word_documents(flat=200, rising=200, paused=200, unlisted=5), SOURCED)
+    rows = ten_word_documents(flat=200, rising=200, paused=200, unlisted=5)
+    docs = documents(spark, rows, SOURCED)
     curriculum = schedules(spark, flat=[1.0], rising=[0.0, 2.0], paused=[3.0, 0.0, 0.0, 3.0])
     mixed = mix_documents(docs, curriculum, budget=1.5 * 600 / 605).collect()
     assert [row.position for row in mixed] == sorted(row.position for row in mixed)
@@ -58,9 +59,9 @@ def test_odd_rows_are_planned_alike_on_any_partitioning(spark, settings):
     for n_partitions in ("8", "19"):
         settings({"spark.sql.shuffle.partitions": n_partitions})
         plans.append(plan_mix(docs, queries.rotating_schedules(docs), budget=5).collect())
-    assert in_any_order(plans[0]) == in_any_order(plans[1])
+    assert_same_rows(plans[0], plans[1])
     expected = [(n, len(words(text)), 2 * bool(words(text))) for n, text in odd_rows()]
-    assert in_any_order((r.doc_id, r.size, len(r.positions)) for r in plans[0]) == in_any_order(expected)
+    assert_same_rows([(r.doc_id, r.size, len(r.positions)) for r in plans[0]], expected)
     mixed = mix_documents(docs, queries.rotating_schedules(docs), budget=5)
     assert mixed.columns == docs.columns and mixed.count() == sum(row[2] for row in expected)
 

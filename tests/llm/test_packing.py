@@ -1,4 +1,4 @@
-"""Token ids against the tokenizer library, and packed sequences by putting documents together again."""
+"""Token ids against the tokenizer library, and packing by putting documents together again."""
 
 import os
 import zlib
@@ -18,10 +18,10 @@ from roadflow.llm.packing import PackingLayout, decode_ids, pack_documents
 from roadflow.llm.tokens import Vocabulary
 from roadflow.llm.window_plan import plan_slots
 from tests.brute_force import grouped
-from tests.llm.corpus import documents, in_any_order, odd_rows, prose, sample
+from tests.llm.corpus import assert_same_rows, documents, odd_rows, prose, sample
 from tests.support import data_dir
 
-AWKWARD = [*" \n\t\r'.1a\x1c\x85\xa0 　é字", " ", "'s", " the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r'.1a\x1c\x85\xa0\u2003\u3000é字", " ", "'s", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -104,10 +104,10 @@ def test_every_id_of_odd_rows_is_packed_once_on_any_partitioning(spark, library_
     assert_gapless_and_full(pieces)
 
     steps = grouped(pieces, lambda piece: piece.step_id).values()
-    assert {frozenset(p.tier for p in step) for step in steps} == {frozenset([n]) for n in layout.tiers}
+    assert {tuple({piece.tier for piece in step}) for step in steps} == {(16,), (32,), (64,)}
     assert sum(sum(piece.length for piece in step) != 128 for step in steps) <= len(layout.tiers)
     again = pack_documents(docs.repartition(5), queries.tokenizer_path(), layout).collect()
-    assert in_any_order(again) == in_any_order(pieces)
+    assert_same_rows(again, pieces)
 
 
 def test_an_empty_table(spark):

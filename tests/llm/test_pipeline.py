@@ -23,7 +23,10 @@ def test_every_decision_reaches_the_next_stage(spark, tmp_path):
     texts[40] = " | ".join(prose(40, 400).split())
     texts[41] = texts[1]
     texts[42] = prose(2, 400).replace(" the ", "\nthe ")
-    rows = [(n, text, None, "web" if n and n % 2 else None, 0) for n, text in [*texts.items(), *odd_rows()]]
+    rows = [
+        (doc_id, text, None, "web" if doc_id and doc_id % 2 else None, 0)
+        for doc_id, text in [*texts.items(), *odd_rows()]
+    ]
     folder = data_folder(tmp_path, labels=[(n, 1, None) for n in [*range(10), 905]])
 
     docs, after = documents(spark, rows, SCHEMAS["documents"]), {}
@@ -38,7 +41,8 @@ def test_every_decision_reaches_the_next_stage(spark, tmp_path):
     assert ids["quality_rules"] == distinct + Counter([41, 42, 906])
     assert ids["line_dedup"] == distinct + Counter([42])
     assert [row.doc_id for row in after["line_dedup"] if "rights" in row.text] == [0]
-    assert all(row.n_chars == len(row.text) and row.kept == "extra" for row in after["source_mixing"])
+    for row in after["source_mixing"]:
+        assert (row.n_chars, row.kept) == (len(row.text), "extra")
     assert ids["simhash_near_dedup"] == distinct
     assert distinct < ids["source_mixing"] <= distinct + distinct
     assert Counter(row.doc_id for row in after["packing"] if row.start == 0) == ids["source_mixing"]

@@ -7,7 +7,7 @@ import pytest
 
 from roadflow.llm.quality import COUNTS, judge_quality
 from roadflow.llm.tables import read_documents, read_table, read_trusted_ids
-from tests.llm.corpus import documents, in_any_order, odd_rows, prose, words
+from tests.llm.corpus import assert_same_rows, documents, odd_rows, prose, words
 from tests.support import data_dir, frame
 
 
@@ -19,7 +19,8 @@ def counted(text):
     repeated = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(3)}
     n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(found) < 50 or 100 * len(repeated) > 50 * len(found)
-    counts = len(found), sum(map(len, found)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+    n_dup_lines = len(lines) - len(set(lines))
+    counts = len(found), sum(map(len, found)), n_symbols, n_dup_lines, len(repeated)
     return *counts, failed, not failed
 
 
@@ -37,7 +38,7 @@ def test_without_trusted_documents_the_counts_alone_decide(spark):
     ]
     judged = judge_quality(documents(spark, rows), frame(spark, [(None,)], "doc_id bigint"))
     found = judged.select("doc_id", *COUNTS, "base_failed", "kept", "score", "`a.b`").collect()
-    assert in_any_order(found) == in_any_order((n, *counted(text), 0.0, "extra") for n, text in rows)
+    assert_same_rows(found, [(n, *counted(text), 0.0, "extra") for n, text in rows])
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -45,7 +46,8 @@ def test_held_out_good_documents_stay_and_junk_goes(spark, scale):
     folder = data_dir(scale)
     trusted = read_trusted_ids(spark, folder).where("doc_id % 3 > 0")
     judged = judge_quality(read_documents(spark, folder), trusted).where("NOT base_failed")
-    unseen = judged.join(read_table(spark, folder, "labels"), "doc_id").join(trusted, "doc_id", "anti")
+    labelled = judged.join(read_table(spark, folder, "labels"), "doc_id")
+    unseen = labelled.join(trusted, "doc_id", "anti")
     verdicts = Counter(map(tuple, unseen.select("quality", "kept").collect()))
     assert verdicts[1, True] >= 0.97 * (verdicts[1, True] + verdicts[1, False]) > 0
     assert verdicts[0, False] >= 0.8 * (verdicts[0, True] + verdicts[0, False]) > 0

@@ -11,10 +11,10 @@ from roadflow.llm.near_dedup import drop_near_duplicates, group_near_duplicates,
 from roadflow.llm.steps import connected_components
 from tests.brute_force import grouped
 from tests.llm.corpus import (
+    assert_same_rows,
     bits_apart,
     documents,
     groups_of,
-    in_any_order,
     odd_rows,
     prose,
     sample,
@@ -26,7 +26,8 @@ from tests.support import data_dir, frame, rows_of
 
 def shingles(text, size):
     found = words(text)
-    return [" ".join(found[at : at + size]) for at in range(max(len(found) - size + 1, bool(found)))]
+    starts = range(max(len(found) - size + 1, bool(found)))
+    return [" ".join(found[at : at + size]) for at in starts]
 
 
 def expected_groups(rows):
@@ -59,11 +60,11 @@ def test_fingerprints_are_weighted_votes_of_word_pairs(spark):
     rows = [(1, "A b"), (2, "a  B"), (3, "x y " * 40 + prose(1, 20)), *odd_rows()]
     terms = [(doc_id, shingles((text or "").lower(), 2)) for doc_id, text in rows]
     expected = [(n, simhash((t, min(len(t.encode()), 16)) for t in found)) for n, found in terms]
-    assert in_any_order(fingerprint_documents(documents(spark, rows)).collect()) == in_any_order(expected)
+    assert_same_rows(fingerprint_documents(documents(spark, rows)).collect(), expected)
 
 
 @pytest.mark.parametrize(("radius", "n_blocks"), [(3, 6), (1, 2)])
-def test_block_tables_find_every_fingerprint_in_the_radius(spark, cloud, monkeypatch, radius, n_blocks):
+def test_block_tables_find_everything_in_the_radius(spark, cloud, monkeypatch, radius, n_blocks):
     monkeypatch.setattr(simhash_module, "FINGERPRINTS_PER_TILE", 3)
     prints = frame(spark, [(value,) for value in [*cloud, *cloud, None]], "fingerprint bigint")
     near = [(a, [b for b in cloud if 0 < bits_apart(a, b) <= radius]) for a in cloud]
@@ -93,12 +94,12 @@ def test_copies_and_light_edits_are_grouped_and_one_of_each_group_stays(spark):
     rows += [(20, prose(6, 3000)), (21, "É b c"), (22, "é b c"), *odd_rows()]
     expected = expected_groups(rows)
     docs = documents(spark, rows)
-    assert in_any_order(group_near_duplicates(docs).collect()) == in_any_order(expected)
+    assert_same_rows(group_near_duplicates(docs).collect(), expected)
 
     kept = drop_near_duplicates(docs)
     firsts = {(n, value) for n, value, first in expected if n == first}
     assert kept.columns == docs.columns
-    assert in_any_order(kept.select("doc_id").collect()) == in_any_order(row[:1] for row in firsts)
+    assert_same_rows(kept.select("doc_id").collect(), [row[:1] for row in firsts])
 
 
 def test_empty_tables(spark):

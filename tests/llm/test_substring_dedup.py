@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from roadflow.llm import queries, substring_dedup
 from roadflow.llm.substring_dedup import remove_repeated_substrings
 from roadflow.llm.suffix_array import suffix_array
-from tests.llm.corpus import documents, in_any_order, odd_rows, prose, sample
+from tests.llm.corpus import assert_same_rows, documents, odd_rows, prose, sample
 from tests.support import data_dir, rows_of
 
 
@@ -32,7 +32,7 @@ def cut_by_table(rows, length):
 def assert_cut_like_the_table(spark, rows, length):
     result = remove_repeated_substrings(documents(spark, rows), length).collect()
     found = [(r.doc_id, r.n_bytes, list(map(tuple, r.removed)), bytes(r.kept)) for r in result]
-    assert in_any_order(found) == in_any_order(cut_by_table(rows, length))
+    assert_same_rows(found, cut_by_table(rows, length))
 
 
 @settings(deadline=None, database=None)
@@ -52,7 +52,8 @@ def test_fifty_bytes_go_and_forty_nine_stay(spark):
 
 @pytest.mark.parametrize("length", [16, 50, 51])
 def test_overlapping_periodic_and_odd_texts_across_blocks_and_shards(spark, monkeypatch, length):
-    for name, value in {"BLOCK_BYTES": 20_000, "SHARD_BYTES": 900, "CROWDED_ANCHOR_BYTES": 800}.items():
+    small = {"BLOCK_BYTES": 20_000, "SHARD_BYTES": 900, "CROWDED_ANCHOR_BYTES": 800}
+    for name, value in small.items():
         monkeypatch.setattr(substring_dedup, name, value)
     chance, source = random.Random(length), prose(1, 300)
 
