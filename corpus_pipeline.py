@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA OUT``.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of the documents, extra ones included, and ``n_chars`` follows the
@@ -6,6 +6,8 @@ text. Null and empty texts go in the first stage, rows with a null in any other
 empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from roadflow.llm.quality import judge_quality
 from roadflow.llm.queries import rotating_schedules, tokenizer_path, with_checksums
 from roadflow.llm.steps import save
 from roadflow.llm.tables import read_documents, read_trusted_ids
+from roadflow.session import build_session
 
 _NEEDED = ["doc_id", "text", "source"]
 
@@ -75,3 +78,11 @@ def _stow(docs: DataFrame) -> DataFrame:
 def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
     stowed = F.col("stowed")
     return rows.select([c if c == "text" else stowed[c].alias(c) for c in docs.columns])
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("data", help="folder with the tables documents and labels")
+    parser.add_argument("out", help="new Parquet folder for the packed pieces")
+    paths = parser.parse_args()
+    run(build_session("corpus pipeline"), paths.data).write.parquet(paths.out)
