@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.operators.hashes import from_hash_rows

@@ -102,9 +102,12 @@ def example_of(means, listed, buckets, speed=0):
 
 @query("sliding_store_to_forecasts", "odd", "sample")
 def test_sliding_cells_become_scaled_examples_and_forecasts(result, folders, folder):
-    by_arrival = "monitor_messages AS (SELECT * REPLACE (arrived_at AS ts) FROM main.monitor_messages)"
-    sql = f"WITH {by_arrival}, {shared_sql.MESSAGES}, {shared_sql.windows('valid')} FROM window_cells"
-    means = mean_speeds(run_sql(folders[folder], f"{sql} WHERE monitor_id <> ''").to_pylist())
+    sql = f"""
+        WITH monitor_messages AS (SELECT * REPLACE (arrived_at AS ts) FROM main.monitor_messages),
+        {shared_sql.MESSAGES}, {shared_sql.windows("valid")}
+        FROM window_cells WHERE monitor_id <> ''
+    """
+    means = mean_speeds(run_sql(folders[folder], sql).to_pylist())
     now, lists = at("00:50:20").timestamp(), lists_of(folders[folder])
     n_learned = n_guessed = 0
     for row in result.to_pylist():

@@ -96,7 +96,7 @@ def test_the_training_hour_is_pushed_into_the_scan(spark, folders, settings, cap
     assert "GreaterThanOrEqual(bucket_ts" in plan and "LessThan(bucket_ts" in plan
 
 
-def test_one_request_reads_three_minutes_and_builds_only_its_strips(spark, tmp_path, settings, capsys):
+def test_a_request_reads_three_minutes_for_its_own_strips(spark, tmp_path, settings, capsys):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     request, lists = (1, "a", "2025-03-12 00:10:30"), [("a", ["a"]), ("b", ["b"])]
     folder = write_tables(tmp_path, forecast_requests=[request], target_neighbours=lists)

@@ -287,7 +287,8 @@ def test_a_wrong_clock_blocks_no_review_and_a_late_minute_gets_its_own_model(spa
     ModelStore(spark, rig.path("models")).import_tables(always_jammed, always_jammed)
     steady = [at("00:00:00") + minute * MINUTE for minute in range(41)]
     for number, times in enumerate([[at("08:00:00")], steady, [at("2025-03-11 23:00:00")]]):
-        rig.deliver("speed_readings", arrow_table([("a", ts, 55) for ts in times], schemas.READINGS))
+        delivery = [("a", ts, 55) for ts in times]
+        rig.deliver("speed_readings", arrow_table(delivery, schemas.READINGS))
         os.utime(rig.path(f"speed_readings/{number}.parquet"), (number + 1, number + 1))
 
     one_by_one = spark.readStream.schema(schemas.READINGS).option("maxFilesPerTrigger", 1)

@@ -97,10 +97,11 @@ def test_versions_rank_by_accuracy_and_then_by_age(ask):
 def test_each_reason_why_a_current_model_cannot_serve(ask):
     states = ["broken", "missing", "ok", "stale", "unregistered"]
     cut_off = (*model("broken", LATE, 1)[:4], always(1)[:10])
-    saved = [cut_off, model("missing", EARLY, 1), model("ok", LATE, 1), model("stale", LATE, 1, ["x"])]
+    for_another_list = model("stale", LATE, 1, ["x"])
+    saved = [cut_off, model("missing", EARLY, 1), model("ok", LATE, 1), for_another_list]
     registry = [entry(state, LATE) for state in states[:4]] * 2 + [entry("missing", EARLY)]
-    lists = [(state, [state]) for state in states]
-    rows = ask("current_models", saved_models=saved, model_registry=registry, target_neighbours=lists)
+    tables = {"saved_models": saved, "model_registry": registry}
+    rows = ask("current_models", target_neighbours=[(each, [each]) for each in states], **tables)
     assert [(row[1], row[-1]) for row in rows] == list(zip([1, 2, 1, 1, 0], states))
 
 
@@ -111,7 +112,8 @@ def test_what_the_last_window_loses(ask):
 
 def test_drift_is_half_the_distance_between_the_level_shares(ask):
     examples = [(n, "a", at("00:00:00"), [], label) for n, label in enumerate([1, 1, 1, 2])]
-    cells = [("a", at("00:00:00"), 15, 1), ("a", at("00:01:00"), 90, 1), ("a", at("00:02:00"), 0, 0)]
+    totals = [(15, 1), (90, 1), (0, 0)]
+    cells = [("a", at(f"00:0{minute}:00"), *each) for minute, each in enumerate(totals)]
     rows = ask("level_drift", labelled_examples=examples, minute_cells=cells)
     assert rows == [("a", 4, 2, 0.5, 0.5)]
 
