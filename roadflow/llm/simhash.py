@@ -1,12 +1,11 @@
 """What the SimHash operators share: the vote on bits, block masks, and matching within buckets."""
 
-from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.columns import ColumnOrName, column
+from roadflow.functions.columns import ColumnOrName, column, let
 
 N_BITS = 64
 FINGERPRINTS_PER_TILE = 256
@@ -19,16 +18,18 @@ def majority_bits(term_hash: str, weight: str | None = None) -> Column:
     hashes do not vote, and without votes the result is 0. Each sum counts two bits, in the halves
     of a 64-bit number, so a group's weights must add up to less than 2^31.
     """
-    times_weight = f" * {weight}" if weight else ""
-    total = f"sum(if({term_hash} IS NULL, 0, {weight or 1}))"
-    bits = []
-    for low in range(32):
-        votes = f"sum((shiftrightunsigned({term_hash}, {low}) & {2**32 + 1}L){times_weight})"
-        bits.append(
-            f"if(2 * ({votes} & {2**32 - 1}L) > {total}, shiftleft(1L, {low}), 0L)"
-            f" | if(2 * shiftright({votes}, 32) > {total}, shiftleft(1L, {low + 32}), 0L)"
-        )
-    return reduce(Column.bitwiseOR, map(F.expr, bits))
+    low_bits, times_weight = f"{2**32 + 1}L", f" * {weight}" if weight else ""
+    sums = ", ".join(
+        f"sum((shiftrightunsigned({term_hash}, {bit}) & {low_bits}){times_weight})"
+        for bit in reversed(range(32))
+    )
+    half = f"shiftright(sum(if({term_hash} IS NULL, 0, {weight or 1})), 1)"
+    # A half's top bit shows whether taking its count from the bar has borrowed. In the lower half
+    # the borrow is taken from a guard bit, so there it shows the opposite.
+    bar = f"{half} * {low_bits} + {2**31}L"
+    append = f"shiftleft(bits, 1) | (shiftrightunsigned(bar - votes, 31) & {low_bits})"
+    top_bits = let("bar", bar, f"aggregate(array({sums}), 0L, (bits, votes) -> {append})")
+    return F.expr(f"coalesce({top_bits} ^ {2**32 - 1}L, 0L)")
 
 
 def bit_distance(one: ColumnOrName, other: ColumnOrName) -> Column:
@@ -88,4 +89,5 @@ def look_up(probes: DataFrame, entries: DataFrame, radius: int, min_entries: int
         .select("fingerprint", F.xxhash64("bucket", "tile").alias("tile"))
     )
     near = F.filter("entries", lambda entry: bit_distance(entry, "fingerprint").between(1, radius))
-    return visits.join(tiles, "tile").select("fingerprint", near.alias("near")).where("size(near) > 0")
+    found = visits.join(tiles, "tile").select("fingerprint", near.alias("near"))
+    return found.where("size(near) > 0")
