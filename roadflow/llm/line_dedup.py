@@ -46,7 +46,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     stays null and has no lines, and a text that loses all its lines becomes empty.
     """
     rows = keyed(docs)
-    lines = save(_fingerprint_lines(rows))
+    lines = save(_fingerprint_lines(rows, matching))
     forms = save(
         lines.groupBy(_FORM)
         .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n_lines"))
@@ -66,13 +66,25 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(LINE_WORD), 0)
 
 
-def _fingerprint_lines(rows: DataFrame) -> DataFrame:
-    """The place and form of each line with words. Its distinct words vote by their length."""
+def _allowed_edits(n_words: Column, matching: LineMatching) -> Column:
+    return F.floor(n_words * (1 - matching.min_similarity) + 1e-9).cast("int")
+
+
+def _fingerprint_lines(rows: DataFrame, matching: LineMatching) -> DataFrame:
+    """The place and form of each line with words. Its distinct words vote by their length.
+
+    Numbers do not vote if they are so few that the line would be similar with any others. Years,
+    dates and counters are what boilerplate varies most, and its variants then always meet.
+    """
+    without_numbers = F.array_except("words", "numbers")
+    has_few = F.size("numbers").between(1, _allowed_edits(F.size("words"), matching))
+    voters = F.when(has_few, without_numbers).otherwise(F.array_distinct("words"))
     return (
         rows.select(*ROW_KEY, F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
-        .select(*_PLACE, _words(F.col("line")).alias("words"))
+        .withColumn("words", _words(F.col("line")))
+        .withColumn("numbers", F.regexp_extract_all("line", F.lit("[0-9]+"), 0))
         .withColumn("words_hash", F.xxhash64("words"))
-        .select(*_PLACE, "words_hash", F.explode(F.array_distinct("words")).alias("word"))
+        .select(*_PLACE, "words_hash", F.explode(voters).alias("word"))
         .withColumn("hash", F.xxhash64("word"))
         .withColumn("weight", F.least(F.octet_length("word"), F.lit(MAX_WORD_WEIGHT)))
         .groupBy(*_PLACE, "words_hash")
@@ -144,8 +156,7 @@ def _verify(pairs: DataFrame, spelled: DataFrame, matching: LineMatching) -> Dat
         .join(spelled.toDF("other", "other_fingerprint", "other_words"), "other")
         .where(bit_distance("fingerprint", "other_fingerprint") <= matching.max_bits)
     )
-    longer = F.greatest(F.size("words"), F.size("other_words"))
-    max_edits = F.floor(longer * (1 - matching.min_similarity) + 1e-9).cast("int")
+    max_edits = _allowed_edits(F.greatest(F.size("words"), F.size("other_words")), matching)
     middles = _differing_middles(F.col("words"), F.col("other_words"))
     compared = with_costly_column(compared.withColumn("max_edits", max_edits), "middles", middles)
     similar = compared.where("levenshtein(middles[0], middles[1], max_edits) >= 0")
