@@ -94,7 +94,7 @@ def model_states(
         .when(_takes_features(lags), "ok")
         .otherwise("broken")
     )
-    models = with_saved_model(current_entries(registry), saved, "left")
+    models = with_saved_model(current_entries(made_with(registry, lags)), saved, "left")
     return neighbours.join(models, "target_id", "left").select(
         "target_id",
         F.zeroifnull("n_versions").alias("n_versions"),

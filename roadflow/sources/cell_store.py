@@ -72,7 +72,8 @@ class CellStore(Store):
             increments = fold_old_cells(increments, self.folded_before)
         with cached(increments):
             totals = add_to_stored(increments, self.read_near(increments, "bucket_ts"))
-            self.upsert(totals.withColumn("step_seconds", F.when(self._is_folded(), HOUR)), receipt)
+            step_seconds = F.when(self._is_folded(), HOUR)
+            self._add_layer(totals.withColumn("step_seconds", step_seconds), receipt)
 
     def fold(self, before: str | datetime) -> None:
         """Fold the hours that ended by ``before``, and drop empty cells, in one atomic step.

@@ -179,11 +179,14 @@ class Store:
         """
         if receipt is None:
             self.refresh()
+        if (mark := self._manifest.closed_before) is not None:
+            is_open = F.unix_seconds(self.layout.row_time()) >= mark
+            rows = rows.where(F.assert_true(is_open, "a row lies in the closed period").isNull())
         return self._add_layer(rows, receipt)
 
     def reclaim(self, unused_seconds: float = 0) -> None:
         """Delete what this object wrote and no manifest has named for ``unused_seconds``."""
-        now, stored = time.monotonic(), self._manifest.days
+        now, stored = time.monotonic(), self._latest_manifest().days
         for layer, days in list(self._unused_since.items()):
             for day, since in list(days.items()):
                 if since is None and all(layer != name for name, _ in stored.get(day, [])):

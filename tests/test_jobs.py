@@ -263,8 +263,11 @@ def test_writes_into_a_folded_hour_lose_and_double_nothing(spark, tmp_path):
 def test_a_writer_that_missed_a_fold_cannot_put_minutes_before_it(spark, tmp_path):
     stale = Store(spark, str(tmp_path), layouts.CELLS)
     CellStore(spark, str(tmp_path)).fold(at("11:00:00"))
+    minute = frame(spark, [("a", at("10:00:00"), 1, 1)], schemas.CELLS)
     with pytest.raises(FileExistsError):
-        stale.replace(frame(spark, [("a", at("10:00:00"), 1, 1)], schemas.CELLS))
+        stale.replace(minute)
+    with pytest.raises(Exception, match="closed period"):
+        stale.upsert(minute)
 
 
 def test_requests_are_answered_or_set_aside_and_a_rerun_changes_nothing(
