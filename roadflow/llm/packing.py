@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.documents import text_of
@@ -19,7 +19,10 @@ from roadflow.llm.tokens import Vocabulary
 from roadflow.llm.window_plan import Slot, plan_slots
 
 TEXT_BYTES_PER_CALL = 8 * 2**20
-_PIECES = "doc_id long, variant long, doc_tokens long, start long, length long, ids binary"
+MAX_PHASES = 100
+_PIECES = (
+    "doc_id long, variant long, phase long, doc_tokens long, start long, length long, ids binary"
+)
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,10 @@ class PackingLayout:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, layout: PackingLayout = PackingLayout()
+    docs: DataFrame,
+    tokenizer_path: str,
+    layout: PackingLayout = PackingLayout(),
+    phase: Column | int = 0,
 ) -> DataFrame:
     """One row per piece of a document in a training sequence. Every id is in exactly one piece.
 
@@ -46,6 +52,10 @@ def pack_documents(
     of a ``step_id`` are of one tier and similar cost, and but for each tier's last step they hold
     ``step_tokens`` together. Sequence and step ids are unique but not consecutive.
 
+    A curriculum survives packing if each document names its ``phase`` of training, from 0 to below
+    ``MAX_PHASES``; null counts as 0 and other numbers raise an error. Sequences and steps then hold
+    pieces of one phase, except where one phase ends, and are trained on in order of ``phase``.
+
     An empty or null text is its end id alone, and repeated rows are each packed. Special tokens
     that a text spells out get their ids. The result does not depend on how ``docs`` is partitioned.
     """
@@ -55,10 +65,12 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _cut_into_pieces(batches, vocabulary.value, layout)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), text_of())
-    pieces = save(texts.toDF("doc_id", "variant", "text").mapInArrow(cut, _PIECES))
-    slots = plan_slots(dict(pieces.groupBy("length").count().collect()), layout.tiers)
-    ranked = with_total_before(pieces, "length", F.lit(1), ["doc_id", "variant", "start"])
+    columns = F.col("doc_id").cast("long"), F.xxhash64("text"), _checked(phase), text_of()
+    texts = docs.select(*columns).toDF("doc_id", "variant", "phase", "text")
+    pieces = save(texts.mapInArrow(cut, _PIECES))
+    slots = plan_slots(_histograms(pieces), layout.tiers)
+    pieces = pieces.withColumn("pile", F.col("length") * MAX_PHASES + F.col("phase"))
+    ranked = with_total_before(pieces, "pile", F.lit(1), ["doc_id", "variant", "start"])
     return _into_sequences(_place(ranked.withColumnRenamed("before", "rank"), slots), layout)
 
 
@@ -67,6 +79,20 @@ def decode_ids(ids: bytes, length: int) -> np.ndarray:
     return np.frombuffer(ids, f"<u{len(ids) // length}").astype("<u4")
 
 
+def _checked(phase: Column | int) -> Column:
+    phase = F.coalesce(F.lit(phase).cast("long"), F.lit(0))
+    refusal = F.raise_error(f"a phase must be from 0 to {MAX_PHASES - 1}")
+    return F.when(phase.between(0, MAX_PHASES - 1), phase).otherwise(refusal)
+
+
+def _histograms(pieces: DataFrame) -> list[dict[int, int]]:
+    """For each phase, the number of pieces of each length up to the longest window."""
+    histograms = [{} for _ in range(MAX_PHASES)]
+    for phase, length, n_pieces in pieces.groupBy("phase", "length").count().collect():
+        histograms[phase][length] = n_pieces
+    return histograms
+
+
 def _cut_into_pieces(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, layout: PackingLayout
 ) -> Iterator[pa.RecordBatch]:
@@ -86,6 +112,7 @@ def _cut_into_pieces(
         columns = {
             "doc_id": docs["doc_id"].take(doc),
             "variant": docs["variant"].take(doc),
+            "phase": docs["phase"].take(doc),
             "doc_tokens": doc_tokens[doc],
             "start": start,
             "length": length,
@@ -101,10 +128,10 @@ def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _place(pieces: DataFrame, slots: list[Slot]) -> DataFrame:
-    """Add each piece's ``tier`` and its ``position`` there. The tiers bound the number of slots."""
+    """Add each piece's ``tier`` and its ``position`` there. Tiers and phases bound the slots."""
     columns = np.array(slots, np.int64).reshape(-1, len(Slot._fields)).T
     table = pieces.sparkSession.createDataFrame(pa.table(list(columns), names=Slot._fields))
-    placed = pieces.join(F.broadcast(table), "length")
+    placed = pieces.join(F.broadcast(table), ["phase", "length"])
     placed = placed.where("rank >= first_rank AND rank < first_rank + n_pieces")
     return placed.withColumn("position", F.expr("position + (rank - first_rank) * stride"))
 
@@ -133,5 +160,6 @@ def _into_sequences(placed: DataFrame, layout: PackingLayout) -> DataFrame:
             "(position + skipped) % tier AS offset",
             "tier",
             f"(window * tier div {layout.step_tokens}) * {n_tiers} + {tier_no} AS step_id",
+            "phase",
         )
     )

@@ -1,6 +1,8 @@
 """Readers for the text tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from roadflow.sources.files import Folder
 from roadflow.sources.tables import table_path
@@ -28,6 +30,39 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return docs.repartition(n_cores) if n_bytes < n_cores * _SMALLEST_SPLIT_BYTES else docs
 
 
+def stored_phase(rows: DataFrame, n_phases: int) -> Column:
+    """Which of ``n_phases`` equal stretches of a sorted Parquet table each of its rows lies in.
+
+    Spark reads files in any order, but their names and row numbers still tell the order in which
+    they were written. Only the borders between the stretches are fetched, and no row is shuffled.
+    Rows that do not come straight from such a table have no order, and are all in phase 0.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+        name, row_no = stored["file_name"], stored["row_index"]
+        places = rows.select(name.alias("name"), row_no.alias("row_no"))
+    except AnalysisException:
+        return F.lit(0)
+
+    # File numbers are padded to five digits only, so a longer name is a later one.
+    in_order = Window.orderBy(F.length("name"), "name")
+    borders = (
+        places.groupBy("name")
+        .agg((F.max("row_no") + 1).alias("n_rows"))
+        .withColumn("before", F.sum("n_rows").over(in_order) - F.col("n_rows"))
+        .withColumn("total", F.sum("n_rows").over(Window.partitionBy()))
+        .withColumn("phase", F.expr(f"explode(sequence(1, {n_phases}))"))
+        .withColumn("row_no", F.expr(f"total * phase div {n_phases} - before"))
+        .where("row_no >= 0 AND row_no < n_rows")
+    )
+
+    def place(name: Column, row_no: Column) -> Column:
+        return F.struct(F.length(name), name, row_no).cast("struct<a: int, b: string, c: long>")
+
+    starts = [place(F.lit(border.name), F.lit(border.row_no)) for border in borders.collect()]
+    return sum(((place(name, row_no) >= start).cast("int") for start in starts), F.lit(0))
+
+
 def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the documents that are labelled as good and not as toxic."""
     labels = read_table(spark, data_dir, "labels")

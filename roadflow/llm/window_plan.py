@@ -4,6 +4,7 @@ The histogram has at most one entry per length up to the longest window, however
 is (Krell et al. 2021, "Efficient Sequence Packing without Cross-contamination").
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -11,11 +12,12 @@ import numpy as np
 
 
 class Slot(NamedTuple):
-    """Where ``n_pieces`` pieces of one ``length`` go, starting with the one of ``first_rank``.
+    """Where ``n_pieces`` pieces of one ``phase`` and ``length`` go, from ``first_rank`` on.
 
     A tier's windows lie end to end. The pieces begin at ``position``, ``stride`` tokens apart.
     """
 
+    phase: int
     length: int
     first_rank: int
     n_pieces: int
@@ -24,14 +26,36 @@ class Slot(NamedTuple):
     stride: int
 
 
-def plan_slots(histogram: dict[int, int], tiers: Sequence[int]) -> list[Slot]:
+def plan_slots(histograms: Sequence[dict[int, int]], tiers: Sequence[int]) -> list[Slot]:
     """Place all pieces so that only the last window of the longest tier can have a gap.
 
     The longest piece left opens a window of the shortest tier that holds it, and the gap is filled
     with shorter pieces. Pieces whose gap nothing fills exactly are laid end to end in the longest
     tier instead, where window borders cut them. Within a tier, windows are ordered by the cost of
     attention, so that neighbours take equally long to train on.
+
+    There is one histogram for each phase of training. Phases follow each other within a tier, and
+    again among the pieces that lie end to end.
     """
+    full, loose = [], []
+    for phase, histogram in enumerate(histograms):
+        for windows, found in zip((full, loose), _fill_windows(histogram, tiers)):
+            windows += [(phase, *window) for window in found]
+
+    slots, used, ranked = [], dict.fromkeys(tiers, 0), Counter()
+    for phase, tier, lengths, n_repeats in full + loose:
+        stride, position = sum(lengths), used[tier]
+        for length in lengths:
+            first_rank = ranked[phase, length]
+            slots.append(Slot(phase, length, first_rank, n_repeats, tier, position, stride))
+            ranked[phase, length] += n_repeats
+            position += length
+        used[tier] += n_repeats * stride
+    return slots
+
+
+def _fill_windows(histogram: dict[int, int], tiers: Sequence[int]) -> tuple[list, list]:
+    """The full windows, costliest first, and the loose pieces: as tier, lengths and repeats."""
     left = np.zeros(max(tiers) + 1, np.int64)
     left[list(histogram)] = list(histogram.values())
     windows, loose = [], []
@@ -48,15 +72,7 @@ def plan_slots(histogram: dict[int, int], tiers: Sequence[int]) -> list[Slot]:
                 loose.append((max(tiers), [length], n_windows))
 
     windows.sort(key=lambda window: -sum(length**2 for length in window[1]))
-    slots, used, ranked = [], dict.fromkeys(tiers, 0), dict.fromkeys(histogram, 0)
-    for tier, lengths, n_repeats in windows + loose:
-        stride, position = sum(lengths), used[tier]
-        for length in lengths:
-            slots.append(Slot(length, ranked[length], n_repeats, tier, position, stride))
-            ranked[length] += n_repeats
-            position += length
-        used[tier] += n_repeats * stride
-    return slots
+    return windows, loose
 
 
 def _exact_fill(first: int, size: int, left: np.ndarray) -> list[int] | None:

@@ -11,15 +11,19 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadflow.llm import queries
 from roadflow.llm.packing import PackingLayout, decode_ids, pack_documents
+from roadflow.llm.steps import save
+from roadflow.llm.tables import stored_phase
 from roadflow.llm.tokens import Vocabulary
 from roadflow.llm.window_plan import plan_slots
 from tests.brute_force import grouped
 from tests.llm.corpus import assert_same_rows, documents, odd_rows, prose, sample
-from tests.support import data_dir
+from tests.support import data_dir, rows_of
 
 AWKWARD = [*" \n\t\r'.1a\x1c\x85\xa0\u2003\u3000é字", " ", "'s", " the", "<|endoftext|>"]
 
@@ -70,7 +74,7 @@ def test_another_kind_of_tokenizer_is_left_to_the_library():
 @trials(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 9)))
 def test_slots_hold_each_piece_once_and_leave_no_gap(histogram):
-    slots = plan_slots(histogram, (8, 16, 32))
+    slots = plan_slots([histogram], (8, 16, 32))
     pieces = [(slot, n) for slot in slots for n in range(slot.n_pieces)]
     ranks = sorted((slot.length, slot.first_rank + n) for slot, n in pieces)
     assert ranks == [(length, n) for length in sorted(histogram) for n in range(histogram[length])]
@@ -81,7 +85,7 @@ def test_slots_hold_each_piece_once_and_leave_no_gap(histogram):
 
 
 def test_long_windows_are_filled_from_shorter_tiers():
-    slots = plan_slots({27: 1, 5: 3, 3: 2}, (8, 32))
+    slots = plan_slots([{27: 1, 5: 3, 3: 2}], (8, 32))
     assert [(slot.tier, slot.length, slot.n_pieces) for slot in slots] == [
         (32, 27, 1),
         (32, 5, 1),
@@ -110,6 +114,31 @@ def test_every_id_of_odd_rows_is_packed_once_on_any_partitioning(spark, library_
     assert_same_rows(again, pieces)
 
 
+def test_a_stored_order_is_packed_phase_by_phase_without_more_padding(spark, library_ids):
+    rows = [(n, prose(n, 1 + n % 9 * (n % 4))) for n in range(900)]
+    docs = documents(spark, rows).withColumns({"_metadata": F.lit(1), "phase": F.lit("extra")})
+    docs = save(docs.repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id"))
+    layout = PackingLayout((16, 32, 64), step_tokens=128)
+    pieces = pack_documents(docs, queries.tokenizer_path(), layout, stored_phase(docs, 3)).collect()
+    assert {(piece.doc_id, piece.phase) for piece in pieces} == {(n, n // 300) for n in range(900)}
+    assert sum(piece.length for piece in pieces) == sum(len(library_ids(t)) + 1 for _, t in rows)
+    assert_gapless_and_full(pieces)
+
+    def n_mixed(name):
+        units = grouped(pieces, lambda piece: piece[name]).values()
+        return sum(len({piece.phase for piece in unit}) > 1 for unit in units)
+
+    assert n_mixed("sequence_id") <= 2
+    assert n_mixed("step_id") <= 2 * (len(layout.tiers) + 1) + 1
+
+
+def test_rows_without_an_order_share_a_phase_and_a_negative_one_is_refused(spark):
+    docs = documents(spark, [(1, "one"), (-2, "two")])
+    assert rows_of(docs.select(stored_phase(docs, 3))) == [(0,), (0,)]
+    with pytest.raises(PySparkException, match="a phase must be"):
+        pack_documents(docs, queries.tokenizer_path(), phase=F.col("doc_id"))
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), queries.tokenizer_path()).isEmpty()
 
