@@ -18,9 +18,10 @@ from roadflow.llm.packing import pack_documents
 from roadflow.llm.quality import judge_quality
 from roadflow.llm.queries import rotating_schedules, tokenizer_path, with_checksums
 from roadflow.llm.steps import save
-from roadflow.llm.tables import read_documents, read_trusted_ids
+from roadflow.llm.tables import read_documents, read_trusted_ids, stored_phase
 from roadflow.session import build_session
 
+N_PHASES = 10
 _NEEDED = ["doc_id", "text", "source"]
 
 
@@ -49,8 +50,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, so a document that the mix took twice is packed twice."""
-    return with_checksums(pack_documents(docs, tokenizer_path()))
+    """Tokenize and pack every row, so a document that the mix took twice is packed twice.
+
+    The order in which the mix stored its rows decides the ``phase`` of training that they go to.
+    """
+    phase = stored_phase(docs, N_PHASES)
+    return with_checksums(pack_documents(docs, tokenizer_path(), phase=phase))
 
 
 STAGES = [
