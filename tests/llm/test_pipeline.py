@@ -46,6 +46,7 @@ def test_every_decision_reaches_the_next_stage(spark, tmp_path):
     assert ids["simhash_near_dedup"] == distinct
     assert distinct < ids["source_mixing"] <= distinct + distinct
     assert Counter(row.doc_id for row in after["packing"] if row.start == 0) == ids["source_mixing"]
+    assert {row.phase for row in after["packing"]} == set(range(corpus_pipeline.N_PHASES))
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
