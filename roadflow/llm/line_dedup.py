@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from roadflow.functions.columns import with_costly_column
 from roadflow.llm.documents import ROW_KEY, keyed, once, unkeyed
 from roadflow.llm.simhash import bit_distance, majority_bits, table_buckets
-from roadflow.llm.steps import connected_components, relabel, save
-from roadflow.operators.skew import ROWS_PER_FAN_OUT_TASK, salted_join
+from roadflow.llm.steps import attach, connected_components, contract, relabel, save
+from roadflow.operators.skew import ROWS_PER_FAN_OUT_TASK, key_loads, salted_join
 
 LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
 MAX_WORD_WEIGHT = 16
@@ -53,8 +53,9 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
         .withColumn("form", F.monotonically_increasing_id())
     )
     groups = _group_forms(rows, forms, matching)
+    loads = forms.selectExpr(*_FORM, "n_lines AS load")
     surplus = (
-        lines.join(_kept_places(forms, groups), _FORM)
+        attach(lines, _kept_places(forms, groups), _FORM, loads=loads)
         .where(F.struct(*_PLACE) != F.col("kept"))
         .groupBy(ROW_KEY)
         .agg(F.collect_list("line_no").alias("surplus"))
@@ -106,15 +107,14 @@ def _group_forms(rows: DataFrame, forms: DataFrame, matching: LineMatching) -> D
     spelled = save(_spell_out(rows, members))
 
     pivot = F.max(F.struct("n_lines", "form"))["form"].alias("other")
-    with_pivot = members.join(members.groupBy("bucket").agg(pivot), "bucket")
+    with_pivot = attach(members, members.groupBy("bucket").agg(pivot), ["bucket"])
     gathered = connected_components(_verify(with_pivot, spelled, matching))
 
     members = members.select("bucket", "form", "fingerprint", F.col("form").alias("group"))
     pairs = _pairs_across_groups(save(relabel(members, "group", gathered)), matching)
-    links = _verify(pairs, spelled, matching)
-    bridges = relabel(relabel(links, "form", gathered), "other", gathered)
+    bridges = contract(save(_verify(pairs, spelled, matching)), gathered)
     groups = relabel(spelled.select("form", F.col("form").alias("group")), "group", gathered)
-    return relabel(groups, "group", connected_components(bridges))
+    return relabel(save(groups), "group", connected_components(bridges))
 
 
 def _spell_out(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -148,14 +148,15 @@ def _pairs_across_groups(members: DataFrame, matching: LineMatching) -> DataFram
 
 def _verify(pairs: DataFrame, spelled: DataFrame, matching: LineMatching) -> DataFrame:
     """The distinct pairs of a ``form`` and an ``other`` that are similar enough to be linked."""
-    compared = (
-        pairs.where("form != other")
-        .selectExpr("least(form, other) AS form", "greatest(form, other) AS other")
-        .distinct()
-        .join(spelled, "form")
-        .join(spelled.toDF("other", "other_fingerprint", "other_words"), "other")
-        .where(bit_distance("fingerprint", "other_fingerprint") <= matching.max_bits)
-    )
+    ends = "least(form, other) AS form", "greatest(form, other) AS other"
+    pairs = save(pairs.where("form != other").selectExpr(*ends).distinct())
+    others = spelled.toDF("other", "other_fingerprint", "other_words")
+    compared = attach(
+        attach(_over_all_cores(pairs), spelled, ["form"], loads=key_loads(pairs, ["form"])),
+        others,
+        ["other"],
+        loads=key_loads(pairs, ["other"]),
+    ).where(bit_distance("fingerprint", "other_fingerprint") <= matching.max_bits)
     max_edits = _allowed_edits(F.greatest(F.size("words"), F.size("other_words")), matching)
     middles = _differing_middles(F.col("words"), F.col("other_words"))
     compared = with_costly_column(compared.withColumn("max_edits", max_edits), "middles", middles)
@@ -163,6 +164,11 @@ def _verify(pairs: DataFrame, spelled: DataFrame, matching: LineMatching) -> Dat
     return similar.select("form", "other")
 
 
+def _over_all_cores(pairs: DataFrame) -> DataFrame:
+    """Pairs are small to store and costly to compare, so their files make too few tasks."""
+    return pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, *pairs.columns)
+
+
 def _differing_middles(one: Column, other: Column) -> Column:
     """Two lists of word hashes without their common ends, as strings of one character per word.
 
@@ -189,7 +195,7 @@ def _kept_places(forms: DataFrame, groups: DataFrame) -> DataFrame:
     grouped = forms.join(groups, "form", "left").where("n_lines > 1 OR group IS NOT NULL")
     grouped = save(grouped.withColumn("group", F.coalesce("group", "form")))
     kept = save(grouped.groupBy("group").agg(F.min("first").alias("kept")))
-    return grouped.join(kept, "group").select(*_FORM, "kept")
+    return attach(grouped, kept, ["group"]).select(*_FORM, "kept")
 
 
 def _cut_lines(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.documents import ROW_KEY, keyed, unkeyed, window_text, word_windows, words_of
 from roadflow.llm.simhash import bit_blocks, look_up, majority_bits, mask_of
-from roadflow.llm.steps import connected_components, relabel, save
+from roadflow.llm.steps import attach, connected_components, relabel, save
 from roadflow.operators.graph import lowest_connected
 
 
@@ -34,10 +34,11 @@ def group_near_duplicates(
     any other. Repeated rows stay repeated. ``n_segments`` changes the work but not the result.
     """
     rows = keyed(docs.select("doc_id", "text"))
-    members = _members(rows, shingle_words, max_bits, n_segments)
-    smallest = save(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    each_row = members.withColumn("repeat", F.expr("explode(sequence(1, n_rows))"))
-    return each_row.join(smallest, "component").select("doc_id", "fingerprint", "component_id")
+    members = save(_members(rows, shingle_words, max_bits, n_segments))
+    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = attach(members, smallest, ["component"])
+    each_row = named.withColumn("repeat", F.expr("explode(sequence(1, n_rows))"))
+    return each_row.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

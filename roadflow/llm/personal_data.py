@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.identifiers import KINDS, MENTION_FIELDS, find_mentions
 from roadflow.llm.spans import rank_in, scan_texts, sorted_by
-from roadflow.llm.steps import save, save_counted
+from roadflow.llm.steps import attach, save, save_counted
 
 
 @dataclass(frozen=True)
@@ -43,9 +43,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     scanned = scan_texts(docs, find_mentions, MENTION_FIELDS)
     mentions = scanned.select("row_no", F.inline("found"))
     mentions = mentions.withColumn("instance", F.xxhash64("value"))
+    candidates = mentions.where("seed_kind IS NULL").select("row_no", "instance", "start", "end")
     discovered = (
-        mentions.where("seed_kind IS NULL")
-        .join(trust_instances(mentions, bootstrap), "instance")
+        attach(candidates, trust_instances(mentions, bootstrap), ["instance"])
         .groupBy("row_no")
         .agg(F.collect_list(_span("kind", "start", "end", "trust", False)).alias("discovered"))
     )
@@ -79,7 +79,7 @@ def trust_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 def _confident_patterns(
     edges: DataFrame, sizes: DataFrame, trusted: DataFrame, bootstrap: Bootstrap
 ) -> DataFrame:
-    support = edges.join(trusted, "instance").groupBy("pattern", "kind")
+    support = attach(edges, trusted, ["instance"]).groupBy("pattern", "kind")
     support = support.agg(_exact_sum(F.col("trust")).alias("support")).join(sizes, "pattern")
     confidence = (F.col("support") / (F.col("size") + bootstrap.doubt)).alias("confidence")
     scored = support.select("pattern", "kind", confidence)
@@ -89,7 +89,7 @@ def _confident_patterns(
 def _score_instances(edges: DataFrame, patterns: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     all_wrong = F.exp(_exact_sum(F.expr("log(greatest(1 - confidence, 1e-9))")))
     by_kind = (
-        edges.join(patterns, "pattern")
+        attach(edges, patterns, ["pattern"])
         .where("array_contains(kinds, kind)")
         .groupBy("instance", "kind")
         .agg((bootstrap.decay * (1 - all_wrong)).alias("trust"))

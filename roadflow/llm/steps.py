@@ -1,15 +1,19 @@
-"""Building blocks of jobs with several steps: saved tables, running totals and components."""
+"""Building blocks of jobs with several steps: saved tables, lookups, totals and components."""
 
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadflow.operators.skew import deal_out, hot_keys, key_loads, repeat_per_salt
 from roadflow.session import new_workspace, task_count
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LINKS_PER_TASK = 100_000
 
+# A lookup repeats a key's partner once for this many rows, so splitting adds a thousandth at most.
+ROWS_PER_SALT = 1_000
+
 
 def save_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write ``rows`` to the shared folder, and return the written table and its number of rows."""
@@ -25,6 +29,24 @@ def save(rows: DataFrame) -> DataFrame:
     return save_counted(rows)[0]
 
 
+def attach(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    loads: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, of which one key may hold any share, to a ``table`` with few rows per key.
+
+    The rows of a frequent key are dealt to many tasks by a hash of their values. Partitions and
+    the kind of join are left to Spark, so that the small steps of a loop stay cheap. ``rows`` are
+    read twice, unless the caller knows the ``loads`` of the frequent keys.
+    """
+    hot = hot_keys(key_loads(rows, keys) if loads is None else loads, ROWS_PER_SALT)
+    dealt = deal_out(rows, hot, keys, rows.columns)
+    return dealt.join(repeat_per_salt(table, hot, keys), [*keys, "salt"], how).drop("salt")
+
+
 def with_total_before(rows: DataFrame, group: str, amount: Column, order: list[str]) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the earlier rows of the same non-null ``group``.
 
@@ -47,7 +69,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Randomised contraction with built-in functions only: every node moves to the lowest-ranked node
     within two links, and the links between different ends remain for the next step. Ranks change
-    from step to step, so the graph shrinks geometrically. Links of a node to itself are ignored.
+    from step to step, so the graph shrinks geometrically. The links of a hub are split over tasks,
+    and links of a node to itself are ignored.
     """
     links, n_links = save_counted(links.toDF("node", "other").where("node != other"))
     moves = []
@@ -55,13 +78,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         n_tasks = -(-n_links // _LINKS_PER_TASK)
         move = save(_lowest_within_two_links(links, seed=len(moves)).coalesce(n_tasks))
         moves.append((move, n_tasks))
-        contracted = (
-            links.join(move.toDF("node", "here"), "node")
-            .join(move.toDF("other", "there"), "other")
-            .where("here != there")
-            .selectExpr("least(here, there) AS node", "greatest(here, there) AS other")
-        )
-        links, n_links = save_counted(contracted.distinct().coalesce(n_tasks))
+        links, n_links = save_counted(contract(links, move).coalesce(n_tasks))
 
     components = moves.pop()[0] if moves else links.toDF("node", "component")
     for move, n_tasks in reversed(moves):
@@ -69,9 +86,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
+def contract(links: DataFrame, components: DataFrame) -> DataFrame:
+    """The distinct links between different ``components`` that a stored table of links makes."""
+    links = moved = links.toDF("node", "other")
+    for end in links.columns:
+        moved = relabel(moved, end, components, key_loads(links, [end]))
+    ends = "least(node, other) AS node", "greatest(node, other) AS other"
+    return moved.where("node != other").selectExpr(*ends).distinct()
+
+
+def relabel(
+    rows: DataFrame, name: str, components: DataFrame, loads: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in column ``name`` by their components. An unlinked node stays itself."""
-    found = rows.join(components.toDF(name, "new_label"), name, "left")
+    found = attach(rows, components.toDF(name, "new_label"), [name], "left", loads)
     return found.withColumn(name, F.coalesce("new_label", name)).select(rows.columns)
 
 
@@ -83,7 +111,7 @@ def _lowest_within_two_links(links: DataFrame, seed: int) -> DataFrame:
         return F.min_by(name, F.xxhash64(F.lit(seed), name))
 
     nearest = around.groupBy("here").agg(lowest("there")).toDF("there", "offer")
-    reached = around.join(nearest, "there").groupBy("here").agg(lowest("offer"))
+    reached = attach(around, nearest, ["there"]).groupBy("here").agg(lowest("offer"))
     return reached.toDF("node", "component")
 
 

@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 import regex
 
+from roadflow.llm import steps
 from roadflow.llm.line_dedup import LineMatching, dedup_lines
 from tests.llm.corpus import (
     assert_same_rows,
@@ -57,7 +59,11 @@ def results(docs, *matching):
     return rows_of(dedup_lines(docs, *matching).select("doc_id", "text", "n_lines", "n_removed"))
 
 
-def test_families_of_edited_and_shuffled_lines_form_the_groups_of_all_pairs(spark):
+@pytest.mark.parametrize("rows_per_salt", [steps.ROWS_PER_SALT, 2])
+def test_families_of_edited_and_shuffled_lines_form_the_groups_of_all_pairs(
+    spark, monkeypatch, rows_per_salt
+):
+    monkeypatch.setattr(steps, "ROWS_PER_SALT", rows_per_salt)
     chance, matching = random.Random(7), LineMatching(radius=3, n_blocks=4, max_bits=14)
     lines = [prose(seed, 10 + 8 * seed).split() for seed in range(5)]
     for _ in range(160):
