@@ -6,6 +6,9 @@ a pigeonhole bucket are verified by edit similarity, and of each connected group
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from string import digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,6 +70,12 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(LINE_WORD), 0)
 
 
+def _numbers(line: Column) -> Column:
+    """The runs of digits, or null. Most lines have none, which ten byte searches tell sooner."""
+    has_digit = reduce(or_, map(line.contains, digits))
+    return F.when(has_digit, F.regexp_extract_all(line, F.lit("[0-9]+"), 0))
+
+
 def _allowed_edits(n_words: Column, matching: LineMatching) -> Column:
     return F.floor(n_words * (1 - matching.min_similarity) + 1e-9).cast("int")
 
@@ -83,7 +92,7 @@ def _fingerprint_lines(rows: DataFrame, matching: LineMatching) -> DataFrame:
     return (
         rows.select(*ROW_KEY, F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
         .withColumn("words", _words(F.col("line")))
-        .withColumn("numbers", F.regexp_extract_all("line", F.lit("[0-9]+"), 0))
+        .withColumn("numbers", _numbers(F.col("line")))
         .withColumn("words_hash", F.xxhash64("words"))
         .select(*_PLACE, "words_hash", F.explode(voters).alias("word"))
         .withColumn("hash", F.xxhash64("word"))
@@ -182,8 +191,8 @@ def _differing_middles(one: Column, other: Column) -> Column:
 
     def as_characters(words: Column) -> Column:
         code_points = F.transform(words, lambda word: F.pmod(word, F.lit(2**20)) + 2**16)
-        digits = F.transform(code_points, lambda point: F.lpad(F.hex(point), 8, "0"))
-        return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
+        in_hex = F.transform(code_points, lambda point: F.lpad(F.hex(point), 8, "0"))
+        return F.decode(F.unhex(F.array_join(in_hex, "")), "UTF-32")
 
     tails = once(F.array(one, other), without_common_start)
     middles = once(F.transform(tails, lambda tail: F.reverse(tail)), without_common_start)
