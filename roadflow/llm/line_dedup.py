@@ -21,6 +21,8 @@ from roadflow.operators.skew import ROWS_PER_FAN_OUT_TASK, key_loads, salted_joi
 
 LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
 MAX_WORD_WEIGHT = 16
+# The same words as ``LINE_WORD``, found sooner: a leading run of a to z needs no Unicode lookups.
+_LOWER_WORD = rf"[a-z]+[\p{{L}}\p{{N}}\p{{M}}]*|{LINE_WORD}"
 _PLACE = [*ROW_KEY, "line_no"]
 _FORM = ["words_hash", "fingerprint"]
 
@@ -67,7 +69,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(LINE_WORD), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(_LOWER_WORD), 0)
 
 
 def _numbers(line: Column) -> Column:

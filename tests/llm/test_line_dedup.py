@@ -85,6 +85,7 @@ def test_first_lines_blank_lines_and_odd_rows(spark):
         (2, "allow, it\r\n\n---\nit allow"): ("\n---\nit allow", 4, 1),
         (950, long_line.replace(" the ", " a ", 3)): ("", 1, 1),
         (None, "First."): ("", 1, 1),
+        (5, "café b2b\ncaf é b2b\ncafé b 2b\nCAFÉ-B2B"): ("café b2b\ncaf é b2b\ncafé b 2b", 4, 1),
         (3, "© 2023 Example, all rights reserved"): ("© 2023 Example, all rights reserved", 1, 0),
         (4, "© 2024 Example, all rights reserved\nTotal 1\nTotal 2"): ("Total 1\nTotal 2", 3, 1),
     }
