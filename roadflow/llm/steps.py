@@ -38,11 +38,14 @@ def attach(
 ) -> DataFrame:
     """Join ``rows``, of which one key may hold any share, to a ``table`` with few rows per key.
 
-    The rows of a frequent key are dealt to many tasks by a hash of their values. Partitions and
-    the kind of join are left to Spark, so that the small steps of a loop stay cheap. ``rows`` are
-    read twice, unless the caller knows the ``loads`` of the frequent keys.
+    The rows of a frequent key are dealt to many tasks by a hash of their values. The bounded list
+    of such keys is fetched at once, since without any the plain join gives the same rows in fewer
+    stages. ``rows`` are read twice, unless the caller knows the ``loads`` of the frequent keys.
     """
-    hot = hot_keys(key_loads(rows, keys) if loads is None else loads, ROWS_PER_SALT)
+    frequent = hot_keys(key_loads(rows, keys) if loads is None else loads, ROWS_PER_SALT).toArrow()
+    if not frequent.num_rows:
+        return rows.join(table, keys, how)
+    hot = rows.sparkSession.createDataFrame(frequent)
     dealt = deal_out(rows, hot, keys, rows.columns)
     return dealt.join(repeat_per_salt(table, hot, keys), [*keys, "salt"], how).drop("salt")
 
@@ -76,21 +79,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     moves = []
     while n_links:
         n_tasks = -(-n_links // _LINKS_PER_TASK)
-        move = save(_lowest_within_two_links(links, seed=len(moves)).coalesce(n_tasks))
+        move, loads = _lowest_within_two_links(links, seed=len(moves), n_tasks=n_tasks)
         moves.append((move, n_tasks))
-        links, n_links = save_counted(contract(links, move).coalesce(n_tasks))
+        links, n_links = save_counted(contract(links, move, loads).coalesce(n_tasks))
 
     components = moves.pop()[0] if moves else links.toDF("node", "component")
     for move, n_tasks in reversed(moves):
-        components = save(relabel(move, "component", components).coalesce(n_tasks))
+        loads = key_loads(move, ["component"]).coalesce(n_tasks)
+        components = save(relabel(move, "component", components, loads).coalesce(n_tasks))
     return components
 
 
-def contract(links: DataFrame, components: DataFrame) -> DataFrame:
-    """The distinct links between different ``components`` that a stored table of links makes."""
+def contract(links: DataFrame, components: DataFrame, loads: DataFrame | None = None) -> DataFrame:
+    """The distinct links between different ``components`` that a stored table of links makes.
+
+    ``loads``, each node with its number of links, saves counting them to find the hubs.
+    """
     links = moved = links.toDF("node", "other")
     for end in links.columns:
-        moved = relabel(moved, end, components, key_loads(links, [end]))
+        end_loads = key_loads(links, [end]) if loads is None else loads.toDF(end, "load")
+        moved = relabel(moved, end, components, end_loads)
     ends = "least(node, other) AS node", "greatest(node, other) AS other"
     return moved.where("node != other").selectExpr(*ends).distinct()
 
@@ -103,16 +111,21 @@ def relabel(
     return found.withColumn(name, F.coalesce("new_label", name)).select(rows.columns)
 
 
-def _lowest_within_two_links(links: DataFrame, seed: int) -> DataFrame:
+def _lowest_within_two_links(
+    links: DataFrame, seed: int, n_tasks: int
+) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of each node's move, and of its number of links, counted on the way."""
     ends = "explode(array(node, other))"
     around = links.selectExpr("*", f"{ends} AS here").selectExpr("here", f"{ends} AS there")
 
     def lowest(name: str) -> Column:
         return F.min_by(name, F.xxhash64(F.lit(seed), name))
 
-    nearest = around.groupBy("here").agg(lowest("there")).toDF("there", "offer")
-    reached = attach(around, nearest, ["there"]).groupBy("here").agg(lowest("offer"))
-    return reached.toDF("node", "component")
+    nearest = around.groupBy("here").agg(lowest("there"), F.count("*"))
+    nearest = save(nearest.toDF("there", "offer", "load").coalesce(n_tasks))
+    offered = attach(around, nearest.drop("load"), ["there"], loads=nearest.drop("offer"))
+    reached = offered.groupBy("here").agg(lowest("offer")).toDF("node", "component")
+    return save(reached.coalesce(n_tasks)), nearest.selectExpr("there", "load div 2")
 
 
 def _sum_before(amount: Column, window) -> Column:

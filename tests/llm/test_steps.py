@@ -15,6 +15,12 @@ def test_a_key_with_a_third_of_the_rows_is_looked_up_by_many_tasks(spark, like_a
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_a_lookup_without_frequent_keys_is_one_join(spark):
+    rows = spark.range(500).selectExpr("id", "nullif(id % 11, 7) AS key")
+    table = spark.range(9).selectExpr("id AS key", "id * 2 AS value")
+    assert attach(rows, table, ["key"], "left").sameSemantics(rows.join(table, "key", "left"))
+
+
 def test_two_hubs_whose_links_are_split_keep_all_their_nodes(spark, like_a_cluster):
     links = spark.range(2, 12_000).selectExpr("id % 2", "id")
     found = connected_components(links).groupBy("component")
