@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,12 +17,13 @@ from roadflow.llm.documents import text_of
 _ROWS_PER_BATCH = 256
 _SEGMENTS = (
     "conv_id long, segment struct<stretch: long, piece: int>, formatted string,"
-    " loss_spans array<struct<start: int, end: int>>, n_escaped int"
+    " loss_spans array<struct<start: int, end: int>>, n_escaped int, is_whole boolean"
 )
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
     " formatted_chars long, n_escaped long"
 )
+_SEGMENTS_OR_DIGESTS = f"{_SEGMENTS}, digest struct<{_DIGESTS}>"
 
 
 def format_conversations(turns: DataFrame, segment_turns: int = 64) -> DataFrame:
@@ -30,28 +31,40 @@ def format_conversations(turns: DataFrame, segment_turns: int = 64) -> DataFrame
 
     Each row of the result is a ``segment`` of at most ``segment_turns`` turns, so that even an
     endless conversation is formatted by many tasks. A conversation is its ``formatted`` segments in
-    order. ``loss_spans`` are the code point ranges of the assistant's texts in a segment, and
-    ``n_escaped`` counts the turns that conflicted with the template.
+    order, and ``is_whole`` marks a segment that is the only one. ``loss_spans`` are the code point
+    ranges of the assistant's texts in a segment, and ``n_escaped`` counts the turns that conflicted
+    with the template.
 
     Turns are ordered by ``turn``, nulls last, then by role and text. A null role or text is empty,
     repeated rows are repeated turns, and rows without a ``conv_id`` form one conversation.
     """
 
     def segments(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, stretch), own in groupby(rows, itemgetter(0, 1)):
-            pieces = iter(lambda: [row[2:] for row in islice(own, segment_turns)], [])
-            for piece, said in enumerate(pieces):
+        marked = None
+        for (conv_id, stretch, is_mark), own in groupby(rows, itemgetter(0, 1, 2)):
+            if is_mark:
+                marked = conv_id, stretch
+                continue
+            pieces = iter(lambda: [row[3:] for row in islice(own, segment_turns)], [])
+            for piece, (said, following) in enumerate(pairwise(chain(pieces, [None]))):
                 formatted, parsed, n_escaped = render(said)
                 loss = [(turn.start, turn.end) for turn in parsed if turn.role == LEARNED_ROLE]
-                yield conv_id, (stretch, piece), formatted, loss, n_escaped
+                is_whole = marked != (conv_id, stretch) and piece == 0 and following is None
+                yield conv_id, (stretch, piece), formatted, loss, n_escaped, is_whole
 
     stretch = F.expr(f"coalesce(bigint(turn) div {segment_turns}, {2**63 - 1}L) AS stretch")
-    in_order = map(F.asc_nulls_last, ["conv_id", "stretch", "turn", "role", "text"])
+    # A struct is never null, so that joins on it also match the conversation without an id.
+    chat = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("chat")
+    placed = turns.select(chat, stretch, "turn", "role", "text")
+    marks = _stretches_of_long_chats(placed).withColumn("is_mark", F.lit(True))
+    in_order = map(F.asc_nulls_last, ["conv_id", "stretch", "is_mark", "turn", "role", "text"])
+    said = text_of("role").alias("role"), text_of().alias("text")
     ordered = (
-        turns.select(F.col("conv_id").cast("long"), stretch, "turn", "role", "text")
+        placed.unionByName(marks, allowMissingColumns=True)
+        .select("chat.conv_id", "stretch", "is_mark", "turn", "role", "text")
         .repartition("conv_id", "stretch")
         .sortWithinPartitions(*in_order)
-        .select("conv_id", "stretch", text_of("role").alias("role"), text_of().alias("text"))
+        .select("conv_id", "stretch", "is_mark", *said)
     )
     return _map_rows(ordered, segments, _SEGMENTS)
 
@@ -60,28 +73,49 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
     """Parse formatted conversations again and sum each up, to audit a stored data set.
 
     ``turns_sha256`` covers role and text of each turn, each followed by a line feed, and
-    ``loss_sha256`` the unescaped text under the loss mask. A digest is sequential by nature, so a
-    conversation's segments stream through one task, which holds one at a time.
+    ``loss_sha256`` the unescaped text under the loss mask. A conversation of one segment is summed
+    up where it lies, so its text is not shuffled. A digest is sequential by nature, so the segments
+    of a longer one stream through one task, which holds one at a time.
     """
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    columns = ["conv_id", "formatted", "loss_spans", "n_escaped"]
-    return _map_rows(ordered.select(columns), _digests, _DIGESTS)
-
-
-def _digests(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for conv_id, segments in groupby(rows, itemgetter(0)):
-        said, learned = hashlib.sha256(), hashlib.sha256()
-        n_turns = n_learned = n_chars = n_escaped = 0
-        for _, formatted, loss_spans, escaped in segments:
-            turns = parse(formatted)
-            loss = "".join(unescape(formatted[span["start"] : span["end"]]) for span in loss_spans)
-            said.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
-            learned.update(loss.encode())
-            n_turns += len(turns)
-            n_learned += len(loss)
-            n_chars += len(formatted)
-            n_escaped += escaped
-        yield conv_id, n_turns, said.hexdigest(), n_learned, learned.hexdigest(), n_chars, n_escaped
+    segments = segments.select(DataType.fromDDL(_SEGMENTS).names)
+    reduced = _map_rows(segments, _digest_whole_chats, _SEGMENTS_OR_DIGESTS)
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return _map_rows(ordered, _digest_other_chats, _DIGESTS)
+
+
+def _stretches_of_long_chats(placed: DataFrame) -> DataFrame:
+    """The stretches that share their conversation with another, found without reading a text."""
+    extents = placed.groupBy("chat").agg(F.expr("min(stretch) < max(stretch) AS is_long"))
+    stretches = placed.select("chat", "stretch").distinct()
+    return stretches.join(extents.where("is_long").select("chat"), "chat")
+
+
+def _digest_whole_chats(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for conv_id, segment, *content, is_whole in rows:
+        if is_whole:
+            yield conv_id, None, None, None, None, True, _digest(conv_id, [content])
+        else:
+            yield conv_id, segment, *content, False, None
+
+
+def _digest_other_chats(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for (conv_id, ready), own in groupby(rows, itemgetter(0, -1)):
+        yield tuple(ready.values()) if ready else _digest(conv_id, (row[2:5] for row in own))
+
+
+def _digest(conv_id: int | None, segments: Iterable[tuple]) -> tuple:
+    said, learned = hashlib.sha256(), hashlib.sha256()
+    n_turns = n_learned = n_chars = n_escaped = 0
+    for formatted, loss_spans, escaped in segments:
+        turns = parse(formatted)
+        loss = "".join(unescape(formatted[span["start"] : span["end"]]) for span in loss_spans)
+        said.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
+        learned.update(loss.encode())
+        n_turns += len(turns)
+        n_learned += len(loss)
+        n_chars += len(formatted)
+        n_escaped += escaped
+    return conv_id, n_turns, said.hexdigest(), n_learned, learned.hexdigest(), n_chars, n_escaped
 
 
 def _map_rows(table: DataFrame, convert, schema: str) -> DataFrame:

@@ -57,5 +57,16 @@ def test_long_and_odd_conversations_read_back_from_their_segments(spark):
     assert max(len(parse(row.formatted)) for row in segments.collect()) == 4
 
 
+def test_a_segment_is_whole_only_if_its_conversation_has_no_other(spark, like_a_cluster):
+    numbers = {1: [0, 1, 2, 3], 2: [3, 4], 3: [0] * 5, 4: [None], 5: [0, None], None: [0, 9]}
+    rows = [(conv_id, n, "user", "hi") for conv_id, own in numbers.items() for n in own]
+    segments = format_conversations(documents(spark, rows, TURNS), segment_turns=4)
+    expected = [(1, True), (4, True), *[(conv_id, False) for conv_id in (2, 3, 5, None)] * 2]
+    assert_same_rows([(row.conv_id, row.is_whole) for row in segments.collect()], expected)
+
+    digests = digest_conversations(segments.repartition(5)).collect()
+    assert_same_rows([row[:2] for row in digests], [(c, len(own)) for c, own in numbers.items()])
+
+
 def test_an_empty_table(spark):
     assert digest_conversations(format_conversations(documents(spark, [], TURNS))).isEmpty()
