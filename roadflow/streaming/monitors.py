@@ -23,6 +23,7 @@ from roadflow.operators.series import with_adjacent
 from roadflow.operators.spans import END_OF_TIME, Span, covering_spans
 from roadflow.session import cached
 from roadflow.sources import layouts
+from roadflow.sources.session_store import SessionStore
 from roadflow.sources.store import Receipt, Store
 from roadflow.streaming.runner import Runner
 
@@ -95,9 +96,9 @@ def run_reporting_sessions(
 
     Spark's session windows only emit a session once a watermark has closed it. Here the table is
     the state: open sessions are visible, and one that a late row joins to another is withdrawn.
-    Sessions are kept by their end, so a batch reads none that ended before its oldest row's reach.
+    Sessions are kept by their end, and a batch reads only those that could reach one of its rows.
     """
-    sessions = Store(readings.sparkSession, sessions_path, layouts.SESSIONS)
+    sessions = SessionStore(readings.sparkSession, sessions_path)
 
     def merge(batch: DataFrame, receipt: Receipt) -> None:
         with cached(signs_of_life(batch, gap_seconds)) as fresh:
@@ -106,7 +107,7 @@ def run_reporting_sessions(
                 shift(F.max("last_ts"), gap_seconds).alias("until"),
             )
             nearby = (
-                sessions.read_spans(_from_oldest(fresh, "first_ts", gap_seconds))
+                sessions.read_touching(fresh, gap_seconds)
                 .join(reach, "monitor_id")
                 .where("last_ts >= since AND first_ts <= until")
                 .select(*fresh.columns, F.lit(True).alias("is_stored"))
@@ -117,9 +118,8 @@ def run_reporting_sessions(
     return [runner.for_each_batch("sessions", readings, merge)]
 
 
-def _from_oldest(rows: DataFrame, time: str, margin_seconds: int = 0) -> list[Span]:
-    spans = covering_spans(rows, time, max_spans=1)
-    return [Span.since(span.start - margin_seconds) for span in spans]
+def _from_oldest(rows: DataFrame, time: str) -> list[Span]:
+    return [Span.since(span.start) for span in covering_spans(rows, time, max_spans=1)]
 
 
 def _merged_sessions(pieces: DataFrame) -> DataFrame:
