@@ -71,7 +71,8 @@ def run_status_changes(
 
     A late reading can add or withdraw a change in its own minute and in the monitor's next one,
     which may be days away. Beside its checkpoint the job keeps the cells, each with the time and
-    status of the one before it. So a batch reads nothing older than its own oldest reading.
+    status of the one before it. So a batch reads nothing older than its own oldest reading, and
+    writes only its own cells and the ones right after them.
     """
     log = Store(readings.sparkSession, changes_path, layouts.STATUS_CHANGES)
     cells = runner.table(readings.sparkSession, "linked_cells", layouts.LINKED_CELLS)
@@ -138,17 +139,21 @@ def _merged_sessions(pieces: DataFrame) -> DataFrame:
 
 
 def _relinked(chains: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Some monitors' stored chains from ``since`` on, with their ``fresh`` totals worked in."""
+    """The cells that change when ``fresh`` totals are worked into the chains from ``since`` on."""
     closing = fresh.selectExpr("monitor_id", f"timestamp_seconds({_CHAIN_END})", "0", "0")
-    merged = fresh.union(closing).union(chains.select(fresh.columns))
+    added = fresh.union(closing).withColumn("is_fresh", F.lit(True))
+    merged = added.union(chains.select(*fresh.columns, F.lit(False)))
     status = congestion_status(speed_level(mean_speed()))
-    cells = merged.groupBy(CELL_KEY).agg(*cell_totals()).withColumn("status", status)
+    totals = merged.groupBy(CELL_KEY).agg(*cell_totals(), F.bool_or("is_fresh").alias("is_fresh"))
+    cells = totals.withColumn("status", status)
     before = chains.where("previous_ts < since").selectExpr(
         "monitor_id", "previous_ts AS bucket_ts", "previous_status AS status"
     )
     series = cells.unionByName(before, allowMissingColumns=True)
-    linked = with_adjacent(series, -1, previous_ts="bucket_ts", previous_status="status")
-    return linked.where("car_count IS NOT NULL")
+    linked = with_adjacent(
+        series, -1, previous_ts="bucket_ts", previous_status="status", follows_fresh="is_fresh"
+    )
+    return linked.where("is_fresh OR follows_fresh")
 
 
 def _revisions(cells: DataFrame, log: DataFrame) -> DataFrame:

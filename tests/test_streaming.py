@@ -246,6 +246,18 @@ def test_a_late_reading_revises_a_change_that_is_days_away(spark, tmp_path):
     assert log_after((at("00:00:30"), 90)) == [(friday[0], "congested", at("00:00:00")), cleared]
 
 
+def test_a_wrong_clock_rewrites_only_the_cell_after_its_own(spark, tmp_path):
+    rig, stray = Rig(spark, tmp_path), at("2000-01-01 00:00:00")
+    week = [at(f"2025-03-0{day} 08:00:00") for day in range(1, 8)]
+    for times in (week, [stray]):
+        rig.deliver("speed_readings", arrow_table([("a", t, 80) for t in times], schemas.READINGS))
+        wait_for(rig.on_readings(monitors.run_status_changes))
+
+    written = rig.runner.table(spark, "linked_cells", layouts.LINKED_CELLS).read_changed_since(1)
+    links = written.where("car_count > 0").select("bucket_ts", "previous_ts")
+    assert rows_of(links) == [(stray, None), (week[0], stray)]
+
+
 def test_a_running_job_takes_new_files_at_its_interval(spark, tmp_path):
     rig = Rig(spark, tmp_path)
     rig.runner = Runner(rig.path("checkpoint"), interval="200 milliseconds")
