@@ -1,46 +1,56 @@
 """Fuzzy line deduplication across a corpus, with built-in functions only.
 
 A line's *form* is the sequence of its lower-cased words, without punctuation and spacing. Lines of
-one form are counted together first, so boilerplate is compared once. Forms whose SimHashes meet in
-a pigeonhole bucket are verified by edit similarity, and of each connected group one line stays.
+one form are counted together first, so boilerplate is compared once. Forms that meet in pigeonhole
+buckets are verified by edit similarity, and of each connected group one line stays.
+
+Similar forms always meet. A form has one *shingle* per word, made of the word and its neighbours,
+and an edit spoils only the shingles around it. All forms rank their shingles by the same rule, and
+enter the buckets of more top shingles than the allowed edits can spoil. So the top shingles that
+two similar forms have in common are among the buckets of both.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
-from string import digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import with_costly_column
 from roadflow.llm.documents import ROW_KEY, keyed, once, unkeyed
-from roadflow.llm.simhash import bit_distance, majority_bits, table_buckets
 from roadflow.llm.steps import attach, connected_components, contract, relabel, save
-from roadflow.operators.skew import ROWS_PER_FAN_OUT_TASK, key_loads, salted_join
+from roadflow.operators.skew import ROWS_PER_FAN_OUT_TASK, hot_keys, key_loads, salted_join
 
 LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
-MAX_WORD_WEIGHT = 16
 # The same words as ``LINE_WORD``, found sooner: a leading run of a to z needs no Unicode lookups.
 _LOWER_WORD = rf"[a-z]+[\p{{L}}\p{{N}}\p{{M}}]*|{LINE_WORD}"
-_PLACE = [*ROW_KEY, "line_no"]
-_FORM = ["words_hash", "fingerprint"]
+# Buckets beyond those that edits can spoil. Unrelated lines often share one, but hardly ever two.
+_SPARE_BUCKETS = 2
+# Shingles with equal hashes only add pairs to verify, and short hashes make a smaller shuffle.
+_HASH_BITS = 40
+# One form in so many is enough to spot crowded buckets. It decides which task gets a row, no more.
+_FORMS_PER_PROBE = 50
+_SKETCH = [f"bits{part}" for part in range(4)]
 
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two different forms are linked. All three conditions must hold.
+    """When two different forms are linked.
 
-    Their fingerprints differ in at most ``radius`` of ``n_blocks`` blocks, as any two within
-    ``radius`` bits do. They differ in at most ``max_bits`` bits. And one minus their edit distance
-    in words, over the length of the longer one, is at least ``min_similarity``.
+    One minus their edit distance in words, over the length of the longer one, is at least
+    ``min_similarity``.
     """
 
-    radius: int = 2
-    n_blocks: int = 4
-    max_bits: int = 10
     min_similarity: float = 0.8
 
+    def __post_init__(self):
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+
+    @property
+    def shingle_words(self) -> int:
+        """Three, or fewer where the allowed edits could spoil every shingle of that size."""
+        return next((size for size in (3, 2) if size * (1 - self.min_similarity) < 0.99), 1)
+
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Every row of ``docs`` with its duplicate lines cut from ``text``, and two counts added.
@@ -51,128 +61,182 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     stays null and has no lines, and a text that loses all its lines becomes empty.
     """
     rows = keyed(docs)
-    lines = save(_fingerprint_lines(rows, matching))
-    forms = save(
-        lines.groupBy(_FORM)
-        .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n_lines"))
+    forms = save(_distinct_forms(rows))
+    kept = save(_kept_lines(forms, _group_forms(forms, matching)))
+    return _cut_lines(rows.join(kept, ROW_KEY, "left"))
+
+
+def _distinct_forms(rows: DataFrame) -> DataFrame:
+    """Each numbered ``form`` with its ``words``, joined by blanks, and its ``first`` place."""
+    words = F.regexp_extract_all(F.lower("line"), F.lit(_LOWER_WORD), 0)
+    return (
+        rows.select(*ROW_KEY, F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(LINE_WORD))
+        .select(F.struct(*ROW_KEY, "line_no").alias("place"), words.alias("words"))
+        .selectExpr("place", "concat_ws(' ', words) AS words", "size(words) AS n_words")
+        .groupBy("words", "n_words")
+        .agg(F.min("place").alias("first"), F.count("*").alias("n_lines"))
         .withColumn("form", F.monotonically_increasing_id())
     )
-    groups = _group_forms(rows, forms, matching)
-    loads = forms.selectExpr(*_FORM, "n_lines AS load")
-    surplus = (
-        attach(lines, _kept_places(forms, groups), _FORM, loads=loads)
-        .where(F.struct(*_PLACE) != F.col("kept"))
-        .groupBy(ROW_KEY)
-        .agg(F.collect_list("line_no").alias("surplus"))
-    )
-    return _cut_lines(rows.join(surplus, ROW_KEY, "left"))
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_LOWER_WORD), 0)
+def _allowed_edits(n_words: Column, matching: LineMatching) -> Column:
+    return F.floor(n_words * (1 - matching.min_similarity) + 1e-9).cast("int")
 
 
-def _numbers(line: Column) -> Column:
-    """The runs of digits, or null. Most lines have none, which ten byte searches tell sooner."""
-    has_digit = reduce(or_, map(line.contains, digits))
-    return F.when(has_digit, F.regexp_extract_all(line, F.lit("[0-9]+"), 0))
+def _spoilable(n_words: Column, matching: LineMatching) -> Column:
+    """The most shingles of a form that a similar form can lack.
 
+    A longer partner is allowed more edits, but they spoil fewer shingles than its length adds.
+    """
+    return _allowed_edits(n_words * matching.shingle_words, matching)
 
-def _allowed_edits(n_words: Column, matching: LineMatching) -> Column:
-    return F.floor(n_words * (1 - matching.min_similarity) + 1e-9).cast("int")
 
+def _bucket_entries(forms: DataFrame, matching: LineMatching) -> DataFrame:
+    """A ``bucket`` for each top shingle of each ``form``. Long shingles are rare, so they lead."""
+    size, n_words = matching.shingle_words, F.col("n_words")
+    padded = F.concat(F.lit(" " * (size // 2)), "words", F.lit(" " * ((size - 1) // 2)))
 
-def _fingerprint_lines(rows: DataFrame, matching: LineMatching) -> DataFrame:
-    """The place and form of each line with words. Its distinct words vote by their length.
+    def bucket(start: Column) -> Column:
+        shingle = [F.col("padded")[start + step if step else start] for step in range(size)]
+        length = sum(map(F.octet_length, shingle[1:]), F.octet_length(shingle[0])).cast("long")
+        short_hash = F.shiftrightunsigned(F.xxhash64(*shingle), 64 - _HASH_BITS)
+        # Spark sorts an array faster if its type rules out nulls.
+        return F.coalesce(F.shiftleft(length, _HASH_BITS).bitwiseOR(short_hash), F.lit(0))
 
-    Numbers do not vote if they are so few that the line would be similar with any others. Years,
-    dates and counters are what boilerplate varies most, and its variants then always meet.
-    """
-    without_numbers = F.array_except("words", "numbers")
-    has_few = F.size("numbers").between(1, _allowed_edits(F.size("words"), matching))
-    voters = F.when(has_few, without_numbers).otherwise(F.array_distinct("words"))
+    ranked = F.sort_array(F.transform(F.sequence(F.lit(0), n_words - 1), bucket))
+    n_top = F.least(_spoilable(n_words, matching) + _SPARE_BUCKETS, n_words)
+    forms = forms.withColumn("padded", F.split(padded, " "))
+    return forms.select("form", F.explode(F.slice(ranked, -n_top, n_top)).alias("bucket"))
+
+
+def _bucket_members(forms: DataFrame, matching: LineMatching) -> DataFrame:
+    """The forms in each bucket with several entries, and how many ``times`` each has entered it."""
+    probes = forms.where(F.pmod(F.xxhash64("form"), F.lit(_FORMS_PER_PROBE)) == 0)
+    loads = key_loads(_bucket_entries(probes, matching), ["bucket"])
+    loads = loads.withColumn("load", F.col("load") * _FORMS_PER_PROBE)
+    hot = save(hot_keys(loads, ROWS_PER_FAN_OUT_TASK))
     return (
-        rows.select(*ROW_KEY, F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
-        .withColumn("words", _words(F.col("line")))
-        .withColumn("numbers", _numbers(F.col("line")))
-        .withColumn("words_hash", F.xxhash64("words"))
-        .select(*_PLACE, "words_hash", F.explode(voters).alias("word"))
-        .withColumn("hash", F.xxhash64("word"))
-        .withColumn("weight", F.least(F.octet_length("word"), F.lit(MAX_WORD_WEIGHT)))
-        .groupBy(*_PLACE, "words_hash")
-        .agg(majority_bits("hash", "weight").alias("fingerprint"))
+        _bucket_entries(forms, matching)
+        .join(F.broadcast(hot), "bucket", "left")
+        .selectExpr("bucket", "form", "pmod(xxhash64(form), n_salts) AS salt")
+        .withColumn("n_entries", F.count("*").over(Window.partitionBy("bucket", "salt")))
+        .where("n_entries > 1 OR salt IS NOT NULL")
+        .join(forms, "form")
+        .groupBy("bucket", "form", "n_words", "n_lines")
+        .agg(F.count("*").alias("times"))
     )
 
 
-def _group_forms(rows: DataFrame, forms: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``group`` of each ``form`` that shares a bucket with another.
+def _group_forms(forms: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``group`` of each ``form`` that is linked to another.
 
     Forms are first compared with their bucket's most frequent form alone, which gathers a large
     family of variants in linear time. After that only the pairs that could still join two groups
     are compared, so the groups are exactly those that comparing all pairs would give.
     """
-    buckets = table_buckets("fingerprint", matching.radius, matching.n_blocks)
-    entries = forms.select("form", F.explode(buckets).alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    members = save(entries.join(shared, "bucket", "semi").join(forms, "form"))
-    spelled = save(_spell_out(rows, members))
-
-    pivot = F.max(F.struct("n_lines", "form"))["form"].alias("other")
-    with_pivot = attach(members, members.groupBy("bucket").agg(pivot), ["bucket"])
-    gathered = connected_components(_verify(with_pivot, spelled, matching))
-
-    members = members.select("bucket", "form", "fingerprint", F.col("form").alias("group"))
-    pairs = _pairs_across_groups(save(relabel(members, "group", gathered)), matching)
-    bridges = contract(save(_verify(pairs, spelled, matching)), gathered)
-    groups = relabel(spelled.select("form", F.col("form").alias("group")), "group", gathered)
-    return relabel(save(groups), "group", connected_components(bridges))
-
-
-def _spell_out(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The hashed ``words`` of each form in ``members``, read from its first line in the corpus."""
-    wanted = members.select("first.*", "form", "fingerprint").groupBy(ROW_KEY)
-    wanted = wanted.agg(F.collect_set(F.struct("line_no", "form", "fingerprint")).alias("wanted"))
-
-    def spell(lines: Column, one: Column) -> Column:
-        words = F.transform(_words(lines[one["line_no"]]), lambda word: F.hash(word))
-        return one.withField("words", words)
-
-    spelled = once(
-        F.split("text", "\n"), lambda lines: F.transform("wanted", lambda one: spell(lines, one))
+    members = save(_bucket_members(forms, matching))
+    pivot = F.max(F.struct("n_lines", "form", "n_words", "times")).alias("other")
+    buckets = save(members.groupBy("bucket").agg(pivot, F.count("*").alias("load")))
+    loads = buckets.drop("other")
+    with_pivot = attach(members, buckets.drop("load"), ["bucket"], loads=loads)
+    gathered = connected_components(_verify(with_pivot, forms, matching))
+
+    members = members.withColumn("group", F.col("form")).drop("n_lines")
+    form_loads = forms.selectExpr("form AS group", "n_words AS load")
+    members = save(relabel(members, "group", gathered, form_loads))
+    met = _meetings_across_groups(members, forms, loads).where(_sketches_agree(matching))
+    bridged = connected_components(contract(save(_verify(met, forms, matching)), gathered))
+    return relabel(gathered, "component", bridged).union(bridged).distinct().toDF("form", "group")
+
+
+def _meetings_across_groups(members: DataFrame, forms: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each bucket's pairs from different groups, so with one outside its largest group, once."""
+    sizes = members.groupBy("bucket", "group").count()
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1").drop("n")
+    members = save(attach(members, mixed, ["bucket"], loads=loads))
+    members = members.join(save(_sketches(forms)), "form")
+    other = F.struct("form", "n_words", "times", "group", *_SKETCH).alias("other")
+    outsiders = members.where("group != largest").select("bucket", other)
+    met = salted_join(
+        members, outsiders, ["bucket"], ["form"], rows_per_task=ROWS_PER_FAN_OUT_TASK, loads=loads
     )
-    texts = rows.select(*ROW_KEY, "row.text").join(wanted, ROW_KEY)
-    texts = texts.withColumn("repeat", _repeat_number()).where("repeat = 1")
-    return texts.select(F.inline(spelled)).drop("line_no")
+    return met.where("group != other.group AND (group = largest OR form < other.form)")
 
 
-def _pairs_across_groups(members: DataFrame, matching: LineMatching) -> DataFrame:
-    """Pairs in a bucket from different groups, so with one outside its largest group."""
-    sizes = members.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
-    outsiders = members.join(largest, ["bucket", "group"], "anti").selectExpr(
-        "bucket", "form AS other", "fingerprint AS other_fingerprint", "group AS other_group"
-    )
-    met = salted_join(members, outsiders, ["bucket"], ["form"], rows_per_task=ROWS_PER_FAN_OUT_TASK)
-    is_close = bit_distance("fingerprint", "other_fingerprint") <= matching.max_bits
-    return met.where(is_close & (F.col("group") != F.col("other_group")))
+def _sketches(forms: DataFrame) -> DataFrame:
+    """For each ``form``, a bitmap in which each of its words sets one bit."""
+    bits = forms.select("form", F.explode(F.split("words", " ")).alias("word"))
+    bits = bits.selectExpr("form", f"pmod(xxhash64(word), {64 * len(_SKETCH)}) AS bit")
+    parts = [
+        F.expr(f"bit_or(if(bit div 64 = {at}, shiftleft(1L, int(bit % 64)), 0L)) AS {name}")
+        for at, name in enumerate(_SKETCH)
+    ]
+    return bits.groupBy("form").agg(*parts)
+
+
+def _sketches_agree(matching: LineMatching) -> Column:
+    """True for all similar forms, since each bit that only one of them has takes an edit."""
+    max_edits = _allowed_edits(F.greatest("n_words", "other.n_words"), matching)
+
+    def fewest_edits(one: str, other: str) -> Column:
+        lacking = " + ".join(f"bit_count({one}{name} & ~{other}{name})" for name in _SKETCH)
+        return F.expr(f"{lacking} + greatest({other}n_words - {one}n_words, 0)")
 
+    return F.greatest(fewest_edits("", "other."), fewest_edits("other.", "")) <= max_edits
 
-def _verify(pairs: DataFrame, spelled: DataFrame, matching: LineMatching) -> DataFrame:
+
+def _verify(met: DataFrame, forms: DataFrame, matching: LineMatching) -> DataFrame:
     """The distinct pairs of a ``form`` and an ``other`` that are similar enough to be linked."""
-    ends = "least(form, other) AS form", "greatest(form, other) AS other"
-    pairs = save(pairs.where("form != other").selectExpr(*ends).distinct())
-    others = spelled.toDF("other", "other_fingerprint", "other_words")
+    pairs = save(_possible_pairs(met, matching))
+    spelled = forms.select("form", "words")
+    wanted = pairs.selectExpr("explode(array(form, other)) AS form").distinct()
+    spelled = save(spelled.join(wanted, "form", "semi"))
     compared = attach(
         attach(_over_all_cores(pairs), spelled, ["form"], loads=key_loads(pairs, ["form"])),
-        others,
+        spelled.toDF("other", "other_words"),
         ["other"],
         loads=key_loads(pairs, ["other"]),
-    ).where(bit_distance("fingerprint", "other_fingerprint") <= matching.max_bits)
-    max_edits = _allowed_edits(F.greatest(F.size("words"), F.size("other_words")), matching)
-    middles = _differing_middles(F.col("words"), F.col("other_words"))
-    compared = with_costly_column(compared.withColumn("max_edits", max_edits), "middles", middles)
-    similar = compared.where("levenshtein(middles[0], middles[1], max_edits) >= 0")
-    return similar.select("form", "other")
+    )
+    both = F.array(F.split("words", " "), F.split("other_words", " "))
+    is_similar = once(both, lambda pair: _is_within(pair[0], pair[1], F.col("max_edits")))
+    compared = with_costly_column(compared, "is_similar", is_similar)
+    return compared.where("is_similar").select("form", "other")
+
+
+def _is_within(one: Column, other: Column, max_edits: Column) -> Column:
+    """Whether two lists of words are at most ``max_edits`` apart. Bounds settle most pairs."""
+    n_inserted = F.greatest(F.size(other) - F.size(one), F.lit(0))
+    at_least = F.size(F.array_except(one, other)) + n_inserted
+    at_most = F.size(F.array_remove(F.zip_with(one, other, Column.eqNullSafe), True))
+    exactly = once(
+        _differing_middles(one, other),
+        lambda middles: F.call_function("levenshtein", middles[0], middles[1], max_edits) >= 0,
+    )
+    return (at_least <= max_edits) & ((at_most <= max_edits) | exactly)
+
+
+def _possible_pairs(met: DataFrame, matching: LineMatching) -> DataFrame:
+    """The pairs that are as close in length, and have met as often, as similar forms must."""
+    longer = F.col("longer")
+    needed = F.least(longer - _spoilable(longer, matching), F.lit(_SPARE_BUCKETS))
+    return (
+        met.withColumn("longer", F.greatest("n_words", "other.n_words"))
+        .withColumn("max_edits", _allowed_edits(longer, matching))
+        .where("form != other.form AND abs(n_words - other.n_words) <= max_edits")
+        .selectExpr(
+            "least(form, other.form) AS form",
+            "greatest(form, other.form) AS other",
+            "least(times, other.times) AS times",
+            "longer",
+            "max_edits",
+        )
+        .groupBy("form", "other", "longer", "max_edits")
+        .agg(F.sum("times").alias("n_shared"))
+        .where(F.col("n_shared") >= needed)
+        .select("form", "other", "max_edits")
+    )
 
 
 def _over_all_cores(pairs: DataFrame) -> DataFrame:
@@ -181,9 +245,10 @@ def _over_all_cores(pairs: DataFrame) -> DataFrame:
 
 
 def _differing_middles(one: Column, other: Column) -> Column:
-    """Two lists of word hashes without their common ends, as strings of one character per word.
+    """Two lists of words without their common ends, as strings of one character per word.
 
-    The edit distance of these strings is that of the lists, at a fraction of the cost.
+    The edit distance of these strings is that of the lists, at a fraction of the cost. Words are
+    only compared across the lists, so all that the first one lacks can share a character.
     """
 
     def without_common_start(pair: Column) -> Column:
@@ -191,33 +256,38 @@ def _differing_middles(one: Column, other: Column) -> Column:
         start = F.array_position(F.array_append(same, False), False).cast("int")
         return once(start, lambda at: F.transform(pair, lambda x: F.slice(x, at, F.size(x))))
 
-    def as_characters(words: Column) -> Column:
-        code_points = F.transform(words, lambda word: F.pmod(word, F.lit(2**20)) + 2**16)
+    def as_characters(words: Column, known: Column) -> Column:
+        code_points = F.transform(words, lambda word: F.array_position(known, word) + 2**16)
         in_hex = F.transform(code_points, lambda point: F.lpad(F.hex(point), 8, "0"))
         return F.decode(F.unhex(F.array_join(in_hex, "")), "UTF-32")
 
+    def as_strings(pair: Column) -> Column:
+        distinct = F.array_distinct(pair[0])
+        return once(distinct, lambda known: F.transform(pair, lambda x: as_characters(x, known)))
+
     tails = once(F.array(one, other), without_common_start)
     middles = once(F.transform(tails, lambda tail: F.reverse(tail)), without_common_start)
-    return F.transform(middles, as_characters)
+    return once(middles, as_strings)
 
 
-def _kept_places(forms: DataFrame, groups: DataFrame) -> DataFrame:
-    """For each form that may have a line too many, the place of the line ``kept`` for its group."""
-    grouped = forms.join(groups, "form", "left").where("n_lines > 1 OR group IS NOT NULL")
-    grouped = save(grouped.withColumn("group", F.coalesce("group", "form")))
-    kept = save(grouped.groupBy("group").agg(F.min("first").alias("kept")))
-    return attach(grouped, kept, ["group"]).select(*_FORM, "kept")
+def _kept_lines(forms: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each row, the numbers of its lines that are ``kept`` as the first of their group."""
+    return (
+        forms.join(groups, "form", "left")
+        .groupBy(F.coalesce("group", "form"))
+        .agg(F.min("first").alias("first"))
+        .select("first.*")
+        .groupBy(ROW_KEY)
+        .agg(F.collect_list("line_no").alias("kept"))
+    )
 
 
 def _cut_lines(rows: DataFrame) -> DataFrame:
     def remaining(lines: Column) -> Column:
-        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-        staying = F.transform(F.array_except(numbers, "surplus"), lambda number: lines[number])
-        left = (
-            F.when(F.col("repeat") > 1, F.filter(lines, lambda line: ~line.rlike(LINE_WORD)))
-            .when(F.col("surplus").isNotNull(), staying)
-            .otherwise(lines)
-        )
+        numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
+        kept = F.coalesce(F.when(F.col("repeat") == 1, F.col("kept")), F.array())
+        surplus = F.filter(F.array_except(numbers, kept), lambda at: lines[at].rlike(LINE_WORD))
+        left = F.transform(F.array_except(numbers, surplus), lambda at: lines[at])
         return F.struct(F.array_size(lines).alias("n_before"), left.alias("left"))
 
     rows = rows.withColumn("repeat", _repeat_number())

@@ -7,15 +7,7 @@ import regex
 
 from roadflow.llm import steps
 from roadflow.llm.line_dedup import LineMatching, dedup_lines
-from tests.llm.corpus import (
-    assert_same_rows,
-    bits_apart,
-    documents,
-    groups_of,
-    odd_rows,
-    prose,
-    simhash,
-)
+from tests.llm.corpus import assert_same_rows, documents, groups_of, odd_rows, prose
 from tests.support import rows_of
 
 
@@ -28,22 +20,14 @@ def edit_distance(one, other):
     return costs[-1]
 
 
-def dedup_by_all_pairs(rows, matching):
+def dedup_by_all_pairs(rows, words_per_edit=5):
     def form(line):
         return tuple(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()))
 
     forms = {form(line) for _, text in rows for line in text.split("\n")} - {()}
-    prints = {f: simhash((word, min(len(word.encode()), 16)) for word in set(f)) for f in forms}
-    width = 64 // matching.n_blocks
 
     def is_linked(one, other):
-        difference = prints[one] ^ prints[other]
-        n_spoiled = sum(bool((difference >> at) % 2**width) for at in range(0, 64, width))
-        return (
-            n_spoiled <= matching.radius
-            and bits_apart(prints[one], prints[other]) <= matching.max_bits
-            and 5 * edit_distance(one, other) <= max(len(one), len(other))
-        )
+        return words_per_edit * edit_distance(one, other) <= max(len(one), len(other))
 
     groups, seen = groups_of(forms, is_linked), set()
     for doc_id, text in sorted(rows):
@@ -64,7 +48,7 @@ def test_families_of_edited_and_shuffled_lines_form_the_groups_of_all_pairs(
     spark, monkeypatch, rows_per_salt
 ):
     monkeypatch.setattr(steps, "ROWS_PER_SALT", rows_per_salt)
-    chance, matching = random.Random(7), LineMatching(radius=3, n_blocks=4, max_bits=14)
+    chance = random.Random(7)
     lines = [prose(seed, 10 + 8 * seed).split() for seed in range(5)]
     for _ in range(160):
         line = list(chance.choice(lines))
@@ -72,10 +56,40 @@ def test_families_of_edited_and_shuffled_lines_form_the_groups_of_all_pairs(
         line[at : at + chance.randrange(3)] = prose(chance.random(), chance.randrange(3)).split()
         lines.append(chance.sample(line, len(line)) if chance.random() < 0.1 else line)
     rows = [(n, "\n".join(map(" ".join, chance.sample(lines, 4)))) for n in range(70)]
-    expected = list(dedup_by_all_pairs(rows, matching))
+    expected = list(dedup_by_all_pairs(rows))
     n_distinct = len({line for _, text in rows for line in text.split("\n")})
     assert 10 < sum(row[2] - row[3] for row in expected) < n_distinct - 30
-    assert results(documents(spark, rows), matching) == expected
+    assert results(documents(spark, rows)) == expected
+
+
+def test_evenly_spread_edits_are_found_up_to_the_limit_and_not_beyond(spark):
+    texts = []
+    for n_words in [*range(1, 27), 50, 99, 300]:
+        for kind in ("replaced", "dropped", "beyond"):
+            line = [f"{kind}{n_words}w{at}" for at in range(n_words)]
+            edited = list(line)
+            for at in range(2, n_words // 5 * 5, 5):
+                edited[at] = "" if kind == "dropped" else f"longer{line[at]}"
+            if kind == "beyond":
+                edited[0] = f"other{line[0]}"
+            both = " ".join(line) + "\n" + " ".join(edited)
+            texts.append((both, both if kind == "beyond" else " ".join(line)))
+    found = results(documents(spark, [(n, text) for n, (text, _) in enumerate(texts)]))
+    assert {row[0]: row[1] for row in found} == {n: left for n, (_, left) in enumerate(texts)}
+
+
+@pytest.mark.parametrize(("words_per_edit", "n_known"), [(5, 3), (3, 5), (2, 14)])
+def test_lines_of_few_repeated_words_form_the_groups_of_all_pairs(spark, words_per_edit, n_known):
+    chance, known = random.Random(3), ["x" * size for size in range(1, n_known + 1)]
+    rows = [(n, " ".join(chance.choices(known, k=chance.randint(1, 12)))) for n in range(250)]
+    matching = LineMatching(min_similarity=1 - 1 / words_per_edit)
+    expected = dedup_by_all_pairs(rows, words_per_edit)
+    assert_same_rows(results(documents(spark, rows), matching), expected)
+
+
+def test_variants_that_crowd_their_buckets_leave_one_line(spark):
+    rows = [(n, f"this page was written by writer{n}") for n in range(1_500)]
+    assert [row[0] for row in results(documents(spark, rows)) if row[1]] == [0]
 
 
 def test_first_lines_blank_lines_and_odd_rows(spark):
