@@ -17,7 +17,7 @@ from roadflow.llm.near_dedup import drop_near_duplicates
 from roadflow.llm.packing import pack_documents
 from roadflow.llm.quality import judge_quality
 from roadflow.llm.queries import rotating_schedules, tokenizer_path, with_checksums
-from roadflow.llm.steps import save
+from roadflow.llm.steps import save_result
 from roadflow.llm.tables import read_documents, read_trusted_ids, stored_phase
 from roadflow.session import build_session
 
@@ -68,11 +68,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents. Each result is stored and read back."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to a data folder's documents.
+
+    Each result is stored and read back, and is deleted once the next one is stored.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_documents(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        return save_result(lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 def _stow(docs: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Building blocks of jobs with several steps: saved tables, lookups, totals and components."""
 
+from collections.abc import Callable
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.operators.skew import deal_out, hot_keys, key_loads, repeat_per_salt
-from roadflow.session import new_workspace, task_count
+from roadflow.session import shared_root, task_count
+from roadflow.sources.files import Folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LINKS_PER_TASK = 100_000
@@ -14,13 +17,19 @@ _LINKS_PER_TASK = 100_000
 # A lookup repeats a key's partner once for this many rows, so splitting adds a thousandth at most.
 ROWS_PER_SALT = 1_000
 
+# The tables that have been saved for the innermost running ``save_result``.
+_interim: ContextVar[list[tuple[Folder, str]]] = ContextVar("interim")
+
 
 def save_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write ``rows`` to the shared folder, and return the written table and its number of rows."""
     spark, written = rows.sparkSession, Observation()
-    path = new_workspace(spark, "corpus-step")
+    folder = Folder(spark, shared_root(spark))
+    name = folder.new_subfolder("roadflow/corpus-step-")
+    path = f"{folder.path}/{name}"
     with _releasing_shuffles(spark):
         rows.observe(written, F.count("*").alias("n")).write.parquet(path, compression="zstd")
+    _interim.get([]).append((folder, name))
     return spark.read.schema(rows.schema).parquet(path), written.get["n"]
 
 
@@ -29,6 +38,20 @@ def save(rows: DataFrame) -> DataFrame:
     return save_counted(rows)[0]
 
 
+def save_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Save what ``build`` returns, and then delete the tables that it saved on the way."""
+    tables = []
+    token = _interim.set(tables)
+    try:
+        rows = build()
+    finally:
+        _interim.reset(token)
+    result = save(rows)
+    for folder, name in tables:
+        folder.discard(name)
+    return result
+
+
 def attach(
     rows: DataFrame,
     table: DataFrame,

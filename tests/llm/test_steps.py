@@ -1,8 +1,11 @@
 """Lookups and components where one key holds a large share of the rows."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 from pyspark.sql import functions as F
 
-from roadflow.llm.steps import attach, connected_components
+from roadflow.llm.steps import attach, connected_components, save, save_result
 from tests.support import rows_of
 
 
@@ -26,3 +29,15 @@ def test_two_hubs_whose_links_are_split_keep_all_their_nodes(spark, like_a_clust
     found = connected_components(links).groupBy("component")
     sizes = found.agg(F.min("node"), F.count("*")).drop("component")
     assert rows_of(sizes) == [(0, 6_000), (1, 6_000)]
+
+
+def test_a_saved_result_deletes_its_interim_tables_and_no_others(spark):
+    source, files = save(spark.range(5)), []
+
+    def doubled(rows):
+        files.extend(Path(urlparse(file).path) for file in rows.inputFiles())
+        return rows.selectExpr("id * 2 AS id")
+
+    result = save_result(lambda: doubled(save_result(lambda: doubled(save(source)))))
+    assert files and not any(file.exists() for file in files)
+    assert rows_of(result) == [(4 * number,) for (number,) in rows_of(source)]
