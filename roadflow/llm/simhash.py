@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import ColumnOrName, column, let
+from roadflow.operators.skew import never_broadcast
 
 N_BITS = 64
 FINGERPRINTS_PER_TILE = 256
@@ -75,19 +76,22 @@ def look_up(probes: DataFrame, entries: DataFrame, radius: int, min_entries: int
     Both tables have a ``bucket`` and a ``fingerprint``. Crowded buckets are cut into tiles that go
     to different tasks, so a probe may get several rows; one that finds nothing gets none. Where the
     entries are their own probes, ``min_entries=2`` saves looking each one up alone.
+
+    Nothing is broadcast: Spark sizes these tables by their fingerprints, not by the many buckets
+    that each of them enters.
     """
     sizes = entries.groupBy("bucket").count().where(F.col("count") >= min_entries)
     sizes = sizes.select("bucket", F.ceil(F.col("count") / FINGERPRINTS_PER_TILE).alias("n_tiles"))
     tiles = (
-        entries.join(sizes, "bucket")
+        entries.join(never_broadcast(sizes), "bucket")
         .groupBy(F.xxhash64("bucket", F.pmod(F.xxhash64("fingerprint"), "n_tiles")).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("entries"))
     )
     visits = (
-        probes.join(sizes, "bucket")
+        probes.join(never_broadcast(sizes), "bucket")
         .withColumn("tile", F.expr("explode(sequence(0L, n_tiles - 1))"))
         .select("fingerprint", F.xxhash64("bucket", "tile").alias("tile"))
     )
     near = F.filter("entries", lambda entry: bit_distance(entry, "fingerprint").between(1, radius))
-    found = visits.join(tiles, "tile").select("fingerprint", near.alias("near"))
+    found = visits.join(never_broadcast(tiles), "tile").select("fingerprint", near.alias("near"))
     return found.where("size(near) > 0")

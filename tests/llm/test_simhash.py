@@ -113,3 +113,10 @@ def test_the_groups_of_the_sample(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample("documents", "sf0.001")]
     expected = [(n, f"{value % 2**64:016x}", first) for n, value, first in expected_groups(rows)]
     assert rows_of(queries.near_duplicate_groups(spark, data_dir("sf0.001"))) == sorted(expected)
+
+
+def test_the_block_tables_of_a_small_stored_table_are_not_broadcast(spark, tmp_path, capsys):
+    path = str(tmp_path / "prints")
+    spark.range(100).selectExpr("xxhash64(id) AS fingerprint").write.parquet(path)
+    near_fingerprints(spark.read.parquet(path)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
