@@ -1,35 +1,39 @@
-"""Fuzzy line deduplication across a corpus, with built-in functions only.
+"""Fuzzy line deduplication across a corpus.
 
 A line's *form* is the sequence of its lower-cased words, without punctuation and spacing. Lines of
 one form are counted together first, so boilerplate is compared once. Forms that meet in pigeonhole
 buckets are verified by edit similarity, and of each connected group one line stays.
 
-Similar forms always meet. A form has one *shingle* per word, made of the word and its neighbours,
-and an edit spoils only the shingles around it. All forms rank their shingles by the same rule, and
-enter the buckets of more top shingles than the allowed edits can spoil. So the top shingles that
-two similar forms have in common are among the buckets of both.
+Similar forms always meet. A form has one *shingle* per word, made of the word and its neighbours.
+Its *keys* are shingles that do not overlap, so an edit spoils at most one, and it has more keys
+than it is allowed edits. So some keys of the longer of two similar forms are shingles of the other.
+Keys are chosen among the shingles that are rarest in the corpus, so stock phrases make few pairs.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import with_costly_column
 from roadflow.llm.documents import ROW_KEY, keyed, once, unkeyed
-from roadflow.llm.steps import attach, connected_components, contract, relabel, save
-from roadflow.operators.skew import ROWS_PER_FAN_OUT_TASK, hot_keys, key_loads, salted_join
+from roadflow.llm.shingle_buckets import shared_buckets, word_hashes
+from roadflow.llm.steps import attach, connected_components, contract, relabel, save, save_result
+from roadflow.operators.skew import ROWS_PER_FAN_OUT_TASK, key_loads, never_broadcast, salted_join
 
 LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
 # The same words as ``LINE_WORD``, found sooner: a leading run of a to z needs no Unicode lookups.
 _LOWER_WORD = rf"[a-z]+[\p{{L}}\p{{N}}\p{{M}}]*|{LINE_WORD}"
-# Buckets beyond those that edits can spoil. Unrelated lines often share one, but hardly ever two.
-_SPARE_BUCKETS = 2
-# Shingles with equal hashes only add pairs to verify, and short hashes make a smaller shuffle.
-_HASH_BITS = 40
-# One form in so many is enough to spot crowded buckets. It decides which task gets a row, no more.
-_FORMS_PER_PROBE = 50
-_SKETCH = [f"bits{part}" for part in range(4)]
+# Long forms fill their bitmaps, so they get spare keys: unrelated lines hardly ever share several.
+_WORDS_PER_SPARE_KEY = 64
+# Up to this many forms in a bucket, comparing all their pairs costs less than gathering them first.
+_SMALL_BUCKET = 4
+# A bit is heavy in a form if at least one of so many of its words set it.
+_WORDS_PER_HEAVY_WORD = 16
+_PARTS = range(4)
+_SKETCH = [f"{bitmap}{part}" for bitmap in ("bits", "heavy") for part in _PARTS]
 
 
 @dataclass(frozen=True)
@@ -61,9 +65,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     stays null and has no lines, and a text that loses all its lines becomes empty.
     """
     rows = keyed(docs)
-    forms = save(_distinct_forms(rows))
-    kept = save(_kept_lines(forms, _group_forms(forms, matching)))
-    return _cut_lines(rows.join(kept, ROW_KEY, "left"))
+    kept = save_result(lambda: _kept_lines(save(_distinct_forms(rows)), matching))
+    return _cut_lines(rows.join(never_broadcast(kept), ROW_KEY, "left"))
 
 
 def _distinct_forms(rows: DataFrame) -> DataFrame:
@@ -92,40 +95,19 @@ def _spoilable(n_words: Column, matching: LineMatching) -> Column:
     return _allowed_edits(n_words * matching.shingle_words, matching)
 
 
-def _bucket_entries(forms: DataFrame, matching: LineMatching) -> DataFrame:
-    """A ``bucket`` for each top shingle of each ``form``. Long shingles are rare, so they lead."""
-    size, n_words = matching.shingle_words, F.col("n_words")
-    padded = F.concat(F.lit(" " * (size // 2)), "words", F.lit(" " * ((size - 1) // 2)))
-
-    def bucket(start: Column) -> Column:
-        shingle = [F.col("padded")[start + step if step else start] for step in range(size)]
-        length = sum(map(F.octet_length, shingle[1:]), F.octet_length(shingle[0])).cast("long")
-        short_hash = F.shiftrightunsigned(F.xxhash64(*shingle), 64 - _HASH_BITS)
-        # Spark sorts an array faster if its type rules out nulls.
-        return F.coalesce(F.shiftleft(length, _HASH_BITS).bitwiseOR(short_hash), F.lit(0))
-
-    ranked = F.sort_array(F.transform(F.sequence(F.lit(0), n_words - 1), bucket))
-    n_top = F.least(_spoilable(n_words, matching) + _SPARE_BUCKETS, n_words)
-    forms = forms.withColumn("padded", F.split(padded, " "))
-    return forms.select("form", F.explode(F.slice(ranked, -n_top, n_top)).alias("bucket"))
+def _n_keys(n_words: Column, matching: LineMatching) -> Column:
+    """One more key than a form is allowed edits, and spare ones as far as they fit."""
+    n_edits = _allowed_edits(n_words, matching)
+    wanted = n_edits + 1 + F.floor(n_words / _WORDS_PER_SPARE_KEY)
+    fitting = F.ceil(n_words / matching.shingle_words)
+    return F.when(n_edits > 0, F.least(wanted, fitting)).otherwise(0)
 
 
 def _bucket_members(forms: DataFrame, matching: LineMatching) -> DataFrame:
-    """The forms in each bucket with several entries, and how many ``times`` each has entered it."""
-    probes = forms.where(F.pmod(F.xxhash64("form"), F.lit(_FORMS_PER_PROBE)) == 0)
-    loads = key_loads(_bucket_entries(probes, matching), ["bucket"])
-    loads = loads.withColumn("load", F.col("load") * _FORMS_PER_PROBE)
-    hot = save(hot_keys(loads, ROWS_PER_FAN_OUT_TASK))
-    return (
-        _bucket_entries(forms, matching)
-        .join(F.broadcast(hot), "bucket", "left")
-        .selectExpr("bucket", "form", "pmod(xxhash64(form), n_salts) AS salt")
-        .withColumn("n_entries", F.count("*").over(Window.partitionBy("bucket", "salt")))
-        .where("n_entries > 1 OR salt IS NOT NULL")
-        .join(forms, "form")
-        .groupBy("bucket", "form", "n_words", "n_lines")
-        .agg(F.count("*").alias("times"))
-    )
+    """The forms in each shared bucket, and how many ``times`` each has it as a key."""
+    limits = {"n_spoilable": _spoilable, "n_edits": _allowed_edits, "n_keys": _n_keys}
+    forms = forms.withColumns({name: of(F.col("n_words"), matching) for name, of in limits.items()})
+    return shared_buckets(forms, matching.shingle_words)
 
 
 def _group_forms(forms: DataFrame, matching: LineMatching) -> DataFrame:
@@ -136,60 +118,95 @@ def _group_forms(forms: DataFrame, matching: LineMatching) -> DataFrame:
     are compared, so the groups are exactly those that comparing all pairs would give.
     """
     members = save(_bucket_members(forms, matching))
-    pivot = F.max(F.struct("n_lines", "form", "n_words", "times")).alias("other")
-    buckets = save(members.groupBy("bucket").agg(pivot, F.count("*").alias("load")))
-    loads = buckets.drop("other")
-    with_pivot = attach(members, buckets.drop("load"), ["bucket"], loads=loads)
+    forms = save(forms.drop("first").join(members.select("form").distinct(), "form", "semi"))
+    sketches = never_broadcast(save(_sketches(forms)))
+    loads = save(key_loads(members, ["bucket"]).where(F.col("load") > _SMALL_BUCKET))
+    with_pivot = _meetings_with_pivots(members, sketches, loads)
     gathered = connected_components(_verify(with_pivot, forms, matching))
 
-    members = members.withColumn("group", F.col("form")).drop("n_lines")
+    members = members.withColumn("group", F.col("form"))
     form_loads = forms.selectExpr("form AS group", "n_words AS load")
     members = save(relabel(members, "group", gathered, form_loads))
-    met = _meetings_across_groups(members, forms, loads).where(_sketches_agree(matching))
+    met = _meetings_across_groups(members, sketches, loads)
     bridged = connected_components(contract(save(_verify(met, forms, matching)), gathered))
     return relabel(gathered, "component", bridged).union(bridged).distinct().toDF("form", "group")
 
 
-def _meetings_across_groups(members: DataFrame, forms: DataFrame, loads: DataFrame) -> DataFrame:
-    """Each bucket's pairs from different groups, so with one outside its largest group, once."""
+def _meetings_with_pivots(members: DataFrame, sketches: DataFrame, loads: DataFrame) -> DataFrame:
+    """The members of the buckets in ``loads``, each with its bucket's most frequent form."""
+    members = attach(members, never_broadcast(loads.select("bucket")), ["bucket"], loads=loads)
+    members = members.join(sketches, "form")
+    pivot = F.max(F.struct("n_lines", "form", "n_words", "times", *_SKETCH)).alias("other")
+    pivots = never_broadcast(members.groupBy("bucket").agg(pivot))
+    return attach(members, pivots, ["bucket"], loads=loads)
+
+
+def _meetings_across_groups(members: DataFrame, sketches: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each bucket's pairs from different groups whose longer form, the ``other``, has it as a key.
+
+    The members of a bucket's largest group are not even joined to each other.
+    """
     sizes = members.groupBy("bucket", "group").count()
     largest = F.max(F.struct("count", "group"))["group"].alias("largest")
     mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1").drop("n")
-    members = save(attach(members, mixed, ["bucket"], loads=loads))
-    members = members.join(save(_sketches(forms)), "form")
+    members = attach(members, never_broadcast(mixed), ["bucket"], loads=loads)
+    members = save(members.selectExpr("* EXCEPT (largest)", "group = largest AS inside"))
     other = F.struct("form", "n_words", "times", "group", *_SKETCH).alias("other")
-    outsiders = members.where("group != largest").select("bucket", other)
+    keys = members.where("times > 0").join(sketches, "form").select("bucket", "inside", other)
+    sides = F.expr("explode(if(inside, array(false), array(false, true)))")
     met = salted_join(
-        members, outsiders, ["bucket"], ["form"], rows_per_task=ROWS_PER_FAN_OUT_TASK, loads=loads
+        members.join(sketches, "form").withColumn("inside", sides),
+        keys,
+        ["bucket", "inside"],
+        ["form"],
+        rows_per_task=ROWS_PER_FAN_OUT_TASK,
+        loads=loads.withColumn("inside", F.expr("explode(array(false, true))")),
     )
-    return met.where("group != other.group AND (group = largest OR form < other.form)")
+    return met.where((F.col("group") != F.col("other.group")) & _other_is_longer())
+
+
+def _other_is_longer() -> Column:
+    """Of two equally long forms, the one with the greater number counts as the longer."""
+    return F.expr("n_words < other.n_words OR n_words = other.n_words AND form < other.form")
 
 
 def _sketches(forms: DataFrame) -> DataFrame:
-    """For each ``form``, a bitmap in which each of its words sets one bit."""
-    bits = forms.select("form", F.explode(F.split("words", " ")).alias("word"))
-    bits = bits.selectExpr("form", f"pmod(xxhash64(word), {64 * len(_SKETCH)}) AS bit")
-    parts = [
-        F.expr(f"bit_or(if(bit div 64 = {at}, shiftleft(1L, int(bit % 64)), 0L)) AS {name}")
-        for at, name in enumerate(_SKETCH)
-    ]
-    return bits.groupBy("form").agg(*parts)
+    """Each ``form`` with a bitmap in which each word sets one bit, and one of the heavy bits."""
+    n_bits = 64 * len(_PARTS)
+
+    @F.arrow_udf(", ".join(f"{name} long" for name in _SKETCH))
+    def sketch(words: pa.Array, sizes: pa.Array) -> pa.Array:
+        n_words = sizes.to_numpy()
+        bits = (word_hashes(words) % np.uint64(n_bits)).view(np.int64)
+        bits += np.repeat(np.arange(len(words)) * n_bits, n_words)
+        counts = np.bincount(bits, minlength=len(words) * n_bits).reshape(-1, n_bits)
+        is_heavy = (counts > 1) & (counts * _WORDS_PER_HEAVY_WORD >= n_words[:, None])
+        parts = np.packbits(np.hstack([counts > 0, is_heavy]), axis=1).view(np.int64)
+        return pa.StructArray.from_arrays(list(parts.T.copy()), _SKETCH)
+
+    sketched = forms.withColumn("sketch", sketch("words", "n_words"))
+    return sketched.select("form", "n_words", "n_lines", "sketch.*")
 
 
 def _sketches_agree(matching: LineMatching) -> Column:
-    """True for all similar forms, since each bit that only one of them has takes an edit."""
+    """True for all similar forms, since each word whose bit only one of them has takes an edit."""
     max_edits = _allowed_edits(F.greatest("n_words", "other.n_words"), matching)
 
     def fewest_edits(one: str, other: str) -> Column:
-        lacking = " + ".join(f"bit_count({one}{name} & ~{other}{name})" for name in _SKETCH)
-        return F.expr(f"{lacking} + greatest({other}n_words - {one}n_words, 0)")
+        lacking, lacking_heavy = (
+            " + ".join(f"bit_count({one}{bitmap}{at} & ~{other}bits{at})" for at in _PARTS)
+            for bitmap in ("bits", "heavy")
+        )
+        heavy_words = f"({lacking_heavy}) * ({one}n_words / {_WORDS_PER_HEAVY_WORD})"
+        inserted = f"greatest({other}n_words - {one}n_words, 0)"
+        return F.expr(f"greatest({lacking}, {heavy_words}) + {inserted}")
 
     return F.greatest(fewest_edits("", "other."), fewest_edits("other.", "")) <= max_edits
 
 
 def _verify(met: DataFrame, forms: DataFrame, matching: LineMatching) -> DataFrame:
     """The distinct pairs of a ``form`` and an ``other`` that are similar enough to be linked."""
-    pairs = save(_possible_pairs(met, matching))
+    pairs = save(_possible_pairs(met.where(_sketches_agree(matching)), matching))
     spelled = forms.select("form", "words")
     wanted = pairs.selectExpr("explode(array(form, other)) AS form").distinct()
     spelled = save(spelled.join(wanted, "form", "semi"))
@@ -208,27 +225,33 @@ def _verify(met: DataFrame, forms: DataFrame, matching: LineMatching) -> DataFra
 def _is_within(one: Column, other: Column, max_edits: Column) -> Column:
     """Whether two lists of words are at most ``max_edits`` apart. Bounds settle most pairs."""
     n_inserted = F.greatest(F.size(other) - F.size(one), F.lit(0))
-    at_least = F.size(F.array_except(one, other)) + n_inserted
+
+    def are_few(lacking: Column) -> Column:
+        with_repeats = F.filter(one, lambda word: F.array_contains(lacking, word))
+        allowed = max_edits - n_inserted
+        return (F.size(lacking) <= allowed) & (F.size(with_repeats) <= allowed)
+
     at_most = F.size(F.array_remove(F.zip_with(one, other, Column.eqNullSafe), True))
     exactly = once(
         _differing_middles(one, other),
         lambda middles: F.call_function("levenshtein", middles[0], middles[1], max_edits) >= 0,
     )
-    return (at_least <= max_edits) & ((at_most <= max_edits) | exactly)
+    return once(F.array_except(one, other), are_few) & ((at_most <= max_edits) | exactly)
 
 
 def _possible_pairs(met: DataFrame, matching: LineMatching) -> DataFrame:
-    """The pairs that are as close in length, and have met as often, as similar forms must."""
+    """The pairs that are as close in length, and share as many keys, as similar forms must."""
     longer = F.col("longer")
-    needed = F.least(longer - _spoilable(longer, matching), F.lit(_SPARE_BUCKETS))
+    needed = F.greatest(_n_keys(longer, matching) - F.col("max_edits"), F.lit(1))
     return (
         met.withColumn("longer", F.greatest("n_words", "other.n_words"))
         .withColumn("max_edits", _allowed_edits(longer, matching))
-        .where("form != other.form AND abs(n_words - other.n_words) <= max_edits")
+        .withColumn("times", F.greatest("times", "other.times"))
+        .where("times > 0 AND form != other.form AND abs(n_words - other.n_words) <= max_edits")
         .selectExpr(
             "least(form, other.form) AS form",
             "greatest(form, other.form) AS other",
-            "least(times, other.times) AS times",
+            "times",
             "longer",
             "max_edits",
         )
@@ -270,10 +293,10 @@ def _differing_middles(one: Column, other: Column) -> Column:
     return once(middles, as_strings)
 
 
-def _kept_lines(forms: DataFrame, groups: DataFrame) -> DataFrame:
+def _kept_lines(forms: DataFrame, matching: LineMatching) -> DataFrame:
     """For each row, the numbers of its lines that are ``kept`` as the first of their group."""
     return (
-        forms.join(groups, "form", "left")
+        forms.join(_group_forms(forms, matching), "form", "left")
         .groupBy(F.coalesce("group", "form"))
         .agg(F.min("first").alias("first"))
         .select("first.*")

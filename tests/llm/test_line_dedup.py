@@ -5,7 +5,8 @@ import random
 import pytest
 import regex
 
-from roadflow.llm import steps
+from roadflow.llm import line_dedup, shingle_buckets, steps
+from roadflow.llm.documents import keyed
 from roadflow.llm.line_dedup import LineMatching, dedup_lines
 from tests.llm.corpus import assert_same_rows, documents, groups_of, odd_rows, prose
 from tests.support import rows_of
@@ -116,3 +117,30 @@ def test_an_empty_table_keeps_its_columns(spark):
     docs = documents(spark, [])
     result = dedup_lines(docs)
     assert result.isEmpty() and result.columns == [*docs.columns, "n_lines", "n_removed"]
+
+
+def forms_of(spark, lines):
+    return steps.save(line_dedup._distinct_forms(keyed(documents(spark, list(enumerate(lines))))))
+
+
+def test_lines_that_share_only_a_stock_phrase_enter_no_bucket(spark):
+    phrase = "notwithstanding anything mentioned elsewhere throughout"
+    lines = [f"a{n} b{n} c{n} d{n} {phrase} e{n} f{n} g{n}" for n in range(300)]
+    assert line_dedup._bucket_members(forms_of(spark, lines), LineMatching()).isEmpty()
+
+
+def test_long_runs_of_different_words_are_told_apart_without_their_text(spark):
+    lines = ["the " * 50 + f"a{n} " * 50 + f"b{n} " * 50 + f"c{n} " * 50 for n in range(20)]
+    sketches = steps.save(line_dedup._sketches(forms_of(spark, lines)))
+    pairs = sketches.crossJoin(sketches.selectExpr("struct(*) AS other"))
+    assert pairs.where(line_dedup._sketches_agree(LineMatching())).count() == len(lines)
+
+
+def test_many_shards_and_pieces_give_the_groups_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(shingle_buckets, "SHINGLES_PER_SHARD", 400)
+    monkeypatch.setattr(shingle_buckets, "WORDS_PER_PIECE", 400)
+    chance = random.Random(5)
+    lines = [chance.choices("abcdef", [9, 1, 1, 1, 1, 1], k=5 + n % 20) for n in range(150)]
+    lines += [[word] * size + ["z"] * (90 - size) for word in "ab" for size in (30, 48, 67, 85)]
+    rows = list(enumerate(map(" ".join, lines)))
+    assert_same_rows(results(documents(spark, rows)), dedup_by_all_pairs(rows))
