@@ -1,15 +1,19 @@
 """One speed-level classifier for each of very many groups of examples."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import HOUR, floor_time, shift
+from roadflow.functions.clock import DAY, HOUR
 from roadflow.learning.bulk_scoring import best_levels
 from roadflow.learning.lbfgs import MAX_ITERATIONS
 from roadflow.learning.piecewise import fit_in_pieces
 from roadflow.learning.softmax import fit_stack
+from roadflow.operators.features import Lags, labelled_blocks
+from roadflow.operators.series import BLOCK_STEPS
 from roadflow.session import materialize_counted, task_count
 from roadflow.tasks import positions_by_value
 
@@ -61,11 +65,6 @@ def fit_and_score(
     ``n_train``, ``n_test``, ``weights``, ``log_loss`` and ``n_correct``; the last three are null
     if it has nothing to train on. Examples are sorted, so partitioning does not affect a model.
     """
-
-    @F.arrow_udf(f"{_FITTED}, n_correct bigint")
-    def fit(train: pa.Array, test: pa.Array) -> pa.Array:
-        return _fit_groups(train, test, max_iterations)
-
     gathered = (
         examples.select(*keys, "trains", F.struct("label", "features").alias("example"))
         .repartition(task_count(examples.sparkSession), *keys)
@@ -77,20 +76,66 @@ def fit_and_score(
             F.expr("collect_list(example) FILTER (WHERE NOT trains) AS test"),
         )
     )
-    fitted = gathered.withColumn("fit", fit("train", "test"))
-    return fitted.select(*keys, "n_train", "n_test", "fit.*")
+    return _with_fit(gathered, max_iterations).select(*keys, "n_train", "n_test", "fit.*")
 
 
-def walk_forward(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def walk_forward(panels: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Fit every target on each hour of its examples, and test that model on the following hour.
 
-    A target has one example per minute, so a group never holds more than two hours' 120.
+    ``panels`` are those of ``history_panels`` at the default spacing, whose blocks are hours. They
+    are shuffled once, by target and day, and a day's last hour is also lent to the next day.
+    """
+    own_day, next_day = (F.floor((F.col("block") + ahead) * HOUR / DAY) for ahead in (0, 1))
+    in_day = Window.partitionBy("target_id", "day").orderBy("block")
+    earlier = {"last_block": "block", "n_train": "n_test", "train": "test"}
+    hours = (
+        labelled_blocks(panels)
+        .selectExpr("target_id", "block", "n_examples AS n_test", "array(examples) AS test")
+        .withColumn("day", F.explode(F.sequence(own_day, next_day)))
+        .repartition(task_count(panels.sparkSession), "target_id", "day")
+        .withColumns({name: F.lag(source).over(in_day) for name, source in earlier.items()})
+        .where("last_block = block - 1 AND n_train > 0 AND n_test > 0")
+        .withColumn("hour_start", F.timestamp_seconds(F.col("block") * HOUR))
+    )
+    fits = _with_fit(hours, max_iterations, folded=Lags())
+    return fits.select("target_id", "hour_start", "n_train", "n_test", "fit.*").drop("log_loss")
+
+
+def _with_fit(groups: DataFrame, max_iterations: int, folded: Lags | None = None) -> DataFrame:
+    """Add the ``fit`` of each row's arrays ``train`` and ``test``.
+
+    They hold single examples, or those of ``labelled_blocks`` with the spacing ``folded``.
     """
-    hour = floor_time("bucket_ts", HOUR)
-    roles = F.stack(F.lit(2), hour, F.lit(False), shift(hour, HOUR), F.lit(True))
-    both_roles = examples.select("*", roles.alias("hour_start", "trains"))
-    fits = fit_and_score(both_roles, ["target_id", "hour_start"], max_iterations)
-    return fits.where("n_train > 0 AND n_test > 0").drop("log_loss")
+
+    @F.arrow_udf(f"{_FITTED}, n_correct bigint")
+    def fit(train: pa.Array, test: pa.Array) -> pa.Array:
+        if folded:
+            train, test = _unfolded(train, folded), _unfolded(test, folded)
+        return _fit_groups(train, test, max_iterations)
+
+    return groups.withColumn("fit", fit("train", "test"))
+
+
+def _unfolded(groups: pa.ListArray, lags: Lags) -> pa.ListArray:
+    """Groups of blocks as groups of their examples, sorted by label and features."""
+    blocks = groups.flatten()
+    levels, panels = blocks.field("labels").flatten(), blocks.field("panel")
+    values, lengths = panels.flatten().to_numpy(), panels.value_lengths().to_numpy()
+    is_example = levels.is_valid().to_numpy(zero_copy_only=False)
+    block, offset = np.divmod(np.flatnonzero(is_example), BLOCK_STEPS)
+    widths = lengths[block] // (lags.reach + BLOCK_STEPS)
+    starts = (np.cumsum(lengths) - lengths)[block] + offset * widths
+    borders = np.searchsorted(block, np.append(0, np.cumsum(groups.value_lengths().to_numpy())))
+
+    labels, features = levels.drop_null().to_numpy().copy(), [values[:0]]
+    for first, end in pairwise(np.unique(borders)):
+        rows = values[starts[first:end, None] + np.arange(widths[first] * lags.count)]
+        features.append(rows[np.lexsort((*rows.T[::-1], labels[first:end]))].ravel())
+        labels[first:end].sort()
+    ends = np.append(0, np.cumsum(widths * lags.count))
+    vectors = pa.ListArray.from_arrays(ends, np.concatenate(features))
+    examples = pa.StructArray.from_arrays([labels, vectors], ["label", "features"])
+    return pa.ListArray.from_arrays(borders, examples)
 
 
 def _fit_groups(train: pa.ListArray, test: pa.ListArray, max_iterations: int) -> pa.StructArray:

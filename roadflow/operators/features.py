@@ -124,6 +124,21 @@ def training_examples(
     )
 
 
+def labelled_blocks(panels: DataFrame, lags: Lags = Lags()) -> DataFrame:
+    """:func:`history_panels` with ``n_examples``, and these ``examples`` still folded up.
+
+    They are a struct of the ``panel`` and each bucket's label, null where the target has no cell.
+    """
+    speeds = F.slice("own", lags.reach + 1, BLOCK_STEPS)
+    labels = F.transform(speeds, lambda speed: F.when(speed != MISSING, speed_level(speed)))
+    return panels.select(
+        *BLOCK,
+        "width",
+        F.array_size(F.array_remove(speeds, MISSING)).cast("long").alias("n_examples"),
+        F.struct(labels.alias("labels"), "panel").alias("examples"),
+    )
+
+
 def blocks_of(points: DataFrame, lags: Lags = Lags()) -> DataFrame:
     """``points`` (``target_id``, ``bucket_ts``) as a bit ``mask`` per target and block.
 

@@ -11,7 +11,7 @@ from roadflow.learning.per_target import walk_forward
 from roadflow.learning.ridge import speed_regression_errors
 from roadflow.learning.risk import congestion_risk
 from roadflow.operators import models
-from roadflow.operators.features import history_examples
+from roadflow.operators.features import history_examples, history_panels
 from roadflow.plans.workspace import Workspace
 from roadflow.sources.tables import read_table, read_tables, table_path
 
@@ -62,7 +62,7 @@ def fit_target_models(
 
 def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain every target each hour and test on the following hour, for an honest accuracy."""
-    return walk_forward(history_examples(*read_tables(spark, data_dir, *_NETWORK)))
+    return walk_forward(history_panels(*read_tables(spark, data_dir, *_NETWORK)))
 
 
 def fit_shared_model(
