@@ -17,12 +17,15 @@ from roadflow.operators.models import (
     split_examples,
     with_current_version,
 )
-from roadflow.session import materialize, side_by_side
+from roadflow.session import materialize, side_by_side, tasks_for
 from roadflow.sources import layouts
 from roadflow.sources.model_store import ModelStore
 from roadflow.sources.store import Store
 from roadflow.sources.tables import read_stats
 
+# A task sorts the examples that it stores, so it gets about this many at most.
+EXAMPLES_PER_WRITE_TASK = 400_000
+
 
 def run_training(
     cells_path: str,
@@ -113,7 +116,9 @@ def run_example_backfill(
 ) -> DataFrame:
     """Replace the example table with the examples of the whole history, and read it back."""
     store = Store(cells.sparkSession, examples_path, layouts.EXAMPLES)
-    store.replace(history_examples(cells, neighbours, lags))
+    # Every example has a cell of its own, so the cells bound their number.
+    n_tasks = tasks_for(cells.sparkSession, cells.count(), EXAMPLES_PER_WRITE_TASK)
+    store.replace(history_examples(cells, neighbours, lags, n_tasks))
     return store.read()
 
 

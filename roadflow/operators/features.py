@@ -62,7 +62,9 @@ class Lags:
         return self.reach * self.step_seconds
 
 
-def history_panels(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags()) -> DataFrame:
+def history_panels(
+    cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags(), n_tasks: int | None = None
+) -> DataFrame:
     """A target's ``own`` strip and its neighbours' ``panel`` for each block in which it reports."""
     entries = neighbours.selectExpr(
         "target_id",
@@ -70,7 +72,7 @@ def history_panels(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags())
         "posexplode(array_prepend(neighbours, target_id)) AS (place, monitor_id)",
     ).withColumn("list_position", F.col("place") + _OWN)
     return (
-        _gather_strips(cells, entries, lags, "width")
+        _gather_strips(cells, entries, lags, "width", n_tasks=n_tasks)
         .selectExpr(*BLOCK, "width", f"strips[{_OWN}] AS own", _panel(lags.reach + BLOCK_STEPS))
         .where("own IS NOT NULL")
     )
@@ -94,9 +96,14 @@ def unfold_examples(panels: DataFrame, lags: Lags = Lags()) -> DataFrame:
     )
 
 
-def history_examples(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags()) -> DataFrame:
-    """A labelled example for every bucket in which a target has a cell of its own."""
-    return unfold_examples(history_panels(cells, neighbours, lags), lags)
+def history_examples(
+    cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags(), n_tasks: int | None = None
+) -> DataFrame:
+    """A labelled example for every bucket in which a target has a cell of its own.
+
+    ``n_tasks`` can set the number of partitions, without a shuffle of the examples.
+    """
+    return unfold_examples(history_panels(cells, neighbours, lags, n_tasks), lags)
 
 
 def training_period(
@@ -302,7 +309,9 @@ def coverage_by_entry(cells: DataFrame, neighbours: DataFrame, lags: Lags = Lags
     )
 
 
-def _gather_strips(cells: DataFrame, entries: DataFrame, lags: Lags, *also_by: str) -> DataFrame:
+def _gather_strips(
+    cells: DataFrame, entries: DataFrame, lags: Lags, *also_by: str, n_tasks: int | None = None
+) -> DataFrame:
     """Per target and block, a map ``strips`` from list position to that monitor's strip.
 
     Entries that name a ``block`` get only that one. Each row becomes many vectors, so the rows go
@@ -314,7 +323,7 @@ def _gather_strips(cells: DataFrame, entries: DataFrame, lags: Lags, *also_by: s
     strips = speed_strips(with_mean_speed(cells), lags.reach, lags.step_seconds, needed)
     return (
         join_listed(entries, strips, *also_on)
-        .repartition(task_count(cells.sparkSession), *BLOCK)
+        .repartition(n_tasks or task_count(cells.sparkSession), *BLOCK)
         .groupBy(*BLOCK, *also_by)
         .agg(_by_position())
     )

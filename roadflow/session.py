@@ -87,6 +87,11 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Partitions for a stage that sorts ``n_rows``, so that its tasks do not grow with them."""
+    return max(task_count(spark), -(-n_rows // rows_per_task))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give a scan of a few small files a partition per core. A large one is left as it is."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -52,3 +52,9 @@ def test_hourly_retraining_shuffles_no_feature_vectors(spark, history, capsys):
     hours = [START + minute * MINUTE for minute in range(60, N_MINUTES, 60)]
     expected = [(monitor_id, hour, 60, 60) for monitor_id in MONITORS for hour in hours]
     assert [row[:4] for row in rows_of(fits)] == expected
+
+
+def test_more_examples_are_written_by_more_tasks(network, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "EXAMPLES_PER_WRITE_TASK", 100)
+    sizes = rows_per_file(training.run_example_backfill(*network, str(tmp_path / "examples")))
+    assert sum(sizes) == N_CELLS and max(sizes) < 500
