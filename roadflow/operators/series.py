@@ -17,6 +17,9 @@ from roadflow.functions.speed import MISSING
 # A block of buckets is an hour of minutes, and has a bit for each of them in a 64-bit mask.
 BLOCK_STEPS = 60
 
+# A task sorts the cells that it packs into needed strips, so it gets about this many at most.
+CELLS_PER_TASK = 1_000_000
+
 Previous = Callable[[str], Column]
 
 
@@ -135,6 +138,7 @@ def speed_strips(
     """Pack each monitor's ``avg_speed`` into one ``strip`` per ``block``, ``MISSING`` where absent.
 
     A strip starts ``reach`` buckets before its block. ``only`` can list the strips that are needed.
+    It is counted to size the tasks, so it should come from a stored table.
     """
     blocks = f"sequence(floor(step / {BLOCK_STEPS}), floor((step + {reach}) / {BLOCK_STEPS}))"
     sparse = f"map_from_entries(collect_list(struct(int(step - block * {BLOCK_STEPS}), avg_speed)))"
@@ -144,5 +148,10 @@ def speed_strips(
     placed = speeds.withColumn("step", step_index("bucket_ts", step_seconds))
     placed = placed.selectExpr("*", f"explode({blocks}) AS block")
     if only is not None:
-        placed = placed.join(only.select(strip).distinct(), strip, "left_semi")
+        n_tasks = -(-only.count() * (reach + BLOCK_STEPS) // CELLS_PER_TASK)
+        if n_tasks > 1:
+            n_cores = speeds.sparkSession.sparkContext.defaultParallelism
+            placed = placed.repartition(max(n_tasks, n_cores), *strip)
+        needed = only.select(strip).distinct().hint("shuffle_hash")
+        placed = placed.join(needed, strip, "left_semi")
     return placed.groupBy(strip).agg(F.expr(let("by_place", sparse, dense)).alias("strip"))

@@ -58,3 +58,12 @@ def test_more_examples_are_written_by_more_tasks(network, tmp_path, monkeypatch)
     monkeypatch.setattr(training, "EXAMPLES_PER_WRITE_TASK", 100)
     sizes = rows_per_file(training.run_example_backfill(*network, str(tmp_path / "examples")))
     assert sum(sizes) == N_CELLS and max(sizes) < 500
+
+
+def test_more_needed_strips_are_packed_by_more_tasks(network, monkeypatch):
+    monkeypatch.setattr(series, "CELLS_PER_TASK", 100)
+    cells, _ = network
+    needed = series.bucket_masks(cells, "monitor_id")
+    strips = series.speed_strips(with_mean_speed(cells), only=needed)
+    sizes = Counter(strips.select(F.spark_partition_id()).collect()).values()
+    assert sum(sizes) * 60 == N_CELLS and max(sizes) * 60 < 500
