@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from roadflow.functions.clock import bucket_of, run_time
 from roadflow.jobs.forecasting import forecast_fitting_targets
 from roadflow.jobs.training import as_version
-from roadflow.learning.per_target import train_models
-from roadflow.operators.features import Lags, history_examples
+from roadflow.learning.per_target import train_on_panels
+from roadflow.operators.features import Lags, history_panels
 from roadflow.session import materialize, side_by_side
 from roadflow.sources import layouts
 from roadflow.sources.model_store import ModelStore
@@ -38,8 +38,8 @@ def run_horizon_training(
 
     def fit(lags: Lags) -> DataFrame:
         period = since or datetime.min, bucket_of(as_of, lags.step_seconds)
-        examples = history_examples(read_stats(spark, cells_path, *period), neighbours, lags)
-        models = train_models(materialize(examples.select("target_id", "features", "label")))
+        panels = history_panels(read_stats(spark, cells_path, *period), neighbours, lags)
+        models = train_on_panels(materialize(panels), lags)
         return materialize(as_version(models.join(neighbours, "target_id"), as_of, lags))
 
     models = _for_each(neighbours, spacings, fit)

@@ -12,7 +12,7 @@ from roadflow.learning.bulk_scoring import best_levels
 from roadflow.learning.lbfgs import MAX_ITERATIONS
 from roadflow.learning.piecewise import fit_in_pieces
 from roadflow.learning.softmax import fit_stack
-from roadflow.operators.features import Lags, labelled_blocks
+from roadflow.operators.features import Lags, labelled_blocks, unfold_examples
 from roadflow.operators.series import BLOCK_STEPS
 from roadflow.session import materialize_counted, task_count
 from roadflow.tasks import positions_by_value
@@ -56,6 +56,35 @@ def train_models(
     return models.union(fit_in_pieces(rows.join(cut, group), cut, max_iterations)[models.columns])
 
 
+def train_on_panels(
+    panels: DataFrame,
+    lags: Lags = Lags(),
+    max_iterations: int = MAX_ITERATIONS,
+    max_examples_per_task: int = MAX_EXAMPLES_PER_TASK,
+) -> DataFrame:
+    """:func:`train_models` for the examples of a stored table of ``history_panels``.
+
+    A target of one piece has its panels shuffled, which are unfolded only where it is fitted.
+    """
+    blocks, n_train = labelled_blocks(panels, lags), F.sum("n_examples").alias("n_train")
+    sizes = blocks.groupBy("target_id").agg(n_train)
+    cut, n_cut = materialize_counted(sizes.where(F.col("n_train") > max_examples_per_task))
+    gathered = (
+        (blocks.join(cut, "target_id", "left_anti") if n_cut else blocks)
+        .repartition(task_count(panels.sparkSession), "target_id")
+        .groupBy("target_id", (F.col("width") * lags.count).alias("n_features"))
+        .agg(n_train, F.collect_list("examples").alias("train"))
+        .where("n_train > 0")
+        .withColumn("test", F.slice("train", 1, 0))
+    )
+    fits = _with_fit(gathered, max_iterations, folded=lags)
+    models = fits.select("target_id", "n_features", "n_train", "fit.weights", "fit.log_loss")
+    if not n_cut:
+        return models
+    others = unfold_examples(panels.join(cut, "target_id", "left_semi"), lags)
+    return models.union(train_models(others, ("target_id",), max_iterations, max_examples_per_task))
+
+
 def fit_and_score(
     examples: DataFrame, keys: list[str], max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:

@@ -67,3 +67,18 @@ def test_more_needed_strips_are_packed_by_more_tasks(network, monkeypatch):
     strips = series.speed_strips(with_mean_speed(cells), only=needed)
     sizes = Counter(strips.select(F.spark_partition_id()).collect()).values()
     assert sum(sizes) * 60 == N_CELLS and max(sizes) * 60 < 500
+
+
+def test_panels_give_the_models_of_their_examples_without_shuffling_those(network, capsys):
+    panels = materialize(history_panels(*network))
+    models = train_on_panels(panels)
+    models.explain()
+    assert "slice(" not in capsys.readouterr().out.split("Exchange", 1)[1]
+    assert rows_of(models) == rows_of(train_models(unfold_examples(panels)))
+
+
+def test_panels_of_a_target_too_large_for_one_task_are_all_fitted(network):
+    panels = materialize(history_panels(*network).where("target_id = 'a' OR block % 2 = 0"))
+    models = train_on_panels(panels, max_iterations=1, max_examples_per_task=1_000)
+    sizes = models.where("size(weights) = 11").select("target_id", "n_train")
+    assert rows_of(sizes) == [("a", N_MINUTES), ("b", N_MINUTES // 2), ("c", N_MINUTES // 2)]
