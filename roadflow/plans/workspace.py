@@ -35,7 +35,7 @@ class Workspace:
 
     def copy_cell_store(self) -> str:
         """Start the store ``cells`` from the input cells, and return its path."""
-        self.store("cells", layouts.CELLS).replace(self.table("minute_cells"))
+        self.store("cells", layouts.CELLS).load(self.table("minute_cells"))
         return self.path("cells")
 
     def copy_model_store(self) -> str:
@@ -47,7 +47,7 @@ class Workspace:
     def copy_forecast_store(self) -> str:
         """Start the store ``forecasts`` from the input forecasts, and return its path."""
         earlier = self.table("stored_forecasts").selectExpr("*", "NULL AS model_version")
-        self.store("forecasts", layouts.FORECASTS).replace(earlier)
+        self.store("forecasts", layouts.FORECASTS).load(earlier)
         return self.path("forecasts")
 
     def feed(self, table: str, time: ColumnOrName) -> Feed:

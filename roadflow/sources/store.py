@@ -37,6 +37,9 @@ MAX_BROADCAST_BYTES = 2**20
 # A job keeps a superseded layer this long, for readers that began before it was superseded.
 RETENTION_SECONDS = 3_600
 
+# A task sorts the rows that it writes, so a large table is dealt out in parts of about this many.
+ROWS_PER_WRITE_TASK = 1_000_000
+
 # Rows are in time order, so Parquet's page index lets a read of a few minutes skip most of a file.
 _ROWS_PER_PAGE = 2_000
 
@@ -169,6 +172,10 @@ class Store:
         """Make ``rows`` the content of the whole store, or of the given days only."""
         self._commit(self._write_whole_days(rows, days))
 
+    def load(self, table: DataFrame) -> None:
+        """Make a stored ``table`` of any size the content of the whole store."""
+        self.replace(self._in_bounded_parts(table))
+
     def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> DataFrame:
         """Insert ``rows``, which hold each key once, in place of stored rows with their keys.
 
@@ -218,6 +225,17 @@ class Store:
         self.reclaim(RETENTION_SECONDS)
         return _visible(self._scan([(day, layer) for day in written]))
 
+    def _in_bounded_parts(self, rows: DataFrame) -> DataFrame:
+        """Count ``rows``, and cut them into ranges of time that one task can sort in memory.
+
+        Spark splits a scan by its bytes, which can give a task tens of millions of these rows.
+        """
+        n_parts = -(-rows.count() // ROWS_PER_WRITE_TASK)
+        if n_parts <= 1:
+            return rows
+        n_tasks = max(n_parts, self.spark.sparkContext.defaultParallelism)
+        return rows.repartitionByRange(n_tasks, self.layout.row_time(), *self.layout.key)
+
     def _write_whole_days(self, rows: DataFrame, days: list[str] | None) -> dict[str, list]:
         layer, written = self._write(self._typed(rows))
         if days is not None and not set(written) <= set(days):

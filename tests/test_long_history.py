@@ -82,3 +82,10 @@ def test_panels_of_a_target_too_large_for_one_task_are_all_fitted(network):
     models = train_on_panels(panels, max_iterations=1, max_examples_per_task=1_000)
     sizes = models.where("size(weights) = 11").select("target_id", "n_train")
     assert rows_of(sizes) == [("a", N_MINUTES), ("b", N_MINUTES // 2), ("c", N_MINUTES // 2)]
+
+
+def test_a_table_of_one_file_is_loaded_in_bounded_parts(spark, history, network, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_WRITE_TASK", 300)
+    cells = CellStore(spark, Workspace(spark, history, "load").copy_cell_store()).read_minutes()
+    assert rows_of(cells) == rows_of(network[0].select(cells.columns))
+    assert max(rows_per_file(cells)) < 500
