@@ -86,7 +86,8 @@ class CellStore(Store):
         due = self.read().where(is_old | (F.col("car_count") == 0))
         days = self.days_within(covering_spans(due, "bucket_ts"))
         if days or cutoff != self.folded_before:
-            folded = self._write_whole_days(fold_old_cells(self.read(days), cutoff), days)
+            rows = self._in_bounded_parts(fold_old_cells(self.read(days), cutoff))
+            folded = self._write_whole_days(rows, days)
             self._commit(folded, closed_before=int(cutoff.timestamp()))
 
     def _is_folded(self) -> Column:

@@ -89,3 +89,11 @@ def test_a_table_of_one_file_is_loaded_in_bounded_parts(spark, history, network,
     cells = CellStore(spark, Workspace(spark, history, "load").copy_cell_store()).read_minutes()
     assert rows_of(cells) == rows_of(network[0].select(cells.columns))
     assert max(rows_per_file(cells)) < 500
+
+
+def test_folded_days_are_rewritten_in_bounded_parts(spark, history, monkeypatch):
+    cells = CellStore(spark, Workspace(spark, history, "fold").copy_cell_store())
+    monkeypatch.setattr(store, "ROWS_PER_WRITE_TASK", 300)
+    cells.fold(START + 60 * MINUTE)
+    sizes = rows_per_file(cells.read())
+    assert sum(sizes) == N_CELLS - 59 * len(MONITORS) and max(sizes) < 500
