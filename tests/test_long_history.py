@@ -48,7 +48,7 @@ def rows_per_file(stored):
 def test_hourly_retraining_shuffles_no_feature_vectors(spark, history, capsys):
     fits = walk_forward_retraining(spark, history)
     fits.explain()
-    assert "slice(" not in capsys.readouterr().out.split("Exchange", 1)[1]
+    assert " features" not in capsys.readouterr().out.split("Exchange", 1)[1]
     hours = [START + minute * MINUTE for minute in range(60, N_MINUTES, 60)]
     expected = [(monitor_id, hour, 60, 60) for monitor_id in MONITORS for hour in hours]
     assert [row[:4] for row in rows_of(fits)] == expected
@@ -73,7 +73,7 @@ def test_panels_give_the_models_of_their_examples_without_shuffling_those(networ
     panels = materialize(history_panels(*network))
     models = train_on_panels(panels)
     models.explain()
-    assert "slice(" not in capsys.readouterr().out.split("Exchange", 1)[1]
+    assert " features" not in capsys.readouterr().out.split("Exchange", 1)[1]
     assert rows_of(models) == rows_of(train_models(unfold_examples(panels)))
 
 
