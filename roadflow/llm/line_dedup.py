@@ -8,20 +8,33 @@ Similar forms always meet. A form has one *shingle* per word, made of the word a
 Its *keys* are shingles that do not overlap, so an edit spoils at most one, and it has more keys
 than it is allowed edits. So some keys of the longer of two similar forms are shingles of the other.
 Keys are chosen among the shingles that are rarest in the corpus, so stock phrases make few pairs.
+Where many unlike lines quote one passage, their bucket is split further by their rarest words.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import with_costly_column
 from roadflow.llm.documents import ROW_KEY, keyed, once, unkeyed
-from roadflow.llm.shingle_buckets import shared_buckets, word_hashes
-from roadflow.llm.steps import attach, connected_components, contract, relabel, save, save_result
-from roadflow.operators.skew import ROWS_PER_FAN_OUT_TASK, key_loads, never_broadcast, salted_join
+from roadflow.llm.shingle_buckets import FREQUENT, linkable_forms, shared_buckets
+from roadflow.llm.steps import (
+    ROWS_PER_SALT,
+    attach,
+    connected_components,
+    contract,
+    relabel,
+    save,
+    save_result,
+)
+from roadflow.operators.skew import (
+    ROWS_PER_FAN_OUT_TASK,
+    hot_keys,
+    key_loads,
+    never_broadcast,
+    salted_join,
+)
 
 LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
 # The same words as ``LINE_WORD``, found sooner: a leading run of a to z needs no Unicode lookups.
@@ -30,10 +43,14 @@ _LOWER_WORD = rf"[a-z]+[\p{{L}}\p{{N}}\p{{M}}]*|{LINE_WORD}"
 _WORDS_PER_SPARE_KEY = 64
 # Up to this many forms in a bucket, comparing all their pairs costs less than gathering them first.
 _SMALL_BUCKET = 4
+# Splitting a bucket is tried once it has this many pairs for each row that the split would make.
+_PAIRS_PER_SPLIT_ROW = 4
+# Words that more than one in so many of the forms in such buckets have are too common to split by.
+_FORMS_PER_COMMON_WORD = 8
 # A bit is heavy in a form if at least one of so many of its words set it.
 _WORDS_PER_HEAVY_WORD = 16
 _PARTS = range(4)
-_SKETCH = [f"{bitmap}{part}" for bitmap in ("bits", "heavy") for part in _PARTS]
+_SKETCH = [*(f"{bitmap}{part}" for bitmap in ("bits", "heavy") for part in _PARTS), "weight"]
 
 
 @dataclass(frozen=True)
@@ -103,66 +120,143 @@ def _n_keys(n_words: Column, matching: LineMatching) -> Column:
     return F.when(n_edits > 0, F.least(wanted, fitting)).otherwise(0)
 
 
+def _with_limits(forms: DataFrame, matching: LineMatching) -> DataFrame:
+    limits = {"n_spoilable": _spoilable, "n_edits": _allowed_edits, "n_keys": _n_keys}
+    return forms.withColumns({name: of(F.col("n_words"), matching) for name, of in limits.items()})
+
+
 def _bucket_members(forms: DataFrame, matching: LineMatching) -> DataFrame:
     """The forms in each shared bucket, and how many ``times`` each has it as a key."""
-    limits = {"n_spoilable": _spoilable, "n_edits": _allowed_edits, "n_keys": _n_keys}
-    forms = forms.withColumns({name: of(F.col("n_words"), matching) for name, of in limits.items()})
-    return shared_buckets(forms, matching.shingle_words)
+    return shared_buckets(_with_limits(forms, matching), matching.shingle_words)
 
 
 def _group_forms(forms: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``group`` of each ``form`` that is linked to another.
 
-    Forms are first compared with their bucket's most frequent form alone, which gathers a large
+    Forms are first compared with their bucket's most typical form alone, which gathers a large
     family of variants in linear time. After that only the pairs that could still join two groups
     are compared, so the groups are exactly those that comparing all pairs would give.
     """
+    forms = _with_limits(forms.drop("first"), matching)
+    forms = save(linkable_forms(forms, matching.shingle_words))
     members = save(_bucket_members(forms, matching))
-    forms = save(forms.drop("first").join(members.select("form").distinct(), "form", "semi"))
+    forms = save(forms.join(members.select("form").distinct(), "form", "semi"))
     sketches = never_broadcast(save(_sketches(forms)))
-    loads = save(key_loads(members, ["bucket"]).where(F.col("load") > _SMALL_BUCKET))
-    with_pivot = _meetings_with_pivots(members, sketches, loads)
+    with_pivot = _meetings_with_pivots(members, sketches)
     gathered = connected_components(_verify(with_pivot, forms, matching))
 
     members = members.withColumn("group", F.col("form"))
     form_loads = forms.selectExpr("form AS group", "n_words AS load")
     members = save(relabel(members, "group", gathered, form_loads))
-    met = _meetings_across_groups(members, sketches, loads)
+    met = _meetings_across_groups(members, forms, sketches)
     bridged = connected_components(contract(save(_verify(met, forms, matching)), gathered))
     return relabel(gathered, "component", bridged).union(bridged).distinct().toDF("form", "group")
 
 
-def _meetings_with_pivots(members: DataFrame, sketches: DataFrame, loads: DataFrame) -> DataFrame:
-    """The members of the buckets in ``loads``, each with its bucket's most frequent form."""
-    members = attach(members, never_broadcast(loads.select("bucket")), ["bucket"], loads=loads)
-    members = members.join(sketches, "form")
-    pivot = F.max(F.struct("n_lines", "form", "n_words", "times", *_SKETCH)).alias("other")
-    pivots = never_broadcast(members.groupBy("bucket").agg(pivot))
-    return attach(members, pivots, ["bucket"], loads=loads)
+def _meetings_with_pivots(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members of all but the small buckets, each with its bucket's most typical form.
 
+    That is the most frequent one, and then the one with the greatest share of its keys there.
+    """
+    loads, members = key_loads(members, ["bucket"]), members.join(sketches, "form")
+    share = F.expr("times / n_words AS share")
+    pivot = F.max(F.struct("n_lines", share, "form", "n_words", "times", *_SKETCH)).alias("other")
+    pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("n"))
+    pivots = pivots.where(F.col("n") > _SMALL_BUCKET).drop("n")
+    return salted_join(members, pivots, ["bucket"], ["form"], "inner", ROWS_PER_SALT, loads)
 
-def _meetings_across_groups(members: DataFrame, sketches: DataFrame, loads: DataFrame) -> DataFrame:
-    """Each bucket's pairs from different groups whose longer form, the ``other``, has it as a key.
 
-    The members of a bucket's largest group are not even joined to each other.
+def _mixed_buckets(members: DataFrame, *keys: str) -> DataFrame:
+    """The buckets with ``n_pairs`` of a key's holder and a member of another group.
+
+    Each has its ``load`` of members, their ``n_rare_words`` in all, and its ``largest`` group.
+    Buckets of the same members, or nearly the same, mostly get the same ``mark``.
     """
-    sizes = members.groupBy("bucket", "group").count()
-    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1").drop("n")
-    members = attach(members, never_broadcast(mixed), ["bucket"], loads=loads)
-    members = save(members.selectExpr("* EXCEPT (largest)", "group = largest AS inside"))
+    groups = members.groupBy(*keys, "group").agg(
+        F.expr("count(*) AS n"),
+        F.expr("double(count_if(times > 0)) AS n_holders"),
+        F.expr("sum(n_edits + 1) AS n_rare_words"),
+        *(F.expr(f"{of}(hash(group, form)) AS {of}_hash") for of in ("min", "max", "sum")),
+    )
+    hashes = f"min(min_hash), max(max_hash), if(sum(n) > {FREQUENT}, 0, sum(sum_hash))"
+    buckets = groups.groupBy(*keys).agg(
+        F.expr("sum(n) AS load"),
+        F.expr("sum(n_holders) * sum(n) - sum(n_holders * n) AS n_pairs"),
+        F.expr("sum(n_rare_words) AS n_rare_words"),
+        F.expr("max(struct(n, group)).group AS largest"),
+        F.expr(f"xxhash64({hashes}) AS mark"),
+    )
+    return buckets.where("n_pairs > 0")
+
+
+def _rare_words(forms: DataFrame) -> DataFrame:
+    """Each form's rarest words, one more than it is allowed edits. Repeats count as new words.
+
+    Neither of two similar forms has more words that the other lacks than it is allowed edits, so
+    the rarest word that they share is among these in both. All common words count as the word 0.
+    """
+    repeat = F.row_number().over(Window.partitionBy("form", "word").orderBy("word"))
+    words = forms.select("form", "n_edits", F.explode(F.split("words", " ")).alias("word"))
+    words = save(words.withColumn("word", F.xxhash64("word", repeat)))
+    loads = save(key_loads(words, ["word"]))
+    is_common = F.col("load") * _FORMS_PER_COMMON_WORD > max(forms.count(), _FORMS_PER_COMMON_WORD)
+    rare = loads.where(~is_common)
+    words = words.join(F.broadcast(hot_keys(loads.where(is_common), 1)), "word", "anti")
+    found = attach(words, never_broadcast(rare), ["word"], loads=rare)
+    common = forms.selectExpr("form", "n_edits", "0L AS word", "NULL AS load")
+    rank = F.row_number().over(Window.partitionBy("form").orderBy(F.asc_nulls_last("load"), "word"))
+    ranked = found.unionByName(common).withColumn("rank", rank)
+    return ranked.where("rank <= n_edits + 1").select("form", "word")
+
+
+def _split_buckets(members: DataFrame, crowded: DataFrame, forms: DataFrame) -> DataFrame:
+    """Replace each ``crowded`` bucket by one per rare word, where that leaves fewer pairs."""
+    loads = crowded.select("bucket", "load")
+    inside = attach(members, never_broadcast(crowded.select("bucket")), ["bucket"], loads=loads)
+    words = _rare_words(save(forms.join(inside, "form", "semi")))
+    parts = save(inside.join(never_broadcast(words), "form"))
+    left = _mixed_buckets(parts, "bucket", "word").selectExpr("bucket", "-n_pairs AS n_pairs")
+    gains = crowded.select(left.columns).union(left).groupBy("bucket")
+    split = save(gains.agg(F.expr("sum(n_pairs) > 0 AS is_split")).where("is_split"))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return attach(rows, never_broadcast(split), ["bucket"], "left")
+
+    parts = marked(parts).where("is_split").withColumn("bucket", F.xxhash64("bucket", "word"))
+    whole = marked(members).where("is_split IS NULL")
+    return whole.select(members.columns).union(parts.select(members.columns))
+
+
+def _meetings_across_groups(members: DataFrame, forms: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each bucket's pairs from different groups whose longer form has it as a key.
+
+    The ``other`` form is never ``inside`` the bucket's largest group, so the members of that group
+    are not joined to each other, nor repeated for the tasks that share a large bucket.
+    """
+    mixed = save(_mixed_buckets(members, "bucket"))
+    crowded = mixed.where(f"n_pairs > {_PAIRS_PER_SPLIT_ROW} * n_rare_words")
+    if not crowded.isEmpty():
+        members = save(_split_buckets(members, crowded, forms))
+        mixed = save(_mixed_buckets(members, "bucket"))
+    marks = never_broadcast(mixed.select("bucket", "largest", "mark"))
+    merged, inside = F.expr("xxhash64(mark, largest) bucket"), F.expr("group = largest AS inside")
+    members = save(
+        attach(members, marks, ["bucket"], loads=mixed.select("bucket", "load"))
+        .groupBy(merged, inside, "form", "group")
+        .agg(F.sum("times").alias("times"))
+        .join(sketches, "form")
+    )
+    own_roles = F.expr("explode(if(inside AND times > 0, array(false, true), array(false)))")
+    other_roles = F.expr("explode(if(times > 0, array(false, true), array(true))) AS is_longer")
     other = F.struct("form", "n_words", "times", "group", *_SKETCH).alias("other")
-    keys = members.where("times > 0").join(sketches, "form").select("bucket", "inside", other)
-    sides = F.expr("explode(if(inside, array(false), array(false, true)))")
     met = salted_join(
-        members.join(sketches, "form").withColumn("inside", sides),
-        keys,
-        ["bucket", "inside"],
+        members.withColumn("is_longer", own_roles),
+        members.where("NOT inside").select("bucket", other_roles, other),
+        ["bucket", "is_longer"],
         ["form"],
         rows_per_task=ROWS_PER_FAN_OUT_TASK,
-        loads=loads.withColumn("inside", F.expr("explode(array(false, true))")),
     )
-    return met.where((F.col("group") != F.col("other.group")) & _other_is_longer())
+    return met.where("group != other.group").where(F.col("is_longer") != _other_is_longer())
 
 
 def _other_is_longer() -> Column:
@@ -171,21 +265,25 @@ def _other_is_longer() -> Column:
 
 
 def _sketches(forms: DataFrame) -> DataFrame:
-    """Each ``form`` with a bitmap in which each word sets one bit, and one of the heavy bits."""
-    n_bits = 64 * len(_PARTS)
-
-    @F.arrow_udf(", ".join(f"{name} long" for name in _SKETCH))
-    def sketch(words: pa.Array, sizes: pa.Array) -> pa.Array:
-        n_words = sizes.to_numpy()
-        bits = (word_hashes(words) % np.uint64(n_bits)).view(np.int64)
-        bits += np.repeat(np.arange(len(words)) * n_bits, n_words)
-        counts = np.bincount(bits, minlength=len(words) * n_bits).reshape(-1, n_bits)
-        is_heavy = (counts > 1) & (counts * _WORDS_PER_HEAVY_WORD >= n_words[:, None])
-        parts = np.packbits(np.hstack([counts > 0, is_heavy]), axis=1).view(np.int64)
-        return pa.StructArray.from_arrays(list(parts.T.copy()), _SKETCH)
+    """Each ``form`` with a bitmap in which each word sets one bit, and one of the heavy bits.
 
-    sketched = forms.withColumn("sketch", sketch("words", "n_words"))
-    return sketched.select("form", "n_words", "n_lines", "sketch.*")
+    At least ``weight`` of its words set each heavy bit.
+    """
+    own = ["form", "n_words", "n_lines"]
+    counts = (
+        forms.repartition("form")
+        .select(*own, F.explode(F.split("words", " ")).alias("word"))
+        .groupBy(*own, F.expr(f"pmod(hash(word), {64 * len(_PARTS)}) AS bit"))
+        .count()
+    )
+    is_heavy = f"count > 1 AND count * {_WORDS_PER_HEAVY_WORD} >= n_words"
+    parts = [
+        f"bit_or(if({is_set} AND bit div 64 = {at}, shiftleft(1L, bit % 64), 0)) AS {bitmap}{at}"
+        for bitmap, is_set in (("bits", "true"), ("heavy", is_heavy))
+        for at in _PARTS
+    ]
+    weight = f"coalesce(min(if({is_heavy}, count, NULL)), 0) AS weight"
+    return counts.groupBy(own).agg(*map(F.expr, [*parts, weight]))
 
 
 def _sketches_agree(matching: LineMatching) -> Column:
@@ -197,7 +295,7 @@ def _sketches_agree(matching: LineMatching) -> Column:
             " + ".join(f"bit_count({one}{bitmap}{at} & ~{other}bits{at})" for at in _PARTS)
             for bitmap in ("bits", "heavy")
         )
-        heavy_words = f"({lacking_heavy}) * ({one}n_words / {_WORDS_PER_HEAVY_WORD})"
+        heavy_words = f"({lacking_heavy}) * {one}weight"
         inserted = f"greatest({other}n_words - {one}n_words, 0)"
         return F.expr(f"greatest({lacking}, {heavy_words}) + {inserted}")
 

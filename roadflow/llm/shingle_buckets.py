@@ -1,208 +1,126 @@
 """The buckets in which the rarest shingles of one sequence of words meet the shingles of others.
 
-There is a shingle for every word of a corpus, and most occur once. So they cross the shuffles as
-*parcels* of arrays, one per piece of the corpus and shard of the hashes: to the shards to be
-counted, back to the pieces if they are repeated, and to the shards again once keys are chosen.
+Both steps take a stored table of numbers ``form`` with ``n_words`` blank-joined ``words``. With its
+ends padded, a form has one shingle of ``size`` words per word. A form has no partner if more than
+``n_spoilable`` of its shingles are its alone. Equal hashes of unequal things only ever add rows.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm.steps import save
+from roadflow.llm.steps import ROWS_PER_SALT, attach, save
+from roadflow.operators.skew import hot_keys, key_loads, never_broadcast, salted_join
 
-SHINGLES_PER_SHARD = 1_000_000
+# A shard is sorted as one array, and a task may hold a hundred of them before it spills.
+SHINGLES_PER_SHARD = 50_000
+# A shingle that occurs more than _CROWDED times in one piece of the corpus would swell its shard.
 WORDS_PER_PIECE = 1_000_000
-_SHARDS_PER_TASK = 4
-# A bucket with more entries in one parcel is certainly shared, so no task has to gather it.
-_CROWDED = 64
-# A shingle's level is the number of these counts that it exceeds, so 0 if it occurs once.
-_LEVELS = (1, 3, 12, 60, 500)
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_PARCEL = "shard long, salt long, first long, hashes array<int>, steps array<int>"
-
+_CROWDED = 8
+# Shingles more frequent than this share a bucket if the MinHashes of their sets of forms agree.
+FREQUENT = 16
 
-def shared_buckets(forms: DataFrame, size: int) -> DataFrame:
-    """Each ``form`` in each ``bucket`` that is some form's key and holds another form as well.
 
-    ``forms`` is a stored table of mostly successive numbers ``form``, with ``n_words`` blank-joined
-    ``words``. With its ends padded, a form has one shingle of ``size`` words per word. Its keys are
-    ``n_keys`` rare ones that do not overlap, and ``times`` counts its keys in the bucket.
+def linkable_forms(forms: DataFrame, size: int) -> DataFrame:
+    """The ``forms`` that have enough repeated shingles for a partner.
 
-    Shingles that occur once rule partners out. A form with more than ``n_spoilable`` of them enters
-    no bucket, and one with more than ``n_edits`` that do not overlap needs no keys. Unequal
-    shingles with equal hashes only add rows.
+    There is a shingle for every word of a corpus, and most occur once. So each crosses the shuffle
+    as a single number in an array: its hash in the upper bits, and its form's ``label`` below.
+    Sorting a shard of the hashes then puts repeated shingles side by side. Crowded shingles are
+    known to be repeated, so they go to any shard, with a hash of zero.
     """
-    n_forms, n_words = forms.selectExpr("count(*)", "coalesce(sum(n_words), 1)").first()
-    n_shards = n_words // SHINGLES_PER_SHARD + 1
-    n_cores = forms.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_shards // _SHARDS_PER_TASK, min(n_shards, 2 * n_cores))
-    per_piece = n_forms * WORDS_PER_PIECE // n_words + 1
+    n_forms, n_words = forms.selectExpr("count(*)", "coalesce(sum(n_words), 0)").first()
+    label_bits = n_forms.bit_length() + 8
+    label = F.shiftrightunsigned(F.xxhash64("form"), 64 - label_bits)
+    piece = forms.where(label % (n_words // WORDS_PER_PIECE + 1) == 0)
+    crowded = hot_keys(key_loads(_shingles(piece, size), ["shingle"]), _CROWDED)
+
+    is_rare = F.isnull("n_salts")
+    spread = F.when(is_rare, F.shiftright("shingle", 32)).otherwise(F.xxhash64("form", "place"))
+    hashed = F.when(is_rare, F.shiftleft("shingle", label_bits)).otherwise(0)
+    shards = (
+        _shingles(forms, size)
+        .join(F.broadcast(crowded), "shingle", "left")
+        .groupBy(F.pmod(spread, F.lit(n_words // SHINGLES_PER_SHARD + 1)))
+        .agg(F.sort_array(F.collect_list(hashed.bitwiseOR(label))).alias("entries"))
+    )
+    before, own, after = (f"shiftright(get(entries, at + {n}), {label_bits})" for n in (-1, 0, 1))
+    repeats = (
+        shards.select("entries", F.posexplode_outer("entries").alias("at", "entry"))
+        .where(f"{own} IN (0, {before}, {after})")
+        .groupBy(F.col("entry").bitwiseAND(2**label_bits - 1).alias("label"))
+        .agg(F.count("*").alias("n_repeated"))
+    )
+    counted = forms.withColumn("label", label).join(never_broadcast(save(repeats)), "label")
+    return counted.where("n_words - n_repeated <= n_spoilable").select(forms.columns)
 
-    def by_shard(parcels: DataFrame):
-        return parcels.repartition(n_tasks, "shard", "salt").groupBy("shard", "salt")
 
-    def by_piece(rows: DataFrame, number: str):
-        rows = rows.withColumn("piece", F.expr(f"{number} div {per_piece}"))
-        return rows.repartition(n_tasks, "piece").groupBy("piece")
+def shared_buckets(forms: DataFrame, size: int) -> DataFrame:
+    """Each ``form`` in each ``bucket`` that is some form's key and holds another form as well.
 
-    parcels = forms.select("form", "words", "n_words").mapInArrow(
-        lambda batches: _all_shingles(batches, size, n_shards, per_piece), _PARCEL
+    A form's keys are ``n_keys`` rare shingles that do not overlap, and ``times`` counts its keys in
+    the bucket. Shingles that occur in the same forms, or in nearly the same, make one bucket. So
+    the forms that quote a passage do not meet again for each of its words.
+    """
+    shingles, load, hashed = _shingles(forms, size), F.count("*"), F.hash("form")
+    mark = F.when(load > FREQUENT, F.min(hashed)).otherwise(F.sum(hashed))
+    shared = save(
+        shingles.groupBy("shingle")
+        .agg(load, F.min("form"), F.max("form"), mark)
+        .toDF("shingle", "load", "lowest", "highest", "mark")
+        .where("lowest < highest")
+        .selectExpr("shingle", "load", "xxhash64(lowest, highest, mark) AS bucket")
     )
-    repeated = save(by_shard(parcels).applyInArrow(_repeated, f"{_PARCEL}, levels array<byte>"))
+    found = attach(shingles, never_broadcast(shared), ["shingle"], loads=shared.drop("bucket"))
+    per_grid = [F.count_if(F.col("place") % size == grid) for grid in range(size)]
+    held = found.repartition("form").groupBy("form", "bucket")
+    held = held.agg(F.max("load").alias("load"), F.array(per_grid).alias("held"))
     limits = forms.select("form", "n_words", "n_spoilable", "n_edits", "n_keys")
-    pieces = by_piece(repeated, "first").cogroup(by_piece(limits, "form"))
-    keyed = pieces.applyInArrow(lambda found, own: _with_keys(found, own, size), _PARCEL)
-    return by_shard(keyed).applyInArrow(_members, "bucket long, form long, times long")
-
-
-def word_hashes(texts: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each word of blank-joined ``texts``, the same in every task."""
-    words = pc.split_pattern(texts, " ").flatten().dictionary_encode()
-    known = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    return known[words.indices.to_numpy()]
-
-
-def _all_shingles(
-    batches: Iterator[pa.RecordBatch], size: int, n_shards: int, per_piece: int
-) -> Iterator[pa.RecordBatch]:
-    """Parcels whose entries are places, counted in words from the start of the ``first`` form."""
-    for batch in filter(len, batches):
-        numbers = batch["form"].to_numpy()
-        cuts = np.flatnonzero((np.diff(numbers) != 1) | (numbers[1:] % per_piece == 0)) + 1
-        for start, end in pairwise([0, *cuts, len(batch)]):
-            forms = batch.slice(start, end - start)
-            hashes = _shingle_hashes(forms["words"], forms["n_words"].to_numpy(), size)
-            buckets = (hashes % np.uint64(n_shards << 32)).view(np.int64)
-            yield from _to_shards(buckets, np.arange(len(buckets)), numbers[start]).to_batches()
-
-
-def _shingle_hashes(texts: pa.Array, n_words: np.ndarray, size: int) -> np.ndarray:
-    words = word_hashes(texts)
-    starts = np.arange(len(words)) + np.repeat(np.arange(len(texts)) * (size - 1), n_words)
-    padded, hashes = np.zeros(starts[-1] + size, np.uint64), np.zeros(starts[-1] + 1, np.uint64)
-    padded[size // 2 :][starts] = words
-    for step in range(size):
-        hashes ^= padded[step : step + len(hashes)]
-        hashes *= _MIX
-        hashes ^= hashes >> np.uint64(32)
-    return hashes[starts]
-
-
-def _repeated(parcels: pa.Table) -> pa.Table:
-    """A shard's parcels without the shingles that occur once, and with the others' ``levels``."""
-    hashes, places, parcel = _unpack(parcels)
-    codes = pd.factorize(hashes)[0]
-    counts = np.bincount(codes)[codes]
-    kept = np.flatnonzero((counts > 1) & (places >= 0))
-    origins, lists = _pack(parcel[kept], hashes[kept], places[kept])
-    levels = np.searchsorted(_LEVELS, counts[kept]).astype(np.int8)
-    lists["levels"] = pa.ListArray.from_arrays(lists["steps"].offsets, levels)
-    return pa.table({key: parcels[key].take(origins) for key in ("shard", "salt", "first")} | lists)
-
-
-def _with_keys(parcels: pa.Table, forms: pa.Table, size: int) -> pa.Table:
-    """Parcels whose entries are twice a form's distance from the ``first``, plus one for a key."""
-    forms = forms.sort_by("form")
-    numbers, n_words = forms["form"].to_numpy(), forms["n_words"].to_numpy()
-    starts = np.cumsum(n_words) - n_words
-    hashes, places, parcel = _unpack(parcels)
-    places += starts[np.searchsorted(numbers, parcels["first"].to_numpy())][parcel]
-    levels, buckets = np.zeros(n_words.sum(), np.int8), np.zeros(n_words.sum(), np.int64)
-    levels[places] = pc.list_flatten(parcels["levels"]).to_numpy()
-    buckets[places] = (parcels["shard"].to_numpy() << 32)[parcel] + hashes
-
-    may_link = np.add.reduceat(levels == 0, starts, dtype=int) <= forms["n_spoilable"].to_numpy()
-    forms, wanted = forms.filter(may_link), np.repeat(may_link, n_words)
-    levels, buckets = levels[wanted], buckets[wanted]
-    entries = np.repeat(2 * (numbers - numbers[0])[may_link], n_words[may_link])
-    entries[_key_places(levels, forms, size)] += 1
-    return _to_shards(buckets[levels > 0], entries[levels > 0], numbers[0])
-
-
-def _key_places(levels: np.ndarray, forms: pa.Table, size: int) -> np.ndarray:
-    """Each form takes its keys from the lowest level up to which it has enough shingles."""
-    n_words, n_edits, n_keys = (forms[name].to_numpy() for name in ("n_words", "n_edits", "n_keys"))
-    ends, waiting, keys = np.cumsum(n_words), np.flatnonzero(n_keys), []
-    for level in range(len(_LEVELS) + 1):
-        places = _most_apart(levels <= level, (ends - n_words)[waiting], ends[waiting], size)
-        owners = np.searchsorted(ends, places, side="right")
-        has_enough = np.bincount(owners, minlength=len(ends)) >= (n_keys if level else n_edits + 1)
-        order = np.lexsort((levels[places], owners))
-        places, owners = places[order], owners[order]
-        ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
-        keys.append(places[has_enough[owners] & (ranks < n_keys[owners])])
-        waiting = waiting[~has_enough[waiting]]
-    return np.concatenate(keys)
-
-
-def _most_apart(allowed: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """In each range, as many allowed places as can lie ``size`` or more apart."""
-    places, taken = np.append(np.flatnonzero(allowed), len(allowed) + size), [starts[:0]]
-    while len(starts):
-        found = places[np.searchsorted(places, starts)]
-        taken.append(found[found < ends])
-        starts, ends = taken[-1] + size, ends[found < ends]
-    return np.concatenate(taken)
-
-
-def _members(parcels: pa.Table) -> pa.Table:
-    """The rows of :func:`shared_buckets` for one shard and salt."""
-    hashes, entries, parcel = _unpack(parcels)
-    is_whole = not parcels["salt"][0].as_py()
-    if is_whole:
-        has_key = pd.Series(hashes).isin(hashes[entries & 1 == 1]).to_numpy()
-        hashes, entries, parcel = hashes[has_key], entries[has_key], parcel[has_key]
-    buckets = (parcels["shard"].to_numpy() << 32)[parcel] + hashes
-    forms = np.where(entries < 0, -1, parcels["first"].to_numpy()[parcel] + (entries >> 1))
-    rows = pd.DataFrame({"bucket": buckets, "form": forms, "times": entries & 1})
-    rows = rows.groupby(["bucket", "form"], as_index=False).sum()
-    if is_whole:
-        rows = rows[rows.duplicated("bucket", keep=False) & (rows["form"] >= 0)]
-    return pa.Table.from_pandas(rows, preserve_index=False)
-
-
-def _to_shards(buckets: np.ndarray, entries: np.ndarray, first: int) -> pa.Table:
-    """Parcels by the upper half of the bucket numbers.
-
-    The entries of crowded buckets get a ``salt`` of their own. They leave an entry of -1 in their
-    place, so that the bucket's entries from other pieces are still seen to be shared.
-    """
+    members = save(_with_keys(held.join(never_broadcast(limits), "form"), size))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("load"), F.max("times").alias("top"))
+    buckets = save(buckets.where("load > 1 AND top > 0").drop("top"))
+    wanted = buckets.select("bucket")
+    return salted_join(members, wanted, ["bucket"], ["form"], "inner", ROWS_PER_SALT, buckets)
+
+
+def _shingles(forms: DataFrame, size: int) -> DataFrame:
+    """The hash of the ``shingle`` at each ``place`` of each ``form``."""
+    padded = F.concat(F.lit(" " * (size // 2)), "words", F.lit(" " * ((size - 1) // 2)))
+    words = [F.expr(f"padded[place + {step}]") for step in range(size)]
+    return (
+        forms.select("form", F.split(padded, " ").alias("padded"))
+        .withColumn("place", F.expr(f"explode(sequence(0, size(padded) - {size}))"))
+        .select("form", "place", F.xxhash64(*words).alias("shingle"))
+    )
+
 
-    def parcels(buckets: np.ndarray, entries: np.ndarray, salt: int) -> pa.Table:
-        shards = buckets >> 32
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-        shards, lists = _pack(shards[order], buckets.astype(np.uint32)[order], entries[order])
-        marks = {"salt": np.full(len(shards), salt), "first": np.full(len(shards), first)}
-        return pa.table({"shard": shards} | marks | lists)
-
-    ranked = np.sort(buckets)
-    crowded = np.unique(ranked[_CROWDED:][ranked[_CROWDED:] == ranked[:-_CROWDED]])
-    apart = pd.Series(buckets).isin(crowded).to_numpy()
-    traces = np.full_like(crowded, -1)
-    rest = np.append(buckets[~apart], crowded), np.append(entries[~apart], traces)
-    return pa.concat_tables([parcels(*rest, 0), parcels(buckets[apart], entries[apart], first + 1)])
-
-
-def _pack(labels: np.ndarray, hashes: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, dict]:
-    """Each run of equal labels with its lists. Entries go as ``steps``, which compress well."""
-    starts = np.flatnonzero(np.diff(labels, prepend=-1))
-    steps = np.diff(entries, prepend=0)
-    steps[starts] = entries[starts]
-    offsets = pa.array(np.append(starts, len(labels)), pa.int32())
-    values = {"hashes": hashes.view(np.int32), "steps": pa.array(steps, pa.int32())}
-    return labels[starts], {key: pa.ListArray.from_arrays(offsets, values[key]) for key in values}
-
-
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, the entry and the row of each shingle in ``parcels``."""
-    hashes, steps = (pc.list_flatten(parcels[name]).to_numpy() for name in ("hashes", "steps"))
-    sizes, totals = pc.list_value_length(parcels["steps"]).to_numpy(), np.cumsum(steps)
-    starts, rows = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-    return hashes.view(np.uint32), totals - (totals[starts] - steps[starts])[rows], rows
+def _with_keys(members: DataFrame, size: int) -> DataFrame:
+    """Count each member's keys, given how many shingles of each grid it has ``held`` in the bucket.
+
+    A *grid* is every ``size``-th shingle of a form, so its shingles do not overlap. A form takes
+    the rarest ones of the grid where they meet the fewest others. With more than ``n_edits``
+    unshared shingles in a grid it needs no keys.
+    """
+    rarest_first = Window.partitionBy("form").orderBy("load", "bucket")
+    so_far = rarest_first.rowsBetween(Window.unboundedPreceding, 0)
+    whole = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def keys_in(grid: int) -> Column:
+        held, length = F.col("held")[grid], F.expr(f"(n_words + {size - 1 - grid}) div {size}")
+        unshared = length - F.sum(held).over(whole)
+        missing = F.col("n_keys") - unshared - (F.sum(held).over(so_far) - held)
+        taken = F.greatest(F.least(missing, held), F.lit(0))
+        return F.when(unshared > F.col("n_edits"), 0).when(length >= F.col("n_keys"), taken)
+
+    def choice(grid: int) -> Column:
+        times = F.col("keys")[grid]
+        cost = F.sum(times * F.col("load")).over(whole)
+        fields = cost.alias("cost"), F.lit(grid).alias("grid"), times.alias("times")
+        return F.when(times.isNotNull(), F.struct(*fields))
+
+    n_shared = F.sum(sum(F.col("held")[grid] for grid in range(size))).over(whole)
+    cheapest = F.array_min(F.array(*map(choice, range(size))))
+    return (
+        members.withColumns({"keys": F.array(*map(keys_in, range(size))), "n_shared": n_shared})
+        .where("n_words - n_shared <= n_spoilable")
+        .select("bucket", "form", "n_edits", cheapest["times"].alias("times"))
+    )

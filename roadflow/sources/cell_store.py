@@ -71,7 +71,8 @@ class CellStore(Store):
         if self.folded_before:
             increments = fold_old_cells(increments, self.folded_before)
         with cached(increments):
-            totals = add_to_stored(increments, self.read_near(increments, "bucket_ts"))
+            stored = self.read_near(increments, "bucket_ts")
+            totals = add_to_stored(*self._in_parts_by_key(increments, stored))
             step_seconds = F.when(self._is_folded(), HOUR)
             self._add_layer(totals.withColumn("step_seconds", step_seconds), receipt)
 

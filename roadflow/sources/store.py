@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from roadflow.functions.clock import utc_day
 from roadflow.operators.skew import never_broadcast
 from roadflow.operators.spans import Span, covering_spans, seconds_within
+from roadflow.session import task_count, tasks_for
 from roadflow.sources.files import Folder
 
 # This many layers of one tier are folded into one of the next, which keeps the number of layers
@@ -37,7 +38,7 @@ MAX_BROADCAST_BYTES = 2**20
 # A job keeps a superseded layer this long, for readers that began before it was superseded.
 RETENTION_SECONDS = 3_600
 
-# A task sorts the rows that it writes, so a large table is dealt out in parts of about this many.
+# A task sorts the rows that it writes or joins, so large tables go in parts of about this many.
 ROWS_PER_WRITE_TASK = 1_000_000
 
 # Rows are in time order, so Parquet's page index lets a read of a few minutes skip most of a file.
@@ -236,6 +237,16 @@ class Store:
         n_tasks = max(n_parts, self.spark.sparkContext.defaultParallelism)
         return rows.repartitionByRange(n_tasks, self.layout.row_time(), *self.layout.key)
 
+    def _in_parts_by_key(self, *tables: DataFrame) -> list[DataFrame]:
+        """Count ``tables``, and deal them out so that their join by key has bounded tasks.
+
+        Tables that fit the session's own number of partitions are left as they are.
+        """
+        n_tasks = tasks_for(self.spark, sum(rows.count() for rows in tables), ROWS_PER_WRITE_TASK)
+        if n_tasks == task_count(self.spark):
+            return list(tables)
+        return [rows.repartition(n_tasks, *self.layout.key) for rows in tables]
+
     def _write_whole_days(self, rows: DataFrame, days: list[str] | None) -> dict[str, list]:
         layer, written = self._write(self._typed(rows))
         if days is not None and not set(written) <= set(days):
@@ -255,10 +266,13 @@ class Store:
         key = list(self.layout.key)
         if not later or not key:
             return scan(plain + first + later)
-        changes = scan(later)
+        earlier, changes = scan(first), scan(later)
         n_bytes = sum(self._folder.size(_part_name(day, layer)) for day, layer in later)
-        changed_keys = changes if n_bytes <= MAX_BROADCAST_BYTES else never_broadcast(changes)
-        untouched = scan(first).join(changed_keys, key, "left_anti")
+        if n_bytes <= MAX_BROADCAST_BYTES:
+            untouched = earlier.join(changes, key, "left_anti")
+        else:
+            earlier, changes = self._in_parts_by_key(earlier, changes)
+            untouched = earlier.join(never_broadcast(changes), key, "left_anti")
         if len(later) > len(first):
             age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("layer")))
             changes = changes.withColumn("age", age).where("age = 1").drop("age")

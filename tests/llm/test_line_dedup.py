@@ -144,3 +144,42 @@ def test_many_shards_and_pieces_give_the_groups_of_all_pairs(spark, monkeypatch)
     lines += [[word] * size + ["z"] * (90 - size) for word in "ab" for size in (30, 48, 67, 85)]
     rows = list(enumerate(map(" ".join, lines)))
     assert_same_rows(results(documents(spark, rows)), dedup_by_all_pairs(rows))
+
+
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch, capsys):
+    save_counted = steps.save_counted
+    monkeypatch.setattr(steps, "save_counted", lambda rows: rows.explain() or save_counted(rows))
+    rows = [(n, f"this page was written by writer{n}") for n in range(2)]
+    dedup_lines(documents(spark, rows)).explain()
+    plans = capsys.readouterr().out
+    assert "levenshtein" in plans and not regex.search("InArrow|InPandas|EvalPython", plans)
+
+
+def quoting(n_lines, n_quoted, n_own):
+    """Made-up lines of words of their own, followed by one and the same passage."""
+    passage = [f"quoted{at}" for at in range(n_quoted)]
+    return [" ".join([*(f"own{n}w{at}" for at in range(n_own)), *passage]) for n in range(n_lines)]
+
+
+def test_lines_that_quote_a_long_passage_meet_in_one_bucket(spark):
+    members = line_dedup._bucket_members(forms_of(spark, quoting(30, 200, 5)), LineMatching())
+    buckets = rows_of(members.select("bucket"))
+    assert len(buckets) == 30 and len(set(buckets)) == 1
+
+
+def test_unlike_lines_that_quote_one_passage_are_not_all_paired(spark, monkeypatch):
+    verify, n_met = line_dedup._verify, []
+
+    def counting(met, *rest):
+        n_met.append(met.count())
+        return verify(met, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verify", counting)
+    lines = quoting(300, 30, 9)
+    # Two more shared words just link these to earlier lines, with no more shingles in common.
+    for n in range(200, 210):
+        for at in (2, 6):
+            lines[n] = lines[n].replace(f"own{n}w{at}", f"own{n - 200}w{at}")
+    found = results(documents(spark, list(enumerate(lines))))
+    assert [row[0] for row in found if not row[1]] == list(range(200, 210))
+    assert sum(n_met) < 2 * len(lines)

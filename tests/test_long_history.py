@@ -97,3 +97,25 @@ def test_folded_days_are_rewritten_in_bounded_parts(spark, history, monkeypatch)
     cells.fold(START + 60 * MINUTE)
     sizes = rows_per_file(cells.read())
     assert sum(sizes) == N_CELLS - 59 * len(MONITORS) and max(sizes) < 500
+
+
+def test_a_large_delivery_is_added_in_bounded_parts(spark, history, network, monkeypatch):
+    cells = CellStore(spark, Workspace(spark, history, "add").copy_cell_store())
+    loaded = cells.version
+    monkeypatch.setattr(store, "ROWS_PER_WRITE_TASK", 300)
+    cells.add(network[0], store.Receipt("delivery"))
+    doubled = network[0].selectExpr("monitor_id", "bucket_ts", "2 * speed_sum", "2 * car_count")
+    assert rows_of(cells.read_minutes()) == rows_of(doubled)
+    assert max(rows_per_file(cells.read_changed_since(loaded))) < 500
+
+
+def test_days_with_many_changes_are_read_in_bounded_parts(spark, history, network, monkeypatch):
+    cells = CellStore(spark, Workspace(spark, history, "read").copy_cell_store())
+    is_changed = F.expr("monitor_id = 'a' AND speed_sum < 20")
+    expected = network[0].withColumn("car_count", F.when(is_changed, 7).otherwise(1))
+    cells.replace_minutes(expected.where(is_changed))
+    monkeypatch.setattr(store, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(store, "ROWS_PER_WRITE_TASK", 300)
+    merged = cells.read_minutes()
+    assert rows_of(merged) == rows_of(expected)
+    assert max(Counter(merged.select(F.spark_partition_id()).collect()).values()) < 500
