@@ -271,7 +271,9 @@ class Store:
         if n_bytes <= MAX_BROADCAST_BYTES:
             untouched = earlier.join(changes, key, "left_anti")
         else:
-            earlier, changes = self._in_parts_by_key(earlier, changes)
+            # The join follows the parts of the changes. Spark would put a repartitioning of the
+            # earlier rows after an anti join, and so shuffle them twice.
+            _, changes = self._in_parts_by_key(earlier, changes)
             untouched = earlier.join(never_broadcast(changes), key, "left_anti")
         if len(later) > len(first):
             age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("layer")))

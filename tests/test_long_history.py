@@ -119,3 +119,13 @@ def test_days_with_many_changes_are_read_in_bounded_parts(spark, history, networ
     merged = cells.read_minutes()
     assert rows_of(merged) == rows_of(expected)
     assert max(Counter(merged.select(F.spark_partition_id()).collect()).values()) < 500
+
+
+def test_days_with_many_changes_are_shuffled_once(spark, history, network, monkeypatch, capsys):
+    cells = CellStore(spark, Workspace(spark, history, "shuffle").copy_cell_store())
+    cells.replace_minutes(network[0].where("monitor_id = 'a'"))
+    monkeypatch.setattr(store, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(store, "ROWS_PER_WRITE_TASK", 300)
+    cells.read_minutes().explain()
+    after_the_join, _ = capsys.readouterr().out.split("LeftAnti")
+    assert "Exchange" not in after_the_join
