@@ -37,11 +37,14 @@ def linkable_forms(forms: DataFrame, size: int) -> DataFrame:
     is_rare = F.isnull("n_salts")
     spread = F.when(is_rare, F.shiftright("shingle", 32)).otherwise(F.xxhash64("form", "place"))
     hashed = F.when(is_rare, F.shiftleft("shingle", label_bits)).otherwise(0)
+    shard = F.pmod(spread, F.lit(n_words // SHINGLES_PER_SHARD + 1))
+    # Collecting sorts whole input rows and interprets its argument, so it gets two plain numbers.
     shards = (
         _shingles(forms, size)
         .join(F.broadcast(crowded), "shingle", "left")
-        .groupBy(F.pmod(spread, F.lit(n_words // SHINGLES_PER_SHARD + 1)))
-        .agg(F.sort_array(F.collect_list(hashed.bitwiseOR(label))).alias("entries"))
+        .select(shard.alias("shard"), hashed.bitwiseOR(label).alias("entry"))
+        .groupBy("shard")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     )
     before, own, after = (f"shiftright(get(entries, at + {n}), {label_bits})" for n in (-1, 0, 1))
     repeats = (

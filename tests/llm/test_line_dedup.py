@@ -155,6 +155,13 @@ def test_no_step_runs_python_on_the_executors(spark, monkeypatch, capsys):
     assert "levenshtein" in plans and not regex.search("InArrow|InPandas|EvalPython", plans)
 
 
+def test_shingles_are_packed_before_they_are_collected(spark, monkeypatch, capsys):
+    forms = line_dedup._with_limits(forms_of(spark, ["a b c d e", "a b c d f"]), LineMatching())
+    monkeypatch.setattr(shingle_buckets, "save", lambda rows: rows.explain() or steps.save(rows))
+    assert shingle_buckets.linkable_forms(forms, 3).count() == 2
+    assert regex.search(r"partial_collect_list\(\w+#\d+L,", capsys.readouterr().out)
+
+
 def quoting(n_lines, n_quoted, n_own):
     """Made-up lines of words of their own, followed by one and the same passage."""
     passage = [f"quoted{at}" for at in range(n_quoted)]
