@@ -72,7 +72,7 @@ class CellStore(Store):
             increments = fold_old_cells(increments, self.folded_before)
         with cached(increments):
             stored = self.read_near(increments, "bucket_ts")
-            totals = add_to_stored(*self._in_parts_by_key(increments, stored))
+            totals = add_to_stored(*self.in_parts_by_key(increments, stored))
             step_seconds = F.when(self._is_folded(), HOUR)
             self._add_layer(totals.withColumn("step_seconds", step_seconds), receipt)
 
@@ -87,7 +87,7 @@ class CellStore(Store):
         due = self.read().where(is_old | (F.col("car_count") == 0))
         days = self.days_within(covering_spans(due, "bucket_ts"))
         if days or cutoff != self.folded_before:
-            rows = self._in_bounded_parts(fold_old_cells(self.read(days), cutoff))
+            rows = self.in_bounded_parts(fold_old_cells(self.read(days), cutoff))
             folded = self._write_whole_days(rows, days)
             self._commit(folded, closed_before=int(cutoff.timestamp()))
 

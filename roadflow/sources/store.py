@@ -175,7 +175,7 @@ class Store:
 
     def load(self, table: DataFrame) -> None:
         """Make a stored ``table`` of any size the content of the whole store."""
-        self.replace(self._in_bounded_parts(table))
+        self.replace(self.in_bounded_parts(table))
 
     def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> DataFrame:
         """Insert ``rows``, which hold each key once, in place of stored rows with their keys.
@@ -226,7 +226,7 @@ class Store:
         self.reclaim(RETENTION_SECONDS)
         return _visible(self._scan([(day, layer) for day in written]))
 
-    def _in_bounded_parts(self, rows: DataFrame) -> DataFrame:
+    def in_bounded_parts(self, rows: DataFrame) -> DataFrame:
         """Count ``rows``, and cut them into ranges of time that one task can sort in memory.
 
         Spark splits a scan by its bytes, which can give a task tens of millions of these rows.
@@ -237,7 +237,7 @@ class Store:
         n_tasks = max(n_parts, self.spark.sparkContext.defaultParallelism)
         return rows.repartitionByRange(n_tasks, self.layout.row_time(), *self.layout.key)
 
-    def _in_parts_by_key(self, *tables: DataFrame) -> list[DataFrame]:
+    def in_parts_by_key(self, *tables: DataFrame) -> list[DataFrame]:
         """Count ``tables``, and deal them out so that their join by key has bounded tasks.
 
         Tables that fit the session's own number of partitions are left as they are.
@@ -273,7 +273,7 @@ class Store:
         else:
             # The join follows the parts of the changes. Spark would put a repartitioning of the
             # earlier rows after an anti join, and so shuffle them twice.
-            _, changes = self._in_parts_by_key(earlier, changes)
+            _, changes = self.in_parts_by_key(earlier, changes)
             untouched = earlier.join(never_broadcast(changes), key, "left_anti")
         if len(later) > len(first):
             age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("layer")))

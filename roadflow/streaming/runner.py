@@ -63,12 +63,14 @@ def accumulate(
 
     A streaming aggregate would have to hold every total for ever, or drop the rows that come after
     its watermark. A table kept by day counts any late row, and a batch reads only its own times.
+    A backlog can make a batch of any size, so it is joined and returned in bounded parts.
     """
     with cached(increments):
         stored = totals.read_near(increments, totals.layout.time)
+        fresh, stored = totals.in_parts_by_key(increments, stored)
         if totals.has(receipt):
-            return stored.join(increments, list(totals.layout.key), "left_semi")
-        return totals.upsert(add(increments, stored), receipt)
+            return stored.join(fresh, list(totals.layout.key), "left_semi")
+        return totals.in_bounded_parts(totals.upsert(add(fresh, stored), receipt))
 
 
 def wait_for(queries: list[StreamingQuery]) -> None:

@@ -13,9 +13,10 @@ from roadflow.operators.features import history_panels, unfold_examples
 from roadflow.plans.training import walk_forward_retraining
 from roadflow.plans.workspace import Workspace
 from roadflow.session import materialize
-from roadflow.sources import store
+from roadflow.sources import layouts, store
 from roadflow.sources.cell_store import CellStore
 from roadflow.sources.tables import read_tables
+from roadflow.streaming.runner import accumulate
 from tests.brute_force import MINUTE
 from tests.support import at, rows_of, write_tables
 
@@ -129,3 +130,16 @@ def test_days_with_many_changes_are_shuffled_once(spark, history, network, monke
     cells.read_minutes().explain()
     after_the_join, _ = capsys.readouterr().out.split("LeftAnti")
     assert "Exchange" not in after_the_join
+
+
+def test_a_large_batch_is_totalled_in_bounded_parts(spark, network, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_WRITE_TASK", 300)
+    totals = store.Store(spark, f"{tmp_path}/totals", layouts.CELLS)
+    cells = CellStore(spark, f"{tmp_path}/cells")
+    accumulate(totals, network[0], store.Receipt("feed", 0))
+    cells.replace_minutes(accumulate(totals, network[0], store.Receipt("feed", 1)))
+    replayed = accumulate(totals, network[0], store.Receipt("feed", 1))
+    doubled = network[0].selectExpr("monitor_id", "bucket_ts", "2 * speed_sum", "2 * car_count")
+    assert rows_of(cells.read_minutes()) == rows_of(replayed) == rows_of(doubled)
+    assert max(rows_per_file(totals.read_changed_since(1))) < 500
+    assert max(rows_per_file(cells.read())) < 500
