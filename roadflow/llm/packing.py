@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.documents import text_of
-from roadflow.llm.steps import save, with_total_before
+from roadflow.llm.steps import save, setting, with_total_before
 from roadflow.llm.tokens import Vocabulary
 from roadflow.llm.window_plan import Slot, plan_slots
 
-TEXT_BYTES_PER_CALL = 8 * 2**20
+# Executors buffer each Arrow batch outside their heap, and tokenizing takes many times its size.
+TEXT_BYTES_PER_BATCH = 3 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 MAX_PHASES = 100
 _PIECES = (
     "doc_id long, variant long, phase long, doc_tokens long, start long, length long, ids binary"
@@ -63,11 +65,14 @@ def pack_documents(
         vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.parse(file.read()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _cut_into_pieces(batches, vocabulary.value, layout)
+        yield from _cut_into_pieces(batches, vocabulary.value, layout)
+        # The worker outlives its task, and Arrow would keep the freed memory from later jobs.
+        pa.default_memory_pool().release_unused()
 
     columns = F.col("doc_id").cast("long"), F.xxhash64("text"), _checked(phase), text_of()
     texts = docs.select(*columns).toDF("doc_id", "variant", "phase", "text")
-    pieces = save(texts.mapInArrow(cut, _PIECES))
+    with setting(docs.sparkSession, _BATCH_BYTES, str(TEXT_BYTES_PER_BATCH)):
+        pieces = save(texts.mapInArrow(cut, _PIECES))
     slots = plan_slots(_histograms(pieces), layout.tiers)
     pieces = pieces.withColumn("pile", F.col("length") * MAX_PHASES + F.col("phase"))
     ranked = with_total_before(pieces, "pile", F.lit(1), ["doc_id", "variant", "start"])
@@ -98,7 +103,7 @@ def _cut_into_pieces(
 ) -> Iterator[pa.RecordBatch]:
     longest, encode = max(layout.tiers), vocabulary.encoder()
     id_type = np.dtype("<u2" if max(vocabulary.n_ids - 1, layout.end_id) < 2**16 else "<u4")
-    for docs in _bounded(batches):
+    for docs in filter(len, batches):
         encoded = encode(docs["text"])
         offsets = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy().astype(id_type), offsets[1:], layout.end_id)
@@ -121,12 +126,6 @@ def _cut_into_pieces(
         yield pa.record_batch(columns)
 
 
-def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        n_rows = -(-len(batch) // (batch.nbytes // TEXT_BYTES_PER_CALL + 1))
-        yield from (batch[at : at + n_rows] for at in range(0, len(batch), n_rows))
-
-
 def _place(pieces: DataFrame, slots: list[Slot]) -> DataFrame:
     """Add each piece's ``tier`` and its ``position`` there. Tiers and phases bound the slots."""
     columns = np.array(slots, np.int64).reshape(-1, len(Slot._fields)).T

@@ -11,6 +11,7 @@ from roadflow.operators.skew import deal_out, hot_keys, key_loads, repeat_per_sa
 from roadflow.session import shared_root, task_count
 from roadflow.sources.files import Folder
 
+# Has Spark free a write's shuffle files when it ends, not at a later garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LINKS_PER_TASK = 100_000
 
@@ -21,13 +22,25 @@ ROWS_PER_SALT = 1_000
 _interim: ContextVar[list[tuple[Folder, str]]] = ContextVar("interim")
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str):
+    """Give a setting of the session this ``value`` for the jobs that run inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
+
+
 def save_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write ``rows`` to the shared folder, and return the written table and its number of rows."""
     spark, written = rows.sparkSession, Observation()
     folder = Folder(spark, shared_root(spark))
     name = folder.new_subfolder("roadflow/corpus-step-")
     path = f"{folder.path}/{name}"
-    with _releasing_shuffles(spark):
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.observe(written, F.count("*").alias("n")).write.parquet(path, compression="zstd")
     _interim.get([]).append((folder, name))
     return spark.read.schema(rows.schema).parquet(path), written.get["n"]
@@ -153,15 +166,3 @@ def _lowest_within_two_links(
 
 def _sum_before(amount: Column, window) -> Column:
     return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession):
-    """Have Spark free a write's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadflow.llm import queries
+from roadflow.llm import packing, queries
 from roadflow.llm.packing import PackingLayout, decode_ids, pack_documents
 from roadflow.llm.steps import save
 from roadflow.llm.tables import stored_phase
@@ -151,3 +151,21 @@ def test_the_checksums_of_the_sample(spark, library_ids):
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
         assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own), len(ids[piece.doc_id]))
     assert_gapless_and_full(pieces)
+
+
+def test_a_large_partition_reaches_the_tokenizer_in_small_batches(spark, monkeypatch, tmp_path):
+    cut_into_pieces = packing._cut_into_pieces
+
+    def recording(batches, *rest):
+        batches = list(batches)
+        (tmp_path / "sizes").write_text(" ".join(str(batch.nbytes) for batch in batches))
+        return cut_into_pieces(iter(batches), *rest)
+
+    monkeypatch.setattr(packing, "_cut_into_pieces", recording)
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "repeat(' the', 25000) AS text")
+    pieces = pack_documents(docs, queries.tokenizer_path())
+    assert pieces.agg(F.sum("length")).first()[0] == 100 * 25_001
+    sizes = list(map(int, (tmp_path / "sizes").read_text().split()))
+    assert sum(sizes) > 10**7 and max(sizes) < 4 * 2**20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
