@@ -37,8 +37,10 @@ from roadflow.operators.skew import (
 )
 
 LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
-# The same words as ``LINE_WORD``, found sooner: a leading run of a to z needs no Unicode lookups.
-_LOWER_WORD = rf"[a-z]+[\p{{L}}\p{{N}}\p{{M}}]*|{LINE_WORD}"
+# The same words as ``LINE_WORD``, found sooner: a word of a to z needs no Unicode lookups.
+_LOWER_WORD = rf"(?:[a-z]++(?= )|{LINE_WORD}+)"
+# Words that are already joined by single blanks are copied in one piece.
+_PHRASE = rf"{_LOWER_WORD}(?: {_LOWER_WORD})*+"
 # Long forms fill their bitmaps, so they get spare keys: unrelated lines hardly ever share several.
 _WORDS_PER_SPARE_KEY = 64
 # Up to this many forms in a bucket, comparing all their pairs costs less than gathering them first.
@@ -88,15 +90,15 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 def _distinct_forms(rows: DataFrame) -> DataFrame:
     """Each numbered ``form`` with its ``words``, joined by blanks, and its ``first`` place."""
-    words = F.regexp_extract_all(F.lower("line"), F.lit(_LOWER_WORD), 0)
+    words = F.concat_ws(" ", F.regexp_extract_all(F.lower("line"), F.lit(_PHRASE), 0))
+    n_words = F.expr("octet_length(words) - octet_length(replace(words, ' ')) + 1")
     return (
         rows.select(*ROW_KEY, F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(LINE_WORD))
         .select(F.struct(*ROW_KEY, "line_no").alias("place"), words.alias("words"))
-        .selectExpr("place", "concat_ws(' ', words) AS words", "size(words) AS n_words")
-        .groupBy("words", "n_words")
+        .groupBy("words")
         .agg(F.min("place").alias("first"), F.count("*").alias("n_lines"))
-        .withColumn("form", F.monotonically_increasing_id())
+        .withColumns({"n_words": n_words, "form": F.monotonically_increasing_id()})
     )
 
 
@@ -210,21 +212,24 @@ def _rare_words(forms: DataFrame) -> DataFrame:
 
 
 def _split_buckets(members: DataFrame, crowded: DataFrame, forms: DataFrame) -> DataFrame:
-    """Replace each ``crowded`` bucket by one per rare word, where that leaves fewer pairs."""
-    loads = crowded.select("bucket", "load")
-    inside = attach(members, never_broadcast(crowded.select("bucket")), ["bucket"], loads=loads)
+    """Replace each ``crowded`` bucket by one part per rare word, where that leaves fewer pairs.
+
+    Its members get the ``mark`` and ``largest`` group of their parts. Others are left untouched.
+    """
+    inside, keys = members.where("is_crowded"), ["bucket", "word"]
     words = _rare_words(save(forms.join(inside, "form", "semi")))
-    parts = save(inside.join(never_broadcast(words), "form"))
-    left = _mixed_buckets(parts, "bucket", "word").selectExpr("bucket", "-n_pairs AS n_pairs")
-    gains = crowded.select(left.columns).union(left).groupBy("bucket")
-    split = save(gains.agg(F.expr("sum(n_pairs) > 0 AS is_split")).where("is_split"))
+    in_parts = save(inside.drop("largest", "mark").join(never_broadcast(words), "form"))
+    parts = save(_mixed_buckets(in_parts, *keys))
+    gains = crowded.select("bucket", "n_pairs").union(parts.selectExpr("bucket", "-n_pairs"))
+    verdicts = save(gains.groupBy("bucket").agg(F.expr("sum(n_pairs) > 0 AS is_split")))
 
-    def marked(rows: DataFrame) -> DataFrame:
-        return attach(rows, never_broadcast(split), ["bucket"], "left")
+    def in_buckets(rows: DataFrame, verdict: str) -> DataFrame:
+        return attach(rows, never_broadcast(verdicts.where(verdict).select("bucket")), ["bucket"])
 
-    parts = marked(parts).where("is_split").withColumn("bucket", F.xxhash64("bucket", "word"))
-    whole = marked(members).where("is_split IS NULL")
-    return whole.select(members.columns).union(parts.select(members.columns))
+    marks = in_buckets(parts, "is_split").select(*keys, "largest", "mark")
+    split = attach(in_parts, never_broadcast(marks), keys, loads=parts.select(*keys, "load"))
+    whole = members.where("NOT is_crowded").unionByName(in_buckets(inside, "NOT is_split"))
+    return whole.unionByName(split.drop("word"))
 
 
 def _meetings_across_groups(members: DataFrame, forms: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -234,15 +239,16 @@ def _meetings_across_groups(members: DataFrame, forms: DataFrame, sketches: Data
     are not joined to each other, nor repeated for the tasks that share a large bucket.
     """
     mixed = save(_mixed_buckets(members, "bucket"))
-    crowded = mixed.where(f"n_pairs > {_PAIRS_PER_SPLIT_ROW} * n_rare_words")
+    mixed = mixed.selectExpr("*", f"n_pairs > {_PAIRS_PER_SPLIT_ROW} * n_rare_words AS is_crowded")
+    marks = mixed.select("bucket", "largest", "mark", "is_crowded")
+    loads = key_loads(members, ["bucket"])
+    members = salted_join(members, marks, ["bucket"], ["form"], "inner", ROWS_PER_SALT, loads)
+    crowded = mixed.where("is_crowded")
     if not crowded.isEmpty():
-        members = save(_split_buckets(members, crowded, forms))
-        mixed = save(_mixed_buckets(members, "bucket"))
-    marks = never_broadcast(mixed.select("bucket", "largest", "mark"))
+        members = _split_buckets(save(members), crowded, forms)
     merged, inside = F.expr("xxhash64(mark, largest) bucket"), F.expr("group = largest AS inside")
     members = save(
-        attach(members, marks, ["bucket"], loads=mixed.select("bucket", "load"))
-        .groupBy(merged, inside, "form", "group")
+        members.groupBy(merged, inside, "form", "group")
         .agg(F.sum("times").alias("times"))
         .join(sketches, "form")
     )

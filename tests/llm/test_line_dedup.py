@@ -9,7 +9,7 @@ from roadflow.llm import line_dedup, shingle_buckets, steps
 from roadflow.llm.documents import keyed
 from roadflow.llm.line_dedup import LineMatching, dedup_lines
 from tests.llm.corpus import assert_same_rows, documents, groups_of, odd_rows, prose
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def edit_distance(one, other):
@@ -190,3 +190,35 @@ def test_unlike_lines_that_quote_one_passage_are_not_all_paired(spark, monkeypat
     found = results(documents(spark, list(enumerate(lines))))
     assert [row[0] for row in found if not row[1]] == list(range(200, 210))
     assert sum(n_met) < 2 * len(lines)
+
+
+def test_a_crowded_bucket_does_not_have_the_other_buckets_looked_up_again(spark, monkeypatch):
+    # Made-up lines: the first 100 are unlike and share one bucket, the others share one in pairs.
+    rows = [(n, f"a{n} b{n} c{n} d{n} e{n}", 5, 1, 1) for n in range(300)]
+    forms = frame(spark, rows, "form bigint, words string, n_words int, n_lines int, n_edits int")
+    bucket = "if(form < 100, 0, form div 2) AS bucket"
+    members = forms.selectExpr(bucket, "form", "n_edits", "1L AS times", "form AS group")
+    looked_up = []
+
+    def counting(join):
+        def counted(rows, table, keys, *rest, **named):
+            if keys == ["bucket"] and "form" in rows.columns:
+                looked_up.extend(rows_of(rows.where("form >= 100").select("form")))
+            return join(rows, table, keys, *rest, **named)
+
+        return counted
+
+    for name in ("attach", "salted_join"):
+        monkeypatch.setattr(line_dedup, name, counting(getattr(line_dedup, name)))
+    met = line_dedup._meetings_across_groups(members, forms, line_dedup._sketches(forms))
+    assert sorted(looked_up) == [(n,) for n in range(100, 300)]
+    pairs = met.selectExpr("least(form, other.form)", "greatest(form, other.form)")
+    assert rows_of(pairs) == [(n, n + 1) for n in range(100, 300, 2)]
+
+
+def test_forms_hold_the_words_of_their_lines_whatever_stands_between_them(spark):
+    chance, pieces = random.Random(9), [*"ab  Zé字7,-\t\xa0\u0301\U0001f600\U00020000", " the "]
+    lines = ["".join(chance.choices(pieces, k=n % 25)) for n in range(1_000)] + ["a é " * 100_000]
+    forms = {tuple(regex.findall(line_dedup.LINE_WORD, line.lower())) for line in lines} - {()}
+    found = rows_of(forms_of(spark, lines).select("words", "n_words"))
+    assert_same_rows(found, [(" ".join(form), len(form)) for form in forms])
