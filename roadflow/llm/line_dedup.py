@@ -49,6 +49,8 @@ _SMALL_BUCKET = 4
 _PAIRS_PER_SPLIT_ROW = 4
 # Words that more than one in so many of the forms in such buckets have are too common to split by.
 _FORMS_PER_COMMON_WORD = 8
+# With this many lots, a word that only one drawn form has does not pass for a common one.
+_N_LOTS = 32 * _FORMS_PER_COMMON_WORD
 # A bit is heavy in a form if at least one of so many of its words set it.
 _WORDS_PER_HEAVY_WORD = 16
 _PARTS = range(4)
@@ -191,15 +193,56 @@ def _mixed_buckets(members: DataFrame, *keys: str) -> DataFrame:
     return buckets.where("n_pairs > 0")
 
 
-def _rare_words(forms: DataFrame) -> DataFrame:
+def _quoted_words(forms: DataFrame) -> dict[int, list[int]]:
+    """Hashes of the words that seem common in ``forms``, by how many times such forms have them.
+
+    The forms are dealt into lots, and one drawn from each stands for its lot. No link depends on
+    this estimate, only the number of words to count and of pairs to compare.
+    """
+    lots = forms.groupBy(F.pmod(F.xxhash64("words"), F.lit(_N_LOTS)))
+    drawn = lots.agg(F.expr("min_by(form, hash(words)) AS form"), F.expr("count(*) AS load"))
+    loads = (
+        forms.join(drawn, "form")
+        .select("form", "load", F.explode(_word_hashes()).alias("word"))
+        .withColumn("repeat", _word_repeat())
+        .groupBy("word", "repeat")
+        .agg(F.sum("load").alias("load"))
+    )
+    quoted = hot_keys(loads.where(F.col("load") * _FORMS_PER_COMMON_WORD > forms.count()), 1)
+    times = quoted.groupBy("word").agg(F.max("repeat").alias("times"))
+    return dict(times.groupBy("times").agg(F.collect_list("word")).collect())
+
+
+def _word_hashes() -> Column:
+    return F.transform(F.split("words", " "), lambda word: F.xxhash64(word))
+
+
+def _word_repeat() -> Column:
+    return F.row_number().over(Window.partitionBy("form", "word").orderBy("word"))
+
+
+def _own_words(quoted: dict[int, list[int]]) -> Column:
+    """The hashes of a form's words, less each ``quoted`` word as many times as it is quoted."""
+
+    def times_quoted(word: Column) -> Column:
+        found = (F.when(word.isin(words), times) for times, words in quoted.items())
+        return F.coalesce(*found, F.lit(0))
+
+    def unquoted(in_order: Column) -> Column:
+        return F.filter(in_order, lambda word, at: F.get(in_order, at - times_quoted(word)) == word)
+
+    return once(F.sort_array(_word_hashes()), unquoted)
+
+
+def _rare_words(forms: DataFrame, quoted: dict[int, list[int]]) -> DataFrame:
     """Each form's rarest words, one more than it is allowed edits. Repeats count as new words.
 
     Neither of two similar forms has more words that the other lacks than it is allowed edits, so
     the rarest word that they share is among these in both. All common words count as the word 0.
+    The ``quoted`` ones are taken to be common, so a passage makes no rows for each line it is in.
     """
-    repeat = F.row_number().over(Window.partitionBy("form", "word").orderBy("word"))
-    words = forms.select("form", "n_edits", F.explode(F.split("words", " ")).alias("word"))
-    words = save(words.withColumn("word", F.xxhash64("word", repeat)))
+    words = forms.select("form", "n_edits", F.explode(_own_words(quoted)).alias("word"))
+    words = save(words.withColumn("word", F.xxhash64("word", _word_repeat())))
     loads = save(key_loads(words, ["word"]))
     is_common = F.col("load") * _FORMS_PER_COMMON_WORD > max(forms.count(), _FORMS_PER_COMMON_WORD)
     rare = loads.where(~is_common)
@@ -217,7 +260,8 @@ def _split_buckets(members: DataFrame, crowded: DataFrame, forms: DataFrame) ->
     Its members get the ``mark`` and ``largest`` group of their parts. Others are left untouched.
     """
     inside, keys = members.where("is_crowded"), ["bucket", "word"]
-    words = _rare_words(save(forms.join(inside, "form", "semi")))
+    forms = save(forms.join(inside, "form", "semi"))
+    words = _rare_words(forms, _quoted_words(forms))
     in_parts = save(inside.drop("largest", "mark").join(never_broadcast(words), "form"))
     parts = save(_mixed_buckets(in_parts, *keys))
     gains = crowded.select("bucket", "n_pairs").union(parts.selectExpr("bucket", "-n_pairs"))

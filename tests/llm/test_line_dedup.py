@@ -1,6 +1,7 @@
 """Fuzzy line removal against comparing all pairs of lines."""
 
 import random
+from itertools import combinations
 
 import pytest
 import regex
@@ -192,6 +193,40 @@ def test_unlike_lines_that_quote_one_passage_are_not_all_paired(spark, monkeypat
     assert sum(n_met) < 2 * len(lines)
 
 
+def test_a_quoted_passage_makes_no_word_rows_for_each_line_it_is_in(spark, monkeypatch):
+    n_word_rows = []
+
+    def counting(rows):
+        saved, n_rows = steps.save_counted(rows)
+        if rows.columns == ["form", "n_edits", "word"]:
+            n_word_rows.append(n_rows)
+        return saved
+
+    monkeypatch.setattr(line_dedup, "save", counting)
+    lines = quoting(300, 30, 9)
+    assert [row[1] for row in results(documents(spark, list(enumerate(lines))))] == lines
+    assert 0 < sum(n_word_rows) <= 9 * len(lines)
+
+
+def test_similar_forms_share_a_rare_word_whichever_form_is_read_as_the_passage(spark):
+    chance = random.Random(11)
+    lines = [" ".join(chance.choices("abc", [4, 2, 1], k=5 + n % 7)) for n in range(200)]
+    forms = line_dedup._with_limits(forms_of(spark, lines), LineMatching())
+    spelled = {form: words.split() for form, words in rows_of(forms.select("form", "words"))}
+    similar = [
+        (form, other_form)
+        for (form, one), (other_form, other) in combinations(spelled.items(), 2)
+        if 5 * edit_distance(one, other) <= max(len(one), len(other))
+    ]
+    assert len(similar) > 100
+    for passage in chance.sample(sorted(spelled), 3):
+        quoted = line_dedup._quoted_words(forms.where(f"form = {passage}"))
+        found = rows_of(line_dedup._rare_words(forms, quoted))
+        rare = {form: {word for holder, word in found if holder == form} for form in spelled}
+        assert rare[passage] == {0} and any(0 not in words for words in rare.values())
+        assert all(rare[form] & rare[other] for form, other in similar)
+
+
 def test_a_crowded_bucket_does_not_have_the_other_buckets_looked_up_again(spark, monkeypatch):
     # Made-up lines: the first 100 are unlike and share one bucket, the others share one in pairs.
     rows = [(n, f"a{n} b{n} c{n} d{n} e{n}", 5, 1, 1) for n in range(300)]
